@@ -105,9 +105,7 @@ class ScoreGrid:
             previous, clusters = clusters, self.nearest(centres)
             settled = previous is not None and np.array_equal(previous, clusters)
             iterations += 1
-            for cluster in np.unique(clusters):
-                members = clusters == cluster
-                centres[cluster] = np.average(self.points[members], 0, self.prescribers[members])
+            centres = self._means(clusters, centres)
         errors = ((self.points - centres[clusters]) ** 2).sum(axis=1)
         membership = self._membership(clusters, np.arange(len(centres)))
         return Clustering(centres, clusters, membership.sum(0), errors @ membership, iterations)
@@ -117,7 +115,7 @@ class ScoreGrid:
         if len(self.points) <= k:
             return self.refine(self.points if len(self.points) else np.zeros((1, 3)))
         random = np.random.default_rng(seed)
-        attempts = (self._fill(self.refine(self._spread_out(k, random))) for _ in range(starts))
+        attempts = (self._improve(self.refine(self._spread_out(k, random))) for _ in range(starts))
         return min(attempts, key=lambda attempt: attempt.costs.sum())
 
     def _spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
@@ -131,14 +129,32 @@ class ScoreGrid:
             chosen.append(drawn[(np.minimum(apart[drawn], gaps) @ self.prescribers).argmin()])
         return self.points[chosen]
 
-    def _fill(self, clustering: Clustering) -> Clustering:
-        """Restart any centre that lost all its prescribers from the worst-served cell."""
-        while clustering.sizes.min() == 0:
-            centres = clustering.centres.copy()
-            worst = _squared_distances(self.points, centres).min(axis=1).argmax()
-            centres[clustering.sizes.argmin()] = self.points[worst]
-            clustering = self.refine(centres)
-        return clustering
+    def _improve(self, fit: Clustering) -> Clustering:
+        """Move single cells while that lowers the cost (Hartigan and Wong, 1979).
+
+        A heavy cell holds its own centre in place, so ``refine`` alone stops in poor local optima.
+        Joining an empty cluster costs nothing, so this also leaves none of those.
+        """
+        weights = self.prescribers[:, None]
+        while True:
+            squares = _squared_distances(self.points, fit.centres)
+            own_square = np.take_along_axis(squares, fit.clusters[:, None], axis=1)
+            own_size = fit.sizes[fit.clusters, None]
+            saved = own_square * own_size / np.maximum(own_size - weights, 1) * (own_size > weights)
+            gains = weights * (saved - squares * fit.sizes / (fit.sizes + weights))
+            np.put_along_axis(gains, fit.clusters[:, None], 0, axis=1)
+            cell, target = np.unravel_index(gains.argmax(), gains.shape)
+            if gains[cell, target] <= 1e-9 * fit.costs.sum():
+                return fit
+            clusters = fit.clusters.copy()
+            clusters[cell] = target
+            fit = self.refine(self._means(clusters, fit.centres))
+
+    def _means(self, clusters: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """The mean of each cluster's prescribers, or its present centre if it has none."""
+        membership = self._membership(clusters, np.arange(len(centres)))
+        sizes = membership.sum(axis=0)[:, None]
+        return np.where(sizes > 0, membership.T @ self.points / np.maximum(sizes, 1), centres)
 
     def _membership(self, clusters: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """Prescribers per cell (rows) and cluster (columns)."""

@@ -4,13 +4,18 @@ The model is multinomial naive Bayes. It consists of counts, so the models of al
 folds come from one aggregation, and the same input always gives the same predictions.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxlantern.operators import cleaning
 from rxlantern.operators.profiles import first_known
 from rxlantern.operators.targeting import top_per_group
-from rxlantern.runtime import as_lookup, materialize
+from rxlantern.runtime import materialize
 
 FOLDS = 5
 
@@ -18,98 +23,104 @@ FOLDS = 5
 # ones apart, which is several times the number of recognised specialties.
 MAX_SPECIALTIES = 500
 
-_UNLISTED = ""
-
 
 def class_mix(raw: DataFrame, rules: cleaning.RuleTables) -> DataFrame:
-    """Per prescriber: the first ``stated_specialty`` and a map of distinct ``drugs`` per class.
+    """Per prescriber: the first ``stated_specialty`` and the ``mix`` of distinct drugs per class.
 
-    Imputed specialties are no evidence and stay null. Drugs outside the catalog share one class.
+    An imputed specialty is no evidence and stays null. All drugs outside the catalog count as one
+    drug of a class without a name, so the catalog bounds what is collected.
     """
     stated = cleaning.normalize_specialty(cleaning.keep_valid(raw), rules.specialty_synonyms)
     claims = cleaning.normalize_drug(stated, rules.drug_catalog)
-    listed_drug = F.when(F.col("drug_class").isNotNull(), F.col("drug_name"))
+    listed_drug = F.when(F.col("drug_class").isNotNull(), F.col("drug_name")).otherwise("")
     per_class = (
         cleaning.with_drug_class(claims, rules.drug_catalog, "left")
-        .groupBy("npi", F.coalesce("drug_class", F.lit(_UNLISTED)).alias("class"))
+        .groupBy("npi", F.coalesce("drug_class", F.lit("")).alias("class"))
         .agg(
-            F.greatest(F.size(F.collect_set(listed_drug)), F.lit(1)).alias("drugs"),
+            F.size(F.collect_set(listed_drug)).alias("drugs"),
             first_known("specialty").alias("specialty"),
             F.expr("min(if(specialty IS NULL, NULL, row_id)) AS first_row"),
         )
     )
     return per_class.groupBy("npi").agg(
         F.min_by("specialty", "first_row").alias("stated_specialty"),
-        F.expr("map_from_entries(sort_array(collect_list((class, drugs)))) AS drugs"),
+        F.sort_array(F.collect_list(F.struct("class", "drugs"))).alias("mix"),
     )
 
 
-def _fit_folds(mix: DataFrame) -> DataFrame:
-    """One row per ``fold``, with the counts of each specialty among the other folds.
-
-    A row has at most ``MAX_SPECIALTIES`` entries, each with one count per catalog class.
-    """
-    counts = (
-        mix.where("stated_specialty IS NOT NULL")
-        .selectExpr("fold AS own", "stated_specialty", "posexplode(drugs) AS (place, class, n)")
-        .groupBy("own", "stated_specialty", "class")
-        .agg(F.sum("n").alias("n"), F.expr("count_if(place = 0) AS members"))
-        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), own))"))
-        .repartition("fold", "stated_specialty")
-        .groupBy("fold", "stated_specialty", "class")
-        .agg(F.sum("n").alias("n"), F.sum("members").alias("members"))
+def _count_per_fold(folded: DataFrame) -> list[Row]:
+    """For each ``fold``, the specialties of the other folds with their members and summed mix."""
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    per_class = (
+        folded.where("stated_specialty IS NOT NULL")
+        .select("fold", F.col("stated_specialty").alias("name"), F.posexplode("mix"))
+        .select(other_folds.alias("fold"), "name", "pos", "col.*")
+        .groupBy("fold", "name", "class")
+        .agg(F.sum("drugs").alias("drugs"), F.count_if(F.col("pos") == 0).alias("members"))
     )
-    specialties = counts.groupBy("fold", F.col("stated_specialty").alias("name")).agg(
+    specialties = per_class.groupBy("fold", "name").agg(
         F.sum("members").alias("members"),
-        F.sum("n").alias("total"),
-        F.expr("map_from_entries(collect_list((class, n))) AS drugs"),
+        F.map_from_entries(F.collect_list(F.struct("class", "drugs"))).alias("mix"),
     )
     order = [F.desc("members"), "name"]
-    return (
-        top_per_group(specialties, ["fold"], order, MAX_SPECIALTIES, "place")
-        .withColumn("classes", F.max(F.size("drugs")).over(Window.partitionBy("fold")))
-        .groupBy("fold", "classes")
-        .agg(F.expr("collect_list((name, members, total, drugs)) AS specialties"))
-    )
-
-
-def predict_specialties(mix: DataFrame) -> DataFrame:
-    """Give everyone a ``predicted_specialty`` and its ``confidence``.
+    common = top_per_group(specialties, ["fold"], order, MAX_SPECIALTIES, "place")
+    return sorted(common.collect(), key=lambda specialty: specialty.place)
+
+
+def _classifier(counts: list[Row]) -> Callable[..., Column]:
+    """A vectorised function of fold and mix. Every class gets one pseudo-count per specialty."""
+    models = {}
+    for fold in {specialty.fold for specialty in counts}:
+        specialties = [specialty for specialty in counts if specialty.fold == fold]
+        classes = sorted({name for specialty in specialties for name in specialty.mix})
+        drugs = np.array([[s.mix.get(name, 0) + 1 for s in specialties] for name in classes])
+        # The last row serves classes that these folds never saw, which favour nobody.
+        log_odds = np.vstack([np.log(drugs / drugs.sum(axis=0)), np.zeros(len(specialties))])
+        names, members = zip(*((s.name, s.members) for s in specialties), strict=True)
+        models[fold] = (pa.array(classes), log_odds, np.log(members), np.array(names, object))
+
+    @F.arrow_udf("predicted_specialty string, confidence double")
+    def classify(folds: pa.Array, mixes: pa.Array) -> pa.Array:
+        predicted, confidence = np.full(len(folds), None), np.full(len(folds), np.nan)
+        for fold, (classes, log_odds, log_prior, names) in models.items():
+            rows = np.flatnonzero(folds.to_numpy() == fold)
+            mix = mixes.take(rows)
+            class_names, drugs = mix.flatten().flatten()
+            known = pc.index_in(class_names, classes).fill_null(-1).to_numpy()
+            scores = np.tile(log_prior, (len(rows), 1))
+            owners = np.repeat(np.arange(len(rows)), mix.value_lengths())
+            np.add.at(scores, owners, log_odds[known] * drugs.to_numpy()[:, None])
+            predicted[rows] = names[scores.argmax(axis=1)]
+            confidence[rows] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        fields = [pa.array(predicted, pa.string()), pa.array(confidence, from_pandas=True)]
+        return pa.StructArray.from_arrays(fields, ["predicted_specialty", "confidence"])
+
+    return classify
+
+
+def predict_specialties(mixes: DataFrame) -> DataFrame:
+    """Give everyone in ``class_mix`` a ``predicted_specialty`` and its ``confidence``.
 
     Each prescriber is predicted by the model of the folds that they are not in, so agreement with
     the stated specialty is held-out accuracy, and a confident disagreement is worth a look.
     """
-    folded = materialize(mix.withColumn("fold", F.expr(f"int(pmod(xxhash64(npi), {FOLDS}))")))
-    # Negative log of prior times likelihood, with one pseudo-count per class; the best comes first.
-    ranking = """
-        sort_array(transform(specialties, s -> struct(
-            -aggregate(map_entries(drugs), ln(s.members), (sum, own) ->
-                sum + own.value * ln((coalesce(s.drugs[own.key], 0) + 1) / (s.total + classes))
-            ) AS surprise,
-            s.name AS name)))"""
-    return (
-        folded.join(as_lookup(_fit_folds(folded)), "fold", "left")
-        .withColumn("ranking", F.expr(ranking))
-        .selectExpr(
-            "npi",
-            "stated_specialty",
-            "ranking[0].name AS predicted_specialty",
-            "1 / aggregate(ranking, 0D, (sum, s) -> sum + exp(ranking[0].surprise - s.surprise)) "
-            "AS confidence",
-        )
-    )
+    folded = materialize(mixes.withColumn("fold", F.expr(f"int(pmod(xxhash64(npi), {FOLDS}))")))
+    classify = _classifier(_count_per_fold(folded))
+    predicted = folded.withColumn("prediction", classify("fold", "mix"))
+    return predicted.select("npi", "stated_specialty", "prediction.*")
 
 
 def held_out_accuracy(predictions: DataFrame) -> dict:
     """The share of stated specialties predicted rightly, beside that of the most common one."""
+    right = F.count_if(F.col("predicted_specialty") == F.col("stated_specialty"))
     per_specialty = (
         predictions.where("stated_specialty IS NOT NULL")
         .groupBy("stated_specialty")
-        .agg(F.count("*").alias("n"), F.expr("count_if(predicted_specialty = stated_specialty) hit"))
+        .agg(F.count("*").alias("members"), right.alias("hits"))
     )
     totals = per_specialty.selectExpr(
-        "zeroifnull(sum(n)) AS labelled",
-        "sum(hit) / sum(n) AS accuracy",
-        "max(n) / sum(n) AS most_common_share",
+        "zeroifnull(sum(members)) AS labelled",
+        "sum(hits) / sum(members) AS accuracy",
+        "max(members) / sum(members) AS most_common_share",
     )
     return totals.first().asDict()

@@ -4,23 +4,22 @@
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
-_FOLDERS = (files("rxlantern.plans") / "sql", files("rxlantern.streaming") / "sql")
 
-
-def _text(name: str) -> str:
-    for folder in _FOLDERS:
-        if (file := folder / f"{name}.sql").is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"There is no {name}.sql")
+@cache
+def _texts() -> dict[str, str]:
+    folders = (files("rxlantern.plans") / "sql", files("rxlantern.streaming") / "sql")
+    found = (file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
 def _used_by(text: str) -> dict[str, str]:
     """The statements that ``text`` needs, each after those that it needs itself."""
     found = {}
     for name in re.findall(r"\w+", " ".join(re.findall(r"-- uses:(.*)", text))):
-        found |= _used_by(_text(name)) | {name: _text(name)}
+        found |= _used_by(_texts()[name]) | {name: _texts()[name]}
     return found
 
 
@@ -30,6 +29,10 @@ def with_dependencies(text: str) -> str:
     return "WITH " + ",\n".join([*parts, f"answer AS (\n{text})"]) + "\nSELECT * FROM answer"
 
 
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """The runnable SQL of one job."""
-    return with_dependencies(_text(name))
+    return with_dependencies(_texts()[name])

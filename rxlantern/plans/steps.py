@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlantern.functions import scores, text
-from rxlantern.models.score_grid import NORM_COLUMNS
-from rxlantern.models.segments import STANDARD_CENTRES, with_norms
+from rxlantern.models.score_grid import NORM_COLUMNS, ScoreGrid
+from rxlantern.models.segments import (
+    STANDARD_CENTRES,
+    SegmentModel,
+    silhouette_of_sample,
+    with_norms,
+)
 from rxlantern.operators import cleaning, clustering, quality, ranking, reports, targeting, trends
 from rxlantern.operators.profiles import IDENTITY_COLUMNS, build_profiles
 from rxlantern.operators.scoring import SCORE_COLUMNS
@@ -186,6 +191,13 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented.select("npi", *NORM_COLUMNS, "rfm_score", "cluster", "segment")
 
 
+def fitted_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the four segments and judge them by the silhouette of 10,000 random prescribers."""
+    scored = rfm_score(spark, data_dir)
+    centres = SegmentModel.fit(ScoreGrid.of(scored)).centres
+    return silhouette_of_sample(scored, targeting.sample_exact(scored), centres)
+
+
 def sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 10,000 unscored profiles at random, the same ones every time."""
     return targeting.sample_exact(ClaimsDataset(spark, data_dir).profiles())

@@ -9,7 +9,7 @@ from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles
 from rxlantern.runtime import in_parallel, materialize
 from rxlantern.sources.schemas import CLAIM_CORRECTIONS, CLEAN_CLAIMS, SCORES
 from rxlantern.sources.sinks import store_table
-from rxlantern.sources.versioned import AppendTable, KeyedTable
+from rxlantern.sources.versioned import KeyedTable
 
 
 class ClaimLedger:
@@ -18,8 +18,8 @@ class ClaimLedger:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.table = KeyedTable(spark, f"{folder}/ledger", corrections.LEDGER_SCHEMA, ["row_id"])
-        self.quarantine = AppendTable(
-            spark, f"{folder}/invalid_changes", f"{CLAIM_CORRECTIONS}, reason string"
+        self.quarantine = KeyedTable(
+            spark, f"{folder}/invalid_changes", f"{CLAIM_CORRECTIONS}, reason string", ["change_id"]
         )
 
     def open(self, raw: DataFrame) -> None:
@@ -35,7 +35,7 @@ class ClaimLedger:
         updates = materialize(corrections.ledger_updates(self.table.read(before=version), changes))
         in_parallel(
             self.spark,
-            lambda: self.quarantine.append(corrections.invalid_changes(changes), version),
+            lambda: self.quarantine.upsert(corrections.invalid_changes(changes), version),
             lambda: self.table.upsert(updates, version),
         )
         return updates

@@ -9,22 +9,24 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_LOOKUP_ROWS = 50_000
 
+# Settings that help but that no job depends on. They have to be given when the session starts.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "rxlantern") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def log_findings(subject: str, findings: dict) -> None:
@@ -66,13 +68,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, check: Callable[[list[Row]], None] | None = None) -> DataFrame:
     """Evaluate a table that is expected to be small, for joining or for using several times.
 
     Up to ``MAX_LOOKUP_ROWS`` it is held in memory and broadcast in joins. A larger one is
-    checkpointed instead and joined by shuffle, so the expectation is never a limit.
+    checkpointed instead and joined by shuffle, so the expectation is never a limit. ``check`` is
+    shown the rows that were fetched to find out.
     """
     head = rows.take(MAX_LOOKUP_ROWS + 1)
+    if check:
+        check(head)
     if len(head) > MAX_LOOKUP_ROWS:
         return materialize(rows)
     return F.broadcast(literal_table(rows.sparkSession, head, rows.schema.toDDL()))

@@ -1,8 +1,9 @@
 """The input tables of one data folder."""
 
-from functools import cached_property
+from collections import Counter
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rxlantern.runtime import as_lookup
 from rxlantern.sources import files, schemas
@@ -64,7 +65,13 @@ class InputTables:
         return files.fingerprint(self.spark, [self.path(table) for table in _CLEANING_TABLES])
 
     def _rule_table(self, table: str, schema: str) -> DataFrame:
-        rules = as_lookup(self.spark.read.schema(schema).parquet(self.path(table)))
-        if not rules.where(" OR ".join(f"{name} IS NULL" for name in rules.columns)).isEmpty():
-            raise schemas.SchemaError(f"{self.path(table)} must have ({schema}), without nulls")
-        return rules
+        rules = self.spark.read.schema(schema).parquet(self.path(table))
+        return as_lookup(rules, check=partial(_check_rules, self.path(table), schema))
+
+
+def _check_rules(path: str, schema: str, rules: list[Row]) -> None:
+    """A null, or a missing column, would blank out claims, and a repeated key would double them."""
+    if any(value is None for rule in rules for value in rule):
+        raise schemas.SchemaError(f"{path} must have the columns ({schema}), without nulls")
+    if repeated := [key for key, n in Counter(rule[0] for rule in rules).items() if n > 1]:
+        raise schemas.SchemaError(f"{path} has several rows for {repeated[0]!r}")

@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxlantern.functions.amounts import dollars
 from rxlantern.operators import cleaning, corrections, quality, running_profiles, trends
-from rxlantern.operators.cleaning import VALIDITY_RULES, RuleTables
+from rxlantern.operators.cleaning import VALIDITY_RULES
 from rxlantern.operators.reports import with_share_of_voice
 from rxlantern.plans.stores import ClaimLedger
-from rxlantern.runtime import in_parallel
+from rxlantern.runtime import in_parallel, output_folder
 from rxlantern.sources import schemas
+from rxlantern.sources.tables import InputTables
 from rxlantern.sources.versioned import AppendTable, KeyedTable
 
 _STATE_SETTINGS = {
@@ -52,11 +53,18 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 class StreamJob(ABC):
-    """A job that can be stopped at any time and started again on the same ``folder``."""
+    """A job that can be stopped at any time and started again on the same ``out_dir``.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    ``tables`` supplies what does not stream, such as the rule tables.
+    """
+
+    name: str
+    input_schema = schemas.RAW_CLAIMS
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        self.spark = tables.spark
+        self.tables = tables
+        self.folder = f"{output_folder(self.spark, out_dir)}/live/{self.name}"
 
     @abstractmethod
     def start(self, arriving: DataFrame) -> StreamingQuery:
@@ -89,12 +97,13 @@ class StreamJob(ABC):
 class CleanClaims(StreamJob):
     """Appends valid claims to the clean table and the others, with reasons, to a quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleTables):
-        super().__init__(spark, folder)
-        self.rules = rules
-        self.clean = AppendTable(spark, f"{folder}/clean", schemas.CLEAN_CLAIMS)
+    name = "clean_claims"
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
+        self.clean = AppendTable(self.spark, f"{self.folder}/clean", schemas.CLEAN_CLAIMS)
         rejected = f"{schemas.RAW_CLAIMS}, reason string, all_reasons string"
-        self.quarantine = AppendTable(spark, f"{folder}/rejected", rejected)
+        self.quarantine = AppendTable(self.spark, f"{self.folder}/rejected", rejected)
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
         return self._run(arriving, "append", self._store)
@@ -102,7 +111,7 @@ class CleanClaims(StreamJob):
     def _store(self, raw: DataFrame, number: int) -> None:
         in_parallel(
             self.spark,
-            lambda: self.clean.append(cleaning.clean_claims(raw, self.rules), number),
+            lambda: self.clean.append(cleaning.clean_claims(raw, self.tables), number),
             lambda: self.quarantine.append(cleaning.rejected_claims(raw), number),
         )
 
@@ -113,14 +122,15 @@ class CleanClaims(StreamJob):
 class PrescriberProfiles(StreamJob):
     """Keeps one running profile per prescriber as state and upserts those that a batch changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleTables):
-        super().__init__(spark, folder)
-        self.rules = rules
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", schemas.PROFILES, ["npi"])
+    name = "profiles"
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
+        self.profiles = KeyedTable(self.spark, f"{self.folder}/profiles", schemas.PROFILES, ["npi"])
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
-        clean = cleaning.clean_claims(arriving, self.rules, running_profiles.CLAIM_COLUMNS)
-        drugs = cleaning.clean_claims(arriving, self.rules, ["npi", "drug_name"])
+        clean = cleaning.clean_claims(arriving, self.tables, running_profiles.CLAIM_COLUMNS)
+        drugs = cleaning.clean_claims(arriving, self.tables, ["npi", "drug_name"])
         running = running_profiles.accumulate(clean, running_profiles.drugs_written(drugs))
         changed = running_profiles.with_profile_columns(running)
         return self._run_stateful(changed, "update", self.profiles.upsert)
@@ -135,12 +145,13 @@ class BrandGenericShare(StreamJob):
     A stream cannot count distinct values, so each prescriber adds 1 when first seen in a group.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleTables):
-        super().__init__(spark, folder)
-        self.rules = rules
+    name = "share_of_voice"
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
         self.report = KeyedTable(
-            spark,
-            f"{folder}/share_of_voice",
+            self.spark,
+            f"{self.folder}/share_of_voice",
             "territory string, year int, drug_type string, "
             "hcp_count bigint, total_claims bigint, sov_pct double",
             ["territory", "year", "drug_type"],
@@ -148,7 +159,7 @@ class BrandGenericShare(StreamJob):
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
         group = self.report.keys
-        clean = cleaning.clean_claims(arriving, self.rules, [*group, "npi", "total_claim_count"])
+        clean = cleaning.clean_claims(arriving, self.tables, [*group, "npi", "total_claim_count"])
         newcomers = clean.select(*group, "npi").distinct()
         totals = (
             clean.drop("npi")
@@ -168,11 +179,13 @@ class BrandGenericShare(StreamJob):
 class QualityMonitor(StreamJob):
     """Keeps the rejected and late claims of each reporting week, past weeks included."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "quality"
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
         counts = ("row_count", *VALIDITY_RULES, "clean_rows", "late_reports")
         schema = "week_start date, " + ", ".join(f"{name} bigint" for name in counts)
-        self.weeks = KeyedTable(spark, f"{folder}/weeks", schema, ["week_start"])
+        self.weeks = KeyedTable(self.spark, f"{self.folder}/weeks", schema, ["week_start"])
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
         return self._run_stateful(quality.weekly_quality(arriving), "update", self.weeks.upsert)
@@ -188,10 +201,12 @@ class FirstSends(StreamJob):
     ``row_id``, and a claim is new when the first batch to bring it is also the latest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "first_sends"
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
         schema = f"row_id bigint, {schemas.SOURCE_FIELDS}"
-        self.claims = AppendTable(spark, f"{folder}/first_sends", schema)
+        self.claims = AppendTable(self.spark, f"{self.folder}/first_sends", schema)
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
         first_sends = (
@@ -210,14 +225,15 @@ class FirstSends(StreamJob):
 class ReturningPrescribers(StreamJob):
     """Keeps the list of returns after a break. A late claim can change or withdraw an entry."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.spend = KeyedTable(
-            spark, f"{folder}/spend", "npi bigint, year int, annual_cents bigint", ["npi", "year"]
-        )
+    name = "returns"
+
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
+        annual_spend = "npi bigint, year int, annual_cents bigint"
+        self.spend = KeyedTable(self.spark, f"{self.folder}/spend", annual_spend, ["npi", "year"])
         self.returns = KeyedTable(
-            spark,
-            f"{folder}/returns",
+            self.spark,
+            f"{self.folder}/returns",
             "npi bigint, return_year int, last_year int, years_away int, "
             "prior_volume double, return_volume double",
             ["npi", "return_year"],
@@ -242,24 +258,27 @@ class ReturningPrescribers(StreamJob):
 
 
 class CorrectedTotals(StreamJob):
-    """Applies arriving corrections to the ledger and shifts the annual totals by what they change."""
+    """Applies arriving corrections to the raw claims and shifts the annual totals to match."""
+
+    name = "corrections"
+    input_schema = schemas.CLAIM_CORRECTIONS
 
-    def __init__(self, spark: SparkSession, folder: str, raw: DataFrame):
-        super().__init__(spark, folder)
-        self.raw = raw
-        self.ledger = ClaimLedger(spark, folder)
+    def __init__(self, tables: InputTables, out_dir: str | None = None):
+        super().__init__(tables, out_dir)
+        self.ledger = ClaimLedger(self.spark, self.folder)
         self.totals = KeyedTable(
-            spark,
-            f"{folder}/annual_totals",
+            self.spark,
+            f"{self.folder}/annual_totals",
             "npi bigint, year int, row_count bigint, annual_claims bigint, annual_cents bigint",
             ["npi", "year"],
         )
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
+        raw = self.tables.raw_claims
         in_parallel(
             self.spark,
-            lambda: self.ledger.open(self.raw),
-            lambda: self.totals.replace(corrections.annual_totals(self.raw), version=0),
+            lambda: self.ledger.open(raw),
+            lambda: self.totals.replace(corrections.annual_totals(raw), version=0),
         )
         return self._run(arriving, "append", self._store)
 

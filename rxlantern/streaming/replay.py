@@ -7,7 +7,6 @@ the first and resumes from its checkpoint, as it would after a failure.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlantern.runtime import output_folder
 from rxlantern.sources import files
 from rxlantern.sources.tables import InputTables
 from rxlantern.streaming import jobs
@@ -37,7 +36,7 @@ def replay(job: jobs.StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
     numbers = sorted(int(name) for name in names if name)
     files.make_folder(spark, inbox)
     for session in (numbers[:1], numbers[1:]):
-        query = job.start(jobs.read_inbox(spark, inbox, rows.schema.toDDL()))
+        query = job.start(jobs.read_inbox(spark, inbox, job.input_schema))
         try:
             for number in session:
                 files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
@@ -47,66 +46,57 @@ def replay(job: jobs.StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
     return job.result()
 
 
-def _job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return f"{output_folder(spark, out_dir)}/{name}"
-
-
 def stream_clean_claims(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clean claims as they arrive and append each to the clean table exactly once."""
-    data = InputTables(spark, data_dir)
-    job = jobs.CleanClaims(spark, _job_folder(spark, out_dir, "live_claims"), data)
-    return replay(job, data.raw_claims, scattered("row_id"))
+    job = jobs.CleanClaims(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.raw_claims, scattered("row_id"))
 
 
 def stream_prescriber_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every prescriber's profile current as claims arrive."""
-    data = InputTables(spark, data_dir)
-    job = jobs.PrescriberProfiles(spark, _job_folder(spark, out_dir, "live_profiles"), data)
-    return replay(job, data.raw_claims, scattered("row_id"))
+    job = jobs.PrescriberProfiles(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.raw_claims, scattered("row_id"))
 
 
 def stream_brand_generic_share(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the brand and generic share per territory and year current as claims arrive."""
-    data = InputTables(spark, data_dir)
-    job = jobs.BrandGenericShare(spark, _job_folder(spark, out_dir, "live_share"), data)
-    return replay(job, data.raw_claims, scattered("row_id"))
+    job = jobs.BrandGenericShare(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.raw_claims, scattered("row_id"))
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Watch week by week how many arriving claims are rejected, why, and how many are late."""
-    job = jobs.QualityMonitor(spark, _job_folder(spark, out_dir, "live_quality"))
-    return replay(job, InputTables(spark, data_dir).raw_claims, scattered("row_id"))
+    job = jobs.QualityMonitor(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.raw_claims, scattered("row_id"))
 
 
 def stream_drop_resent_claims(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep re-sent claim rows from being counted twice as they arrive."""
-    raw = InputTables(spark, data_dir).raw_claims
-    job = jobs.FirstSends(spark, _job_folder(spark, out_dir, "live_first_sends"))
-    return replay(job, raw, in_order_of(raw, "row_id"))
+    job = jobs.FirstSends(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.raw_claims, in_order_of(job.tables.raw_claims, "row_id"))
 
 
 def stream_returning_prescribers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a live list of prescribers who came back after a break."""
-    job = jobs.ReturningPrescribers(spark, _job_folder(spark, out_dir, "live_returns"))
-    return replay(job, InputTables(spark, data_dir).raw_claims, scattered("row_id"))
+    job = jobs.ReturningPrescribers(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.raw_claims, scattered("row_id"))
 
 
 def stream_apply_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply corrections as they arrive and keep each prescriber's annual totals right."""
-    data = InputTables(spark, data_dir)
-    job = jobs.CorrectedTotals(spark, _job_folder(spark, out_dir, "live_totals"), data.raw_claims)
-    return replay(job, data.claim_corrections, scattered("change_id"))
+    job = jobs.CorrectedTotals(InputTables(spark, data_dir), out_dir)
+    return replay(job, job.tables.claim_corrections, scattered("change_id"))

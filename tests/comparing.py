@@ -5,8 +5,11 @@ from math import isclose, isnan
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from rxlantern.plans.sql import statement
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -27,6 +30,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of a named statement."""
+    return database(data_dir).sql(statement(name)).df()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rows pair up even where floats differ in their last digits."""
     floats = tuple(repr(round(x, 4)) for x in row if isinstance(x, float))
