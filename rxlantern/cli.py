@@ -47,7 +47,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         centres = STANDARD_CENTRES
     elif args.centres:
         centres = centres_from(spark.read.parquet(args.centres))
-    run = TargetingRun(spark, args.data, args.out, RunSettings(as_of=args.as_of, centres=centres))
+    settings = RunSettings(as_of=args.as_of, centres=centres, database=args.database)
+    run = TargetingRun(spark, args.data, args.out, settings)
     if args.only:
         run.build_stage(args.only)
     else:
@@ -94,11 +95,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "take raw claims through to target lists")
     extent = run.add_mutually_exclusive_group()
-    extent.add_argument("--up-to", nargs="+", default=[], choices=STAGE_INPUTS, help="stop at these")
+    extent.add_argument("--up-to", nargs="+", default=[], choices=STAGE_INPUTS, help="last stages")
     extent.add_argument("--only", choices=STAGE_INPUTS, help="one stage, from its stored inputs")
     run.add_argument("--resume", action="store_true", help="keep stages that are up to date")
     run.add_argument("--as-of", type=int, default=AS_OF_YEAR, help="the most recent year")
     run.add_argument("--centres", help="'standard' or a stored table of centres; default: fit")
+    run.add_argument("--database", help="also publish the SQL tables in this catalog database")
 
     job = command("job", _job, "run one job and store its result")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command 'list'")

@@ -1,7 +1,7 @@
 """What a prescriber will do next year: stop, come back, or write how much.
 
 Each model learns from how the year before the cutoff turned into the cutoff year, and is applied to
-the cutoff year. Later claims are used only to judge it.
+the cutoff year. Later claims are used only to test it.
 """
 
 from collections.abc import Sequence

@@ -119,7 +119,7 @@ class ScoreGrid:
         return min(attempts, key=lambda attempt: attempt.costs.sum())
 
     def _spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++ (Arthur and Vassilvitskii, 2007): far cells are likelier next centres."""
+        """Greedy k-means++ (Arthur and Vassilvitskii, 2007): far cells are the likelier picks."""
         apart = _squared_distances(self.points, self.points)
         chosen = [random.choice(len(apart), p=self.prescribers / self.prescribers.sum())]
         while len(chosen) < k:

@@ -3,12 +3,13 @@
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlantern.models.score_grid import NORM_COLUMNS, SEED, Scaling, ScoreGrid
 from rxlantern.operators import clustering
 from rxlantern.operators.clustering import SEGMENTS, Centres
+from rxlantern.operators.scoring import SCORE_COLUMNS
 from rxlantern.runtime import literal_table
 from rxlantern.sources import files
 
@@ -55,19 +56,11 @@ class SegmentModel:
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))
 
-    def cluster(self) -> Column:
-        """The nearest centre of a row that has the norms."""
-        return clustering.nearest_centre(NORM_COLUMNS, self.centres)
-
-    def segment(self) -> Column:
-        """The segment of a row that has the norms."""
-        return clustering.cluster_name(self.cluster(), self.names)
-
     def apply(self, scored: DataFrame) -> DataFrame:
         """Add the norms, ``cluster`` and ``segment``. This is a projection: no join, no shuffle."""
         return (
             scored.withColumns(self.scaling.columns())
-            .withColumn("cluster", self.cluster())
+            .withColumn("cluster", clustering.nearest_centre(NORM_COLUMNS, self.centres))
             .withColumn("segment", clustering.cluster_name(F.col("cluster"), self.names))
         )
 
@@ -85,18 +78,18 @@ def assign_segments(scored: DataFrame, centres: Centres = STANDARD_CENTRES) -> D
 def assign_segments_per_year(
     snapshots: DataFrame, years: list[int], centres: Centres = STANDARD_CENTRES
 ) -> DataFrame:
-    """Add the norms and ``segment``, with scaling and names taken within each ``as_of_year``."""
-    grids = ScoreGrid.per_year(snapshots, years)
-    models = [SegmentModel.from_centres(grids[year], centres) for year in years]
-    is_year = [F.col("as_of_year") == year for year in years]
+    """Add ``segment``, with the scaling and the names taken within each ``as_of_year``.
 
-    def by_year(choices: list[Column]) -> Column:
-        return F.coalesce(*map(F.when, is_year, choices))
-
-    scalings = [model.scaling.columns() for model in models]
-    norms = {name: by_year([scaling[name] for scaling in scalings]) for name in NORM_COLUMNS}
-    segment = by_year([model.segment() for model in models])
-    return snapshots.withColumns(norms).withColumn("segment", segment)
+    The segments are looked up in a broadcast table of at most 64 rows per year.
+    """
+    cells = []
+    for year, grid in ScoreGrid.per_year(snapshots, years).items():
+        names = SegmentModel.from_centres(grid, centres).names
+        placed = zip(grid.scores.tolist(), grid.nearest(centres), strict=True)
+        cells += [(year, *scores, names[cluster]) for scores, cluster in placed]
+    schema = "as_of_year int, r_score int, f_score int, v_score int, segment string"
+    segments = F.broadcast(literal_table(snapshots.sparkSession, cells, schema))
+    return snapshots.join(segments, ["as_of_year", *SCORE_COLUMNS], "left")
 
 
 def is_actionable(silhouette: float | None) -> bool:
@@ -121,7 +114,7 @@ def silhouette_by_cluster(scored: DataFrame, centres: Centres = STANDARD_CENTRES
 def silhouette_of_sample(
     scored: DataFrame, sample: DataFrame, centres: Centres = STANDARD_CENTRES
 ) -> DataFrame:
-    """One row with the silhouette among ``sample``, on the scale and in the clusters of everyone."""
+    """One row with the silhouette among ``sample``, which keeps the scale of everyone."""
     everyone = ScoreGrid.of(scored)
     drawn = ScoreGrid.of(sample, everyone.scaling)
     value = drawn.silhouette(drawn.nearest(centres))

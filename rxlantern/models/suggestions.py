@@ -72,7 +72,8 @@ def _ranker(
         drug = pc.index_in(batch["written"].flatten(), pa.array(names)).to_numpy()
         np.add.at(own, (writer, class_of[drug]), 1)
         peer_class, peer_drugs = batch["peer_mix"].flatten().flatten()
-        peers[owners(batch["peer_mix"]), pc.index_in(peer_class, pa.array(class_names))] = peer_drugs
+        class_numbers = pc.index_in(peer_class, pa.array(class_names))
+        peers[owners(batch["peer_mix"]), class_numbers] = peer_drugs
 
         scores = pulled(own, pulled(peers, overall_mix))[:, class_of] * share_of_class
         scores[writer, drug] = 0

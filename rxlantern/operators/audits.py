@@ -15,7 +15,7 @@ from rxlantern.operators.cleaning import (
     normalize_drug,
 )
 from rxlantern.operators.ranking import medians
-from rxlantern.runtime import as_lookup
+from rxlantern.runtime import as_lookup, materialize
 from rxlantern.sources.schemas import SOURCE_COLUMNS
 
 
@@ -69,7 +69,7 @@ def identity_conflicts(
 
 
 def unmapped_values(raw: DataFrame, rules: RuleTables) -> DataFrame:
-    """The states, specialties and drugs of valid rows that no rule table knows; null shows as ''."""
+    """The states, specialties and drugs of valid rows that no rule table knows; null as ''."""
     known = (
         rules.state_territories.selectExpr("'state' AS field", "state AS unmapped_value")
         .union(rules.specialty_synonyms.selectExpr("'specialty'", "spelling"))
@@ -99,25 +99,32 @@ def unmapped_values(raw: DataFrame, rules: RuleTables) -> DataFrame:
 def propose_missing_npis(raw: DataFrame) -> DataFrame:
     """For rows that lack only a provider number, count the numbers seen with that name and state.
 
-    A number is proposed when it is the only one. Names are reduced to one row each before the
-    join, so a common name multiplies nothing.
+    A number is proposed when it is the only one. The directory has one row per name, so a common
+    name multiplies nothing. It is checkpointed because adaptive execution splits a skewed join only
+    if neither side comes straight from an aggregation.
     """
-    identity = ["nppes_provider_last_org_name", "nppes_provider_first_name", "nppes_provider_state"]
+    last, _, state = identity = (
+        "nppes_provider_last_org_name",
+        "nppes_provider_first_name",
+        "nppes_provider_state",
+    )
     comparable = {name: F.coalesce(F.upper(strip(F.col(name))), F.lit("")) for name in identity}
-    directory = (
-        raw.where("npi IS NOT NULL")
-        .withColumns(comparable)
+    directory = materialize(
+        raw.withColumns(comparable)
         .groupBy(*identity)
-        .agg(F.count_distinct("npi").alias("numbers"), F.min("npi").alias("number"))
+        .agg(
+            F.count_distinct("npi").alias("numbers"),
+            F.min("npi").alias("number"),
+            F.bool_or(F.isnull("npi")).alias("asked_for"),
+        )
+        .where(f"asked_for AND numbers > 0 AND {last} <> '' AND {state} <> ''")
     )
     other_rules = [rule for rule in VALIDITY_RULES if rule != "null_npi"]
     orphans = keep_valid(raw, other_rules).where("npi IS NULL").withColumns(comparable)
-    identifiable = F.expr("nppes_provider_last_org_name <> '' AND nppes_provider_state <> ''")
-    candidates = F.zeroifnull(F.when(identifiable, F.col("numbers")))
-    return orphans.join(directory, identity, "left").select(
+    return orphans.join(directory, list(identity), "left").selectExpr(
         "row_id",
-        candidates.alias("candidates"),
-        F.when(candidates == 1, F.col("number")).alias("proposed_npi"),
+        "zeroifnull(numbers) AS candidates",
+        "if(numbers = 1, number, NULL) AS proposed_npi",
         "total_drug_cost",
     )
 
@@ -127,7 +134,7 @@ def cost_per_claim() -> Column:
 
 
 def cost_outliers(clean: DataFrame, factor: float = 5) -> DataFrame:
-    """The rows that cost over ``factor`` times the exact median per claim of their drug and year."""
+    """The rows priced over ``factor`` times the exact median of their drug and year."""
     market = ["drug_name", "year"]
     priced = named_drugs(clean).withColumn("cost_per_claim", cost_per_claim())
     norms = as_lookup(medians(priced, "cost_per_claim", "row_id", market))

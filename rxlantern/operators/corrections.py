@@ -51,7 +51,11 @@ def ledger_updates(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Only a claim's latest valid change counts, by ``changed_at`` and then ``change_id``, and only if
     it is later than the one that the ledger already has.
+
+    An outer join cannot broadcast its outer side and would shuffle the whole ledger. Picking the
+    named rows with a semi-join first lets Spark merely scan it when the feed is small.
     """
+    named = ledger.join(corrections.select("row_id"), "row_id", "left_semi")
     newest_first = Window.partitionBy("row_id").orderBy(F.desc("changed_at"), F.desc("change_id"))
     latest = (
         corrections.where(_VALID_CHANGE)
@@ -59,7 +63,7 @@ def ledger_updates(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
         .where("age = 1")
     )
     return (
-        latest.join(ledger.selectExpr("row_id", "struct(*) AS replaced"), "row_id", "left")
+        latest.join(named.selectExpr("row_id", "struct(*) AS replaced"), "row_id", "left")
         .where(
             "replaced.changed_at IS NULL "
             "OR (changed_at, change_id) > (replaced.changed_at, replaced.change_id)"
@@ -120,7 +124,7 @@ def standing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     def side(scored: DataFrame, name: str) -> DataFrame:
         return scored.select("npi", F.struct(*_STANDING).alias(name))
 
-    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    outcome = "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed'))"
     values = (f"{s}.{name} AS {s}_{name}" for name in _STANDING for s in ("old", "new"))
     return (
         side(old, "old")

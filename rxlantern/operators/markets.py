@@ -103,7 +103,7 @@ def brand_opportunity(clean: DataFrame, catalog: DataFrame) -> DataFrame:
 def cost_percentiles(
     clean: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 95), accuracy: int = 1000
 ) -> DataFrame:
-    """Estimate percentiles of cost per claim for each drug and year, within 1/``accuracy`` in rank."""
+    """Estimate percentiles of cost per claim by drug and year, to 1/``accuracy`` in rank."""
     sketch = F.percentile_approx(cost_per_claim(), [p / 100 for p in percentiles], accuracy)
     estimates = (sketch[place].alias(f"p{p}") for place, p in enumerate(percentiles))
     markets = named_drugs(clean).groupBy("drug_name", "year")

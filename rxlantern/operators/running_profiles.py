@@ -26,13 +26,8 @@ RUNNING_SCHEMA = ", ".join(
 )
 
 
-def drugs_written(clean: DataFrame) -> DataFrame:
-    """The distinct pairs of prescriber and drug. On a stream, each pair comes only once."""
-    return clean.where("drug_name IS NOT NULL").select("npi", "drug_name").distinct()
-
-
 def accumulate(clean: DataFrame, new_drugs: DataFrame) -> DataFrame:
-    """Running profiles from clean claims and those of their drugs not counted before.
+    """Running profiles from clean claims and their pairs of prescriber and drug not seen before.
 
     This is one aggregation, so it also runs as a stateful stream.
     """
@@ -46,7 +41,7 @@ def accumulate(clean: DataFrame, new_drugs: DataFrame) -> DataFrame:
         "bene_count AS patient_count",
         "if(drug_type = 'brand', total_claim_count, 0) AS brand_claims",
     ).withColumn("cents", cents("total_drug_cost"))
-    drugs = new_drugs.selectExpr("npi", "1 AS unique_drugs")
+    drugs = new_drugs.selectExpr("npi", "int(drug_name IS NOT NULL) AS unique_drugs")
     aggregates = []
     for name in IDENTITY_COLUMNS:
         row = f"if({name} IS NULL, NULL, row_id)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxlantern.functions.amounts import cents, dollars, wide
 from rxlantern.operators.profiles import first_known
 from rxlantern.operators.ranking import with_rank
-from rxlantern.runtime import as_lookup
+from rxlantern.runtime import as_lookup, materialize
 
 
 def spend_concentration(profiles: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def spend_concentration(profiles: DataFrame) -> DataFrame:
     The Gini index is defined over all pairs, but follows from ranks: in falling order, a member is
     the larger of a pair ``n - rank`` times and the smaller ``rank - 1`` times.
     """
-    scoped = profiles.select(
+    scoped = materialize(profiles.select("npi", "territory", "volume")).select(
         F.expr("explode(array(territory, NULL)) AS territory"),
         "npi",
         wide(cents("volume")).alias("cents"),
@@ -41,7 +41,7 @@ def spend_concentration(profiles: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spend: DataFrame) -> DataFrame:
-    """From ``annual_spend``: follow those who began in one year through every later year on record."""
+    """From ``annual_spend``: follow those who began in one year through every later one."""
     activity = as_lookup(
         spend.withColumn("cohort_year", F.min("year").over(Window.partitionBy("npi")))
         .groupBy("cohort_year", "year")

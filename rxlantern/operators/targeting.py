@@ -124,21 +124,22 @@ def call_plan(final: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("rank", "call_order").drop("tier", "worth", "group_size")
 
 
-def _lot(seed: int) -> Column:
-    """A random number that depends only on the seed and the prescriber, so retries agree."""
-    return F.xxhash64(F.lit(seed), "npi")
+def _lot(draw: str, seed: int) -> Column:
+    """A prescriber's random number in one draw. Unlike ``rand``, it is the same on a retry."""
+    return F.xxhash64(F.lit(f"{draw} {seed}"), "npi")
 
 
 def sample_exact(prescribers: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
     """Draw exactly ``size`` prescribers without replacement, or all if there are fewer."""
-    return prescribers.orderBy(_lot(seed), "npi").limit(size)
+    return prescribers.orderBy(_lot("sample", seed), "npi").limit(size)
 
 
 def with_control_group(
     prescribers: DataFrame, strata: Sequence[str], one_in: int = 10, seed: int = 42
 ) -> DataFrame:
     """Add ``is_control``, true for a random one in ``one_in`` of each stratum, rounded down."""
-    drawn = with_rank(prescribers.withColumn("lot", _lot(seed)), ["lot", "npi"], by=strata)
+    lots = prescribers.withColumn("lot", _lot("control", seed))
+    drawn = with_rank(lots, ["lot", "npi"], by=strata)
     is_control = F.col("rank") * one_in <= F.col("group_size")
     return drawn.select(*prescribers.columns, is_control.alias("is_control"))
 

@@ -100,7 +100,7 @@ def brand_share_switchers(clean: DataFrame, min_shift: Fraction = Fraction(1, 4)
 
 
 def returns_after_break(spend: DataFrame) -> DataFrame:
-    """From ``annual_spend``: each year in which a prescriber came back after a year or more away."""
+    """From ``annual_spend``: each year in which a prescriber came back after a break."""
     earlier = _career().rowsBetween(Window.unboundedPreceding, -1)
     last_year = F.lag("year").over(_career())
     return spend.select(

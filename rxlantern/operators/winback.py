@@ -22,7 +22,7 @@ def _expected_spend(rate: str) -> Column:
 
 
 def with_recovery(scored: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame:
-    """Add ``recovery_rate`` and ``recoverable_volume`` in whole dollars; null unless a candidate."""
+    """Add ``recovery_rate`` and ``recoverable_volume`` in whole dollars, for candidates only."""
     rate = recovery_rate(years_since(F.col("recency_year"), as_of), F.col("specialty"))
     rated = scored.withColumn("recovery_rate", F.when(is_winback_candidate(), rate))
     recoverable = F.bround(_expected_spend("recovery_rate")).cast("double")

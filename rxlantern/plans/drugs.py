@@ -58,7 +58,7 @@ def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_prescriber_reach(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store small prescriber sketches per drug, territory and year, and estimate reach from them."""
+    """Store prescriber sketches per drug, territory and year, and estimate reach from them."""
     clean = ClaimsDataset(spark, data_dir).clean(*_PRESCRIBING, "territory")
     path = f"{output_folder(spark, out_dir)}/reach_sketches"
     return markets.prescriber_reach(store_table(markets.reach_sketches(clean), path))

@@ -11,7 +11,7 @@ from rxlantern.plans.dataset import ClaimsDataset
 from rxlantern.runtime import log_findings, materialize, output_folder
 from rxlantern.sources import files
 
-# Models see claims up to this year, which leaves the as-of year to judge them by.
+# Models see claims up to this year, which leaves the as-of year to test them on.
 CUTOFF_YEAR = AS_OF_YEAR - 1
 
 

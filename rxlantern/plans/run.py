@@ -15,7 +15,7 @@ from rxlantern.operators.profiles import build_profiles
 from rxlantern.operators.scoring import score_profiles
 from rxlantern.plans import sql_reports
 from rxlantern.runtime import in_parallel, log_findings, output_folder
-from rxlantern.sources import files
+from rxlantern.sources import files, schemas
 from rxlantern.sources.sinks import read_csv, store_table, write_csv
 from rxlantern.sources.stages import StageFolder
 from rxlantern.sources.tables import InputTables
@@ -31,16 +31,29 @@ _STEPS = (
 )
 STAGE_INPUTS = {stage: inputs for step in _STEPS for stage, inputs in step.items()}
 
+_TABLE_SCHEMAS = {
+    "clean": schemas.CLEAN_CLAIMS,
+    "scored": schemas.SCORED_PRESCRIBERS,
+    "segmented": schemas.SEGMENTED_PRESCRIBERS,
+    "final": schemas.FINAL_PRESCRIBERS,
+    "winback": schemas.WINBACK_CANDIDATES,
+}
+
 
 @dataclass(frozen=True)
 class RunSettings:
-    """The choices of a run. Without ``centres``, segments are fitted afresh."""
+    """The choices of a run.
+
+    Without ``centres``, segments are fitted afresh. With ``database``, the SQL tables are also
+    published there, for everyone who uses the same catalog.
+    """
 
     as_of: int = AS_OF_YEAR
     weights: Weights = STANDARD_WEIGHTS
     centres: Centres | None = None
     seed: int = SEED
     targets_per_segment: int = targeting.TARGETS_PER_SEGMENT
+    database: str | None = None
 
 
 class TargetingRun:
@@ -107,11 +120,14 @@ class TargetingRun:
             case "reports":
                 return self.spark.read.parquet(f"{path}/digest")
             case _:
-                return self.spark.read.parquet(path)
+                return self.spark.read.schema(_TABLE_SCHEMAS[stage]).parquet(path)
 
     def publish(self) -> None:
         """Publish the scored stage as ``hcp_master`` and the clean one as ``prescriptions``."""
         sql_reports.publish(self.read("scored"), self.read("clean"))
+        if self.settings.database:
+            paths = (self.stages.path(stage) for stage in ("scored", "clean"))
+            sql_reports.publish_in(self.spark, self.settings.database, *paths)
 
     def sql(self, statement: str) -> DataFrame:
         """Answer SQL text from the published tables."""

@@ -1,4 +1,4 @@
-"""Jobs that assign, judge and maintain prescriber segments."""
+"""Jobs that assign, evaluate and maintain prescriber segments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge from a sample of 10,000 whether the segments are distinct enough to act on."""
+    """Tell from a sample of 10,000 whether the segments are distinct enough to act on."""
     scored = ClaimsDataset(spark, data_dir).scored()
     return segments.silhouette_of_sample(scored, sample_exact(scored))
 
@@ -49,7 +49,7 @@ def refine_segments(
     out_dir: str | None = None,
     start: Centres = STANDARD_CENTRES,
 ) -> DataFrame:
-    """Move given centres until they fit today's prescribers, and store them for the next refresh."""
+    """Move centres until they fit today's prescribers, and store them for the next refresh."""
     centres = segments.refine_centres(ClaimsDataset(spark, data_dir).scored(), start)
     return store_table(centres.coalesce(1), f"{output_folder(spark, out_dir)}/segment_centres")
 

@@ -6,7 +6,7 @@ WITH split AS (
            list_transform(fields, lambda field:
                TRY_CAST(regexp_extract(field, '^(-?[0-9]+)(\.0)?$', 1) AS BIGINT)) AS numbers
     FROM claim_file_lines
-), judged AS (
+), checked AS (
     SELECT line_id, file_name,
            CASE WHEN coalesce(line_text, '') = '' THEN 'blank'
                 WHEN line_text[:4] = 'npi,' THEN 'header'
@@ -25,4 +25,4 @@ SELECT line_id, file_name, status, n[1] AS npi, f[2] AS nppes_provider_last_org_
        f[8] AS drug_type, n[9]::INT AS year, n[10] AS total_claim_count,
        n[11] AS total_30_day_fill_count, nullif(f[12], 'NaN')::DOUBLE AS total_drug_cost,
        n[13] AS total_day_supply, n[14] AS bene_count, f[15] AS ge65_suppress_flag
-FROM judged
+FROM checked

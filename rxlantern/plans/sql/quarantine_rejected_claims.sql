@@ -1,4 +1,4 @@
--- uses: judged_claims
+-- uses: checked_claims
 SELECT row_id, npi, year, failures[1] AS reason, array_to_string(failures, ',') AS all_reasons
-FROM judged_claims
+FROM checked_claims
 WHERE len(failures) > 0

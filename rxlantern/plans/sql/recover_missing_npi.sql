@@ -1,11 +1,11 @@
--- uses: judged_claims
+-- uses: checked_claims
 WITH keyed AS (
     SELECT *, list_transform(
         [nppes_provider_last_org_name, nppes_provider_first_name, nppes_provider_state],
         lambda part: upper(
             regexp_replace(coalesce(part, ''), '^[\s\x0B\x{85}\pZ]+|[\s\x0B\x{85}\pZ]+$', '', 'g'))
     ) AS who
-    FROM judged_claims
+    FROM checked_claims
 ), known AS (
     SELECT DISTINCT who, npi FROM keyed WHERE npi IS NOT NULL AND who[1] <> '' AND who[3] <> ''
 )

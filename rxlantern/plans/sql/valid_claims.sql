@@ -1,2 +1,2 @@
--- uses: judged_claims
-SELECT * EXCLUDE (failures) FROM judged_claims WHERE len(failures) = 0
+-- uses: checked_claims
+SELECT * EXCLUDE (failures) FROM checked_claims WHERE len(failures) = 0

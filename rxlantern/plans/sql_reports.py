@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxlantern.operators import reports
 from rxlantern.operators.reports import Report
 from rxlantern.runtime import in_parallel, materialize
+from rxlantern.sources import files
 from rxlantern.sources.sinks import write_csv
 
 PRESCRIBERS_TABLE = "hcp_master"
@@ -64,6 +65,13 @@ def publish(scored: DataFrame, clean: DataFrame) -> None:
     clean.createOrReplaceTempView(CLAIMS_TABLE)
 
 
+def publish_in(spark: SparkSession, database: str, scored_path: str, clean_path: str) -> None:
+    """Publish the stored tables as lasting views in a database, in place of earlier ones."""
+    for table, path in ((PRESCRIBERS_TABLE, scored_path), (CLAIMS_TABLE, clean_path)):
+        folder = files.qualified(spark, path).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{folder}`")
+
+
 def answer_standard_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the five reports from the published tables, and save three as CSV in ``folder``.
 

@@ -192,7 +192,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the four segments and judge them by the silhouette of 10,000 random prescribers."""
+    """Fit the four segments and rate them by the silhouette of 10,000 random prescribers."""
     scored = rfm_score(spark, data_dir)
     centres = SegmentModel.fit(ScoreGrid.of(scored)).centres
     return silhouette_of_sample(scored, targeting.sample_exact(scored), centres)

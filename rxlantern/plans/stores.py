@@ -63,7 +63,7 @@ class ScoreBook:
             return False
         version = self.table.next_version()
         *seen_paths, new_path = (f"{self.folder}/drugs_seen/{n}" for n in range(version + 1))
-        drugs = running_profiles.drugs_written(clean)
+        drugs = clean.select("npi", "drug_name").distinct()
         if seen_paths:
             seen = self.spark.read.schema(drugs.schema).parquet(*seen_paths)
             drugs = drugs.join(seen, drugs.columns, "left_anti")

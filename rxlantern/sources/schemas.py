@@ -46,6 +46,9 @@ PROFILES = (
 )
 SCORES = "r_score int, f_score int, v_score int, rfm_score double"
 SCORED_PRESCRIBERS = f"{PROFILES}, {SCORES}, r_norm double, f_norm double, v_norm double"
+SEGMENTED_PRESCRIBERS = f"{SCORED_PRESCRIBERS}, cluster int, segment string"
+FINAL_PRESCRIBERS = f"{SEGMENTED_PRESCRIBERS}, yoy_slope_pct double, trend string"
+WINBACK_CANDIDATES = f"{FINAL_PRESCRIBERS}, recovery_rate double, recoverable_volume double"
 
 
 class SchemaError(ValueError):

@@ -1,4 +1,4 @@
-"""Rule tables to start from, for a team that has claims on cardiovascular drugs and no rules yet."""
+"""Rule tables to start from, for a team with claims on cardiovascular drugs and no rules yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from rxlantern.runtime import as_lookup
+from rxlantern.runtime import as_lookup, in_parallel
 from rxlantern.sources import files, schemas
 
 _CLEANING_TABLES = ("raw_claims", "specialty_synonyms", "drug_catalog", "state_territories")
@@ -56,8 +56,7 @@ class InputTables:
 
     def open_for_cleaning(self) -> "InputTables":
         """Open the raw claims and the rule tables now, so that a wrong schema shows at once."""
-        for table in _CLEANING_TABLES:
-            getattr(self, table)
+        in_parallel(self.spark, *(partial(getattr, self, table) for table in _CLEANING_TABLES))
         return self
 
     def cleaning_fingerprint(self) -> str:

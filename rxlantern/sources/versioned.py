@@ -2,7 +2,7 @@
 
 A folder counts once it holds a commit marker. A job that dies while writing therefore leaves the
 table as it was. Writing a version that the table has reached does nothing and returns False, which
-makes retries safe. Committed folders are never changed or removed. A table has one writer at a time.
+makes retries safe. Committed folders are never changed or removed. There is one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence

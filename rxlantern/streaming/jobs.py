@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +40,21 @@ def read_inbox(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Unlike an aggregation, a streaming ``distinct`` combines nothing before its shuffle, and would
+    send every copy of a common row to one task. So each Arrow batch drops its own copies first.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_copies, rows.schema).distinct()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give a query that starts in this block the state settings that the session leaves open."""
@@ -131,7 +147,7 @@ class PrescriberProfiles(StreamJob):
     def start(self, arriving: DataFrame) -> StreamingQuery:
         clean = cleaning.clean_claims(arriving, self.tables, running_profiles.CLAIM_COLUMNS)
         drugs = cleaning.clean_claims(arriving, self.tables, ["npi", "drug_name"])
-        running = running_profiles.accumulate(clean, running_profiles.drugs_written(drugs))
+        running = running_profiles.accumulate(clean, first_sightings(drugs))
         changed = running_profiles.with_profile_columns(running)
         return self._run_stateful(changed, "update", self.profiles.upsert)
 
@@ -160,12 +176,15 @@ class BrandGenericShare(StreamJob):
     def start(self, arriving: DataFrame) -> StreamingQuery:
         group = self.report.keys
         clean = cleaning.clean_claims(arriving, self.tables, [*group, "npi", "total_claim_count"])
-        newcomers = clean.select(*group, "npi").distinct()
+        newcomers = first_sightings(clean.select(*group, "npi"))
         totals = (
             clean.drop("npi")
             .unionByName(newcomers, allowMissingColumns=True)
             .groupBy(*group)
-            .agg(F.count("npi").alias("hcp_count"), F.sum("total_claim_count").alias("total_claims"))
+            .agg(
+                F.count("npi").alias("hcp_count"),
+                F.sum("total_claim_count").alias("total_claims"),
+            )
         )
         return self._run_stateful(totals, "complete", self._store)
 
@@ -213,7 +232,10 @@ class FirstSends(StreamJob):
             cleaning.keep_valid(arriving)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(*schemas.SOURCE_COLUMNS)
-            .agg(F.min("row_id").alias("row_id"), F.expr("min(batch_time) = max(batch_time) AS new"))
+            .agg(
+                F.min("row_id").alias("row_id"),
+                (F.min("batch_time") == F.max("batch_time")).alias("new"),
+            )
             .where("new")
         )
         return self._run_stateful(first_sends, "update", self.claims.append)

@@ -1,4 +1,4 @@
-"""Small input tables. All people, provider numbers and amounts in them are made up for the tests."""
+"""Small input tables. All people, provider numbers and amounts are made up for the tests."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -70,8 +70,8 @@ def claim(
 def change(change_id, change_type, day, row: dict | int) -> dict:
     """A correction made on a day of January 2024, to a whole new row or just a ``row_id``."""
     content = row if isinstance(row, dict) else {"row_id": row}
-    stamp = {"change_id": change_id, "change_type": change_type, "changed_at": datetime(2024, 1, day)}
-    return {**content, **stamp}
+    moment = datetime(2024, 1, day)
+    return {**content, "change_id": change_id, "change_type": change_type, "changed_at": moment}
 
 
 def write_table(file: Path, table: str, rows: Sequence[dict]) -> None:

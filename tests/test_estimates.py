@@ -35,7 +35,8 @@ def test_sampled_silhouette_is_near_the_exact_one(spark, request, tables, tolera
     folder = request.getfixturevalue(tables)
     exact = expected_frame("segment_silhouette", folder).set_index("cluster").loc[-1]
     found = segmentation.sampled_silhouette(spark, folder).first()
-    assert (found.prescribers, found.sample_size) == (exact.prescribers, min(exact.prescribers, 10_000))
+    assert found.prescribers == exact.prescribers
+    assert found.sample_size == min(exact.prescribers, 10_000)
     assert found.silhouette == pytest.approx(exact.silhouette, abs=tolerance)
     assert found.actionable == (found.silhouette > 0.35)
 
@@ -66,7 +67,8 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark, request, tabl
         assert (below <= found[score] / 4 + 0.005).all()
         assert found.groupby(measure)[score].nunique().max() == 1
         assert found.sort_values(measure)[score].is_monotonic_increasing
-    assert np.allclose(found.rfm_score, found.eval("0.25 * r_score + 0.35 * f_score + 0.4 * v_score"))
+    weighted = found.eval("0.25 * r_score + 0.35 * f_score + 0.4 * v_score")
+    assert np.allclose(found.rfm_score, weighted)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "large"])
@@ -87,7 +89,8 @@ def test_reach_estimates_at_every_level(spark, request, tables):
 def test_cost_percentiles_stay_within_their_rank_error(spark, request, tables):
     folder = request.getfixturevalue(tables)
     clean = expected_frame("clean_claims", folder).query("drug_name.str.len() > 0")
-    prices = (clean.total_drug_cost / clean.total_claim_count).groupby([clean.drug_name, clean.year])
+    per_claim = clean.total_drug_cost / clean.total_claim_count
+    prices = per_claim.groupby([clean.drug_name, clean.year])
     found = drugs.approx_cost_percentiles(spark, folder).collect()
     assert len(found) == prices.ngroups
     for drug, year, row_count, *estimates in found:

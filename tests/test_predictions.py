@@ -73,7 +73,8 @@ def test_specialty_beats_the_most_common_one(spark, medium, tmp_path):
     rows = by_npi(predictions.learn_missing_specialty(spark, medium, str(tmp_path)))
     clean = expected_frame("clean_claims", medium)[["row_id", "npi"]]
     stated = clean.merge(expected_frame("normalize_specialty", medium)).sort_values("row_id")
-    assert (rows.stated_specialty.fillna("") == stated.groupby("npi").specialty.first().fillna("")).all()
+    first_stated = stated.groupby("npi").specialty.first()
+    assert (rows.stated_specialty.fillna("") == first_stated.fillna("")).all()
     assert rows.predicted_specialty.isin(rows.stated_specialty.dropna()).all()
     assert rows.confidence.between(0, 1).all()
     labelled = rows.dropna()
@@ -130,7 +131,7 @@ def test_later_years_never_reach_a_model(spark, awkward, tmp_path, job, outcome)
     assert with_future and sorted(with_future) == sorted(without)
 
 
-@pytest.mark.parametrize("job", [job for job, _ in FORECASTERS] + [predictions.learn_missing_specialty])
+@pytest.mark.parametrize("job", [*dict(FORECASTERS), predictions.learn_missing_specialty])
 def test_without_claims(spark, empty, job):
     assert job(spark, empty).collect() == []
 
@@ -138,7 +139,7 @@ def test_without_claims(spark, empty, job):
 @pytest.mark.parametrize(("job", "outcome"), FORECASTERS[:3])
 def test_a_few_identical_histories_still_give_finite_predictions(spark, tmp_path, job, outcome):
     careers = [(2019,), (2019, 2021), (2020,), (2020, 2021)]
-    claims = [claim(npi * year, npi, year=year) for npi, years in enumerate(careers, 1) for year in years]
+    claims = [claim(npi * y, npi, year=y) for npi, years in enumerate(careers, 1) for y in years]
     rows = job(spark, data_folder(tmp_path, claims)).drop(outcome).toPandas()
     assert len(rows) == 2 and np.isfinite(rows).all(axis=None)
 

@@ -103,7 +103,8 @@ def test_exports_are_ordered_and_share_one_fit(finished):
         assert {r["npi"]: r["segment"] for r in csv_rows(finished.stages.path(stage))} == segments
     ranked = csv_rows(finished.stages.path("ranked"))
     assert [row["npi"] for row in ranked] == list("123456")
-    assert [ranked[1][c] for c in ("yoy_slope_pct", "volume", "brand_sov")] == ["", "9000.0", "100.0%"]
+    formatted = [ranked[1][column] for column in ("yoy_slope_pct", "volume", "brand_sov")]
+    assert formatted == ["", "9000.0", "100.0%"]
     states = csv_rows(f"{finished.stages.path('reports')}/top_states")
     assert [row["state"] for row in states] == ["NY", "PR", "CA", "NM", "IA", "HI"]
 
@@ -169,3 +170,12 @@ def test_command_line(copy, capsys):
     assert "24200.0" in printed and "suppressed" in printed and "territory_call_plan" in printed
     with pytest.raises(SystemExit, match="build it first"):
         cli.main(["run", "--only", "final", *folders[:3], f"{copy.stages.root}/elsewhere"])
+
+
+def test_tables_published_in_a_database_are_seen_by_other_sessions(spark, copy):
+    spark.sql("CREATE DATABASE sales")
+    copy.settings = RunSettings(database="sales")
+    for _ in range(2):
+        copy.publish()
+    other = spark.newSession()
+    assert [other.table(f"sales.{t}").count() for t in ("hcp_master", "prescriptions")] == [6, 10]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rxlantern import runtime
 from rxlantern.cli import JOBS
-from rxlantern.operators import similarity, targeting
+from rxlantern.operators import corrections, similarity, targeting
 from rxlantern.plans.dataset import ClaimsDataset
 from rxlantern.plans.sql import statement
 from tests.comparing import assert_matches_sql
@@ -44,6 +44,13 @@ def test_scores_and_segments_are_applied_without_sorting_or_shuffling(spark, sma
     assert re.search(r"row_number\(\), 5, Partial", plan_of(targeting.best_per_segment(segmented)))
 
 
+def test_a_small_feed_filters_the_ledger_before_any_shuffle(spark, small):
+    data = ClaimsDataset(spark, small)
+    ledger = corrections.open_ledger(data.raw_claims)
+    plan = plan_of(corrections.ledger_updates(ledger, data.claim_corrections))
+    assert "BroadcastHashJoin LeftSemi" in plan and "row_number(), 1, Partial" in plan
+
+
 @pytest.mark.parametrize("block_size", [1, 20])
 def test_coprescribing_is_the_same_in_many_blocks(spark, awkward, block_size):
     clean = ClaimsDataset(spark, awkward).clean("npi", "drug_name")

@@ -30,7 +30,7 @@ def cost(rows: pd.DataFrame, features: list[str]) -> float:
 
 
 def detours(rows: pd.DataFrame, features: list[str], fitted: pd.DataFrame) -> np.ndarray:
-    """How much further each row is from its own cluster's mean in ``fitted`` than from the nearest."""
+    """How much further each row is from its cluster's mean in ``fitted`` than from the nearest."""
     means = fitted.groupby("cluster")[features].mean()
     to_means = distances(rows[features], means)
     return to_means[np.arange(len(rows)), means.index.get_indexer(rows.cluster)] - to_means.min(1)

@@ -30,7 +30,7 @@ def test_schema_error_names_every_wrong_column(spark, tmp_path):
     folder = data_folder(tmp_path, [claim(1)])
     raw = pq.read_table(f"{folder}/raw_claims.parquet").drop_columns(["npi", "year"])
     pq.write_table(raw.append_column("npi", pa.array([1.0])), f"{folder}/raw_claims.parquet")
-    with pytest.raises(SchemaError, match=r"npi is double, expected bigint.*year \(int\) is missing"):
+    with pytest.raises(SchemaError, match="npi is double, expected bigint.*year .int. is missing"):
         steps.read_raw_claims(spark, folder)
 
 
@@ -84,7 +84,8 @@ def test_very_long_lines_are_parsed_whole(spark):
     name = 'x,"' * 100_000
     quoted = '"' + name.replace('"', '""') + '"'
     lines = [(f"1,{quoted},,,,,,,2022,,,,,,",), (quoted[:-1],), ('"a",' * 100_000,)]
-    good, unclosed, wide = parse_claim_lines(literal_table(spark, lines, "line_text string")).collect()
+    parsed = parse_claim_lines(literal_table(spark, lines, "line_text string"))
+    good, unclosed, wide = parsed.collect()
     assert good.nppes_provider_last_org_name == name
     assert unclosed.status == wide.status == "bad_shape"
 
@@ -103,7 +104,8 @@ def test_imported_extract_keeps_its_row_order(spark, tmp_path):
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=2)
     expected = {}
-    for version, batch in enumerate([{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d"}, {2: "e"}, {3: None}]):
+    batches = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d"}, {2: "e"}, {3: None}]
+    for version, batch in enumerate(batches):
         before = expected
         table.upsert(literal_table(spark, batch.items(), PAIRS), version, delete_if="value IS NULL")
         expected = {key: value for key, value in (expected | batch).items() if value}

@@ -1,4 +1,4 @@
-"""Streaming jobs under hand-picked deliveries and a crash between storing and committing a batch."""
+"""Streaming jobs under hand-picked deliveries and a crash between storing and committing."""
 
 from pathlib import Path
 
@@ -81,10 +81,12 @@ def test_late_claims_change_and_withdraw_returns(tables, tmp_path):
     job, inbox = jobs.ReturningPrescribers(tables, str(tmp_path)), tmp_path / "inbox"
     write_table(inbox / "first.parquet", "raw_claims", FIRST_CLAIMS)
     work_off(job, inbox)
-    assert_same_rows(job.result().collect(), [(1, 2022, 2018, 3, 20.0, 40.0), (2, 2021, 2019, 1, 1.0, 1.0)])
+    at_first = [(1, 2022, 2018, 3, 20.0, 40.0), (2, 2021, 2019, 1, 1.0, 1.0)]
+    assert_same_rows(job.result().collect(), at_first)
     write_table(inbox / "late.parquet", "raw_claims", LATE_CLAIMS)
     work_off(job, inbox)
-    assert_same_rows(job.result().collect(), [(1, 2020, 2018, 1, 30.0, 5.0), (1, 2022, 2020, 1, 35.0, 40.0)])
+    in_the_end = [(1, 2020, 2018, 1, 30.0, 5.0), (1, 2022, 2020, 1, 35.0, 40.0)]
+    assert_same_rows(job.result().collect(), in_the_end)
 
 
 def test_a_replay_runs_one_batch_per_delivery_and_loses_no_row(tables, tmp_path):
