@@ -19,22 +19,23 @@ from rxlantern.runtime import as_lookup, materialize
 from rxlantern.sources.schemas import SOURCE_COLUMNS
 
 
+def distinct_claims(raw: DataFrame) -> DataFrame:
+    """The valid rows without re-sends: each with its first ``row_id`` and its ``copies``."""
+    sends = keep_valid(raw).groupBy(*SOURCE_COLUMNS)
+    return sends.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+
+
 def repeated_claims(raw: DataFrame) -> DataFrame:
     """One row per set of valid rows equal in all source columns, with what the extra ones add."""
     extra = F.col("copies") - 1
-    return (
-        keep_valid(raw)
-        .groupBy(*SOURCE_COLUMNS)
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
-        .where(extra > 0)
-        .select(
-            "first_row_id",
-            "npi",
-            "year",
-            "copies",
-            (F.col("total_claim_count") * extra).alias("excess_claims"),
-            dollars(cents("total_drug_cost") * extra).alias("excess_cost"),
-        )
+    repeated = distinct_claims(raw).where(extra > 0)
+    return repeated.select(
+        F.col("row_id").alias("first_row_id"),
+        "npi",
+        "year",
+        "copies",
+        (F.col("total_claim_count") * extra).alias("excess_claims"),
+        dollars(cents("total_drug_cost") * extra).alias("excess_cost"),
     )
 
 
@@ -137,7 +138,7 @@ def cost_outliers(clean: DataFrame, factor: float = 5) -> DataFrame:
     """The rows priced over ``factor`` times the exact median of their drug and year."""
     market = ["drug_name", "year"]
     priced = named_drugs(clean).withColumn("cost_per_claim", cost_per_claim())
-    norms = as_lookup(medians(priced, "cost_per_claim", "row_id", market))
+    norms = as_lookup(medians(priced, "cost_per_claim", market))
     return (
         priced.join(norms, market)
         .where(F.col("cost_per_claim") > factor * F.col("median"))

@@ -18,7 +18,6 @@ LEDGER_SCHEMA = (
 )
 
 _VALID_CHANGE = "change_type = 'delete' OR change_type = 'upsert' AND year IS NOT NULL"
-_STANDING = ("territory", "frequency", "volume", "rfm_score")
 
 
 def open_ledger(raw: DataFrame) -> DataFrame:
@@ -116,19 +115,3 @@ def affected_prescribers(updates: DataFrame) -> DataFrame:
     """Those who gain or lose a row through ``ledger_updates``."""
     numbers = updates.selectExpr("explode(array(npi, replaced.npi)) AS npi")
     return numbers.where("npi IS NOT NULL").distinct()
-
-
-def standing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Compare two scored tables: who was added or removed, or changed territory, size or score."""
-
-    def side(scored: DataFrame, name: str) -> DataFrame:
-        return scored.select("npi", F.struct(*_STANDING).alias(name))
-
-    outcome = "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed'))"
-    values = (f"{s}.{name} AS {s}_{name}" for name in _STANDING for s in ("old", "new"))
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "npi", "full")
-        .where("old IS DISTINCT FROM new")
-        .selectExpr("npi", f"{outcome} AS outcome", *values)
-    )

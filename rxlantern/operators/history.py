@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlantern.functions.amounts import total_dollars
+from rxlantern.functions.amounts import dollars, total_dollars, wide
 from rxlantern.operators.profiles import RFM_COLUMNS, build_profiles
 from rxlantern.operators.scoring import score_profiles
 
@@ -42,6 +42,32 @@ def segment_migration(snapshots: DataFrame, first_year: int) -> DataFrame:
     )
 
 
+def with_next_year(snapshots: DataFrame, spend: DataFrame) -> DataFrame:
+    """Add ``next_cents``: the ``annual_spend`` in the year after ``as_of_year``, or null."""
+    later = spend.selectExpr("npi", "bigint(year) - 1 AS as_of_year", "annual_cents AS next_cents")
+    return snapshots.join(later, ["npi", "as_of_year"], "left")
+
+
+def segment_outcomes(snapshots: DataFrame, spend: DataFrame) -> DataFrame:
+    """What each year's segments went on to spend in the next year.
+
+    ``lift`` is a segment's share of that spend over its share of the prescribers: how much more a
+    visit there reaches than a visit at random.
+    """
+    year = Window.partitionBy("as_of_year")
+    spend_share = F.try_divide("next_volume", F.sum("next_volume").over(year))
+    return (
+        with_next_year(snapshots, spend)
+        .groupBy("as_of_year", "segment")
+        .agg(
+            F.count("*").alias("prescribers"),
+            F.count("next_cents").alias("active_next_year"),
+            dollars(F.sum(wide(F.zeroifnull("next_cents")))).alias("next_volume"),
+        )
+        .withColumn("lift", spend_share * F.sum("prescribers").over(year) / F.col("prescribers"))
+    )
+
+
 def history_updates(history: DataFrame, snapshot: DataFrame, year: int) -> DataFrame:
     """The history rows that a new year's segments close or open; unchanged runs are left out."""
     current = history.where("is_current").selectExpr("npi", "valid_from", "segment AS previous")

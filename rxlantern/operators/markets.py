@@ -11,7 +11,7 @@ from rxlantern.operators.cleaning import named_drugs, with_drug_class
 from rxlantern.operators.profiles import RFM_COLUMNS, profile_aggregate
 from rxlantern.operators.scoring import score_profiles
 from rxlantern.operators.targeting import top_per_group
-from rxlantern.runtime import as_lookup, materialize
+from rxlantern.runtime import as_lookup, materialize, pin
 
 # HyperLogLog with 2^13 registers: at most 8 KB per sketch, with a standard error of 1.2%.
 _SKETCH_BITS = 13
@@ -100,6 +100,34 @@ def brand_opportunity(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def launch_uptake(clean: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How much of each segment wrote a drug in the first year that anyone did.
+
+    ``snapshots`` gives the segments as of the year before, so that the new drug's own claims cannot
+    have put anyone there. Segments in which nobody wrote it are listed too.
+    """
+    named = named_drugs(clean)
+    launches = as_lookup(named.groupBy("drug_name").agg(F.min("year").alias("year")))
+    members = snapshots.selectExpr("npi", "as_of_year + 1 AS year", "segment")
+    sizes = pin(members.groupBy("year", "segment").agg(F.count("*").alias("prescribers")))
+    audience = pin(sizes.join(launches, "year"))
+    recent = as_lookup(audience.select("drug_name", "year"))
+    uptake = (
+        named.join(recent, ["drug_name", "year"], "left_semi")
+        .groupBy("drug_name", "year", "npi")
+        .agg(F.sum("total_claim_count").alias("claims"))
+        .join(members, ["npi", "year"])
+        .groupBy("drug_name", "year", "segment")
+        .agg(F.count("*").alias("adopters"), F.sum("claims").alias("claims"))
+    )
+    return (
+        audience.join(uptake, ["drug_name", "year", "segment"], "left")
+        .fillna(0, ["adopters", "claims"])
+        .withColumn("adoption_rate", F.expr("adopters / prescribers"))
+        .withColumnRenamed("year", "launch_year")
+    )
+
+
 def cost_percentiles(
     clean: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 95), accuracy: int = 1000
 ) -> DataFrame:

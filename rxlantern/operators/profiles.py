@@ -15,8 +15,17 @@ from rxlantern.runtime import materialize
 
 IDENTITY_COLUMNS = ("last_name", "first_name", "state", "territory", "specialty")
 RFM_COLUMNS = ("recency_year", "frequency", "volume")
-
-# Each profile column, in table order, and the clean columns that it is made from.
+PROFILE_COLUMNS = (
+    *IDENTITY_COLUMNS,
+    *RFM_COLUMNS,
+    "unique_drugs",
+    "patient_count",
+    "years_active",
+    "brand_claims",
+    "brand_sov",
+)
+
+# Each column that a profile can have, and the clean columns that it is made from.
 _INPUTS = {
     **{name: ("row_id", name) for name in IDENTITY_COLUMNS},
     "recency_year": ("year",),
@@ -27,8 +36,8 @@ _INPUTS = {
     "years_active": ("year",),
     "brand_claims": ("drug_type", "total_claim_count"),
     "brand_sov": ("drug_type", "total_claim_count"),
+    "claim_rows": (),
 }
-PROFILE_COLUMNS = tuple(_INPUTS)
 _DISTINCT_COUNTS = ("unique_drugs", "years_active")
 
 # The most provider numbers that are sent to every executor: some tens of megabytes.
@@ -69,6 +78,8 @@ def profile_aggregate(column: str) -> Column:
             return total_brand_claims()
         case "brand_sov":
             return brand_share(total_brand_claims(), F.sum("total_claim_count"))
+        case "claim_rows":
+            return F.count("*")
         case _:
             return first_known(column)
 

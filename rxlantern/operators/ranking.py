@@ -9,10 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlantern.runtime import as_lookup, materialize
+from rxlantern.runtime import as_lookup, broadcast_if_small, materialize, pin
 
 # The most rows that a single task is asked to sort.
-MAX_WINDOW_ROWS = 2_000_000
+MAX_WINDOW_ROWS = 100_000
 
 # Resolution of the logarithmic histogram: one band spans 1/128, or 0.8%, of its values.
 _BANDS_PER_LOG_UNIT = 128
@@ -77,23 +77,24 @@ def with_rank(
 def values_at_ranks(
     rows: DataFrame,
     value: str,
-    tiebreak: str,
     by: Sequence[str],
     ranks: Callable[[Column], Sequence[Column]],
+    tiebreak: str | None = None,
 ) -> DataFrame:
-    """Find the rows at a few ranks of each group, by rising value, without sorting the groups.
+    """Find the values at a few rising ranks of each group, without sorting the groups.
 
     ``ranks`` turns a group's size into the ranks wanted. The result has one row for each: ``by``,
-    ``pick`` (its place among ``ranks``, from 0), ``value`` and ``tiebreak``. Values must be finite
-    and not null.
+    ``pick`` (its place among ``ranks``, from 0), ``value`` and, if equal values are to be told
+    apart, the unique ``tiebreak``. Values must be finite and not null.
 
     A histogram shows which band of values holds each rank, and only those bands are sorted. It
-    also gives their sizes: should ties crowd a band beyond one task, ``with_rank`` sorts it.
+    also gives their sizes: if one is too large for a task, ``with_rank`` sorts them.
     """
+    order = [value, tiebreak] if tiebreak else [value]
     band = f"floor(sign(`{value}`) * log1p(abs(`{value}`)) * {_BANDS_PER_LOG_UNIT}) AS _band"
-    banded = rows.selectExpr(*by, value, tiebreak, band)
+    banded = rows.selectExpr(*by, *order, band)
     group = Window.partitionBy(*by)
-    wanted = as_lookup(
+    wanted = pin(
         banded.groupBy(*by, "_band")
         .count()
         .withColumns(
@@ -106,26 +107,31 @@ def values_at_ranks(
         .selectExpr(*by, "_band", "count", "pick", "_rank - (_last - count) AS _rank_in_band")
         .where("_rank_in_band BETWEEN 1 AND count")
     )
-    candidates = join_on_groups(banded, wanted, [*by, "_band"])
+    candidates = join_on_groups(banded, broadcast_if_small(wanted), [*by, "_band"])
+    if tiebreak:
+        candidates = candidates.withColumn("count", F.lit(1))
+    else:
+        candidates = candidates.groupBy(*by, "pick", "_rank_in_band", value).count()
     if wanted.where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
-        in_band = Window.partitionBy(*by, "pick").orderBy(value, tiebreak)
-        ranked = candidates.withColumn("rank", F.row_number().over(in_band))
+        in_band = Window.partitionBy(*by, "pick").orderBy(*order)
+        counted = candidates.withColumn("running_total", F.sum("count").over(in_band))
     else:
-        ranked = with_rank(candidates, [value, tiebreak], [*by, "pick"])
-    return ranked.where("rank = _rank_in_band").select(*by, "pick", value, tiebreak)
+        counted = with_rank(candidates, order, [*by, "pick"], accumulate="count")
+    found = counted.where("running_total - _rank_in_band BETWEEN 0 AND count - 1")
+    return found.select(*by, "pick", *order)
 
 
 def _whole_division(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def medians(rows: DataFrame, value: str, tiebreak: str, by: Sequence[str]) -> DataFrame:
+def medians(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The exact ``median`` of each group; for an even count, the mean of the middle two."""
 
     def middle(size: Column) -> list[Column]:
         return [_whole_division(size + 1, 2), _whole_division(size + 2, 2)]
 
-    middle_rows = values_at_ranks(rows, value, tiebreak, by, middle)
+    middle_rows = values_at_ranks(rows, value, by, middle)
     return middle_rows.groupBy(*by).agg(F.avg(value).alias("median"))
 
 
@@ -159,7 +165,7 @@ def with_quantile_bins(
     stacked = rows.selectExpr(
         *by, f"`{tiebreak}` AS _key", f"posexplode(array({measures})) AS (_measure, _value)"
     )
-    limits = values_at_ranks(stacked, "_value", "_key", [*by, "_measure"], last_ranks)
+    limits = values_at_ranks(stacked, "_value", [*by, "_measure"], last_ranks, tiebreak="_key")
     bounded = _with_limits(rows, limits, by, len(columns), bins - 1)
 
     def bin_of(place: int, measure: str) -> str:

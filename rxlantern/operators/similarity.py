@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.operators.cleaning import named_drugs
 from rxlantern.operators.targeting import top_per_group
-from rxlantern.runtime import as_lookup, materialize
+from rxlantern.runtime import as_lookup, broadcast_if_small, materialize, pin
 
 
 def drug_mix(clean: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def coprescribing(clean: DataFrame, min_common: int = 5, block_size: int = 256)
     whatever the number of drugs, and spreads even a prescriber who writes them all.
     """
     uses = materialize(named_drugs(clean).select("npi", "drug_name").distinct())
-    reach = as_lookup(uses.groupBy("drug_name").count().where(F.col("count") >= min_common))
-    blocks = max(ceil(reach.count() / block_size), 1)
+    frequent = pin(uses.groupBy("drug_name").count().where(F.col("count") >= min_common))
+    reach, blocks = broadcast_if_small(frequent), max(ceil(frequent.count() / block_size), 1)
     baskets = (
         uses.join(reach, "drug_name", "left_semi")
         .groupBy("npi", F.pmod(F.xxhash64("drug_name"), F.lit(blocks)).alias("block"))

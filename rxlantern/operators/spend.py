@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxlantern.functions.amounts import cents, dollars, wide
 from rxlantern.operators.profiles import first_known
 from rxlantern.operators.ranking import with_rank
-from rxlantern.runtime import as_lookup, materialize
+from rxlantern.runtime import materialize, pin
 
 
 def spend_concentration(profiles: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def spend_concentration(profiles: DataFrame) -> DataFrame:
 
 def cohort_retention(spend: DataFrame) -> DataFrame:
     """From ``annual_spend``: follow those who began in one year through every later one."""
-    activity = as_lookup(
+    activity = pin(
         spend.withColumn("cohort_year", F.min("year").over(Window.partitionBy("npi")))
         .groupBy("cohort_year", "year")
         .agg(

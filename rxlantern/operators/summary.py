@@ -1,6 +1,6 @@
 """The headline figures of a run, as one row and as a page of text."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import percent, total_dollars
@@ -10,7 +10,9 @@ from rxlantern.operators.clustering import HIGH_PRIORITY, SEGMENTS
 _SEGMENT_COLUMNS = {name: name.lower().replace(" ", "_") for name in SEGMENTS}
 
 
-def kpi_summary(final: DataFrame, winback: DataFrame, raw_rows: int, clean_rows: int) -> DataFrame:
+def kpi_summary(
+    final: DataFrame, winback: DataFrame, raw_rows: Column | int, clean_rows: Column | int
+) -> DataFrame:
     """One row on data loss, segment sizes, the High Priority segment and the win-back value."""
     important = F.col("segment") == HIGH_PRIORITY
     totals = final.agg(

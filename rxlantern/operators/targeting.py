@@ -1,6 +1,6 @@
 """Lists for the sales force: whom to visit, in which order, and whom to leave alone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxlantern.functions.amounts import cents, dollars, wide
 from rxlantern.functions.scores import DECLINING, GROWING, STANDARD_WEIGHTS
 from rxlantern.functions.text import percent_label
-from rxlantern.operators.clustering import HIGH_PRIORITY, segment_order
+from rxlantern.operators.clustering import HIGH_PRIORITY, SEGMENTS, segment_order
 from rxlantern.operators.ranking import with_rank
 from rxlantern.operators.scoring import SCORE_COLUMNS
 from rxlantern.operators.winback import is_winback_candidate
@@ -16,6 +16,9 @@ from rxlantern.runtime import literal_table
 
 TARGETS_PER_SEGMENT = 5
 
+# A common call cadence: monthly, every other month, twice a year and once a year.
+VISITS_PER_YEAR = dict(zip(SEGMENTS, (12, 6, 2, 1), strict=True))
+
 RANKED_COLUMNS = (
     "territory",
     "segment",
@@ -124,6 +127,24 @@ def call_plan(final: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("rank", "call_order").drop("tier", "worth", "group_size")
 
 
+def rep_books(
+    segmented: DataFrame, capacity: int = 1500, visits: Mapping[str, int] = VISITS_PER_YEAR
+) -> DataFrame:
+    """Divide each territory evenly among enough representatives for ``capacity`` visits a year.
+
+    Prescribers are lined up by state, so that a book covers few states, and the line is cut by
+    running visits. A book is off the even share by less than one prescriber's visits.
+    """
+    due = F.element_at(F.lit([visits[name] for name in SEGMENTS]), segment_order().cast("int"))
+    accounts = segmented.select("npi", "territory", "state", "segment", due.alias("visits"))
+    return (
+        with_rank(accounts, ["state", "npi"], by=["territory"], accumulate="visits")
+        .withColumn("reps", F.expr(f"(group_total + {capacity - 1}) div {capacity}"))
+        .withColumn("rep_no", F.expr("(running_total - visits) * reps div group_total + 1"))
+        .select(*accounts.columns, "rep_no", "reps")
+    )
+
+
 def _lot(draw: str, seed: int) -> Column:
     """A prescriber's random number in one draw. Unlike ``rand``, it is the same on a retry."""
     return F.xxhash64(F.lit(f"{draw} {seed}"), "npi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents, dollars, total_dollars, wide
 from rxlantern.functions.scores import AS_OF_YEAR, TOP_SCORE, recovery_rate, years_since
+from rxlantern.operators.history import with_next_year
 
 
 def is_winback_candidate() -> Column:
@@ -48,18 +49,17 @@ def backtest_recovery(snapshots: DataFrame, spend: DataFrame) -> DataFrame:
 
     ``snapshots`` holds scores and specialties per as-of year, ``spend`` is ``annual_spend``.
     """
-    next_year = spend.selectExpr("npi", "bigint(year) - 1 AS as_of_year", "annual_cents")
     lapsed = (
-        snapshots.withColumn("gap", F.expr("as_of_year - recency_year"))
+        with_next_year(snapshots, spend)
+        .withColumn("gap", F.expr("as_of_year - recency_year"))
         .where("gap >= 1")
         .withColumn("rate", recovery_rate(F.col("gap"), F.col("specialty")))
-        .join(next_year, ["npi", "as_of_year"], "left")
     )
     return lapsed.groupBy("as_of_year", "gap", "v_score").agg(
         F.count("*").alias("prescribers"),
-        F.count("annual_cents").alias("returned"),
-        (F.count("annual_cents") / F.count("*")).alias("observed_rate"),
+        F.count("next_cents").alias("returned"),
+        (F.count("next_cents") / F.count("*")).alias("observed_rate"),
         (F.avg(_basis_points("rate")) / 10_000).alias("assumed_rate"),
         F.sum(_expected_spend("rate")).cast("double").alias("expected_volume"),
-        dollars(F.sum(wide(F.zeroifnull("annual_cents")))).alias("returned_volume"),
+        dollars(F.sum(wide(F.zeroifnull("next_cents")))).alias("returned_volume"),
     )

@@ -44,13 +44,13 @@ class ClaimsDataset(InputTables):
         """Scored prescribers in the segments of the standard centres."""
         return assign_segments(self.scored(*extra))
 
-    def final(self, *extra: str) -> DataFrame:
-        """Segmented prescribers with their trend.
+    def final(self, *extra: str, annual: DataFrame | None = None) -> DataFrame:
+        """Segmented prescribers with their trend, from ``annual`` claims if the caller has them.
 
         The trend is joined first, while both sides are still partitioned by prescriber.
         """
-        trending = trends.with_trend(self.profiles(*extra), self.annual_claims())
-        return assign_segments(score_profiles(trending))
+        annual = self.annual_claims() if annual is None else annual
+        return assign_segments(score_profiles(trends.with_trend(self.profiles(*extra), annual)))
 
     def scored_as_of(self, years: Sequence[int], *extra: str) -> DataFrame:
         clean = self.clean(*claim_columns_for([*extra, *RFM_COLUMNS]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlantern.operators import markets, similarity, trends
 from rxlantern.operators.cleaning import named_drugs
-from rxlantern.plans.dataset import ClaimsDataset
+from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
 from rxlantern.runtime import output_folder
 from rxlantern.sources.sinks import store_table
 
@@ -44,6 +44,13 @@ def prescriber_drug_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_slopes(trends.annual_claims(clean, keys), keys)
 
 
+def new_drug_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which segments took up each new drug in its first year, to aim the next launch."""
+    data = ClaimsDataset(spark, data_dir)
+    snapshots = data.segmented_as_of(SNAPSHOT_YEARS[:-1])
+    return markets.launch_uptake(data.clean(*_PRESCRIBING), snapshots)
+
+
 def drug_coprescribing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find drugs that the same prescribers write, to plan which to present together."""
     return similarity.coprescribing(ClaimsDataset(spark, data_dir).clean("npi", "drug_name"))

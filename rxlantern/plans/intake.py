@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlantern.operators import audits, cleaning, quality
+from rxlantern.operators.profiles import RFM_COLUMNS, build_profiles, claim_columns_for
+from rxlantern.operators.scoring import score_profiles, standing_changes
 from rxlantern.plans.dataset import ClaimsDataset
-from rxlantern.runtime import in_parallel, materialize, output_folder
+from rxlantern.runtime import in_parallel, output_folder
 from rxlantern.sources.claim_files import BAD_STATUSES, parse_claim_lines
 from rxlantern.sources.schemas import SOURCE_COLUMNS
 from rxlantern.sources.sinks import store_table
@@ -18,17 +20,16 @@ def land_raw_claims(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def parse_claim_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load comma-separated claim lines into a typed table, and quarantine the unreadable ones."""
-    folder = output_folder(spark, out_dir)
-    parsed = materialize(parse_claim_lines(ClaimsDataset(spark, data_dir).claim_file_lines))
-    good = parsed.where("status = 'ok'").drop("status", "line_text")
-    bad = parsed.where(F.col("status").isin(*BAD_STATUSES)).drop(*SOURCE_COLUMNS)
-    in_parallel(
-        spark,
-        lambda: store_table(good, f"{folder}/parsed_claims"),
-        lambda: store_table(bad, f"{folder}/unreadable_lines"),
-    )
-    return parsed.drop("line_text")
+    """Load comma-separated claim lines into a typed table, and quarantine the unreadable ones.
+
+    Lines are parsed once and stored by status, so ``claim_lines/status=ok`` is the typed table.
+    """
+    folder, unreadable = output_folder(spark, out_dir), F.col("status").isin(*BAD_STATUSES)
+    parsed = parse_claim_lines(ClaimsDataset(spark, data_dir).claim_file_lines)
+    slim = parsed.withColumn("line_text", F.when(unreadable, F.col("line_text")))
+    stored = store_table(slim, f"{folder}/claim_lines", partition_by=["status"])
+    store_table(stored.where(unreadable).drop(*SOURCE_COLUMNS), f"{folder}/unreadable_lines")
+    return stored.drop("line_text")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,17 @@ def repeated_claims_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_claims(ClaimsDataset(spark, data_dir).raw_claims)
 
 
+def resend_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the prescribers whose score would change if re-sent rows were counted only once."""
+    data, columns = ClaimsDataset(spark, data_dir), ["territory", *RFM_COLUMNS]
+    once = audits.distinct_claims(data.raw_claims)
+    clean = cleaning.clean_claims(once, data, claim_columns_for(columns))
+    profiles = build_profiles(clean, columns)
+    sides = in_parallel(spark, lambda: data.scored("territory"), lambda: score_profiles(profiles))
+    changes = standing_changes(*sides).where("old_rfm_score <> new_rfm_score")
+    return changes.drop("outcome", "new_territory").withColumnRenamed("old_territory", "territory")
+
+
 def prescriber_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find provider numbers with several last names, states, territories or specialties."""
     columns = ("row_id", "npi", "last_name", "state", "territory", "specialty", "total_claim_count")

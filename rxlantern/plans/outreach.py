@@ -27,6 +27,11 @@ def territory_call_plan(
     return plan
 
 
+def rep_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each territory's sales force and give its representatives equally heavy books."""
+    return targeting.rep_books(ClaimsDataset(spark, data_dir).segmented("territory", "state"))
+
+
 def holdout_control_group(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,20 @@
 """Reports and extracts for sales management."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxlantern.operators import quality, reports, spend, summary, targeting, trends, winback
+from rxlantern.operators import reports, spend, summary, targeting, trends, winback
 from rxlantern.operators.profiles import IDENTITY_COLUMNS
 from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
-from rxlantern.runtime import as_lookup, materialize, output_folder
+from rxlantern.runtime import materialize, output_folder, pin
 from rxlantern.sources import files
 from rxlantern.sources.sinks import write_csv
 
 
 def _export(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Write rows as CSV and return them with their types, without computing them twice."""
-    kept = materialize(rows)
-    write_csv(kept, f"{output_folder(rows.sparkSession, out_dir)}/{name}")
-    return kept
+    """Write rows as CSV and hand them back, as the files keep neither types nor nulls."""
+    write_csv(rows, f"{output_folder(rows.sparkSession, out_dir)}/{name}")
+    return rows
 
 
 def top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the ten states with the highest drug spend, with prescribers, claims and mean score."""
     report = reports.top_states(ClaimsDataset(spark, data_dir).scored("state"))
-    return _export(report.ordered(), out_dir, "top_states")
+    return _export(materialize(report.ordered()), out_dir, "top_states")
 
 
 def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def brand_generic_share(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save the brand and generic share of voice of each territory."""
-    return _export(share_of_voice(spark, data_dir), out_dir, "brand_generic_share")
+    return _export(materialize(share_of_voice(spark, data_dir)), out_dir, "brand_generic_share")
 
 
 def specialty_by_territory(
@@ -48,7 +48,7 @@ def specialty_by_territory(
     """Save the three core specialties broken down by territory."""
     scored = ClaimsDataset(spark, data_dir).scored("territory", "specialty")
     report = reports.specialty_by_territory(scored)
-    return _export(report.ordered(), out_dir, "specialty_by_territory")
+    return _export(materialize(report.ordered()), out_dir, "specialty_by_territory")
 
 
 def top_dormant_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +78,14 @@ def prescriber_full_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export every prescriber with scores, segment and trend, for dashboards."""
-    rows = full_export(spark, data_dir)
-    write_csv(rows, f"{output_folder(spark, out_dir)}/prescriber_full_export")
-    return rows
+    return _export(full_export(spark, data_dir), out_dir, "prescriber_full_export")
 
 
 def annual_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each prescriber's claims per year with their segment, trend, specialty and territory."""
     data = ClaimsDataset(spark, data_dir)
-    return targeting.annual_export(data.annual_claims(), data.final("specialty", "territory"))
+    annual = materialize(data.annual_claims())
+    return targeting.annual_export(annual, data.final("specialty", "territory", annual=annual))
 
 
 def annual_trend_export(
@@ -99,17 +98,17 @@ def annual_trend_export(
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the headline figures: data loss, segment sizes, concentration and win-back value."""
     data = ClaimsDataset(spark, data_dir)
-    counts = data.raw_claims.agg(*quality.rule_counts()).first()
-    final = data.final("specialty", "territory")
-    lapsed = winback.winback_targets(final)
-    return summary.kpi_summary(final, lapsed, counts.row_count, counts.clean_rows)
+    final = data.final("specialty", "territory", "claim_rows")
+    clean_rows = final.agg(F.zeroifnull(F.sum("claim_rows"))).scalar()
+    raw_rows = data.raw_claims.agg(F.count("*")).scalar()
+    return summary.kpi_summary(final, winback.winback_targets(final), raw_rows, clean_rows)
 
 
 def business_kpi_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the headline figures as a page of text."""
-    kpis = as_lookup(kpi_summary(spark, data_dir))
+    kpis = pin(kpi_summary(spark, data_dir))
     path = f"{output_folder(spark, out_dir)}/business_summary.txt"
     files.write_text(spark, path, summary.summary_text(kpis.first()))
     return kpis

@@ -23,10 +23,16 @@ from rxlantern.sources.tables import InputTables
 # The stages in order, with the stored stages that each reads. Those of one step run side by side.
 _STEPS = (
     {"clean": ()},
-    {"scored": ("clean",)},
+    {"scored": ("clean",), "series": ("clean",)},
     {"segmented": ("scored",)},
-    {"final": ("clean", "segmented"), "reports": ("clean", "scored")},
-    {"winback": ("final",), "ranked": ("final",), "full": ("final",), "annual": ("clean", "final")},
+    {"final": ("series", "segmented")},
+    {
+        "reports": ("clean", "scored"),
+        "winback": ("final",),
+        "ranked": ("final",),
+        "full": ("final",),
+        "annual": ("series", "final"),
+    },
     {"summary": ("clean", "segmented", "final", "winback")},
 )
 STAGE_INPUTS = {stage: inputs for step in _STEPS for stage, inputs in step.items()}
@@ -34,6 +40,7 @@ STAGE_INPUTS = {stage: inputs for step in _STEPS for stage, inputs in step.items
 _TABLE_SCHEMAS = {
     "clean": schemas.CLEAN_CLAIMS,
     "scored": schemas.SCORED_PRESCRIBERS,
+    "series": schemas.ANNUAL_CLAIMS,
     "segmented": schemas.SEGMENTED_PRESCRIBERS,
     "final": schemas.FINAL_PRESCRIBERS,
     "winback": schemas.WINBACK_CANDIDATES,
@@ -150,18 +157,29 @@ class TargetingRun:
         raw = tables.raw_claims.observe(rules, *quality.rule_counts())
         clean = cleaning.clean_claims(raw, tables)
         store_table(clean.observe(specialties, quality.unknown_specialty_rows()), path)
-        counts = rules.get
+        counts = rules.get | specialties.get
         remaining, funnel = counts["row_count"], {}
         for rule in cleaning.VALIDITY_RULES:
             remaining -= counts[rule]
             funnel[rule] = {"dropped": counts[rule], "remaining": remaining}
-        totals = {"raw_rows": counts["row_count"], "clean_rows": counts["clean_rows"]}
-        return {**totals, "funnel": funnel, **specialties.get}
+        return {
+            "raw_rows": counts["row_count"],
+            "funnel": funnel,
+            "clean_rows": counts["clean_rows"],
+            "unknown_specialty_rows": counts["unknown_specialty_rows"],
+            "all_specialties_known": counts["unknown_specialty_rows"] == 0,
+        }
 
     def _build_scored(self, path: str) -> dict:
         profiles = build_profiles(self.read("clean"))
         scored = score_profiles(profiles, as_of=self.settings.as_of, weights=self.settings.weights)
-        return quality.score_checks(store_table(with_norms(scored), path)).first().asDict()
+        stored = store_table(with_norms(scored), path)
+        checks = quality.as_checks(quality.score_checks(stored)).collect()
+        observed = {check.check_name: check.observed for check in checks}
+        return {**observed, "checks_passed": all(check.passed for check in checks)}
+
+    def _build_series(self, path: str) -> None:
+        store_table(trends.annual_claims(self.read("clean")), path)
 
     def _build_segmented(self, path: str) -> dict:
         scored = self.read("scored")
@@ -182,8 +200,7 @@ class TargetingRun:
         }
 
     def _build_final(self, path: str) -> dict:
-        annual = trends.annual_claims(self.read("clean"))
-        final = store_table(trends.with_trend(self.read("segmented"), annual), path)
+        final = store_table(trends.with_trend(self.read("segmented"), self.read("series")), path)
         lines, checks = in_parallel(
             self.spark, reports.trend_distribution(final).collect, quality.trend_checks(final).first
         )
@@ -207,8 +224,7 @@ class TargetingRun:
         write_csv(targeting.full_export(self.read("final")), path)
 
     def _build_annual(self, path: str) -> None:
-        annual = trends.annual_claims(self.read("clean"))
-        write_csv(targeting.annual_export(annual, self.read("final")), path)
+        write_csv(targeting.annual_export(self.read("series"), self.read("final")), path)
 
     def _build_summary(self, path: str) -> dict:
         counts = self.findings("clean")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxlantern.models import segments
 from rxlantern.models.score_grid import NORM_COLUMNS, ScoreGrid
 from rxlantern.models.segments import STANDARD_CENTRES, SegmentModel
-from rxlantern.operators import clustering, reports
+from rxlantern.operators import clustering, history, reports
 from rxlantern.operators.clustering import Centres
 from rxlantern.operators.scoring import SCORE_COLUMNS
 from rxlantern.operators.targeting import sample_exact
@@ -26,6 +26,12 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_summary(ClaimsDataset(spark, data_dir).segmented())
 
 
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the segments of past years really ranked prescribers by their spend to come."""
+    data = ClaimsDataset(spark, data_dir)
+    return history.segment_outcomes(data.segmented_as_of(SNAPSHOT_YEARS[:-1]), data.annual_spend())
+
+
 def sample_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of 10,000 prescribers for checking the segments."""
     segmented = ClaimsDataset(spark, data_dir).segmented()
@@ -68,7 +74,7 @@ def segment_on_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "brand_z": F.col("brand_sov"),
     }
     scaled = clustering.standardize(ClaimsDataset(spark, data_dir).scored("brand_sov"), features)
-    segmented = clustering.kmeans_segments(scaled, list(features), starts=3)
+    segmented = clustering.kmeans_segments(scaled, list(features), starts=1)
     return segmented.select("npi", *features, "cluster", "segment")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxlantern.operators import corrections, history, running_profiles
 from rxlantern.operators.profiles import PROFILE_COLUMNS
 from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles
-from rxlantern.runtime import in_parallel, materialize
+from rxlantern.runtime import in_parallel
 from rxlantern.sources.schemas import CLAIM_CORRECTIONS, CLEAN_CLAIMS, SCORES
 from rxlantern.sources.sinks import store_table
 from rxlantern.sources.versioned import KeyedTable
@@ -26,19 +26,22 @@ class ClaimLedger:
         """Start from ``raw``, unless the ledger was started before."""
         self.table.replace(corrections.open_ledger(raw), version=0)
 
-    def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge corrections in as the next or the given version, and return the ledger updates.
+    def apply(self, changes: DataFrame) -> None:
+        """Merge corrections in as the next version."""
+        version = self.table.next_version()
+        self.commit(changes, self.updates(changes, version), version)
 
-        The updates are taken against the ledger before that version, so a retry gets the same.
-        """
-        version = self.table.next_version() if version is None else version
-        updates = materialize(corrections.ledger_updates(self.table.read(before=version), changes))
+    def updates(self, changes: DataFrame, version: int) -> DataFrame:
+        """What corrections change in the ledger as it was before ``version``, also on a retry."""
+        return corrections.ledger_updates(self.table.read(before=version), changes)
+
+    def commit(self, changes: DataFrame, updates: DataFrame, version: int) -> None:
+        """Store the ``updates`` that came from ``changes``, and set the invalid changes aside."""
         in_parallel(
             self.spark,
             lambda: self.quarantine.upsert(corrections.invalid_changes(changes), version),
             lambda: self.table.upsert(updates, version),
         )
-        return updates
 
     def claims(self) -> DataFrame:
         return corrections.current_claims(self.table.read())

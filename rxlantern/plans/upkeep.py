@@ -14,7 +14,7 @@ from rxlantern.operators.profiles import (
     build_profiles,
     refresh_profiles,
 )
-from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles
+from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles, standing_changes
 from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
 from rxlantern.plans.stores import ClaimLedger, CleanClaimsByYear, ScoreBook, SegmentHistory
 from rxlantern.runtime import in_parallel, materialize, output_folder
@@ -63,7 +63,7 @@ def rescore_after_corrections(
     clean = clean_claims(corrections.claims_after(ledger, updates), data)
     stale = corrections.affected_prescribers(updates)
     new = store_scores(refresh_profiles(old.select("npi", *PROFILE_COLUMNS), clean, stale))
-    return store_table(corrections.standing_changes(old, new), f"{folder}/standing_changes")
+    return store_table(standing_changes(old, new), f"{folder}/standing_changes")
 
 
 def restate_claim_year(

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,8 +30,10 @@ def build_session(app_name: str = "rxlantern") -> SparkSession:
 
 
 def log_findings(subject: str, findings: dict) -> None:
-    """Tell whoever runs a job what it found, through the ``rxlantern`` logger."""
-    logging.getLogger("rxlantern").info("%s: %s", subject, json.dumps(findings))
+    """Tell whoever runs a job what it found. A finding that is False is a check that failed."""
+    failed = any(value is False for value in findings.values())
+    level = logging.WARNING if failed else logging.INFO
+    logging.getLogger("rxlantern").log(level, "%s: %s", subject, json.dumps(findings))
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -68,19 +70,26 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def as_lookup(rows: DataFrame, check: Callable[[list[Row]], None] | None = None) -> DataFrame:
-    """Evaluate a table that is expected to be small, for joining or for using several times.
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute a table once that is expected to be small.
 
-    Up to ``MAX_LOOKUP_ROWS`` it is held in memory and broadcast in joins. A larger one is
-    checkpointed instead and joined by shuffle, so the expectation is never a limit. ``check`` is
-    shown the rows that were fetched to find out.
+    Up to ``MAX_LOOKUP_ROWS`` it is held in memory. A larger one is checkpointed instead, so the
+    expectation is never a limit.
     """
     head = rows.take(MAX_LOOKUP_ROWS + 1)
-    if check:
-        check(head)
     if len(head) > MAX_LOOKUP_ROWS:
         return materialize(rows)
-    return F.broadcast(literal_table(rows.sparkSession, head, rows.schema.toDDL()))
+    return literal_table(rows.sparkSession, head, rows.schema.toDDL())
+
+
+def broadcast_if_small(pinned: DataFrame) -> DataFrame:
+    """Broadcast a table that ``pin`` held in memory. Spark may join any other by shuffle."""
+    return F.broadcast(pinned) if pinned.isLocal() else pinned
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare a table for the small side of a join, after checking that it is small."""
+    return broadcast_if_small(pin(rows))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

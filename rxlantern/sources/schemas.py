@@ -39,6 +39,7 @@ CLEAN_CLAIMS = (
     f"row_id bigint, npi bigint, {_IDENTITY}, drug_name string, drug_type string, year int, "
     "total_claim_count bigint, total_drug_cost double, bene_count bigint"
 )
+ANNUAL_CLAIMS = "npi bigint, year int, annual_claims bigint"
 PROFILES = (
     f"npi bigint, {_IDENTITY}, recency_year int, frequency bigint, volume double, "
     "unique_drugs bigint, patient_count bigint, years_active bigint, brand_claims bigint, "

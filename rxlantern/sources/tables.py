@@ -5,7 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from rxlantern.runtime import as_lookup, in_parallel
+from rxlantern.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, in_parallel, pin
 from rxlantern.sources import files, schemas
 
 _CLEANING_TABLES = ("raw_claims", "specialty_synonyms", "drug_catalog", "state_territories")
@@ -64,8 +64,9 @@ class InputTables:
         return files.fingerprint(self.spark, [self.path(table) for table in _CLEANING_TABLES])
 
     def _rule_table(self, table: str, schema: str) -> DataFrame:
-        rules = self.spark.read.schema(schema).parquet(self.path(table))
-        return as_lookup(rules, check=partial(_check_rules, self.path(table), schema))
+        rules = pin(self.spark.read.schema(schema).parquet(self.path(table)))
+        _check_rules(self.path(table), schema, rules.take(MAX_LOOKUP_ROWS))
+        return broadcast_if_small(rules)
 
 
 def _check_rules(path: str, schema: str, rules: list[Row]) -> None:

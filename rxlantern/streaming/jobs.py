@@ -19,7 +19,7 @@ from rxlantern.operators import cleaning, corrections, quality, running_profiles
 from rxlantern.operators.cleaning import VALIDITY_RULES
 from rxlantern.operators.reports import with_share_of_voice
 from rxlantern.plans.stores import ClaimLedger
-from rxlantern.runtime import in_parallel, output_folder
+from rxlantern.runtime import in_parallel, materialize, output_folder
 from rxlantern.sources import schemas
 from rxlantern.sources.tables import InputTables
 from rxlantern.sources.versioned import AppendTable, KeyedTable
@@ -306,9 +306,13 @@ class CorrectedTotals(StreamJob):
 
     def _store(self, changes: DataFrame, number: int) -> None:
         version = number + 1
-        updates = self.ledger.apply(changes, version)
+        updates = materialize(self.ledger.updates(changes, version))
         totals = corrections.corrected_totals(self.totals.read(before=version), updates)
-        self.totals.upsert(totals, version, delete_if="row_count = 0")
+        in_parallel(
+            self.spark,
+            lambda: self.ledger.commit(changes, updates, version),
+            lambda: self.totals.upsert(totals, version, delete_if="row_count = 0"),
+        )
 
     def result(self) -> DataFrame:
         totals = self.totals.read().withColumn("annual_cost", dollars(F.col("annual_cents")))

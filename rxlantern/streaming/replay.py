@@ -4,9 +4,13 @@ The table is cut into deliveries that land in the job's inbox one by one. The jo
 the first and resumes from its checkpoint, as it would after a failure.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlantern.runtime import in_parallel
 from rxlantern.sources import files
 from rxlantern.sources.tables import InputTables
 from rxlantern.streaming import jobs
@@ -14,32 +18,33 @@ from rxlantern.streaming import jobs
 DELIVERIES = 3
 
 
-def scattered(key: str, deliveries: int = DELIVERIES) -> Column:
-    """Spread rows over deliveries in no particular order."""
-    return F.pmod(F.xxhash64(key), F.lit(deliveries))
+def scattered(rows: DataFrame, key: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """Deal all rows out to deliveries in no particular order."""
+    delivery = F.pmod(F.xxhash64(key), F.lit(count))
+    return [rows.where(delivery == number) for number in range(count)]
 
 
-def in_order_of(rows: DataFrame, key: str, deliveries: int = DELIVERIES) -> Column:
-    """Cut rows into deliveries of about equal size by rising ``key``."""
-    shares = [number / deliveries for number in range(1, deliveries)]
+def in_order(rows: DataFrame, key: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """Cut all rows into deliveries of about equal size by rising ``key``."""
+    shares = [number / count for number in range(1, count)]
     limits = rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or []
-    return sum(((F.col(key) > limit).cast("int") for limit in limits), F.lit(0))
+    delivery = sum(((F.col(key) > limit).cast("int") for limit in limits), F.lit(0))
+    return [rows.where(delivery == number) for number in range(count)]
 
 
-def replay(job: jobs.StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
-    """Feed ``rows`` to a job that has not run yet, by rising ``delivery``, and return its table."""
+def replay(job: jobs.StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Feed deliveries, one batch each, to a job that has not run yet, and return its table."""
     spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
-    if files.exists(spark, inbox):
-        raise FileExistsError(f"{job.folder} has had deliveries; a replay would count rows twice.")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    names = (name.partition("=")[2] for name in files.list_names(spark, waiting))
-    numbers = sorted(int(name) for name in names if name)
+    if files.exists(spark, job.folder):
+        raise FileExistsError(f"{job.folder} is in use; a replay into it would count rows twice.")
+    numbers = range(len(deliveries))
+    in_parallel(spark, *(partial(deliveries[n].write.parquet, f"{waiting}/{n}") for n in numbers))
     files.make_folder(spark, inbox)
-    for session in (numbers[:1], numbers[1:]):
+    for until_stopped in (numbers[:1], numbers[1:]):
         query = job.start(jobs.read_inbox(spark, inbox, job.input_schema))
         try:
-            for number in session:
-                files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
+            for number in until_stopped:
+                files.move(spark, f"{waiting}/{number}", f"{inbox}/{number}")
                 query.processAllAvailable()
         finally:
             query.stop()
@@ -51,7 +56,7 @@ def stream_clean_claims(
 ) -> DataFrame:
     """Clean claims as they arrive and append each to the clean table exactly once."""
     job = jobs.CleanClaims(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.raw_claims, scattered("row_id"))
+    return replay(job, scattered(job.tables.raw_claims, "row_id"))
 
 
 def stream_prescriber_profiles(
@@ -59,7 +64,7 @@ def stream_prescriber_profiles(
 ) -> DataFrame:
     """Keep every prescriber's profile current as claims arrive."""
     job = jobs.PrescriberProfiles(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.raw_claims, scattered("row_id"))
+    return replay(job, scattered(job.tables.raw_claims, "row_id"))
 
 
 def stream_brand_generic_share(
@@ -67,7 +72,7 @@ def stream_brand_generic_share(
 ) -> DataFrame:
     """Keep the brand and generic share per territory and year current as claims arrive."""
     job = jobs.BrandGenericShare(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.raw_claims, scattered("row_id"))
+    return replay(job, scattered(job.tables.raw_claims, "row_id"))
 
 
 def stream_quality_monitor(
@@ -75,7 +80,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch week by week how many arriving claims are rejected, why, and how many are late."""
     job = jobs.QualityMonitor(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.raw_claims, scattered("row_id"))
+    return replay(job, scattered(job.tables.raw_claims, "row_id"))
 
 
 def stream_drop_resent_claims(
@@ -83,7 +88,7 @@ def stream_drop_resent_claims(
 ) -> DataFrame:
     """Keep re-sent claim rows from being counted twice as they arrive."""
     job = jobs.FirstSends(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.raw_claims, in_order_of(job.tables.raw_claims, "row_id"))
+    return replay(job, in_order(job.tables.raw_claims, "row_id"))
 
 
 def stream_returning_prescribers(
@@ -91,7 +96,7 @@ def stream_returning_prescribers(
 ) -> DataFrame:
     """Keep a live list of prescribers who came back after a break."""
     job = jobs.ReturningPrescribers(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.raw_claims, scattered("row_id"))
+    return replay(job, scattered(job.tables.raw_claims, "row_id"))
 
 
 def stream_apply_corrections(
@@ -99,4 +104,4 @@ def stream_apply_corrections(
 ) -> DataFrame:
     """Apply corrections as they arrive and keep each prescriber's annual totals right."""
     job = jobs.CorrectedTotals(InputTables(spark, data_dir), out_dir)
-    return replay(job, job.tables.claim_corrections, scattered("change_id"))
+    return replay(job, scattered(job.tables.claim_corrections, "change_id"))

@@ -72,7 +72,7 @@ def test_quartiles_are_those_of_pandas(spark, limits):
 
 def test_medians(spark, limits):
     teams = lopsided_teams()
-    found = ranking.medians(as_table(spark, teams), "value", "id", ["team"]).collect()
+    found = ranking.medians(as_table(spark, teams), "value", ["team"]).collect()
     assert dict(found) == {t: statistics.median(r[1] for r in rows) for t, rows in teams.items()}
 
 

@@ -90,7 +90,7 @@ def test_findings(finished):
     assert [step["dropped"] for step in funnel] == [1, 2, 1, 1, 2]
     assert [step["remaining"] for step in funnel] == [16, 14, 13, 12, 10]
     assert finished.findings("clean")["unknown_specialty_rows"] == 0
-    assert list(finished.findings("scored").values()) == [1, 4, 3.6, 0]
+    assert list(finished.findings("scored").values()) == [1, 4, 3.6, 0, False]
     assert sum(s["prescribers"] for s in finished.findings("segmented")["segments"].values()) == 6
     assert finished.findings("final")["trends"]["Single Year"] == 3
     assert finished.findings("final")["slope_null_exactly_for_single_year"]

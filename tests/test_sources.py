@@ -73,7 +73,7 @@ def test_csv_keeps_text_and_writes_plain_numbers(spark, tmp_path):
 
 def test_parsing_stores_good_lines_and_quarantines_bad_ones(spark, awkward, tmp_path):
     parsed = intake.parse_claim_files(spark, awkward, str(tmp_path)).toPandas()
-    good = pd.read_parquet(tmp_path / "parsed_claims")
+    good = pd.read_parquet(tmp_path / "claim_lines/status=ok")
     bad = pd.read_parquet(tmp_path / "unreadable_lines")
     assert set(good.line_id) == set(parsed.line_id[parsed.status == "ok"])
     assert set(bad.line_id) == set(parsed.line_id[parsed.status.str.startswith("bad")])

@@ -3,12 +3,11 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from rxlantern.plans.sql import statement
 from rxlantern.sources.tables import InputTables
 from rxlantern.streaming import jobs
-from rxlantern.streaming.replay import replay
+from rxlantern.streaming.replay import replay, scattered
 from tests.building import change, claim, data_folder, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -91,9 +90,9 @@ def test_late_claims_change_and_withdraw_returns(tables, tmp_path):
 
 def test_a_replay_runs_one_batch_per_delivery_and_loses_no_row(tables, tmp_path):
     job = jobs.CleanClaims(tables, str(tmp_path))
-    clean = replay(job, tables.raw_claims, F.col("row_id") % 3)
+    clean = replay(job, scattered(tables.raw_claims, "row_id"))
     assert len(list(Path(job.folder, "checkpoint", "commits").glob("[0-9]"))) == 3
     assert clean.count() == len(FIRST_CLAIMS + LATE_CLAIMS) - 1
     assert_same_rows(job.quarantine.read().select("row_id", "reason").collect(), [(15, "null_npi")])
     with pytest.raises(FileExistsError):
-        replay(job, tables.raw_claims, F.lit(0))
+        replay(job, [tables.raw_claims])

@@ -33,8 +33,8 @@ def test_late_and_repeated_corrections_never_undo_newer_ones(spark, data, tmp_pa
     ledger = ClaimLedger(spark, str(tmp_path))
     ledger.open(data.raw_claims)
     for batch in ("change_id <= 3", "change_id > 3", "true"):
-        updates = ledger.apply(data.claim_corrections.where(batch))
-    assert updates.isEmpty()
+        ledger.apply(data.claim_corrections.where(batch))
+    assert ledger.table.changes(version=3).isEmpty()
     assert_same_rows(
         ledger.claims().select("row_id", "total_claim_count", "origin").collect(),
         [(2, 21, "updated"), (3, 3, "kept"), (4, 1, "kept"), (7, 70, "inserted")],
