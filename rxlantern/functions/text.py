@@ -44,6 +44,6 @@ def percent_label(share: Column) -> Column:
 
 def plain_number(number: Column) -> Column:
     """Show a double without an exponent, as spreadsheets expect; NaN becomes null."""
-    text = number.cast("string")
+    cast_is_plain = F.abs(number).between(1e-3, 9_999_999) | (number == 0)
     written_out = F.call_function("format_number", number, F.lit("0.0" + "#" * 340))
-    return F.when(text.contains("E"), written_out).when(~F.isnan(number), text)
+    return F.when(cast_is_plain, number.cast("string")).when(~F.isnan(number), written_out)

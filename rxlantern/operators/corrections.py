@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents
 from rxlantern.operators.cleaning import keep_valid
+from rxlantern.runtime import as_lookup
 from rxlantern.sources.schemas import SOURCE_COLUMNS, SOURCE_FIELDS
 
 LEDGER_SCHEMA = (
@@ -107,7 +108,8 @@ def corrected_totals(totals: DataFrame, updates: DataFrame) -> DataFrame:
     taken_back = updates.selectExpr("replaced.*", "-1 AS sign")
     shifts = annual_totals(added.unionByName(taken_back).where("NOT withdrawn"), "sign")
     sums = (f"shift.{name} + zeroifnull(total.{name}) AS {name}" for name in shifts.columns[2:])
-    matched = shifts.alias("shift").join(totals.alias("total"), ["npi", "year"], "left")
+    touched = totals.join(as_lookup(affected_prescribers(updates)), "npi", "left_semi")
+    matched = shifts.alias("shift").join(touched.alias("total"), ["npi", "year"], "left")
     return matched.selectExpr("npi", "year", *sums)
 
 

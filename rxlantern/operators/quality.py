@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rxlantern.functions.scores import SINGLE_YEAR, TOP_SCORE
 from rxlantern.operators.cleaning import VALIDITY_RULES
 
+UNKNOWN_SPECIALTY = "specialty = 'Unknown'"
+
 # What each observed value must satisfy.
 EXPECTATIONS = {
     "clean_rows": "> 0",
@@ -63,18 +65,13 @@ def weekly_quality(raw: DataFrame) -> DataFrame:
     return raw.groupBy(week_start).agg(*rule_counts(), late)
 
 
-def unknown_specialty_rows() -> Column:
-    """Aggregate: the clean rows whose sender gave "unknown" as the specialty."""
-    return F.expr("count_if(specialty = 'Unknown') AS unknown_specialty_rows")
-
-
 def clean_profile(clean: DataFrame) -> DataFrame:
     """One row on the size and the specialties of the clean table."""
     return clean.agg(
         F.count("*").alias("clean_rows"),
         F.count_distinct("npi").alias("prescribers"),
         F.count_distinct("specialty").alias("specialties"),
-        unknown_specialty_rows(),
+        F.count_if(F.expr(UNKNOWN_SPECIALTY)).alias("unknown_specialty_rows"),
     )
 
 

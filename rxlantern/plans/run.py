@@ -4,7 +4,7 @@ import json
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rxlantern.functions.scores import AS_OF_YEAR, STANDARD_WEIGHTS, Weights
 from rxlantern.models.score_grid import SEED, ScoreGrid
@@ -152,22 +152,19 @@ class TargetingRun:
         return {**builds, "settings": json.dumps(asdict(self.settings))}
 
     def _build_clean(self, tables: InputTables, path: str) -> dict:
-        """The counts are observed during the write, so the raw claims are scanned only once."""
-        rules, specialties = Observation(), Observation()
-        raw = tables.raw_claims.observe(rules, *quality.rule_counts())
-        clean = cleaning.clean_claims(raw, tables)
-        store_table(clean.observe(specialties, quality.unknown_specialty_rows()), path)
-        counts = rules.get | specialties.get
-        remaining, funnel = counts["row_count"], {}
-        for rule in cleaning.VALIDITY_RULES:
-            remaining -= counts[rule]
-            funnel[rule] = {"dropped": counts[rule], "remaining": remaining}
+        """The funnel has a narrow scan of its own, as observing the write would block pushdown."""
+        clean, funnel = in_parallel(
+            self.spark,
+            lambda: store_table(cleaning.clean_claims(tables.raw_claims, tables), path),
+            quality.cleaning_funnel(tables.raw_claims).collect,
+        )
+        unknown = clean.where(quality.UNKNOWN_SPECIALTY).count()
         return {
-            "raw_rows": counts["row_count"],
-            "funnel": funnel,
-            "clean_rows": counts["clean_rows"],
-            "unknown_specialty_rows": counts["unknown_specialty_rows"],
-            "all_specialties_known": counts["unknown_specialty_rows"] == 0,
+            "raw_rows": funnel[0].dropped + funnel[0].remaining,
+            "funnel": [step.asDict() for step in funnel],
+            "clean_rows": funnel[-1].remaining,
+            "unknown_specialty_rows": unknown,
+            "all_specialties_known": unknown == 0,
         }
 
     def _build_scored(self, path: str) -> dict:

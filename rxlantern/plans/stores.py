@@ -62,7 +62,8 @@ class ScoreBook:
         The prescribers are committed last, with the delivery's name. Drugs recorded for a version
         that was never committed are not read, and the next attempt writes over them.
         """
-        if delivery in self.table.labels():
+        applied = self.table.note().get("deliveries", [])
+        if delivery in applied:
             return False
         version = self.table.next_version()
         *seen_paths, new_path = (f"{self.folder}/drugs_seen/{n}" for n in range(version + 1))
@@ -73,7 +74,7 @@ class ScoreBook:
         gained = running_profiles.accumulate(clean, store_table(drugs, new_path))
         merged = running_profiles.merge(self.table.read(), gained)
         scored = score_profiles(running_profiles.with_profile_columns(merged))
-        self.table.replace(scored, version, label=delivery)
+        self.table.replace(scored, version, note={"deliveries": [*applied, delivery]})
         return True
 
     def scores(self) -> DataFrame:

@@ -38,24 +38,24 @@ class _VersionedFolders:
         """One more than the latest committed version; 0 for a new table."""
         return next((version + 1 for version, _, _ in self._committed()), 0)
 
-    def labels(self) -> set[str]:
-        """The labels that the committed versions were written with."""
+    def note(self) -> dict:
+        """What the writer of the latest version committed along with its rows."""
         markers = (f"{folder}/{_MARKER}" for _, _, folder in self._committed())
-        return {files.read_text(self.spark, marker) for marker in markers}
+        return next((files.read_json(self.spark, marker) for marker in markers), {})
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
-    def _advance(self, rows: DataFrame, version: int, kind: str, label: str = "") -> bool:
+    def _advance(self, rows: DataFrame, version: int, kind: str, note: dict | None = None) -> bool:
         if version < self.next_version():
             return False
-        self._commit(rows, version, kind, label)
+        self._commit(rows, version, kind, note)
         return True
 
-    def _commit(self, rows: DataFrame, version: int, kind: str, label: str = "") -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, note: dict | None = None) -> None:
         folder = self._folder(version, kind)
         rows.write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}.pending", label)
+        files.write_json(self.spark, f"{folder}/{_MARKER}.pending", note or {})
         files.move(self.spark, f"{folder}/{_MARKER}.pending", f"{folder}/{_MARKER}")
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
@@ -93,9 +93,9 @@ class KeyedTable(_VersionedFolders):
         self.keys = list(keys)
         self.max_changes = max_changes
 
-    def replace(self, rows: DataFrame, version: int, label: str = "") -> bool:
+    def replace(self, rows: DataFrame, version: int, note: dict | None = None) -> bool:
         """Make ``rows`` the whole table."""
-        return self._advance(rows.select(*self.columns), version, _SNAPSHOT, label)
+        return self._advance(rows.select(*self.columns), version, _SNAPSHOT, note)
 
     def upsert(self, rows: DataFrame, version: int, delete_if: str = "false") -> bool:
         """Insert or overwrite one row per key, or delete the key where ``delete_if`` holds."""

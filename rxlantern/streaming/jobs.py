@@ -71,7 +71,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A job that can be stopped at any time and started again on the same ``out_dir``.
 
-    ``tables`` supplies what does not stream, such as the rule tables.
+    ``tables`` supplies what does not stream, such as the rule tables. The job's tables are numbered
+    by the batches of its checkpoint, so its ``folder`` must be kept, or given up, as a whole.
     """
 
     name: str

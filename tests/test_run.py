@@ -86,7 +86,7 @@ def test_winback_table(finished):
 
 
 def test_findings(finished):
-    funnel = finished.findings("clean")["funnel"].values()
+    funnel = finished.findings("clean")["funnel"]
     assert [step["dropped"] for step in funnel] == [1, 2, 1, 1, 2]
     assert [step["remaining"] for step in funnel] == [16, 14, 13, 12, 10]
     assert finished.findings("clean")["unknown_specialty_rows"] == 0

@@ -31,6 +31,15 @@ def test_cleaning_filters_at_the_scan_and_never_shuffles(spark, small):
     assert shuffles(plan) == 0 and "Python" not in plan and "total_day_supply" not in plan
 
 
+def test_only_a_lookup_that_was_counted_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_LOOKUP_ROWS", 10)
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in (10, 11):
+        joined = strict.range(100).join(runtime.as_lookup(strict.range(size)), "id")
+        assert ("Broadcast" in plan_of(joined)) == (size == 10) and joined.count() == size
+
+
 def test_plain_profiles_take_one_combined_shuffle_and_read_no_names(spark, small):
     plan = plan_of(ClaimsDataset(spark, small).profiles())
     assert shuffles(plan) == 1 and "partial_sum" in plan

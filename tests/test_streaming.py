@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from rxlantern import cli
 from rxlantern.plans.sql import statement
 from rxlantern.sources.tables import InputTables
 from rxlantern.streaming import jobs
@@ -88,6 +89,16 @@ def test_late_claims_change_and_withdraw_returns(tables, tmp_path):
     assert_same_rows(job.result().collect(), in_the_end)
 
 
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, tables, tmp_path):
+    job, settings = jobs.QualityMonitor(tables, str(tmp_path)), spark.conf.getAll
+    write_table(tmp_path / "inbox" / "first.parquet", "raw_claims", FIRST_CLAIMS)
+    folders = ["--inbox", f"{tmp_path}/inbox", "--data", tables.data_dir, "--out", str(tmp_path)]
+    cli.main(["stream", job.name, "--once", *folders])
+    assert job.result().first().row_count == len(FIRST_CLAIMS)
+    assert any(Path(job.folder, "checkpoint", "state").rglob("*.changelog"))
+    assert spark.conf.getAll.keys() == settings.keys()
+
+
 def test_a_replay_runs_one_batch_per_delivery_and_loses_no_row(tables, tmp_path):
     job = jobs.CleanClaims(tables, str(tmp_path))
     clean = replay(job, scattered(tables.raw_claims, "row_id"))
