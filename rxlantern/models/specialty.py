@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.operators import cleaning
 from rxlantern.operators.profiles import first_known
-from rxlantern.operators.targeting import top_per_group
+from rxlantern.operators.ranking import top_per_group
 from rxlantern.runtime import materialize
 
 FOLDS = 5

@@ -66,9 +66,9 @@ def fit_centres(
         return sorted(point.features for point in few) or [[0.0] * len(features)]
 
     def attempt(start: int) -> tuple[float, list[list[float]]]:
-        estimator = KMeans(
-            k=k, seed=seed + start, maxIter=max_iterations, tol=1e-3, weightCol="count"
-        )
+        # The default of two starting steps can find fewer than k centres among few points.
+        estimator = KMeans(k=k, initSteps=k, maxIter=max_iterations, tol=1e-3, weightCol="count")
+        estimator.setSeed(seed + start)
         model = estimator.fit(points.withColumn("features", array_to_vector("features")))
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         return model.summary.trainingCost, centres

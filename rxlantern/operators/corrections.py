@@ -5,11 +5,12 @@ it, so that an older change that arrives late can be told from a newer one. That
 outcome independent of how the feed is ordered, repeated or cut into batches.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents
 from rxlantern.operators.cleaning import keep_valid
+from rxlantern.operators.ranking import top_per_group
 from rxlantern.runtime import as_lookup
 from rxlantern.sources.schemas import SOURCE_COLUMNS, SOURCE_FIELDS
 
@@ -46,24 +47,44 @@ def invalid_changes(corrections: DataFrame) -> DataFrame:
     return invalid.distinct().withColumn("reason", reason)
 
 
+def _changed_rows(corrections: DataFrame) -> DataFrame:
+    """The ids that valid changes name. Spark knows their size from the files and may broadcast."""
+    return corrections.where(_VALID_CHANGE).select("row_id")
+
+
+def latest_changes(corrections: DataFrame) -> DataFrame:
+    """Each claim's latest valid change, by ``changed_at`` and then ``change_id``."""
+    newest_first = [F.desc("changed_at"), F.desc("change_id")]
+    valid = corrections.where(_VALID_CHANGE)
+    return top_per_group(valid, ["row_id"], newest_first, 1, "age").drop("age")
+
+
+def corrected_claims(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The raw claims after a whole feed. No ledger is needed when no more changes will follow."""
+    columns = ["row_id", *SOURCE_COLUMNS]
+    untouched = raw.join(_changed_rows(corrections), "row_id", "left_anti")
+    upserts = latest_changes(corrections).where("change_type = 'upsert'")
+    return untouched.select(*columns).union(upserts.select(*columns))
+
+
+def affected_prescribers(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Everyone who may lose or gain a row in ``corrected_claims``."""
+    losing = raw.join(_changed_rows(corrections), "row_id", "left_semi")
+    return losing.select("npi").union(corrections.select("npi")).distinct()
+
+
 def ledger_updates(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The new ledger row of each claim that ``corrections`` changes, with the old as ``replaced``.
 
-    Only a claim's latest valid change counts, by ``changed_at`` and then ``change_id``, and only if
-    it is later than the one that the ledger already has.
+    A change counts only if it is later than the one that the ledger already has.
 
     An outer join cannot broadcast its outer side and would shuffle the whole ledger. Picking the
     named rows with a semi-join first lets Spark merely scan it when the feed is small.
     """
-    named = ledger.join(corrections.select("row_id"), "row_id", "left_semi")
-    newest_first = Window.partitionBy("row_id").orderBy(F.desc("changed_at"), F.desc("change_id"))
-    latest = (
-        corrections.where(_VALID_CHANGE)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where("age = 1")
-    )
+    named = ledger.join(_changed_rows(corrections), "row_id", "left_semi")
     return (
-        latest.join(named.selectExpr("row_id", "struct(*) AS replaced"), "row_id", "left")
+        latest_changes(corrections)
+        .join(named.selectExpr("row_id", "struct(*) AS replaced"), "row_id", "left")
         .where(
             "replaced.changed_at IS NULL "
             "OR (changed_at, change_id) > (replaced.changed_at, replaced.change_id)"
@@ -80,12 +101,6 @@ def ledger_updates(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def claims_after(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ``current_claims`` that ``ledger_updates`` would leave, without storing the ledger."""
-    untouched = ledger.join(updates.select("row_id"), "row_id", "left_anti")
-    return current_claims(untouched.unionByName(updates.drop("replaced")))
-
-
 def annual_totals(claims: DataFrame, sign: str = "1") -> DataFrame:
     """Valid rows, claims and cents per prescriber and year, each row counted ``sign`` times."""
     return (
@@ -108,12 +123,7 @@ def corrected_totals(totals: DataFrame, updates: DataFrame) -> DataFrame:
     taken_back = updates.selectExpr("replaced.*", "-1 AS sign")
     shifts = annual_totals(added.unionByName(taken_back).where("NOT withdrawn"), "sign")
     sums = (f"shift.{name} + zeroifnull(total.{name}) AS {name}" for name in shifts.columns[2:])
-    touched = totals.join(as_lookup(affected_prescribers(updates)), "npi", "left_semi")
+    numbers = updates.selectExpr("explode(array(npi, replaced.npi)) AS npi").distinct()
+    touched = totals.join(as_lookup(numbers), "npi", "left_semi")
     matched = shifts.alias("shift").join(touched.alias("total"), ["npi", "year"], "left")
     return matched.selectExpr("npi", "year", *sums)
-
-
-def affected_prescribers(updates: DataFrame) -> DataFrame:
-    """Those who gain or lose a row through ``ledger_updates``."""
-    numbers = updates.selectExpr("explode(array(npi, replaced.npi)) AS npi")
-    return numbers.where("npi IS NOT NULL").distinct()

@@ -9,8 +9,8 @@ from rxlantern.functions.amounts import percent, wide
 from rxlantern.operators.audits import cost_per_claim
 from rxlantern.operators.cleaning import named_drugs, with_drug_class
 from rxlantern.operators.profiles import RFM_COLUMNS, profile_aggregate
+from rxlantern.operators.ranking import top_per_group
 from rxlantern.operators.scoring import score_profiles
-from rxlantern.operators.targeting import top_per_group
 from rxlantern.runtime import as_lookup, materialize, pin
 
 # HyperLogLog with 2^13 registers: at most 8 KB per sketch, with a standard error of 1.2%.

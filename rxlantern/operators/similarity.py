@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlantern.operators.cleaning import named_drugs
-from rxlantern.operators.targeting import top_per_group
+from rxlantern.operators.ranking import top_per_group
 from rxlantern.runtime import as_lookup, broadcast_if_small, materialize, pin
 
 
@@ -74,7 +74,7 @@ def _gram_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return count
 
 
-def coprescribing(clean: DataFrame, min_common: int = 5, block_size: int = 256) -> DataFrame:
+def coprescribing(clean: DataFrame, min_common: int = 5, block_size: int = 512) -> DataFrame:
     """The pairs of drugs with at least ``min_common`` prescribers in common, and their lift.
 
     The counts are the Gram matrix of the prescriber-by-drug table, so a prescriber's pairs of drugs

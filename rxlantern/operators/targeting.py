@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents, dollars, wide
 from rxlantern.functions.scores import DECLINING, GROWING, STANDARD_WEIGHTS
 from rxlantern.functions.text import percent_label
 from rxlantern.operators.clustering import HIGH_PRIORITY, SEGMENTS, segment_order
-from rxlantern.operators.ranking import with_rank
+from rxlantern.operators.ranking import top_per_group, with_rank
 from rxlantern.operators.scoring import SCORE_COLUMNS
 from rxlantern.operators.winback import is_winback_candidate
 from rxlantern.runtime import literal_table
@@ -56,18 +56,6 @@ FULL_EXPORT_COLUMNS = (
 )
 
 
-def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
-) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
-
-    Spark applies the limit before the shuffle too, so a group of any size reaches its task as at
-    most ``k`` rows per partition.
-    """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= k)
-
-
 def best_per_segment(segmented: DataFrame, k: int = TARGETS_PER_SEGMENT) -> DataFrame:
     """The ``k`` highest scores per territory and segment; ties go to the lower provider number."""
     order = [F.desc("rfm_score"), "npi"]

@@ -170,8 +170,11 @@ class TargetingRun:
     def _build_scored(self, path: str) -> dict:
         profiles = build_profiles(self.read("clean"))
         scored = score_profiles(profiles, as_of=self.settings.as_of, weights=self.settings.weights)
-        stored = store_table(with_norms(scored), path)
-        checks = quality.as_checks(quality.score_checks(stored)).collect()
+        _, checks = in_parallel(
+            self.spark,
+            lambda: store_table(with_norms(scored), path),
+            quality.as_checks(quality.score_checks(scored)).collect,
+        )
         observed = {check.check_name: check.observed for check in checks}
         return {**observed, "checks_passed": all(check.passed for check in checks)}
 
@@ -185,7 +188,12 @@ class TargetingRun:
             model = SegmentModel.fit(grid, self.settings.seed)
         else:
             model = SegmentModel.from_centres(grid, self.settings.centres)
-        lines = reports.segment_summary(store_table(model.apply(scored), path)).collect()
+        segmented = model.apply(scored)
+        _, lines = in_parallel(
+            self.spark,
+            lambda: store_table(segmented, path),
+            reports.segment_summary(segmented).collect,
+        )
         model.save(self.spark, f"{path}/_model.json")
         silhouette = grid.silhouette(grid.nearest(model.centres))
         measures = ("prescribers", "avg_rfm", "avg_vol")

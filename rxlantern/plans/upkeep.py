@@ -17,7 +17,7 @@ from rxlantern.operators.profiles import (
 from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles, standing_changes
 from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
 from rxlantern.plans.stores import ClaimLedger, CleanClaimsByYear, ScoreBook, SegmentHistory
-from rxlantern.runtime import in_parallel, materialize, output_folder
+from rxlantern.runtime import output_folder
 from rxlantern.sources.schemas import SCORED_PRESCRIBERS
 from rxlantern.sources.sinks import store_table
 from rxlantern.sources.versioned import KeyedTable
@@ -49,19 +49,15 @@ def rescore_after_corrections(
     """Bring the stored scores up to date after corrections, and list whose standing changed."""
     data, folder = ClaimsDataset(spark, data_dir), output_folder(spark, out_dir)
     scores = KeyedTable(spark, f"{folder}/corrected_scores", SCORED_PRESCRIBERS, ["npi"])
-    ledger, profiles = corrections.open_ledger(data.raw_claims), build_profiles(data.clean())
 
     def store_scores(profiles: DataFrame) -> DataFrame:
         scores.replace(with_norms(score_profiles(profiles)), scores.next_version())
         return scores.read()
 
-    old, updates = in_parallel(
-        spark,
-        lambda: store_scores(profiles),
-        lambda: materialize(corrections.ledger_updates(ledger, data.claim_corrections)),
-    )
-    clean = clean_claims(corrections.claims_after(ledger, updates), data)
-    stale = corrections.affected_prescribers(updates)
+    old = store_scores(build_profiles(data.clean()))
+    raw, feed = data.raw_claims, data.claim_corrections
+    clean = clean_claims(corrections.corrected_claims(raw, feed), data)
+    stale = corrections.affected_prescribers(raw, feed)
     new = store_scores(refresh_profiles(old.select("npi", *PROFILE_COLUMNS), clean, stale))
     return store_table(standing_changes(old, new), f"{folder}/standing_changes")
 
@@ -73,11 +69,10 @@ def restate_claim_year(
     data = ClaimsDataset(spark, data_dir)
     table = CleanClaimsByYear(spark, f"{output_folder(spark, out_dir)}/clean_by_year")
     table.write(data.clean())
-    # Rows of other years matter only if a change moves them here, and then it brings all values.
-    ledger = corrections.open_ledger(data.raw_claims.where(F.col("year") == year))
-    updates = corrections.ledger_updates(ledger, data.claim_corrections)
-    table.restate(clean_claims(corrections.claims_after(ledger, updates), data), year)
-    return table.read().groupBy("year").agg(
+    corrected = corrections.corrected_claims(data.raw_claims, data.claim_corrections)
+    table.restate(clean_claims(corrected, data), year)
+    years = table.read().groupBy("year")
+    return years.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("npi").alias("prescribers"),
         F.sum("total_claim_count").alias("total_claims"),

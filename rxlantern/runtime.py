@@ -71,10 +71,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute a table once that is expected to be small.
+    """Compute and keep a table that is expected to be small.
 
-    Up to ``MAX_LOOKUP_ROWS`` it is held in memory. A larger one is checkpointed instead, so the
-    expectation is never a limit.
+    Up to ``MAX_LOOKUP_ROWS`` it is held in memory. A larger one is computed again into a
+    checkpoint, so a wrong expectation costs time but is never a limit.
     """
     head = rows.take(MAX_LOOKUP_ROWS + 1)
     if len(head) > MAX_LOOKUP_ROWS:

@@ -56,7 +56,7 @@ def assert_same_rows(found: list, expected: list) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns in the same order with the same types, and the same rows."""
-    expected = database(data_dir).sql(sql)
+    expected = database(data_dir).cursor().sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.types)
     assert_same_rows(result.collect(), expected.fetchall())

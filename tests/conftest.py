@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from rxlantern.runtime import SESSION_SETTINGS
 from tests import building
 
+# Tests run thousands of tiny queries, which never repay the JVM's optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -23,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

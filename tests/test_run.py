@@ -126,7 +126,7 @@ def test_a_stopped_run_resumes_without_trusting_half_written_output(copy, finish
     with pytest.raises(StageNotReady):
         copy.build_stage("final")
     before = file_times(copy.stages.path("scored"))
-    assert copy.build("final", resume=True) == ["clean", "scored"]
+    assert copy.build("final", resume=True) == ["clean", "scored", "series"]
     assert file_times(copy.stages.path("scored")) == before
     assert sorted(copy.read("final").collect()) == sorted(finished.read("final").collect())
 
