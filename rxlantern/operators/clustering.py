@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,8 @@ HIGH_PRIORITY = SEGMENTS[0]
 
 Centres = Sequence[Sequence[float]]
 
+_POINTS_PER_TASK = 100_000
+
 
 def segment_order() -> Column:
     """The place of a row's ``segment`` by value, from 1."""
@@ -51,25 +54,26 @@ def fit_centres(
 ) -> list[list[float]]:
     """The centres of the cheapest of several MLlib k-means runs over all rows.
 
-    Equal rows are merged into one weighted point. The points are laid out by value, not as they
-    came, because the random start depends on their layout. There are fewer than ``k`` centres if
-    there are fewer distinct points.
+    Equal rows are merged into one weighted point. The random start depends on how the points are
+    partitioned, so that is made to depend on nothing but their values. There are fewer than ``k``
+    centres if there are fewer distinct points.
     """
-    points = materialize(
-        rows.groupBy(F.array(*(F.rint(F.col(x) * 1e6) / 1e6 for x in features)).alias("features"))
-        .count()
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "features")
-        .sortWithinPartitions("features")
+    point = F.array(*(F.rint(F.col(feature) * 1e6) / 1e6 for feature in features))
+    distinct = materialize(rows.groupBy(point.alias("point")).count())
+    size = distinct.count()
+    if size <= k:
+        return sorted(row.point for row in distinct.collect()) or [[0.0] * len(features)]
+    points = (
+        distinct.repartition(ceil(size / _POINTS_PER_TASK), "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector("point").alias("features"), "count")
     )
-    few = points.take(k + 1)
-    if len(few) <= k:
-        return sorted(point.features for point in few) or [[0.0] * len(features)]
 
     def attempt(start: int) -> tuple[float, list[list[float]]]:
         # The default of two starting steps can find fewer than k centres among few points.
         estimator = KMeans(k=k, initSteps=k, maxIter=max_iterations, tol=1e-3, weightCol="count")
         estimator.setSeed(seed + start)
-        model = estimator.fit(points.withColumn("features", array_to_vector("features")))
+        model = estimator.fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         return model.summary.trainingCost, centres
 

@@ -4,10 +4,12 @@ A window function sorts a whole group in one task, which does not work when the
 prescribers" or "the largest territory". These operators spread every group over the cluster.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rxlantern.runtime import as_lookup, broadcast_if_small, materialize, pin
 
@@ -173,38 +175,28 @@ def with_quantile_bins(
     def last_ranks(size: Column) -> list[Column]:
         return [_whole_division((size - 1) * number, bins) + 1 for number in range(1, bins)]
 
-    measures = ", ".join(f"double(`{measure}`)" for measure in columns)
-    stacked = rows.selectExpr(
-        *by, f"`{tiebreak}` AS _key", f"posexplode(array({measures})) AS (_measure, _value)"
-    )
+    def position(number: int, measure: str) -> Column:
+        fields = f"{number} AS _measure, double(`{measure}`) AS _value, `{tiebreak}` AS _key"
+        return F.expr(f"struct({fields})")
+
+    positions = [position(number, measure) for number, measure in enumerate(columns)]
+    stacked = rows.select(*by, F.inline(F.array(*positions)))
     limits = values_at_ranks(stacked, "_value", [*by, "_measure"], last_ranks, tiebreak="_key")
-    bounded = _with_limits(rows, limits, by, len(columns), bins - 1)
 
-    def bin_of(place: int, measure: str) -> str:
-        above = (
-            f"int(double(`{measure}`) > _value_{place}_{pick} OR "
-            f"double(`{measure}`) = _value_{place}_{pick} AND `{tiebreak}` > _key_{place}_{pick})"
-            for pick in range(bins - 1)
-        )
-        return f"{' + '.join(['1', *above])} AS `{columns[measure]}`"
+    def bin_of(number: int) -> Column:
+        own_limits = (F.get("_limits", number * (bins - 1) + pick) for pick in range(bins - 1))
+        return sum(((positions[number] > limit).cast("int") for limit in own_limits), F.lit(1))
 
-    return bounded.selectExpr(*rows.columns, *(bin_of(*pair) for pair in enumerate(columns)))
+    binned = {name: bin_of(number) for number, name in enumerate(columns.values())}
+    return _with_limits(rows, limits, by).withColumns(binned).drop("_limits")
 
 
-def _with_limits(
-    rows: DataFrame, limits: DataFrame, by: Sequence[str], measures: int, picks: int
-) -> DataFrame:
-    """Put the bin limits beside each row, as ``_value_<measure>_<pick>`` and ``_key_...``."""
-    slots = [(m, p, f) for m in range(measures) for p in range(picks) for f in ("_value", "_key")]
+def _with_limits(rows: DataFrame, limits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``_limits``: the few bin limits of the row's group, sorted by measure and position."""
+    fields = ("_measure", "_value", "_key")
     if by:
-        per_group = limits.groupBy(*by).agg(
-            *(
-                F.expr(f"max({f}) FILTER (WHERE _measure = {m} AND pick = {p}) AS {f}_{m}_{p}")
-                for m, p, f in slots
-            )
-        )
-        return join_on_groups(rows, as_lookup(per_group), by)
-    found = {(row["_measure"], row["pick"]): row for row in limits.collect()}
-    return rows.withColumns(
-        {f"{f}_{m}_{p}": F.lit(found[m, p][f] if found else None) for m, p, f in slots}
-    )
+        in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("_limits")
+        return join_on_groups(rows, as_lookup(limits.groupBy(*by).agg(in_order)), by)
+    overall = limits.select(*fields)
+    as_json = json.dumps([limit.asDict() for limit in sorted(overall.collect())])
+    return rows.withColumn("_limits", F.from_json(F.lit(as_json), ArrayType(overall.schema)))

@@ -36,6 +36,10 @@ def log_findings(subject: str, findings: dict) -> None:
     logging.getLogger("rxlantern").log(level, "%s: %s", subject, json.dumps(findings))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate data: ``spark.checkpoint.dir``.
 
@@ -44,7 +48,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="rxlantern-")
     if context.getCheckpointDir() is None:

@@ -19,7 +19,7 @@ from rxlantern.operators import cleaning, corrections, quality, running_profiles
 from rxlantern.operators.cleaning import VALIDITY_RULES
 from rxlantern.operators.reports import with_share_of_voice
 from rxlantern.plans.stores import ClaimLedger
-from rxlantern.runtime import in_parallel, materialize, output_folder
+from rxlantern.runtime import in_parallel, is_single_machine, materialize, output_folder
 from rxlantern.sources import schemas
 from rxlantern.sources.tables import InputTables
 from rxlantern.sources.versioned import AppendTable, KeyedTable
@@ -56,11 +56,17 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts in this block the state settings that the session leaves open."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts in this block the state settings that the session leaves open.
+
+    Each shuffle partition has its own store, and one machine has no use for Spark's default 200.
+    """
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -95,7 +101,7 @@ class StreamJob(ABC):
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         writer = rows.writeStream.outputMode(mode).foreachBatch(store)
-        with _state_on_disk(rows.sparkSession):
+        with _state_settings(rows.sparkSession):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _run_stateful(

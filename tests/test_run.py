@@ -1,4 +1,4 @@
-"""The staged run, on seventeen claims whose results were worked out by hand."""
+"""The staged run, on seventeen made-up claims whose results can be checked by hand."""
 
 import csv
 from pathlib import Path

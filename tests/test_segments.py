@@ -10,7 +10,7 @@ from pyspark.sql import Row
 
 from rxlantern.models.score_grid import NORM_COLUMNS, ScoreGrid
 from rxlantern.models.segments import STANDARD_CENTRES, centres_from
-from rxlantern.operators.clustering import SEGMENTS, name_clusters
+from rxlantern.operators.clustering import SEGMENTS, fit_centres, name_clusters
 from rxlantern.plans import segmentation, stages, steps
 from rxlantern.plans.sql import statement
 from tests.building import claim, data_folder, read_tables
@@ -156,6 +156,11 @@ def test_under_four_prescribers_each_is_a_segment(spark, tmp_path, job):
     assert dict(found) == {1: "High Priority", 2: "Growth"}
 
 
+def test_four_clusters_are_found_among_five_points_of_very_different_scale(spark):
+    points = spark.range(5).selectExpr("pow(1000, id) AS x")
+    assert fit_centres(points, ["x"], starts=1) == [[500.5], [1e6], [1e9], [1e12]]
+
+
 @pytest.mark.parametrize(
     ("job", "rows"),
     [
