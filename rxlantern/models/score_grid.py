@@ -6,13 +6,14 @@ exactly. So every start and iteration together costs one scan, however many pres
 """
 
 from dataclasses import dataclass
+from itertools import product
 from math import sqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rxlantern.functions.scores import score_thousandths
+from rxlantern.functions.scores import TOP_SCORE, score_thousandths
 from rxlantern.operators.scoring import SCORE_COLUMNS
 
 NORM_COLUMNS = ("r_norm", "f_norm", "v_norm")
@@ -30,6 +31,20 @@ class Scaling:
     means: list[float]
     deviations: list[float]
 
+    def points(self, scores: np.ndarray) -> np.ndarray:
+        """Rows of three scores, standardised as ``columns`` does it."""
+        return (scores - self.means) / [deviation or np.inf for deviation in self.deviations]
+
+    def nearest_centre(self, centres: np.ndarray) -> Column:
+        """The number of a scored row's nearest centre, looked up by its combination of scores.
+
+        Spark copies an expression into every filter on it, which distances would make enormous.
+        """
+        combinations = np.array(list(product(range(1, TOP_SCORE + 1), repeat=3)))
+        nearest = _squared_distances(self.points(combinations), np.asarray(centres)).argmin(axis=1)
+        place = f"((r_score - 1) * {TOP_SCORE} + f_score - 1) * {TOP_SCORE} + v_score - 1"
+        return F.expr(f"get(array({', '.join(map(str, nearest))}), {place})")
+
     def columns(self) -> dict[str, Column]:
         """The standardised scores by name; 0 for a score that does not vary."""
         return {
@@ -68,8 +83,7 @@ class ScoreGrid:
         self.prescribers = np.array([cell.prescribers for cell in cells], dtype=np.int64)
         self.score_totals = np.array([cell.score_total for cell in cells], dtype=np.int64)
         self.scaling = scaling or self._scaling()
-        deviations = [deviation or 1.0 for deviation in self.scaling.deviations]
-        self.points = (self.scores - self.scaling.means) / deviations
+        self.points = self.scaling.points(self.scores)
 
     @classmethod
     def of(cls, scored: DataFrame, scaling: Scaling | None = None) -> "ScoreGrid":

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlantern.models.score_grid import NORM_COLUMNS, SEED, Scaling, ScoreGrid
+from rxlantern.models.score_grid import SEED, Scaling, ScoreGrid
 from rxlantern.operators import clustering
 from rxlantern.operators.clustering import SEGMENTS, Centres
 from rxlantern.operators.scoring import SCORE_COLUMNS
@@ -60,7 +60,7 @@ class SegmentModel:
         """Add the norms, ``cluster`` and ``segment``. This is a projection: no join, no shuffle."""
         return (
             scored.withColumns(self.scaling.columns())
-            .withColumn("cluster", clustering.nearest_centre(NORM_COLUMNS, self.centres))
+            .withColumn("cluster", self.scaling.nearest_centre(self.centres))
             .withColumn("segment", clustering.cluster_name(F.col("cluster"), self.names))
         )
 

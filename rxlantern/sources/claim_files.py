@@ -12,22 +12,25 @@ from rxlantern.sources.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 
 BAD_STATUSES = ("bad_shape", "bad_value")
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED, _BARE = '(?:[^"]++|"")*+', '[^",]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_BARE})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT_AND_COMMA = f'"?+((?<="){_QUOTED}|{_BARE})"?+,'
 _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0)?\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def _split(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The fields of a line without their outer quotes; null if its quoting is broken."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
 
 
-def _unquote(field: Column) -> Column:
-    """The text of a field; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _text(place: int, kind: str) -> Column:
+    """The text of one of the ``fields``; null if it is empty, or a cost of NaN."""
+    field = F.get("fields", place)
+    missing = field.isin("", "NaN") if kind == "double" else field == ""
+    return F.when(~missing, F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def _number(text: Column, kind: str) -> Column:
@@ -44,8 +47,7 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     fields) and ``bad_value`` (a malformed number or no year). No line can fail the job.
     """
     numeric = {name: kind for name, kind in SOURCE_TYPES.items() if kind != "string"}
-    texts = {name: _unquote(F.get("fields", place)) for place, name in enumerate(SOURCE_COLUMNS)}
-    texts["total_drug_cost"] = F.nullif(texts["total_drug_cost"], F.lit("NaN"))
+    texts = {name: _text(place, kind) for place, (name, kind) in enumerate(SOURCE_TYPES.items())}
     values = {f"{name}_value": _number(F.col(name), kind) for name, kind in numeric.items()}
     malformed = " OR ".join(f"{name} IS NOT NULL AND {name}_value IS NULL" for name in numeric)
     status = f"""

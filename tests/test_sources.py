@@ -1,6 +1,7 @@
 """Schemas, sinks, versioned tables and the shared scratch space."""
 
 import csv
+from io import StringIO
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from rxlantern.plans import intake, steps
 from rxlantern.runtime import literal_table
 from rxlantern.sources.claim_files import parse_claim_lines
 from rxlantern.sources.extracts import import_extract
-from rxlantern.sources.schemas import SchemaError
+from rxlantern.sources.schemas import SOURCE_COLUMNS, SchemaError
 from rxlantern.sources.sinks import read_csv, write_csv
 from rxlantern.sources.tables import InputTables
 from rxlantern.sources.versioned import AppendTable, KeyedTable
@@ -80,6 +83,20 @@ def test_parsing_stores_good_lines_and_quarantines_bad_ones(spark, awkward, tmp_
     assert list(bad.columns) == ["line_id", "file_name", "line_text", "status"]
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.text('a", \n\\é', max_size=4)] * 3, st.booleans()), min_size=40))
+def test_any_text_that_python_quotes_is_parsed_back(spark, records):
+    lines = []
+    for last, first, flag, always in records:
+        line = StringIO()
+        writer = csv.writer(line, quoting=csv.QUOTE_ALL if always else csv.QUOTE_MINIMAL)
+        writer.writerow([1, last, first, *[""] * 5, 2022, *[""] * 5, flag])
+        lines.append((line.getvalue().removesuffix("\r\n"),))
+    parsed = parse_claim_lines(literal_table(spark, lines, "line_text string"))
+    found = parsed.select("status", *(SOURCE_COLUMNS[place] for place in (1, 2, 14))).collect()
+    assert found == [("ok", *(text or None for text in record[:3])) for record in records]
+
+
 def test_very_long_lines_are_parsed_whole(spark):
     name = 'x,"' * 100_000
     quoted = '"' + name.replace('"', '""') + '"'
