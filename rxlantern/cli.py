@@ -57,7 +57,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.name]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items()}
+    options = {"out_dir": args.out} if "out_dir" in defaults else {}
+    for name, _, value in (option.partition("=") for option in args.set):
+        if not isinstance(defaults.get(name), int | str):
+            raise SystemExit(f"rxlantern: {args.name} has no option {name}")
+        options[name] = type(defaults[name])(value)
     store_table(job(spark, args.data, **options), f"{args.out}/results/{args.name}").show()
 
 
@@ -104,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("job", _job, "run one job and store its result")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command 'list'")
+    job.add_argument("--set", action="append", default=[], help="a job's option, as in year=2020")
 
     sql = command("sql", _sql, "query hcp_master and prescriptions of an earlier run")
     sql.add_argument("statement")

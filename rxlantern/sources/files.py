@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if there is no such folder."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in falling order, each fetched from the JVM only when it is needed."""
+    system, pattern = _locate(spark, f"{folder}/*")
+    return (entry.getPath().getName() for entry in reversed(system.globStatus(pattern) or []))
 
 
 def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:

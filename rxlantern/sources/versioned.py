@@ -27,7 +27,7 @@ class _VersionedFolders:
 
     def _committed(self, before: int | None = None) -> Iterator[tuple[int, str, str]]:
         """Version, kind and path of each committed folder, newest first."""
-        for name in reversed(files.list_names(self.spark, self.path)):
+        for name in files.names_from_last(self.spark, self.path):
             number, _, kind = name.partition("-")
             folder = f"{self.path}/{name}"
             wanted = number.isdigit() and (before is None or int(number) < before)

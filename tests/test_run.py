@@ -179,3 +179,12 @@ def test_tables_published_in_a_database_are_seen_by_other_sessions(spark, copy):
         copy.publish()
     other = spark.newSession()
     assert [other.table(f"sales.{t}").count() for t in ("hcp_master", "prescriptions")] == [6, 10]
+
+
+def test_job_options_from_the_command_line(spark, finished, tmp_path):
+    job = ["job", "forecast_annual_claims", "--data", finished.data_dir, "--out", str(tmp_path)]
+    cli.main([*job, "--set", "cutoff=2020"])
+    stored = pq.read_table(tmp_path / "results" / "forecast_annual_claims")
+    assert "forecast_2021" in stored.column_names and sorted(stored["npi"].to_pylist()) == [4, 6]
+    with pytest.raises(SystemExit, match="no option colour"):
+        cli.main([*job, "--set", "colour=red"])
