@@ -130,15 +130,11 @@ def fill_first_name(claims: DataFrame, default: str = "UNKNOWN") -> DataFrame:
     return claims.withColumn("first_name", F.coalesce("nppes_provider_first_name", F.lit(default)))
 
 
-def clean_claims(
-    raw: DataFrame, rules: RuleTables, columns: Sequence[str] = CLEAN_COLUMNS
-) -> DataFrame:
-    """The valid rows with standard names and territories. Repeated rows stay.
+def apply_rule_tables(claims: DataFrame, rules: RuleTables, columns: Sequence[str]) -> DataFrame:
+    """Look up whichever of ``specialty``, ``drug_name`` and ``territory`` are among ``columns``.
 
-    Only the lookups behind ``columns`` are joined: Spark cannot know that their keys are unique,
-    so it would keep an unused one in the plan.
+    Spark cannot know that the keys of a rule table are unique, so it would keep an unused join.
     """
-    claims = fill_first_name(keep_valid(raw))
     if "specialty" in columns:
         claims = normalize_specialty(claims, rules.specialty_synonyms)
         claims = impute_specialty(claims, rules.drug_catalog)
@@ -146,6 +142,14 @@ def clean_claims(
         claims = normalize_drug(claims, rules.drug_catalog)
     if "territory" in columns:
         claims = assign_territory(claims, rules.state_territories)
+    return claims
+
+
+def clean_claims(
+    raw: DataFrame, rules: RuleTables, columns: Sequence[str] = CLEAN_COLUMNS
+) -> DataFrame:
+    """The valid rows with standard names and territories. Repeated rows stay."""
+    claims = apply_rule_tables(fill_first_name(keep_valid(raw)), rules, columns)
     short_names = {"nppes_provider_last_org_name": "last_name", "nppes_provider_state": "state"}
     return claims.withColumnsRenamed(short_names).select(*columns)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents, dollars
 from rxlantern.functions.scores import brand_share
+from rxlantern.operators.cleaning import RuleTables, apply_rule_tables, clean_claims
 from rxlantern.runtime import materialize
 
 IDENTITY_COLUMNS = ("last_name", "first_name", "state", "territory", "specialty")
@@ -37,6 +38,7 @@ _INPUTS = {
     "brand_claims": ("drug_type", "total_claim_count"),
     "brand_sov": ("drug_type", "total_claim_count"),
     "claim_rows": (),
+    "as_sent": ("row_id", "as_sent"),
 }
 _DISTINCT_COUNTS = ("unique_drugs", "years_active")
 
@@ -105,6 +107,22 @@ def build_profiles(
     return roll_up(others).join(roll_up(counts), keys, "left").select(*keys, *columns)
 
 
+def profiles_from_raw(raw: DataFrame, rules: RuleTables, columns: Sequence[str]) -> DataFrame:
+    """The ``build_profiles`` of the clean claims, for jobs that do not need the claims themselves.
+
+    Specialty and territory are never null, so a profile has those of its first claim. Keeping that
+    claim's text as it was sent moves the costly specialty rules from each claim to each prescriber.
+    """
+    if "specialty" not in columns:
+        return build_profiles(clean_claims(raw, rules, claim_columns_for(columns)), columns)
+    deferred = [name for name in ("specialty", "territory") if name in columns]
+    direct = [name for name in columns if name not in deferred] + ["as_sent"]
+    as_sent = F.struct("specialty_description", "drug_name", "nppes_provider_state")
+    clean = clean_claims(raw.withColumn("as_sent", as_sent), rules, claim_columns_for(direct))
+    profiles = build_profiles(clean, direct).select("*", "as_sent.*")
+    return apply_rule_tables(profiles, rules, deferred).select("npi", *columns)
+
+
 def refresh_profiles(profiles: DataFrame, clean: DataFrame, stale: DataFrame) -> DataFrame:
     """Bring ``profiles`` in line with ``clean``, where only the ``stale`` prescribers differ.
 

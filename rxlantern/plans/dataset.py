@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rxlantern.functions.scores import AS_OF_YEAR
 from rxlantern.models.segments import assign_segments, assign_segments_per_year
 from rxlantern.operators import cleaning, history, trends
-from rxlantern.operators.profiles import RFM_COLUMNS, build_profiles, claim_columns_for
+from rxlantern.operators.profiles import RFM_COLUMNS, claim_columns_for, profiles_from_raw
 from rxlantern.operators.scoring import score_profiles
 from rxlantern.sources.tables import InputTables
 
@@ -34,8 +34,7 @@ class ClaimsDataset(InputTables):
         return trends.annual_spend(self.clean("npi", "year", "total_drug_cost"))
 
     def profiles(self, *extra: str) -> DataFrame:
-        columns = [*extra, *RFM_COLUMNS]
-        return build_profiles(self.clean(*claim_columns_for(columns)), columns)
+        return profiles_from_raw(self.raw_claims, self, [*extra, *RFM_COLUMNS])
 
     def scored(self, *extra: str) -> DataFrame:
         return score_profiles(self.profiles(*extra))
