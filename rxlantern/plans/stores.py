@@ -7,6 +7,7 @@ from rxlantern.operators import corrections, history, running_profiles
 from rxlantern.operators.profiles import PROFILE_COLUMNS
 from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles
 from rxlantern.runtime import in_parallel
+from rxlantern.sources import files
 from rxlantern.sources.schemas import CLAIM_CORRECTIONS, CLEAN_CLAIMS, SCORES
 from rxlantern.sources.sinks import store_table
 from rxlantern.sources.versioned import KeyedTable
@@ -103,8 +104,12 @@ class CleanClaimsByYear:
         self.spark = spark
         self.path = path
 
-    def write(self, clean: DataFrame) -> None:
-        store_table(clean, self.path, partition_by=["year"])
+    def open(self, clean: DataFrame) -> None:
+        """Start from ``clean``, unless the table was loaded before and may have restated years."""
+        marker = f"{self.path}/_LOADED"
+        if not files.exists(self.spark, marker):
+            store_table(clean, self.path, partition_by=["year"])
+            files.write_text(self.spark, marker, "")
 
     def restate(self, clean: DataFrame, year: int) -> None:
         """Make the rows of ``clean`` for ``year`` that year's content.

@@ -68,7 +68,7 @@ def restate_claim_year(
     """Replace one year of the stored clean claims with its corrected rows, and total each year."""
     data = ClaimsDataset(spark, data_dir)
     table = CleanClaimsByYear(spark, f"{output_folder(spark, out_dir)}/clean_by_year")
-    table.write(data.clean())
+    table.open(data.clean())
     corrected = corrections.corrected_claims(data.raw_claims, data.claim_corrections)
     table.restate(clean_claims(corrected, data), year)
     years = table.read().groupBy("year")

@@ -53,13 +53,19 @@ def test_rescoring_without_the_broadcast_gives_the_same(spark, data, monkeypatch
 
 def test_a_year_restated_as_empty_is_emptied_alone(spark, data, tmp_path):
     table = CleanClaimsByYear(spark, f"{tmp_path}/clean")
-    table.write(data.clean())
+    table.open(data.clean())
     other_year = {file: file.stat().st_mtime_ns for file in Path(table.path).glob("year=2022/*")}
     table.restate(data.clean().where("npi > 1"), 2021)
     assert sorted(row.row_id for row in table.read().collect()) == [2, 3, 4]
     assert other_year and all(file.stat().st_mtime_ns == t for file, t in other_year.items())
 
 
+def test_restating_a_second_year_keeps_the_first(spark, data, tmp_path):
+    for year in (2021, 2022):
+        totals = upkeep.restate_claim_year(spark, data.data_dir, str(tmp_path), year)
+    assert_same_rows(totals.collect(), [(2022, 4, 2, 95, 4.0)])
+
+
 def test_score_book_survives_a_failed_delivery_and_skips_a_repeated_one(
     spark, tmp_path, monkeypatch
 ):
