@@ -10,6 +10,7 @@ from rxlantern.functions.scores import DECLINING, GROWING, STANDARD_WEIGHTS
 from rxlantern.functions.text import percent_label
 from rxlantern.operators.clustering import HIGH_PRIORITY, SEGMENTS, segment_order
 from rxlantern.operators.ranking import top_per_group, with_rank
+from rxlantern.operators.sampling import lowest_lots
 from rxlantern.operators.scoring import SCORE_COLUMNS
 from rxlantern.operators.winback import is_winback_candidate
 from rxlantern.runtime import literal_table
@@ -140,7 +141,7 @@ def _lot(draw: str, seed: int) -> Column:
 
 def sample_exact(prescribers: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
     """Draw exactly ``size`` prescribers without replacement, or all if there are fewer."""
-    return prescribers.orderBy(_lot("sample", seed), "npi").limit(size)
+    return lowest_lots(prescribers, _lot("sample", seed), size, "npi")
 
 
 def with_control_group(

@@ -40,6 +40,10 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate data: ``spark.checkpoint.dir``.
 
