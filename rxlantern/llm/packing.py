@@ -83,11 +83,11 @@ class Piece(NamedTuple):
     length: int
     ids: bytes
 
-    def cut(self, length: int) -> Iterator["Piece"]:
-        for at in range(0, self.length, length):
-            ids = self.ids[at * ID_TYPE.itemsize : (at + length) * ID_TYPE.itemsize]
-            size = len(ids) // ID_TYPE.itemsize
-            yield Piece(self.doc_id, self.doc_tokens, self.start + at, size, ids)
+    def part(self, at: int, length: int) -> "Piece":
+        """Up to ``length`` of its tokens, from ``at`` on."""
+        ids = self.ids[at * ID_TYPE.itemsize : (at + length) * ID_TYPE.itemsize]
+        size = len(ids) // ID_TYPE.itemsize
+        return Piece(self.doc_id, self.doc_tokens, self.start + at, size, ids)
 
 
 @dataclass(frozen=True)
@@ -95,20 +95,22 @@ class Packer:
     """Fills sequences of ``capacity`` tokens.
 
     A long document first gives as many full sequences as it can. What is left of ``pool_size``
-    documents is balanced together. If that takes over ``max_waste`` more sequences than their
-    tokens would fill, the longest pieces are halved and balanced again. So a ``max_waste`` of
-    ``math.inf`` never cuts a document that fits a sequence.
+    documents is balanced together, uncut. Near-equal windows all fall a little short, so the
+    lightest few are then cut up to fill gaps of at least ``min_gap`` in the others. With a
+    ``min_gap`` of ``capacity``, no document that fits a sequence is ever cut.
     """
 
     capacity: int = 1024
-    max_waste: float = 0.03
+    min_gap: int = 32
     pool_size: int = 2048
 
     def sequences(self, documents: Iterable[tuple[int | None, bytes]]) -> Iterator[list[Piece]]:
         pool = []
-        for doc_id, ids in documents:
+        for owner, ids in documents:
             tokens = len(ids) // ID_TYPE.itemsize
-            for piece in Piece(doc_id, tokens, 0, tokens, ids).cut(self.capacity):
+            whole = Piece(owner, tokens, 0, tokens, ids)
+            for at in range(0, tokens, self.capacity):
+                piece = whole.part(at, self.capacity)
                 if piece.length == self.capacity:
                     yield [piece]
                 else:
@@ -116,21 +118,23 @@ class Packer:
             if len(pool) >= self.pool_size:
                 yield from self._balance(pool)
                 pool = []
-        if pool:
-            yield from self._balance(pool)
+        yield from self._balance(pool)
 
     def _balance(self, pool: list[Piece]) -> list[list[Piece]]:
-        while True:
-            sizes = [piece.length for piece in pool]
-            windows = balanced_windows(sizes, self.capacity)
-            if len(windows) <= math.ceil(sum(sizes) / self.capacity) * (1 + self.max_waste):
-                return [[pool[item] for item in items] for _, items in windows]
-            long = 2 * max(sizes) // 3
-            pool = [
-                part
-                for piece in pool
-                for part in (piece.cut((piece.length + 1) // 2) if piece.length > long else [piece])
-            ]
+        windows = sorted(balanced_windows([piece.length for piece in pool], self.capacity))
+        gaps = [self.capacity - load for load, _ in windows if self.capacity - load >= self.min_gap]
+        # Giving up a window takes its own gap away and its load from the other gaps.
+        given_up = sum(gaps) // self.capacity
+        spare = [pool[item] for _, items in windows[:given_up] for item in items]
+        kept = [[pool[item] for item in items] for _, items in windows[given_up:]]
+        for pieces, gap in zip(kept, gaps[given_up:], strict=False):
+            while gap and spare:
+                piece = spare.pop()
+                if piece.length > gap:
+                    spare.append(piece.part(gap, piece.length))
+                pieces.append(piece.part(0, gap))
+                gap -= pieces[-1].length
+        return kept
 
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, packer: Packer = Packer()) -> DataFrame:
@@ -151,14 +155,11 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, packer: Packer = Packer()) ->
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence, for a trainer: its ``ids``, unpadded, and its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order)
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+        .select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets"))
     )
 
 
