@@ -6,13 +6,14 @@ gives the chance that it is toxic (Joulin et al., "Bag of Tricks for Efficient T
 shares n-grams, and so vectors, with the word it came from.
 
 A few words in a thousand make a text toxic, and with a vector for every n-gram the model would
-learn the other words by heart instead. So only n-grams that are clearly more common in toxic texts
-get a vector of their own, and all others share one.
+learn the other words by heart instead. So vectors are trained only for n-grams that are clearly
+more common in toxic texts. The others count in the mean as zero.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,58 +24,99 @@ from pyspark.sql import functions as F
 from rxlantern.llm.characters import FoldedTexts
 from rxlantern.llm.documents import doc_id, text_or_empty
 from rxlantern.llm.labels import sample_labels, with_prediction
-from rxlantern.llm.workers import map_batches, map_texts
+from rxlantern.llm.workers import chunk_bounds, map_batches, map_texts
 from rxlantern.runtime import materialize
 
-_GRAM_SIZES = range(3, 6)
+_GRAM_SIZES = range(3, 8)
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# The G statistic from which an n-gram counts as telling: chance reaches it once in a million.
+# In choosing n-grams, one text vouches for an n-gram only so many times.
+_MAX_USES_PER_TEXT = 6
+
+# N-grams are chosen from this G statistic on, which chance reaches about once in a million.
 _SIGNIFICANT = 24.0
 _MIN_SUBWORDS = 64
 
-# Means are multiplied by this, so that one n-gram in a text of usual length counts about one.
-_GAIN = 1000.0
+# Every mean includes this many zero vectors, so that a stray n-gram cannot decide a short text.
+_PADDING = 1000
 
-_COUNTS = pa.schema({"bucket": pa.int32(), "clean": pa.int32(), "toxic": pa.int32()})
+_USES = pa.schema({"bucket": pa.int32(), "clean": pa.int32(), "toxic": pa.int32()})
 _BAG = pa.list_(pa.struct({"subword": pa.int32(), "share": pa.float32()}))
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_documents`` labelled texts are drawn, and ``max_subwords`` n-grams get own vectors."""
+    """Up to ``max_documents`` labelled texts are drawn, and ``max_subwords`` get a vector."""
 
     max_documents: int = 20_000
-    max_subwords: int = 4096
+    max_subwords: int = 8192
     dimensions: int = 16
-    steps: int = 400
-    learning_rate: float = 0.03
+    steps: int = 200
+    learning_rate: float = 0.05
     sparsity: float = 2e-4
     seed: int = 42
 
 
+class Bags(NamedTuple):
+    """A sparse matrix: how many in a thousand n-grams of each text are each subword."""
+
+    rows: np.ndarray
+    subwords: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Row ``i + 1`` of ``vectors`` belongs to the hashed n-gram ``buckets[i]``; row 0 is shared."""
+class Subwords:
+    """The n-grams that have a vector, by their hash buckets."""
 
     buckets: np.ndarray
+
+    def bags(self, texts: pa.StringArray) -> Bags:
+        folded = FoldedTexts(texts)
+        totals, uses = np.full(len(texts), _PADDING), []
+        for position, buckets in _gram_buckets(folded):
+            totals += np.diff(np.flatnonzero(buckets != 0).searchsorted(folded.bounds - position))
+            numbers = self._numbers_from_one.take(buckets)
+            places = np.flatnonzero(numbers != 0)
+            uses.append(folded.rows_at(position + places) << 32 | numbers[places] - 1)
+        entries, counts = np.unique(np.concatenate(uses), return_counts=True)
+        rows, subwords = np.divmod(entries, 1 << 32)
+        return Bags(rows, subwords, 1000 * counts / totals[rows])
+
+    def bags_as_lists(self, texts: pa.StringArray) -> pa.ListArray:
+        rows, subwords, shares = self.bags(texts)
+        fields = [subwords.astype(np.int32), shares.astype(np.float32)]
+        entries = pa.StructArray.from_arrays(fields, fields=list(_BAG.value_type))
+        return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), entries)
+
+    @cached_property
+    def _numbers_from_one(self) -> np.ndarray:
+        table = np.zeros((1 << _BUCKET_BITS) + 1, np.min_scalar_type(len(self.buckets)))
+        table[self.buckets] = np.arange(1, len(self.buckets) + 1)
+        return table
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    subwords: Subwords
     vectors: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is toxic. Without any word it is that of the bias alone."""
-        return map_texts(self.probabilities, pa.float64(), text)
+        return map_texts(self.chances, pa.float64(), text)
 
-    def probabilities(self, texts: pa.StringArray) -> np.ndarray:
-        rows, subwords, shares = _bags(self._subword_of, texts)
-        logits = _sum_by(rows, shares, (self.vectors @ self.weights)[subwords], len(texts))
-        return _softmax(_GAIN * logits + self.bias)[:, 1]
+    def chances(self, texts: pa.StringArray) -> np.ndarray:
+        return self.softmax(self.subwords.bags(texts), len(texts))[:, 1]
 
-    @cached_property
-    def _subword_of(self) -> np.ndarray:
-        return _subword_table(self.buckets)
+    def softmax(self, bags: Bags, count: int) -> np.ndarray:
+        """Both steps are linear, so the weights can go before the mean, which is cheaper."""
+        per_subword = (self.vectors @ self.weights)[bags.subwords]
+        logits = _sum_by(bags.rows, bags.shares, per_subword, count) + self.bias
+        powers = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return powers / powers.sum(axis=1, keepdims=True)
 
 
 def fit_toxicity(
@@ -91,19 +133,21 @@ def fit_toxicity(
         docs.select(doc_id(), text_or_empty())
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
-        .agg(F.max("label").alias("label"))
+        .agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     )
-    buckets = _telling_buckets(examples, training.max_subwords)
-    bag = map_texts(_BagMaker(buckets), _BAG, "text").alias("bag")
+    subwords = _telling_subwords(examples, training.max_subwords)
+    bag = map_texts(subwords.bags_as_lists, _BAG, "text").alias("bag")
     table = examples.select(F.xxhash64("text").alias("order"), "label", bag).toArrow()
-    return _train(buckets, table.sort_by("order"), training)
+    _, known, lists = (column.combine_chunks() for column in table.sort_by("order").columns)
+    columns = pc.list_parent_indices(lists), *lists.flatten().flatten()
+    return _train(subwords, Bags(*(c.to_numpy() for c in columns)), known.to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1 and ``predicted``, which is 1 for toxic.
 
-    Every row is scored by its text alone, also a repeated one or one without an id. A null text
-    counts as empty. Other columns are ignored, and an empty table gives no rows.
+    Every row is scored by its whole text alone, also a repeated one or one without an id. A null
+    text counts as empty. Other columns are ignored, and an empty table gives no rows.
     """
     return with_prediction(docs.select(doc_id(), model.score("text").alias("score")))
 
@@ -128,102 +172,66 @@ def _gram_buckets(folded: FoldedTexts) -> Iterator[tuple[int, np.ndarray]]:
             yield position, ((hashes >> 32 - _BUCKET_BITS) + 1) * whole
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of clean and of toxic texts of a partition that hold each bucket."""
-    counts = np.zeros((2, (1 << _BUCKET_BITS) + 1), np.int32)
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the clean and the toxic texts of each batch use each bucket."""
     for batch in batches:
-        for row, label in enumerate(batch["label"].to_pylist()):
-            held = np.zeros(1, np.uint32)
-            for _, buckets in _gram_buckets(FoldedTexts(batch["text"][row : row + 1])):
-                held = np.sort(np.append(held, buckets))
-                held = held[np.append(True, held[1:] != held[:-1])]
-            counts[label, held[1:]] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, *counts[:, seen]], schema=_COUNTS)
-
-
-def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
-    """The buckets that a likelihood-ratio test finds in more toxic texts than chance allows."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not 0 < toxic < total:
-        return np.empty(0, np.int64)
-    holders = (
-        map_batches(examples, _count_buckets, _COUNTS)
+        uses, labels = np.zeros((2, (1 << _BUCKET_BITS) + 1), np.int32), batch["label"].to_numpy()
+        for start, end in chunk_bounds(batch["text"], 1 << 18):
+            folded, grams = FoldedTexts(batch["text"][start:end]), []
+            for position, buckets in _gram_buckets(folded):
+                places = np.flatnonzero(buckets != 0)
+                grams.append(folded.rows_at(position + places) << 32 | buckets[places])
+            entries, counts = np.unique(np.concatenate(grams), return_counts=True)
+            cells = labels[start + (entries >> 32)] * uses.shape[1] + (entries & 0xFFFFFFFF)
+            np.add.at(uses.ravel(), cells, np.minimum(counts, _MAX_USES_PER_TEXT, dtype=np.int32))
+        seen = np.flatnonzero((uses[0] | uses[1]) != 0).astype(np.int32)
+        yield pa.record_batch([seen, *uses[:, seen]], schema=_USES)
+
+
+def _telling_subwords(examples: DataFrame, limit: int) -> Subwords:
+    """The buckets that, by a likelihood-ratio test, toxic texts use more than their share of."""
+    uses = materialize(
+        map_batches(examples, _count_uses, _USES)
         .groupBy("bucket")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") * (total - toxic) > F.col("clean") * toxic)
     )
-
-    def log_likelihood(*counts: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
-
-    everyone = F.lit(toxic), F.lit(total - toxic)
-    holding = F.col("toxic"), F.col("clean")
-    lacking = everyone[0] - holding[0], everyone[1] - holding[1]
-    statistic = 2 * (log_likelihood(*holding) + log_likelihood(*lacking) - log_likelihood(*everyone))
-    best = holders.select("bucket", statistic.alias("g")).orderBy(F.desc("g"), "bucket").take(limit)
+    toxic, clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not toxic or not clean:
+        return Subwords(np.empty(0, np.int64))
+
+    def surprise(side: str, total: int) -> Column:
+        expected = F.expr("toxic + clean") * (total / (toxic + clean))
+        return F.zeroifnull(F.col(side) * F.log(F.col(side) / expected))
+
+    best = (
+        uses.where(surprise("toxic", toxic) > 0)
+        .select("bucket", (2 * (surprise("toxic", toxic) + surprise("clean", clean))).alias("g"))
+        .orderBy(F.desc("g"), "bucket")
+        .take(limit)
+    )
     chosen = best[:_MIN_SUBWORDS] + [row for row in best[_MIN_SUBWORDS:] if row.g >= _SIGNIFICANT]
-    return np.array([row.bucket for row in chosen], np.int64)
-
-
-def _subword_table(buckets: np.ndarray) -> np.ndarray:
-    """For each bucket, the row of its vector."""
-    table = np.zeros((1 << _BUCKET_BITS) + 1, np.min_scalar_type(len(buckets)))
-    table[buckets] = np.arange(1, len(buckets) + 1)
-    return table
-
-
-def _bags(subword_of: np.ndarray, texts: pa.StringArray) -> tuple[np.ndarray, ...]:
-    """Text, subword and the subword's share of the text's n-grams, in the order of the texts."""
-    folded = FoldedTexts(texts)
-    totals, own = np.zeros(len(texts), np.int64), [np.arange(len(texts)) << 32]
-    for position, buckets in _gram_buckets(folded):
-        grams = np.flatnonzero(buckets != 0)
-        totals += np.diff(grams.searchsorted(folded.bounds - position))
-        subwords = subword_of.take(buckets)
-        places = np.flatnonzero(subwords != 0)
-        own.append(folded.rows_at(position + places) << 32 | subwords[places])
-    entries, counts = np.unique(np.concatenate(own), return_counts=True)
-    rows, subwords = entries >> 32, entries & 0xFFFFFFFF
-    counts[subwords == 0] = totals - np.bincount(rows, counts * (subwords != 0))
-    return rows, subwords, counts / np.maximum(totals, 1)[rows]
+    return Subwords(np.array([row.bucket for row in chosen], np.int64))
 
 
-@dataclass(frozen=True)
-class _BagMaker:
-    buckets: np.ndarray
-
-    def __call__(self, texts: pa.StringArray) -> pa.ListArray:
-        rows, subwords, shares = _bags(self._subword_of, texts)
-        fields = [subwords.astype(np.int32), shares.astype(np.float32)]
-        entries = pa.StructArray.from_arrays(fields, fields=list(_BAG.value_type))
-        return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), entries)
-
-    @cached_property
-    def _subword_of(self) -> np.ndarray:
-        return _subword_table(self.buckets)
-
-
-def _train(buckets: np.ndarray, examples: pa.Table, training: Training) -> ToxicityModel:
+def _train(subwords: Subwords, bags: Bags, labels: np.ndarray, training: Training) -> ToxicityModel:
     """Adam on the cross-entropy of all examples, with a group lasso that empties idle vectors.
 
-    The mean and the softmax's weights are both linear, so the sums over the bags are taken on two
-    logits per subword rather than on its whole vector. The gradients are the same.
+    Examples of the rarer label weigh more, by the root of its rarity.
     """
-    bags, labels = examples["bag"].combine_chunks(), examples["label"].to_numpy()
-    rows = pc.list_parent_indices(bags).to_numpy()
-    subwords, shares = (field.to_numpy() for field in bags.flatten().flatten())
-    subwords, shares = subwords.astype(np.intp), _GAIN * shares.astype(np.float64)
     random = np.random.default_rng(training.seed)
-    vectors = np.zeros((len(buckets) + 1, training.dimensions))
+    vectors = np.zeros((len(subwords.buckets), training.dimensions))
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-    bias = np.log(np.bincount(labels, minlength=2) + np.array([1, 0.5]))
-    parameters = vectors, weights, bias
+    frequencies = np.bincount(labels, minlength=2) + np.array([1, 0.5])
+    parameters = vectors, weights, np.log(frequencies)
+    model = ToxicityModel(subwords, *parameters)
+    if not len(vectors):
+        return model
+    emphasis = frequencies[labels, None] ** -0.5
+    emphasis /= emphasis.sum()
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in parameters]
-    for step in range(1, training.steps + 1 if len(buckets) else 0):
-        logits = _sum_by(rows, shares, (vectors @ weights)[subwords], len(labels)) + bias
-        errors = (_softmax(logits) - np.eye(2)[labels]) / len(labels)
-        blame = _sum_by(subwords, shares, errors[rows], len(vectors))
+    for step in range(1, training.steps + 1):
+        errors = emphasis * (model.softmax(bags, len(labels)) - np.eye(2)[labels])
+        blame = _sum_by(bags.subwords, bags.shares, errors[bags.rows], len(vectors))
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         gradients = (
             blame @ weights.T + training.sparsity * vectors / (lengths + 1e-3),
@@ -235,14 +243,9 @@ def _train(buckets: np.ndarray, examples: pa.Table, training: Training) -> Toxic
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             part -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-    return ToxicityModel(buckets, *parameters)
+    return model
 
 
 def _sum_by(groups: np.ndarray, shares: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The sum of ``shares`` times ``values`` in each of ``count`` groups."""
     return np.column_stack([np.bincount(groups, shares * column, count) for column in values.T])
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
