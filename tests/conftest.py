@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rxlantern import runtime
 from rxlantern.runtime import SESSION_SETTINGS
 from tests import building
 
@@ -35,8 +36,31 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep all shuffle partitions and broadcast nothing unasked, as with large tables."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def nothing_is_small(uncoalesced, monkeypatch):
+    """Also let no lookup count as small enough to broadcast."""
+    monkeypatch.setattr(runtime, "MAX_LOOKUP_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -67,22 +67,6 @@ def test_coprescribing_is_the_same_in_many_blocks(spark, awkward, block_size):
     assert_matches_sql(pairs, statement("drug_coprescribing"), awkward)
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    """Forbid broadcasts and keep all shuffle partitions, as on a cluster with large tables."""
-    monkeypatch.setattr(runtime, "MAX_LOOKUP_ROWS", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize(
     "job",
     [
