@@ -29,8 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.bool_or(F.col("grandparent").isNotNull()).alias("moved"))
         )
         # Small star: a node keeps its lowest parent, and hands its other parents over to that one.
+        own_lowest = F.min("parent").over(Window.partitionBy("node"))
         edges = materialize(
-            skipped.withColumn("lowest", F.min("parent").over(Window.partitionBy("node"))).selectExpr(
+            skipped.withColumn("lowest", own_lowest).selectExpr(
                 "if(parent = lowest, node, parent) AS node",
                 "lowest AS parent",
                 "moved OR parent != lowest AS moved",

@@ -6,7 +6,7 @@ window under a mask that ignores some of its positions. The masks are such that
 all the substitutions, wherever they lie, so joining on seeds misses no overlap.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import combinations
@@ -90,13 +90,14 @@ def find_overlaps(
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
     tests = materialize(
-        _seeded_windows(items, pa.int64(), scheme, None, None)
+        _seeded_windows(items, pa.int64(), partial(_item_windows, scheme))
         .select("item_id", F.col("words").alias("item_words"), "seed")
         .distinct()
     )
     count, widths = tests.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
     admitted = docs.sparkSession.sparkContext.broadcast(_seed_filter(tests, count))
-    windows = _seeded_windows(docs.select(doc_key(), text_or_empty()), _DOC_KEY, scheme, widths, admitted)
+    choose = partial(_admitted_windows, scheme, widths, admitted)
+    windows = _seeded_windows(docs.select(doc_key(), text_or_empty()), _DOC_KEY, choose)
     if count * scheme.window <= MAX_BROADCAST_WORDS:
         hits = windows.join(F.broadcast(tests), "seed")
     else:
@@ -140,7 +141,8 @@ def contamination_report(
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
     )
-    return docs.select(doc_key()).join(leaks, "doc_key", "left").select(
+    marked = docs.select(doc_key()).join(leaks, "doc_key", "left")
+    return marked.select(
         "doc_key.doc_id",
         F.isnotnull("overlaps").alias("contaminated"),
         F.coalesce("overlaps", F.array()).alias("overlaps"),
@@ -167,23 +169,6 @@ def _seed_filter(tests: DataFrame, count: int) -> np.ndarray:
     return slots
 
 
-def _seeded_windows(
-    texts: DataFrame,
-    key_type: pa.DataType,
-    scheme: SpacedSeeds,
-    widths: Sequence[int] | None,
-    admitted: Broadcast | None,
-) -> DataFrame:
-    """One row per window and ``seed``, under the key in the first column of ``texts``."""
-    schema = pa.schema({texts.columns[0]: key_type, **_WINDOW_FIELDS})
-    if admitted is None:
-        choose = partial(_item_windows, scheme)
-    else:
-        choose = partial(_admitted_windows, scheme, widths, admitted)
-    windows = map_batches(texts, partial(_emit_windows, choose, schema), schema)
-    return windows.withColumn("seed", F.explode("seeds")).drop("seeds")
-
-
 class _Words(NamedTuple):
     """The words of several texts, end to end, with each one's text and characters in it."""
 
@@ -201,6 +186,16 @@ class _Choice(NamedTuple):
     seeds: np.ndarray
 
 
+_Chooser = Callable[[_Words], Iterator[_Choice]]
+
+
+def _seeded_windows(texts: DataFrame, key_type: pa.DataType, choose: _Chooser) -> DataFrame:
+    """One row per chosen window and ``seed``, under the key in the first column of ``texts``."""
+    schema = pa.schema({texts.columns[0]: key_type, **_WINDOW_FIELDS})
+    windows = map_batches(texts, partial(_emit_windows, choose, schema), schema)
+    return windows.withColumn("seed", F.explode("seeds")).drop("seeds")
+
+
 def _item_windows(scheme: SpacedSeeds, words: _Words) -> Iterator[_Choice]:
     widths = np.minimum(np.bincount(words.rows), scheme.window)[words.rows]
     for width in np.unique(widths[widths >= scheme.min_words]).tolist():
@@ -223,7 +218,7 @@ def _admitted_windows(
 
 
 def _emit_windows(
-    choose: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    choose: _Chooser, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in chunk_bounds(batch["text"]):

@@ -1,7 +1,7 @@
 """Finding short license notices in texts, in spite of typing and scanning errors.
 
-A notice that may have ``k`` edits is split into ``k + 1`` seeds, so any occurrence holds one of them
-unchanged. One pass finds all seeds, and bounded-error matching runs only where they stand.
+A notice that may have ``k`` edits is split into ``k + 1`` seeds, so any occurrence holds one of
+them unchanged. One pass finds all seeds, and bounded-error matching runs only where they stand.
 """
 
 import re
@@ -76,7 +76,14 @@ class Match(NamedTuple):
 
 
 _MATCH = pa.struct(
-    {name: pa.string() if kind is str else pa.int64() for name, kind in Match.__annotations__.items()}
+    {
+        "word": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "label": pa.string(),
+        "phrase": pa.string(),
+        "edits": pa.int64(),
+    }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "matches": pa.list_(_MATCH)})
 

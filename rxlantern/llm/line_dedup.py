@@ -99,7 +99,8 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
             F.xxhash64(F.lit(1), *digests).alias("second_hash"),
         )
 
-    lines = F.filter(F.transform(_lines(), hashed), lambda line: line.digest != F.xxhash64(F.lit("")))
+    blank = F.xxhash64(F.lit(""))
+    lines = F.filter(F.transform(_lines(), hashed), lambda line: line.digest != blank)
     last_start = F.size("lines") - window_lines
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
     return docs.select(doc_key(), lines.alias("lines")).select(

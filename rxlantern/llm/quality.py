@@ -36,7 +36,7 @@ _CHARACTER_CLASSES = {
     "symbols": "#$%&*+<=>@\\^_`{|}~[]",
 }
 _CLASS_OF_BYTE = np.array(
-    [[chr(byte) in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)], float
+    [[chr(byte) in chars for chars in _CHARACTER_CLASSES.values()] for byte in range(256)], float
 )
 SHARES = (
     *_CHARACTER_CLASSES,

@@ -27,6 +27,29 @@ PACKING_TOKENIZER = ("byte_bpe_50k.json", 0)
 TOXICITY_TEST_FOLD = (5, 0)
 QUALITY_TEST_FOLD = (3, 1)
 
+# The exact part of ``license_notices``, stated plainly in DuckDB SQL. The tests hold the job to it.
+EXACT_CITATIONS_SQL = r"""
+    WITH worded AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM documents
+    ), placed AS (
+        SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS one,
+               unnest(words[2:]) AS two, unnest(words[3:]) AS three
+        FROM worded
+    ), cited AS (
+        SELECT doc_id, place, if(one = 'general', 'gpl', one) AS name FROM placed
+        WHERE one IN ('mit', 'apache') AND two = 'license'
+           OR one = 'general' AND two = 'public' AND three = 'license'
+    )
+    SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+           min(place) AS first_word, max(place) AS last_word,
+           ifnull(string_agg(DISTINCT name, ',' ORDER BY name), '') AS base_labels
+    FROM worded LEFT JOIN cited USING (doc_id)
+    GROUP BY doc_id, n_words
+"""
+
 
 def token_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None

@@ -107,18 +107,15 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_key`` and ``fingerprint``, and the lowest key of its group as ``leader``."""
     rows = materialize(docs.select(doc_key(), simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("doc_key").alias("first"), F.count("*").alias("count"))
-    )
+    count = F.count("*").alias("count")
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_key").alias("first"), count))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     rooted = materialize(
         distinct.join(roots, "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
         )
     )
-    leaders = materialize(
-        rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("count"))
-    )
+    leaders = materialize(rooted.groupBy("root").agg(F.min("first").alias("leader"), count))
     led = join_spread(rooted, leaders.drop("count"), ["root"], "fingerprint", sizes=leaders)
     led = materialize(led.select("fingerprint", "leader"))
     return join_spread(rows, led, ["fingerprint"], "doc_key", sizes=distinct)
@@ -137,9 +134,9 @@ def _bucket_members(fingerprints: DataFrame, radius: int, max_size: int) -> Data
     masks, settled, bucket = [0], [], ["mask", "bits"]
     while masks:
         finer = F.map_from_arrays(F.lit(masks), F.lit([_finer_masks(m, radius) for m in masks]))
-        members = crowded.select(
-            "fingerprint", F.explode(finer.cast("map<long, array<long>>")[F.col("mask")]).alias("mask")
-        ).withColumn("bits", F.expr("fingerprint & mask"))
+        mask = F.explode(finer.cast("map<long, array<long>>")[F.col("mask")])
+        members = crowded.select("fingerprint", mask.alias("mask"))
+        members = members.withColumn("bits", F.expr("fingerprint & mask"))
         sizes = materialize(members.groupBy(*bucket).count().where("count > 1"))
         sized = materialize(join_spread(members, sizes, bucket, "fingerprint", sizes=sizes))
         settled.append(sized.where(~is_crowded))

@@ -127,8 +127,8 @@ def _read_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def pack_block(documents: list[Document]) -> bytes:
-    ids = b"".join(ids for _, ids in documents)
-    rows = [(doc_id or 0, doc_id is None, len(ids) // ID_TYPE.itemsize) for doc_id, ids in documents]
+    ids = b"".join(own for _, own in documents)
+    rows = [(key or 0, key is None, len(own) // ID_TYPE.itemsize) for key, own in documents]
     columns = np.array(rows, "<i8").T
     columns[0] = np.diff(columns[0], prepend=0)
     table = zlib.compress(columns.tobytes())
@@ -154,4 +154,4 @@ def unpack_block(block: bytes) -> list[Document]:
         raise CorruptData("the decoded ids fail their checksum")
     doc_ids = np.where(missing, None, np.cumsum(steps)).tolist()
     parts = np.split(ids, np.cumsum(counts)[:-1])
-    return [(doc_id, part.tobytes()) for doc_id, part in zip(doc_ids, parts, strict=True)]
+    return list(zip(doc_ids, map(np.ndarray.tobytes, parts), strict=True))

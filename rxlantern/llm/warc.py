@@ -225,7 +225,8 @@ def _target(url: str | None) -> str:
 
 def _record_id(page: dict, digest: str, date: str) -> str:
     """An id that the task writing a revisit can work out for the response too."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page['page_id'], page['url'], digest, date))).urn}>"
+    name = repr((page["page_id"], page["url"], digest, date))
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
 def _head(first_line: str, fields: dict) -> bytes:
