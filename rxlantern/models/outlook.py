@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.functions.scores import recovery_rate
 from rxlantern.operators.history import as_of_each
+from rxlantern.operators.ranking import with_rank
 from rxlantern.runtime import materialize
 from rxlantern.sources import files
 
@@ -100,17 +101,16 @@ class OutlookModel:
 
 
 def probability_quality(rows: DataFrame, probability: str, outcome: str) -> dict:
-    """Area under the ROC curve, mean probability and observed rate.
-
-    Probabilities are grouped at 3 places, so the curve has at most 1,001 points.
-    """
-    steps = rows.groupBy(F.rint(F.col(probability) * 1000)).agg(
-        F.count_if(outcome), F.count_if(~F.col(outcome)), F.sum(probability)
+    """The exact area under the ROC curve, the mean probability and the observed rate."""
+    steps = rows.groupBy(F.col(probability).alias("step")).agg(
+        F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
+    )
+    terms = ("hits", "misses", "hits * (running_total - misses / 2)", "(hits + misses) * step")
+    positives, negatives, well_ordered, expected = (
+        with_rank(steps, ["step"], accumulate="misses")
+        .selectExpr(*(f"zeroifnull(sum({term}))" for term in terms))
+        .first()
     )
-    positives = negatives = well_ordered = expected = 0
-    for _, hits, misses, mass in sorted(steps.collect()):
-        well_ordered += hits * (negatives + misses / 2)
-        positives, negatives, expected = positives + hits, negatives + misses, expected + mass
     size = positives + negatives
     return {
         "prescribers": size,

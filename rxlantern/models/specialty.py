@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from rxlantern.operators import cleaning
 from rxlantern.operators.profiles import first_known
-from rxlantern.operators.ranking import top_per_group
+from rxlantern.operators.ranking import with_rank
 from rxlantern.runtime import materialize
 
 FOLDS = 5
 
-# Specialty is free text with a long tail of slips. The model tells this many of the most common
-# ones apart, which is several times the number of recognised specialties.
-MAX_SPECIALTIES = 500
+# Specialty is free text with a long tail, so the model is fetched and applied in blocks of labels.
+SPECIALTIES_PER_BLOCK = 5000
+
+_CELLS_PER_STEP = 1_000_000
+
+# The best specialty so far, its log score, and the log of the sum of all scores so far.
+_STANDING = "name string, best double, total double"
 
 
 def class_mix(raw: DataFrame, rules: cleaning.RuleTables) -> DataFrame:
@@ -48,8 +52,8 @@ def class_mix(raw: DataFrame, rules: cleaning.RuleTables) -> DataFrame:
     )
 
 
-def _count_per_fold(folded: DataFrame) -> list[Row]:
-    """For each ``fold``, the specialties of the other folds with their members and summed mix."""
+def _count_per_fold(folded: DataFrame) -> DataFrame:
+    """For each ``fold``, the specialties of the other folds with members, summed mix and rank."""
     other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
     per_class = (
         folded.where("stated_specialty IS NOT NULL")
@@ -62,52 +66,76 @@ def _count_per_fold(folded: DataFrame) -> list[Row]:
         F.sum("members").alias("members"),
         F.map_from_entries(F.collect_list(F.struct("class", "drugs"))).alias("mix"),
     )
-    order = [F.desc("members"), "name"]
-    common = top_per_group(specialties, ["fold"], order, MAX_SPECIALTIES, "place")
-    return sorted(common.collect(), key=lambda specialty: specialty.place)
-
-
-def _classifier(counts: list[Row]) -> Callable[..., Column]:
-    """A vectorised function of fold and mix. Every class gets one pseudo-count per specialty."""
-    models = {}
-    for fold in {specialty.fold for specialty in counts}:
-        specialties = [specialty for specialty in counts if specialty.fold == fold]
-        classes = sorted({name for specialty in specialties for name in specialty.mix})
-        drugs = np.array([[s.mix.get(name, 0) + 1 for s in specialties] for name in classes])
+    return materialize(with_rank(specialties, [F.desc("members"), "name"], by=["fold"]))
+
+
+def _block_scorer(block: list[Row], classes: dict[int, list[str]]) -> Callable[..., Column]:
+    """A vectorised function of fold, mix and standing that takes a block into the standing.
+
+    Every class that a fold's model knows gets one pseudo-count per specialty.
+    """
+    models, step = {}, max(_CELLS_PER_STEP // len(block), 1)
+    for fold in {specialty.fold for specialty in block}:
+        specialties = [specialty for specialty in block if specialty.fold == fold]
+        drugs = np.array([[s.mix.get(name, 0) + 1 for s in specialties] for name in classes[fold]])
         # The last row serves classes that these folds never saw, which favour nobody.
         log_odds = np.vstack([np.log(drugs / drugs.sum(axis=0)), np.zeros(len(specialties))])
         names, members = zip(*((s.name, s.members) for s in specialties), strict=True)
-        models[fold] = (pa.array(classes), log_odds, np.log(members), np.array(names, object))
-
-    @F.arrow_udf("predicted_specialty string, confidence double")
-    def classify(folds: pa.Array, mixes: pa.Array) -> pa.Array:
-        predicted, confidence = np.full(len(folds), None), np.full(len(folds), np.nan)
-        for fold, (classes, log_odds, log_prior, names) in models.items():
-            rows = np.flatnonzero(folds.to_numpy() == fold)
-            mix = mixes.take(rows)
-            class_names, drugs = mix.flatten().flatten()
-            known = pc.index_in(class_names, classes).fill_null(-1).to_numpy()
-            scores = np.tile(log_prior, (len(rows), 1))
-            owners = np.repeat(np.arange(len(rows)), mix.value_lengths())
-            np.add.at(scores, owners, log_odds[known] * drugs.to_numpy()[:, None])
-            predicted[rows] = names[scores.argmax(axis=1)]
-            confidence[rows] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        fields = [pa.array(predicted, pa.string()), pa.array(confidence, from_pandas=True)]
-        return pa.StructArray.from_arrays(fields, ["predicted_specialty", "confidence"])
-
-    return classify
-
-
-def predict_specialties(mixes: DataFrame) -> DataFrame:
+        models[fold] = (pa.array(classes[fold]), log_odds, np.log(members), np.array(names, object))
+
+    @F.arrow_udf(_STANDING)
+    def take_in(folds: pa.Array, mixes: pa.Array, standings: pa.Array) -> pa.Array:
+        name, best, total = (part.to_numpy(False, writable=True) for part in standings.flatten())
+        for fold, (known_classes, log_odds, log_prior, names) in models.items():
+            in_fold = np.flatnonzero(folds.to_numpy() == fold)
+            for rows in np.split(in_fold, range(step, len(in_fold), step)):
+                mix = mixes.take(rows)
+                class_names, drugs = mix.flatten().flatten()
+                known = pc.index_in(class_names, known_classes).fill_null(-1).to_numpy()
+                scores = np.tile(log_prior, (len(rows), 1))
+                owners = np.repeat(np.arange(len(rows)), mix.value_lengths())
+                np.add.at(scores, owners, log_odds[known] * drugs.to_numpy()[:, None])
+                highest = scores.max(axis=1)
+                name[rows] = np.where(highest > best[rows], names[scores.argmax(1)], name[rows])
+                best[rows] = np.maximum(best[rows], highest)
+                mass = highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
+                total[rows] = np.logaddexp(total[rows], mass)
+        fields = [pa.array(name, pa.string()), best, total]
+        return pa.StructArray.from_arrays(fields, ["name", "best", "total"])
+
+    return take_in
+
+
+def predict_specialties(mixes: DataFrame, block_size: int = SPECIALTIES_PER_BLOCK) -> DataFrame:
     """Give everyone in ``class_mix`` a ``predicted_specialty`` and its ``confidence``.
 
     Each prescriber is predicted by the model of the folds that they are not in, so agreement with
-    the stated specialty is held-out accuracy, and a confident disagreement is worth a look.
+    the stated specialty is held-out accuracy, and a confident disagreement is worth a look. The
+    labelled are dealt into the folds in turn, so two labels are enough for all to get a prediction.
     """
-    folded = materialize(mixes.withColumn("fold", F.expr(f"int(pmod(xxhash64(npi), {FOLDS}))")))
-    classify = _classifier(_count_per_fold(folded))
-    predicted = folded.withColumn("prediction", classify("fold", "mix"))
-    return predicted.select("npi", "stated_specialty", "prediction.*")
+    lots = mixes.selectExpr("*", "xxhash64(npi) AS lot", "isnull(stated_specialty) AS unlabelled")
+    nothing_yet = F.struct(F.lit(None), F.lit(-np.inf), F.lit(-np.inf)).cast(f"struct<{_STANDING}>")
+    rows = with_rank(lots, ["lot", "npi"], by=["unlabelled"]).select(
+        *mixes.columns, F.expr(f"int(rank % {FOLDS}) AS fold"), nothing_yet.alias("standing")
+    )
+    model = _count_per_fold(rows)
+    per_fold = (
+        model.select("fold", "group_size", F.explode("mix"))
+        .groupBy("fold")
+        .agg(F.sort_array(F.collect_set("key")), F.max("group_size"))
+        .collect()
+    )
+    classes = {fold: names for fold, names, _ in per_fold}
+    for first in range(0, max((labels for *_, labels in per_fold), default=0), block_size):
+        block = model.where(F.col("rank").between(first + 1, first + block_size)).collect()
+        take_in = _block_scorer(sorted(block, key=lambda specialty: specialty.rank), classes)
+        rows = materialize(rows.withColumn("standing", take_in("fold", "mix", "standing")))
+    return rows.selectExpr(
+        "npi",
+        "stated_specialty",
+        "standing.name AS predicted_specialty",
+        "nvl2(standing.name, exp(standing.best - standing.total), NULL) AS confidence",
+    )
 
 
 def held_out_accuracy(predictions: DataFrame) -> dict:

@@ -5,31 +5,26 @@ that class's prescribers. The chance for a class is the prescriber's own mix so
 the mix of those who state the same specialty, which is in turn pulled towards everyone's.
 """
 
-import json
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlantern.functions.text import strip
 from rxlantern.operators.cleaning import with_drug_class
 from rxlantern.operators.profiles import first_known
-from rxlantern.runtime import MAX_LOOKUP_ROWS, as_lookup, materialize
+from rxlantern.operators.ranking import top_per_group, with_rank
+from rxlantern.operators.skew import join_spread
+from rxlantern.runtime import materialize, pin
 
 # How many drugs of evidence a specialty's mix is worth to a prescriber, and everyone's mix to a
 # specialty.
 PRIOR_DRUGS = 10
 
-_CELLS_PER_STEP = 2_000_000
-
 
 def drug_histories(clean: DataFrame, catalog: DataFrame, cutoff: int) -> DataFrame:
     """Per prescriber: the catalog drugs ``written`` up to ``cutoff`` and ``taken_up`` a year later.
 
-    The catalog bounds both sets, however many claims a prescriber has.
+    The written ones come with their ``classes``. The catalog bounds all three arrays, however many
+    claims a prescriber has.
     """
     known = F.col("year") <= cutoff
     stated = F.nullif(F.lower(strip(F.col("specialty_description"))), F.lit(""))
@@ -39,105 +34,104 @@ def drug_histories(clean: DataFrame, catalog: DataFrame, cutoff: int) -> DataFra
         .groupBy("npi")
         .agg(
             F.coalesce(first_known("stated"), F.lit("")).alias("peer_group"),
-            F.collect_set(F.when(known, F.col("drug_name"))).alias("written"),
+            F.collect_set(F.when(known, F.struct("drug_name", "drug_class"))).alias("drugs"),
             F.collect_set(F.when(~known, F.col("drug_name"))).alias("later"),
         )
-        .where("size(written) > 0")
-        .selectExpr("npi", "peer_group", "written", "array_except(later, written) AS taken_up")
+        .where("size(drugs) > 0")
+        .selectExpr(
+            "npi",
+            "peer_group",
+            "drugs.drug_name AS written",
+            "drugs.drug_class AS classes",
+            "array_except(later, drugs.drug_name) AS taken_up",
+        )
     )
 
 
-def _ranker(
-    names: list[str], classes: list[str], users: list[int], k: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that scores every drug for a batch of prescribers and keeps the best ``k`` of each.
+def _pulled(count: Column, total: Column, prior: Column) -> Column:
+    return (F.zeroifnull(count) + PRIOR_DRUGS * prior) / (total + PRIOR_DRUGS)
 
-    It is nested so that it travels to executors by value and needs no installed package there.
-    """
-    class_names, class_of = np.unique(classes, return_inverse=True)
-    class_users = np.bincount(class_of, users)
-    share_of_class = np.array(users) / class_users[class_of]
-    overall_mix = class_users / max(class_users.sum(), 1)
-    step = max(_CELLS_PER_STEP // max(len(names), 1), 1)
-
-    def pulled(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        return (counts + PRIOR_DRUGS * prior) / (counts.sum(axis=1, keepdims=True) + PRIOR_DRUGS)
-
-    def owners(lists: pa.ListArray) -> np.ndarray:
-        return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-
-    def rank(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own, peers = np.zeros((2, len(batch), len(class_names)))
-        writer = owners(batch["written"])
-        drug = pc.index_in(batch["written"].flatten(), pa.array(names)).to_numpy()
-        np.add.at(own, (writer, class_of[drug]), 1)
-        peer_class, peer_drugs = batch["peer_mix"].flatten().flatten()
-        class_numbers = pc.index_in(peer_class, pa.array(class_names))
-        peers[owners(batch["peer_mix"]), class_numbers] = peer_drugs
-
-        scores = pulled(own, pulled(peers, overall_mix))[:, class_of] * share_of_class
-        scores[writer, drug] = 0
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        row, place = np.nonzero(np.take_along_axis(scores, best, axis=1))
-        return pa.record_batch(
-            {
-                "npi": batch["npi"].take(row),
-                "suggestion_rank": (place + 1).astype(np.int32),
-                "drug_name": pa.array(names).take(best[row, place]),
-                "score": scores[row, best[row, place]],
-                "taken_up": batch["taken_up"].take(row),
-            }
-        )
-
-    def rank_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                yield rank(batch.slice(start, step))
 
-    return rank_all
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
 class DrugSuggester:
     """Learns from ``drug_histories`` and makes ``k`` suggestions for everyone in them."""
 
-    def __init__(self, histories: DataFrame, catalog: DataFrame, k: int = 5):
+    def __init__(self, histories: DataFrame, k: int = 5):
         self.k = k
         self.histories = materialize(histories)
-        uses = self.histories.selectExpr("peer_group", "explode(written) AS drug_name")
-        self._uses = with_drug_class(uses, catalog)
-        drugs = self._uses.groupBy("drug_name", "drug_class").count().take(MAX_LOOKUP_ROWS + 1)
-        if len(drugs) > MAX_LOOKUP_ROWS:
-            raise ValueError(f"Suggestions need a catalog of at most {MAX_LOOKUP_ROWS:,} drugs.")
-        drugs.sort(key=lambda drug: (-drug["count"], drug["drug_name"]))
-        self._names, self._classes, self._users = ([drug[i] for drug in drugs] for i in range(3))
+        self._uses = self.histories.selectExpr(
+            "peer_group", "inline(arrays_zip(written, classes)) AS (drug_name, drug_class)"
+        )
+        self._drugs = pin(
+            self._uses.groupBy("drug_name", "drug_class").agg(F.count("*").alias("users"))
+        )
+        self._most_used_first = [F.desc("users"), "drug_name"]
 
     def suggestions(self) -> DataFrame:
-        """One row per suggestion, best first, with whether it was ``adopted`` in the next year."""
-        peer_mixes = (
+        """One row per suggestion, best first, with whether it was ``adopted`` in the next year.
+
+        Within a class, everyone has the same order of drugs. So of each class a prescriber is
+        paired only with the first ``k``, and one more for each that they have written.
+        """
+        ranked = with_rank(self._drugs, self._most_used_first, ["drug_class"])
+        places = self._class_chances().withColumn(
+            "rank", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("own") + self.k))
+        )
+        candidates = (
+            join_spread(places, pin(ranked), ["drug_class", "rank"], "npi")
+            .where(~F.array_contains("written", F.col("drug_name")))
+            .selectExpr(
+                "npi",
+                "drug_name",
+                "users",
+                "chance * (users / class_users) AS score",
+                "array_contains(taken_up, drug_name) AS adopted",
+            )
+        )
+        order = [F.desc("score"), *self._most_used_first]
+        best = top_per_group(candidates, ["npi"], order, self.k, "suggestion_rank")
+        return best.select("npi", "suggestion_rank", "drug_name", "score", "adopted")
+
+    def _class_chances(self) -> DataFrame:
+        """Each history once for every class, with its ``own`` drugs there and its ``chance``."""
+        classes = self._drugs.groupBy("drug_class").agg(F.sum("users").alias("users"))
+        all_classes = classes.agg(_as_map("drug_class", "users")).scalar()
+        peers = (
             self._uses.groupBy("peer_group", "drug_class")
             .count()
             .groupBy("peer_group")
-            .agg(F.collect_list(F.struct("drug_class", "count")).alias("peer_mix"))
+            .agg(_as_map("drug_class", "count").alias("mix"), F.sum("count").alias("peer_drugs"))
         )
-        ranked = self.histories.join(as_lookup(peer_mixes), "peer_group").mapInArrow(
-            _ranker(self._names, self._classes, self._users, self.k),
-            "npi bigint, suggestion_rank int, drug_name string, score double, "
-            "taken_up array<string>",
+        overall = F.col("class_users") / classes.agg(F.sum("users")).scalar()
+        among_peers = _pulled(F.try_element_at("mix", "drug_class"), F.col("peer_drugs"), overall)
+        return (
+            join_spread(self.histories, pin(peers), ["peer_group"], "npi")
+            .withColumn("all_classes", all_classes)
+            .select("*", F.explode("all_classes").alias("drug_class", "class_users"))
+            .withColumn("own", F.expr("size(classes) - size(array_remove(classes, drug_class))"))
+            .withColumn("chance", _pulled(F.col("own"), F.size("classes"), among_peers))
         )
-        adopted = F.array_contains("taken_up", F.col("drug_name"))
-        return ranked.withColumn("adopted", adopted).drop("taken_up")
 
     def hit_rates(self, suggestions: DataFrame) -> dict:
         """How many who took up a drug had it suggested, here and by popularity alone.
 
         Drugs that nobody had written before could not be suggested, and do not count.
         """
-        on_offer = F.from_json(F.lit(json.dumps(self._names)), "array<string>")
-        leading = F.slice(on_offer, 1, F.size("written") + self.k)
-        popular = F.slice(F.array_except(leading, "written"), 1, self.k)
+        on_offer = pin(with_rank(self._drugs, self._most_used_first).select("drug_name", "rank"))
+        drugs = self.histories.where("size(taken_up) > 0").selectExpr(
+            "npi", "size(written) AS known", "posexplode(written || taken_up) AS (at, drug_name)"
+        )
+        skipped = F.count_if(F.expr("at < known")).over(Window.partitionBy("npi").orderBy("rank"))
         adopters, popular_hits = (
-            self.histories.where(F.arrays_overlap("taken_up", on_offer))
-            .agg(F.count("*"), F.count_if(F.arrays_overlap(popular, "taken_up")))
+            join_spread(drugs, on_offer, ["drug_name"], "npi")
+            .withColumn("popular", F.col("rank") - skipped <= self.k)
+            .where("at >= known")
+            .groupBy("npi")
+            .agg(F.bool_or("popular").alias("hit"))
+            .agg(F.count("*"), F.count_if("hit"))
             .first()
         )
         hits = suggestions.where("adopted").agg(F.count_distinct("npi")).first()[0]

@@ -92,7 +92,7 @@ def learn_missing_specialty(
     """Predict specialties from drug mixes, to fill missing ones and to spot doubtful ones."""
     data = ClaimsDataset(spark, data_dir)
     mix = specialty.class_mix(data.raw_claims, data)
-    predictions = materialize(specialty.predict_specialties(mix))
+    predictions = specialty.predict_specialties(mix)
     quality = specialty.held_out_accuracy(predictions)
     _report(spark, output_folder(spark, out_dir), "specialty", quality)
     return predictions
@@ -104,7 +104,7 @@ def recommend_next_drugs(
     """Suggest five drugs that each prescriber has not written yet but is likely to take up."""
     data = ClaimsDataset(spark, data_dir)
     clean = data.clean("row_id", "npi", "specialty_description", "drug_name", "year")
-    suggester = DrugSuggester(drug_histories(clean, data.drug_catalog, cutoff), data.drug_catalog)
+    suggester = DrugSuggester(drug_histories(clean, data.drug_catalog, cutoff))
     suggestions = materialize(suggester.suggestions())
     _report(spark, output_folder(spark, out_dir), "suggestions", suggester.hit_rates(suggestions))
     return suggestions

@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rxlantern.models import specialty
 from rxlantern.models.outlook import OutlookModel
 from rxlantern.plans import predictions
+from rxlantern.runtime import MAX_LOOKUP_ROWS, literal_table
 from tests.building import claim, data_folder, read_tables
 from tests.comparing import assert_same_rows, expected_frame
 
@@ -45,7 +47,7 @@ def test_lapse_risk(spark, medium, annual, tmp_path):
     assert (rows.claims_2021 == active[2021]).all() and (rows.lapsed == (active[2022] == 0)).all()
     area = roc_area(rows.lapse_risk, rows.lapsed)
     assert area >= 0.60 and abs(rows.lapse_risk.mean() - rows.lapsed.mean()) <= 0.10
-    assert reported(tmp_path, "lapse_risk")["roc_area"] == pytest.approx(area, abs=0.001)
+    assert reported(tmp_path, "lapse_risk")["roc_area"] == pytest.approx(area, abs=1e-12)
     assert OutlookModel.load(spark, f"{tmp_path}/lapse_risk/model.json").coefficients
 
 
@@ -149,3 +151,37 @@ def test_fewer_suggestions_when_few_drugs_are_left(spark, tmp_path):
     claims += [claim(3, 2, year=2021, specialty=None), claim(4, 2, drug="ELIQUIS"), claim(5, 3)]
     found = predictions.recommend_next_drugs(spark, data_folder(tmp_path, claims))
     assert_same_rows(found.drop("score").collect(), [(2, 1, "Eliquis", True)])
+
+
+def mixes(spark, rows):
+    """Prescribers, each with a stated specialty and thirty drugs of one class."""
+    schema = "npi bigint, stated_specialty string, mix array<struct<class string, drugs int>>"
+    return literal_table(spark, [(npi, name, [(market, 30)]) for npi, name, market in rows], schema)
+
+
+def test_the_rarest_of_601_specialties_is_predicted_in_any_block_size(spark):
+    rows = [(n, f"Common {n % 600}", "statin") for n in range(13 * 600)]
+    rows += [(-n, "Rare", "orphan") for n in range(1, 13)]
+    whole, in_blocks = (
+        specialty.predict_specialties(mixes(spark, rows), size).collect() for size in (5000, 250)
+    )
+    assert [row.predicted_specialty for row in in_blocks if row.npi < 0] == ["Rare"] * 12
+    assert_same_rows(in_blocks, whole)
+
+
+def test_prescribers_whose_numbers_hash_alike_still_get_predictions(spark):
+    alike = spark.range(2000).where(f"pmod(xxhash64(id), {specialty.FOLDS}) = 0").take(120)
+    found = specialty.predict_specialties(mixes(spark, [(n, "Only", "statin") for (n,) in alike]))
+    assert [row[2:] for row in found.collect()] == [("Only", 1.0)] * 120
+
+
+def test_a_catalog_beyond_the_lookup_limit_gets_suggestions(spark, tmp_path):
+    names = [f"Drug {n:05d}" for n in range(MAX_LOOKUP_ROWS + 1)]
+    catalog = [{"drug_name": name, "drug_class": "all", "default_specialty": "x"} for name in names]
+    claims = [claim(n, n // 100, year=2021, drug=name) for n, name in enumerate(names)]
+    claims += [claim(-1, 1, year=2021, drug=names[-1]), claim(-2, 0, drug=names[101])]
+    folder = data_folder(tmp_path, claims, drug_catalog=catalog)
+    found = predictions.recommend_next_drugs(spark, folder)
+    best = found.where("npi = 0").orderBy("suggestion_rank").select("drug_name", "adopted")
+    assert best.collect() == [(name, name == names[101]) for name in names[-1:] + names[100:104]]
+    assert found.count() == 5 * 501
