@@ -74,7 +74,7 @@ def segment_on_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "brand_z": F.col("brand_sov"),
     }
     scaled = clustering.standardize(ClaimsDataset(spark, data_dir).scored("brand_sov"), features)
-    segmented = clustering.kmeans_segments(scaled, list(features), starts=1)
+    segmented = clustering.kmeans_segments(scaled, list(features))
     return segmented.select("npi", *features, "cluster", "segment")
 
 

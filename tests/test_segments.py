@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Row
 
 from rxlantern.models.score_grid import NORM_COLUMNS, ScoreGrid
@@ -137,6 +138,20 @@ def test_segments_on_measures(spark, awkward):
     assert tuple(scored.rfm_score.groupby(rows.segment).mean().nlargest(4).index) == SEGMENTS
 
 
+def test_segments_on_measures_keep_the_cheapest_of_ten_starts(spark, small, monkeypatch):
+    costs, fit = [], KMeans.fit
+
+    def recording_fit(estimator, points):
+        model = fit(estimator, points)
+        costs.append(model.summary.trainingCost)
+        return model
+
+    monkeypatch.setattr(KMeans, "fit", recording_fit)
+    rows = segmentation.segment_on_measures(spark, small).toPandas()
+    assert len(costs) == 10 and min(costs) < 0.99 * max(costs)
+    assert cost(rows, MEASURES) == pytest.approx(min(costs), rel=1e-4)
+
+
 def test_a_saved_model_keeps_last_years_scale_and_names(spark, awkward):
     found = segmentation.reuse_segment_model(spark, awkward).toPandas()
     snapshots = expected_frame("scores_as_of_year", awkward).query("as_of_year >= 2021")
