@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rxlantern.functions.amounts import cents
 from rxlantern.operators.cleaning import keep_valid
 from rxlantern.operators.ranking import top_per_group
-from rxlantern.runtime import as_lookup
 from rxlantern.sources.schemas import SOURCE_COLUMNS, SOURCE_FIELDS
 
 LEDGER_SCHEMA = (
@@ -76,15 +75,12 @@ def affected_prescribers(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 def ledger_updates(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The new ledger row of each claim that ``corrections`` changes, with the old as ``replaced``.
 
-    A change counts only if it is later than the one that the ledger already has.
-
-    An outer join cannot broadcast its outer side and would shuffle the whole ledger. Picking the
-    named rows with a semi-join first lets Spark merely scan it when the feed is small.
+    A change counts only if it is later than the one that the ledger already has. ``ledger`` is
+    shuffled, and need only hold the rows that the corrections name.
     """
-    named = ledger.join(_changed_rows(corrections), "row_id", "left_semi")
     return (
         latest_changes(corrections)
-        .join(named.selectExpr("row_id", "struct(*) AS replaced"), "row_id", "left")
+        .join(ledger.selectExpr("row_id", "struct(*) AS replaced"), "row_id", "left")
         .where(
             "replaced.changed_at IS NULL "
             "OR (changed_at, change_id) > (replaced.changed_at, replaced.change_id)"
@@ -114,16 +110,20 @@ def annual_totals(claims: DataFrame, sign: str = "1") -> DataFrame:
     )
 
 
+def updated_prescribers(updates: DataFrame) -> DataFrame:
+    """Everyone who loses or gains a row by ``ledger_updates``."""
+    return updates.selectExpr("explode(array(npi, replaced.npi)) AS npi")
+
+
 def corrected_totals(totals: DataFrame, updates: DataFrame) -> DataFrame:
     """The ``annual_totals`` that ``ledger_updates`` touch, with old rows out and new rows in.
 
-    A total that has lost all its rows is returned with a ``row_count`` of 0.
+    A total that has lost all its rows is returned with a ``row_count`` of 0. ``totals`` need only
+    hold those of the ``updated_prescribers``.
     """
     added = updates.drop("replaced").selectExpr("*", "1 AS sign")
     taken_back = updates.selectExpr("replaced.*", "-1 AS sign")
     shifts = annual_totals(added.unionByName(taken_back).where("NOT withdrawn"), "sign")
     sums = (f"shift.{name} + zeroifnull(total.{name}) AS {name}" for name in shifts.columns[2:])
-    numbers = updates.selectExpr("explode(array(npi, replaced.npi)) AS npi").distinct()
-    touched = totals.join(as_lookup(numbers), "npi", "left_semi")
-    matched = shifts.alias("shift").join(touched.alias("total"), ["npi", "year"], "left")
+    matched = shifts.alias("shift").join(totals.alias("total"), ["npi", "year"], "left")
     return matched.selectExpr("npi", "year", *sums)

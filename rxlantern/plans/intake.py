@@ -1,15 +1,13 @@
 """Jobs that take claims in and audit them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxlantern.operators import audits, cleaning, quality
 from rxlantern.operators.profiles import RFM_COLUMNS, build_profiles, claim_columns_for
 from rxlantern.operators.scoring import score_profiles, standing_changes
 from rxlantern.plans.dataset import ClaimsDataset
 from rxlantern.runtime import in_parallel, output_folder
-from rxlantern.sources.claim_files import BAD_STATUSES, parse_claim_lines
-from rxlantern.sources.schemas import SOURCE_COLUMNS
+from rxlantern.sources.claim_files import store_parsed
 from rxlantern.sources.sinks import store_table
 
 
@@ -20,16 +18,9 @@ def land_raw_claims(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def parse_claim_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load comma-separated claim lines into a typed table, and quarantine the unreadable ones.
-
-    Lines are parsed once and stored by status, so ``claim_lines/status=ok`` is the typed table.
-    """
-    folder, unreadable = output_folder(spark, out_dir), F.col("status").isin(*BAD_STATUSES)
-    parsed = parse_claim_lines(ClaimsDataset(spark, data_dir).claim_file_lines)
-    slim = parsed.withColumn("line_text", F.when(unreadable, F.col("line_text")))
-    stored = store_table(slim, f"{folder}/claim_lines", partition_by=["status"])
-    store_table(stored.where(unreadable).drop(*SOURCE_COLUMNS), f"{folder}/unreadable_lines")
-    return stored.drop("line_text")
+    """Load comma-separated claim lines into a typed table, and quarantine the unreadable ones."""
+    lines = ClaimsDataset(spark, data_dir).claim_file_lines
+    return store_parsed(lines, output_folder(spark, out_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,47 @@ from rxlantern.operators.profiles import PROFILE_COLUMNS
 from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles
 from rxlantern.runtime import in_parallel
 from rxlantern.sources import files
-from rxlantern.sources.schemas import CLAIM_CORRECTIONS, CLEAN_CLAIMS, SCORES
+from rxlantern.sources.key_filter import KeyFilter
+from rxlantern.sources.provenance import InputChanged, content_digest
+from rxlantern.sources.schemas import CLAIM_CORRECTIONS, CLEAN_CLAIMS, SCORES, SOURCE_FIELDS
 from rxlantern.sources.sinks import store_table
-from rxlantern.sources.versioned import KeyedTable
+from rxlantern.sources.versioned import AppendTable, KeyedTable
+
+
+def _was_applied(applied: dict[str, str], delivery: str, digest: str) -> bool:
+    """Whether a delivery has come before. Other rows under a used name are an error."""
+    if applied.get(delivery, digest) != digest:
+        raise InputChanged(
+            f"Delivery {delivery} was applied before with other rows. "
+            "Deliver new claims under a new name, or use a new output folder."
+        )
+    return delivery in applied
+
+
+class ClaimArchive:
+    """The raw claims, followed by named deliveries of more."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AppendTable(spark, path, f"delivery_no int, row_id bigint, {SOURCE_FIELDS}")
+
+    def open(self, raw: DataFrame) -> None:
+        """Start from ``raw``, as delivery 0, unless the archive was started before."""
+        self.table.append(raw.withColumn("delivery_no", F.lit(0)), version=0)
+
+    def add(self, delivery: str, rows: DataFrame) -> int:
+        """Append a delivery unless it is there already, and return its number."""
+        applied, digest = self.table.note(), content_digest(rows)
+        if _was_applied(applied, delivery, digest):
+            return list(applied).index(delivery) + 1
+        number = len(applied) + 1
+        numbered = rows.withColumn("delivery_no", F.lit(number))
+        self.table.append(numbered, number, note={**applied, delivery: digest})
+        return number
+
+    def read(self, up_to: int) -> DataFrame:
+        """The claims as of a delivery, with a ``row_id`` that orders them across deliveries."""
+        rows = self.table.read(before=up_to + 1)
+        return rows.withColumn("row_id", F.struct("delivery_no", "row_id")).drop("delivery_no")
 
 
 class ClaimLedger:
@@ -34,7 +72,8 @@ class ClaimLedger:
 
     def updates(self, changes: DataFrame, version: int) -> DataFrame:
         """What corrections change in the ledger as it was before ``version``, also on a retry."""
-        return corrections.ledger_updates(self.table.read(before=version), changes)
+        named = self.table.read(before=version, among=KeyFilter(changes, "row_id"))
+        return corrections.ledger_updates(named, changes)
 
     def commit(self, changes: DataFrame, updates: DataFrame, version: int) -> None:
         """Store the ``updates`` that came from ``changes``, and set the invalid changes aside."""
@@ -57,25 +96,28 @@ class ScoreBook:
         schema = f"{running_profiles.RUNNING_SCHEMA}, {SCORES}"
         self.table = KeyedTable(spark, f"{folder}/prescribers", schema, ["npi"])
 
-    def add(self, delivery: str, clean: DataFrame) -> bool:
+    def add(self, delivery: str, clean: DataFrame, digest: str = "") -> bool:
         """Merge a delivery and score everyone anew. One that was merged before returns False.
 
+        If its ``digest`` is another than it was then, that is an error instead.
+
         The prescribers are committed last, with the delivery's name. Drugs recorded for a version
-        that was never committed are not read, and the next attempt writes over them.
+        that was never committed are not read, and the next attempt writes over them. They are
+        stored in ranges of prescribers, and only those of the delivery's prescribers are read.
         """
-        applied = self.table.note().get("deliveries", [])
-        if delivery in applied:
+        applied = self.table.note()
+        if _was_applied(applied, delivery, digest):
             return False
         version = self.table.next_version()
         *seen_paths, new_path = (f"{self.folder}/drugs_seen/{n}" for n in range(version + 1))
         drugs = clean.select("npi", "drug_name").distinct()
         if seen_paths:
             seen = self.spark.read.schema(drugs.schema).parquet(*seen_paths)
-            drugs = drugs.join(seen, drugs.columns, "left_anti")
-        gained = running_profiles.accumulate(clean, store_table(drugs, new_path))
+            drugs = drugs.join(KeyFilter(clean, "npi").apply(seen), drugs.columns, "left_anti")
+        gained = running_profiles.accumulate(clean, store_table(drugs.orderBy("npi"), new_path))
         merged = running_profiles.merge(self.table.read(), gained)
         scored = score_profiles(running_profiles.with_profile_columns(merged))
-        self.table.replace(scored, version, note={"deliveries": [*applied, delivery]})
+        self.table.replace(scored, version, note={**applied, delivery: digest})
         return True
 
     def scores(self) -> DataFrame:

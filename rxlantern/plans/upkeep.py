@@ -1,4 +1,8 @@
-"""Jobs that keep stored claims, scores and segment history current."""
+"""Jobs that keep stored claims, scores and segment history current.
+
+Those that build on what an earlier call left in ``out_dir`` stop with ``InputChanged`` if that was
+made from other claims.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +22,10 @@ from rxlantern.operators.scoring import SCORE_COLUMNS, score_profiles, standing_
 from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
 from rxlantern.plans.stores import ClaimLedger, CleanClaimsByYear, ScoreBook, SegmentHistory
 from rxlantern.runtime import output_folder
-from rxlantern.sources.schemas import SCORED_PRESCRIBERS
+from rxlantern.sources.provenance import bind_to_input, content_digest
+from rxlantern.sources.schemas import RAW_CLAIMS, SCORED_PRESCRIBERS
 from rxlantern.sources.sinks import store_table
+from rxlantern.sources.tables import read_declared
 from rxlantern.sources.versioned import KeyedTable
 
 # The deliveries in which the claims came, by the year of their report.
@@ -31,6 +37,9 @@ DELIVERIES = {
     "from-2023": "reported_at >= TIMESTAMP_NTZ '2023-01-01'",
 }
 
+# The order in which they came. The second was sent twice.
+ARRIVALS = (*DELIVERIES, "2021-2022")
+
 
 def merge_claim_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -38,6 +47,7 @@ def merge_claim_corrections(
     """Merge the feed of corrected, new and withdrawn rows into the stored raw claims."""
     data = ClaimsDataset(spark, data_dir)
     ledger = ClaimLedger(spark, output_folder(spark, out_dir))
+    bind_to_input(spark, ledger.table.path, data.fingerprint("raw_claims"))
     ledger.open(data.raw_claims)
     ledger.apply(data.claim_corrections)
     return ledger.claims()
@@ -68,6 +78,7 @@ def restate_claim_year(
     """Replace one year of the stored clean claims with its corrected rows, and total each year."""
     data = ClaimsDataset(spark, data_dir)
     table = CleanClaimsByYear(spark, f"{output_folder(spark, out_dir)}/clean_by_year")
+    bind_to_input(spark, table.path, data.cleaning_fingerprint())
     table.open(data.clean())
     corrected = corrections.corrected_claims(data.raw_claims, data.claim_corrections)
     table.restate(clean_claims(corrected, data), year)
@@ -84,13 +95,25 @@ def incremental_score_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    arrivals: tuple[str, ...] = ("until-2020", "2021-2022", "from-2023", "2021-2022"),
+    delivery: str = "",
+    path: str = "",
 ) -> DataFrame:
-    """Fold deliveries into the stored scores as they arrive; one that comes again is skipped."""
+    """Fold deliveries into the stored scores as they arrive; one that comes again is skipped.
+
+    A ``delivery`` is raw claims under a name of its own, at ``path`` or else in the data folder.
+    If none is named, ``raw_claims`` is taken in as it once arrived.
+    """
+    if path and not delivery:
+        raise ValueError(f"The delivery at {path} needs a name.")
     data = ClaimsDataset(spark, data_dir)
     book = ScoreBook(spark, f"{output_folder(spark, out_dir)}/score_book")
-    for delivery in arrivals:
-        book.add(delivery, clean_claims(data.raw_claims.where(DELIVERIES[delivery]), data))
+    if delivery:
+        arrivals = [(delivery, read_declared(spark, path or data.path(delivery), RAW_CLAIMS))]
+    else:
+        arrivals = [(name, data.raw_claims.where(DELIVERIES[name])) for name in ARRIVALS]
+    for name, raw in arrivals:
+        clean = clean_claims(raw, data)
+        book.add(name, clean, content_digest(clean))
     return book.scores()
 
 
@@ -110,8 +133,10 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each year's segments into a stored history of who was in which segment when."""
-    snapshots = ClaimsDataset(spark, data_dir).segmented_as_of(SNAPSHOT_YEARS)
+    data = ClaimsDataset(spark, data_dir)
     stored = SegmentHistory(spark, f"{output_folder(spark, out_dir)}/segment_history")
+    bind_to_input(spark, stored.table.path, data.fingerprint("raw_claims"))
+    snapshots = data.segmented_as_of(SNAPSHOT_YEARS)
     for year in SNAPSHOT_YEARS:
         stored.merge(snapshots.where(F.col("as_of_year") == year), year)
     return stored.read()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlantern.sources.schemas import SOURCE_COLUMNS, SOURCE_TYPES
+from rxlantern.sources.sinks import store_table
 
 BAD_STATUSES = ("bad_shape", "bad_value")
 
@@ -67,3 +68,15 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
         .withColumn("status", F.expr(status))
         .selectExpr(*lines.columns, "status", *typed)
     )
+
+
+def store_parsed(lines: DataFrame, folder: str) -> DataFrame:
+    """Parse lines once, store them by status, and put the unreadable ones in a table of their own.
+
+    So ``claim_lines/status=ok`` is the typed table and ``unreadable_lines`` the quarantine.
+    """
+    unreadable = F.col("status").isin(*BAD_STATUSES)
+    slim = parse_claim_lines(lines).withColumn("line_text", F.when(unreadable, F.col("line_text")))
+    stored = store_table(slim, f"{folder}/claim_lines", partition_by=["status"])
+    store_table(stored.where(unreadable).drop(*SOURCE_COLUMNS), f"{folder}/unreadable_lines")
+    return stored.drop("line_text")

@@ -29,6 +29,9 @@ CLAIM_CORRECTIONS = (
     + SOURCE_FIELDS
 )
 CLAIM_FILE_LINES = "line_id bigint, file_name string, line_text string"
+VISITS = "visit_id bigint, npi bigint, rep_id bigint, visited_at timestamp_ntz, drug_name string"
+OUTREACH_HOLDOUTS = "holdout_id bigint, npi bigint, year int"
+DRUG_LAUNCHES = "drug_name string, launch_year int"
 
 SPECIALTY_SYNONYMS = "spelling string, specialty string"
 DRUG_CATALOG = "drug_name string, drug_class string, default_specialty string"

@@ -3,9 +3,10 @@
 from collections import Counter
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxlantern.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, in_parallel, pin
+from rxlantern.runtime import broadcast_if_small, in_parallel, pin
 from rxlantern.sources import files, schemas
 
 _CLEANING_TABLES = ("raw_claims", "specialty_synonyms", "drug_catalog", "state_territories")
@@ -42,6 +43,18 @@ class InputTables:
     def claim_file_lines(self) -> DataFrame:
         return read_declared(self.spark, self.path("claim_file_lines"), schemas.CLAIM_FILE_LINES)
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        return read_declared(self.spark, self.path("visits"), schemas.VISITS)
+
+    @cached_property
+    def outreach_holdouts(self) -> DataFrame:
+        return read_declared(self.spark, self.path("outreach_holdouts"), schemas.OUTREACH_HOLDOUTS)
+
+    @cached_property
+    def drug_launches(self) -> DataFrame:
+        return read_declared(self.spark, self.path("drug_launches"), schemas.DRUG_LAUNCHES)
+
     @cached_property
     def specialty_synonyms(self) -> DataFrame:
         return self._rule_table("specialty_synonyms", schemas.SPECIALTY_SYNONYMS)
@@ -59,19 +72,37 @@ class InputTables:
         in_parallel(self.spark, *(partial(getattr, self, table) for table in _CLEANING_TABLES))
         return self
 
+    def fingerprint(self, *tables: str) -> str:
+        """A digest that changes when a file of one of the tables does."""
+        return files.fingerprint(self.spark, [self.path(table) for table in tables])
+
     def cleaning_fingerprint(self) -> str:
-        """A digest that changes when a file of the raw claims or of a rule table does."""
-        return files.fingerprint(self.spark, [self.path(table) for table in _CLEANING_TABLES])
+        """The ``fingerprint`` of the raw claims and the rule tables."""
+        return self.fingerprint(*_CLEANING_TABLES)
 
     def _rule_table(self, table: str, schema: str) -> DataFrame:
-        rules = pin(self.spark.read.schema(schema).parquet(self.path(table)))
-        _check_rules(self.path(table), schema, rules.take(MAX_LOOKUP_ROWS))
+        """A null, or a missing column, would blank out claims, and a repeated key double them."""
+        path = self.path(table)
+        rules = pin(self.spark.read.schema(schema).parquet(path))
+        has_null, repeated_key = _faults(rules)
+        if has_null:
+            raise schemas.SchemaError(f"{path} must have the columns ({schema}), without nulls")
+        if repeated_key is not None:
+            raise schemas.SchemaError(f"{path} has several rows for {repeated_key!r}")
         return broadcast_if_small(rules)
 
 
-def _check_rules(path: str, schema: str, rules: list[Row]) -> None:
-    """A null, or a missing column, would blank out claims, and a repeated key would double them."""
-    if any(value is None for rule in rules for value in rule):
-        raise schemas.SchemaError(f"{path} must have the columns ({schema}), without nulls")
-    if repeated := [key for key, n in Counter(rule[0] for rule in rules).items() if n > 1]:
-        raise schemas.SchemaError(f"{path} has several rows for {repeated[0]!r}")
+def _faults(rules: DataFrame) -> tuple[bool, str | None]:
+    """Whether any of the rules has a null, and a key that several share, if there is one.
+
+    Rules that are in memory anyway are checked there, which spares every job three Spark queries.
+    """
+    if rules.isLocal():
+        rows = rules.collect()
+        repeated = (key for key, count in Counter(row[0] for row in rows).items() if count > 1)
+        return any(value is None for row in rows for value in row), next(repeated, None)
+    with_null = F.expr(" OR ".join(f"{column} IS NULL" for column in rules.columns))
+    per_key = rules.groupBy(rules[0].alias("key")).agg(
+        F.bool_or(with_null).alias("has_null"), F.count("*").alias("count")
+    )
+    return per_key.selectExpr("bool_or(has_null)", "min(key) FILTER (WHERE count > 1)").first()

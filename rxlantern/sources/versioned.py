@@ -3,9 +3,15 @@
 A folder counts once it holds a commit marker. A job that dies while writing therefore leaves the
 table as it was. Writing a version that the table has reached does nothing and returns False, which
 makes retries safe. Committed folders are never changed or removed. There is one writer at a time.
+
+When reading would take ``max_folders``, the newest are merged into one that stands for them. An
+older folder joins in only if it is not much larger than they are together, so small batches never
+rewrite a large table, and a row is rewritten a logarithmic number of times.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,72 +19,105 @@ from pyspark.sql.types import StructType
 
 from rxlantern.runtime import literal_table
 from rxlantern.sources import files
+from rxlantern.sources.key_filter import KeyFilter
 
 _MARKER = "_COMMITTED"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+# The kinds of folder. Of those with one version, the last in the alphabet is read.
+_CHANGES, _ROWS, _MERGED, _SNAPSHOT = "changes", "rows", "since", "snapshot"
+
+
+class _Folder(NamedTuple):
+    """A folder that stands for the versions from ``since`` to ``version``."""
 
-class _VersionedFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    path: str
+    kind: str
+    since: int
+    version: int
+
+
+class _VersionedFolders(ABC):
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_folders: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-
-    def _committed(self, before: int | None = None) -> Iterator[tuple[int, str, str]]:
-        """Version, kind and path of each committed folder, newest first."""
-        for name in files.names_from_last(self.spark, self.path):
-            number, _, kind = name.partition("-")
-            folder = f"{self.path}/{name}"
-            wanted = number.isdigit() and (before is None or int(number) < before)
-            if wanted and files.exists(self.spark, f"{folder}/{_MARKER}"):
-                yield int(number), kind, folder
+        self.max_folders = max_folders
 
     def next_version(self) -> int:
         """One more than the latest committed version; 0 for a new table."""
-        return next((version + 1 for version, _, _ in self._committed()), 0)
+        return next((folder.version + 1 for folder in self._live()), 0)
 
     def note(self) -> dict:
         """What the writer of the latest version committed along with its rows."""
-        markers = (f"{folder}/{_MARKER}" for _, _, folder in self._committed())
+        markers = (f"{folder.path}/{_MARKER}" for folder in self._live())
         return next((files.read_json(self.spark, marker) for marker in markers), {})
 
-    def _folder(self, version: int, kind: str) -> str:
+    def _live(self, before: int | None = None) -> Iterator[_Folder]:
+        """The committed folders that make up the table, newest first."""
+        for name in files.names_from_last(self.spark, self.path):
+            number, _, rest = name.partition("-")
+            kind, _, since = rest.partition("-")
+            wanted = number.isdigit() and (before is None or int(number) < before)
+            if wanted and files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                before = 0 if kind == _SNAPSHOT else int(since or number)
+                yield _Folder(f"{self.path}/{name}", kind, before, int(number))
+            if before == 0:
+                return
+
+    def _path_of(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
     def _advance(self, rows: DataFrame, version: int, kind: str, note: dict | None = None) -> bool:
         if version < self.next_version():
             return False
-        self._commit(rows, version, kind, note)
+        self._commit(rows, kind, version, note)
+        if len(live := list(self._live())) >= self.max_folders:
+            self._commit(*self._merge(self._newest_alike(live)), version, note)
         return True
 
-    def _commit(self, rows: DataFrame, version: int, kind: str, note: dict | None = None) -> None:
-        folder = self._folder(version, kind)
+    def _newest_alike(self, live: list[_Folder]) -> list[_Folder]:
+        sizes = [files.folder_size(self.spark, folder.path)["bytes"] for folder in live]
+        too_large = (at for at in range(2, len(live)) if sizes[at] > 2 * sum(sizes[:at]))
+        return live[: next(too_large, None)]
+
+    @abstractmethod
+    def _merge(self, folders: list[_Folder]) -> tuple[DataFrame, str]:
+        """The rows and the kind of one folder that can stand for these."""
+
+    def _commit(self, rows: DataFrame, kind: str, version: int, note: dict | None) -> None:
+        folder = self._path_of(version, kind)
         rows.write.mode("overwrite").parquet(folder)
         files.write_json(self.spark, f"{folder}/{_MARKER}.pending", note or {})
         files.move(self.spark, f"{folder}/{_MARKER}.pending", f"{folder}/{_MARKER}")
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        if not folders:
+    def _scan(self, paths: Sequence[str], schema: str, among: KeyFilter | None = None) -> DataFrame:
+        if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return among.apply(rows) if among else rows
 
 
 class AppendTable(_VersionedFolders):
     """A table that only gains rows, one batch per version."""
 
-    def append(self, rows: DataFrame, version: int) -> bool:
-        return self._advance(rows.select(*self.columns), version, "rows")
+    def append(self, rows: DataFrame, version: int, note: dict | None = None) -> bool:
+        return self._advance(rows.select(*self.columns), version, _ROWS, note)
 
-    def read(self) -> DataFrame:
-        return self._scan([folder for _, _, folder in self._committed()], self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that came before a version."""
+        return self._scan([folder.path for folder in self._live(before)], self.schema)
+
+    def _merge(self, folders: list[_Folder]) -> tuple[DataFrame, str]:
+        rows = self._scan([folder.path for folder in folders], self.schema)
+        return rows, f"{_MERGED}-{folders[-1].since}"
 
 
 class KeyedTable(_VersionedFolders):
     """A table with one row per key: the latest snapshot plus the changes since.
 
-    An upsert writes only its own rows. After ``max_changes`` upserts they are folded into a new
-    snapshot, which keeps reads short. Keys of upserted rows must not be null.
+    An upsert writes only its own rows, whose keys must not be null. Merged folders are sorted into
+    ranges of keys, so reading a few keys skips nearly all of them.
     """
 
     def __init__(
@@ -87,11 +126,10 @@ class KeyedTable(_VersionedFolders):
         path: str,
         schema: str,
         keys: Sequence[str],
-        max_changes: int = 16,
+        max_folders: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_folders)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def replace(self, rows: DataFrame, version: int, note: dict | None = None) -> bool:
         """Make ``rows`` the whole table."""
@@ -100,32 +138,41 @@ class KeyedTable(_VersionedFolders):
     def upsert(self, rows: DataFrame, version: int, delete_if: str = "false") -> bool:
         """Insert or overwrite one row per key, or delete the key where ``delete_if`` holds."""
         bookkeeping = [f"({delete_if}) IS TRUE AS _deleted", f"{version}L AS _version"]
-        written = self._advance(rows.selectExpr(*self.columns, *bookkeeping), version, _CHANGES)
-        if written and len(self._live_folders()[1]) >= self.max_changes:
-            self._commit(self.read(), version, _SNAPSHOT)
-        return written
+        return self._advance(rows.selectExpr(*self.columns, *bookkeeping), version, _CHANGES)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert was given."""
-        return self._scan([self._folder(version, _CHANGES)], self.schema)
+        return self._scan([self._path_of(version, _CHANGES)], self.schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        snapshot_folders, change_folders = self._live_folders(before)
-        snapshot = self._scan(snapshot_folders, self.schema)
-        if not change_folders:
+    def read(self, before: int | None = None, among: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``among`` picks values of a key column. It is applied to each scan, so the other rows never
+        reach the shuffle that sets changes against the snapshot.
+        """
+        return self._reconcile(list(self._live(before)), among)
+
+    def _reconcile(self, folders: list[_Folder], among: KeyFilter | None = None) -> DataFrame:
+        snapshots = [folder.path for folder in folders if folder.kind == _SNAPSHOT]
+        snapshot = self._scan(snapshots, self.schema, among)
+        if len(snapshots) == len(folders):
             return snapshot
-        changes = self._scan(change_folders, f"{self.schema}, _deleted boolean, _version bigint")
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        changed = changes.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
+        changes = self._scan_changes(folders, among)
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        changed = self._latest(changes).where("NOT _deleted")
         return changed.select(*self.columns).unionByName(untouched)
 
-    def _live_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the changes after it."""
-        changes = []
-        for _, kind, folder in self._committed(before):
-            if kind == _SNAPSHOT:
-                return [folder], changes
-            changes.append(folder)
-        return [], changes
+    def _scan_changes(self, folders: list[_Folder], among: KeyFilter | None = None) -> DataFrame:
+        paths = [folder.path for folder in folders if folder.kind != _SNAPSHOT]
+        return self._scan(paths, f"{self.schema}, _deleted boolean, _version bigint", among)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _merge(self, folders: list[_Folder]) -> tuple[DataFrame, str]:
+        """Deletions have to be kept for as long as an older folder may hold their keys."""
+        since = folders[-1].since
+        if next(self._live(before=since), None) is None:
+            return self._reconcile(folders).orderBy(*self.keys), _SNAPSHOT
+        return self._latest(self._scan_changes(folders)).orderBy(*self.keys), f"{_MERGED}-{since}"

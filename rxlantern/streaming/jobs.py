@@ -21,6 +21,8 @@ from rxlantern.operators.reports import with_share_of_voice
 from rxlantern.plans.stores import ClaimLedger
 from rxlantern.runtime import in_parallel, is_single_machine, materialize, output_folder
 from rxlantern.sources import schemas
+from rxlantern.sources.key_filter import KeyFilter
+from rxlantern.sources.provenance import bind_to_input
 from rxlantern.sources.tables import InputTables
 from rxlantern.sources.versioned import AppendTable, KeyedTable
 
@@ -223,8 +225,10 @@ class QualityMonitor(StreamJob):
 class FirstSends(StreamJob):
     """Appends each valid claim when it first arrives and drops its re-sends, however late.
 
-    ``dropDuplicates`` would keep any one of the copies in a batch. An aggregation keeps the lowest
-    ``row_id``, and a claim is new when the first batch to bring it is also the latest.
+    The state holds a SHA-256 digest of each claim and none of its text. ``dropDuplicates`` would
+    keep any one of the copies in a batch. An aggregation keeps the lowest ``row_id``, and a claim
+    is new when the first batch to bring it is also the latest. The claims themselves go past the
+    state, and each batch picks from them the ids found new.
     """
 
     name = "first_sends"
@@ -235,17 +239,23 @@ class FirstSends(StreamJob):
         self.claims = AppendTable(self.spark, f"{self.folder}/first_sends", schema)
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
-        first_sends = (
-            cleaning.keep_valid(arriving)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*schemas.SOURCE_COLUMNS)
-            .agg(
-                F.min("row_id").alias("row_id"),
-                (F.min("batch_time") == F.max("batch_time")).alias("new"),
-            )
+        valid = cleaning.keep_valid(arriving).select(*self.claims.columns)
+        # JSON names every field and leaves out nulls, so no two different claims read alike.
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.SOURCE_COLUMNS)), 256))
+        new_ids = (
+            valid.select(digest.alias("digest"), "row_id", F.current_timestamp().alias("batch"))
+            .groupBy("digest")
+            .agg(F.min("row_id").alias("new_id"), (F.min("batch") == F.max("batch")).alias("new"))
             .where("new")
+            .select("new_id")
         )
-        return self._run_stateful(first_sends, "update", self.claims.append)
+        both = valid.unionByName(new_ids, allowMissingColumns=True)
+        return self._run(both, "update", self._store)
+
+    def _store(self, batch: DataFrame, number: int) -> None:
+        both = materialize(batch)
+        new_ids = both.selectExpr("new_id AS row_id").dropna()
+        self.claims.append(both.dropna(subset="row_id").join(new_ids, "row_id", "semi"), number)
 
     def result(self) -> DataFrame:
         return self.claims.read()
@@ -275,9 +285,9 @@ class ReturningPrescribers(StreamJob):
     def _store(self, changed_years: DataFrame, number: int) -> bool:
         """Work out the entries of the batch's prescribers anew; those that are gone are deleted."""
         written = self.spend.upsert(changed_years, number)
-        touched = self.spend.changes(number).select("npi")
-        fresh = trends.returns_after_break(self.spend.read().join(touched, "npi", "left_semi"))
-        listed = self.returns.read().join(touched, "npi", "left_semi").select(*self.returns.keys)
+        touched = KeyFilter(self.spend.changes(number), "npi")
+        fresh = trends.returns_after_break(self.spend.read(among=touched))
+        listed = self.returns.read(among=touched).select(*self.returns.keys)
         entries = fresh.join(listed, self.returns.keys, "full")
         self.returns.upsert(entries, number, delete_if="last_year IS NULL")
         return written
@@ -304,6 +314,7 @@ class CorrectedTotals(StreamJob):
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
         raw = self.tables.raw_claims
+        bind_to_input(self.spark, self.ledger.table.path, self.tables.fingerprint("raw_claims"))
         in_parallel(
             self.spark,
             lambda: self.ledger.open(raw),
@@ -314,7 +325,8 @@ class CorrectedTotals(StreamJob):
     def _store(self, changes: DataFrame, number: int) -> None:
         version = number + 1
         updates = materialize(self.ledger.updates(changes, version))
-        totals = corrections.corrected_totals(self.totals.read(before=version), updates)
+        touched = KeyFilter(corrections.updated_prescribers(updates), "npi")
+        totals = corrections.corrected_totals(self.totals.read(version, touched), updates)
         in_parallel(
             self.spark,
             lambda: self.ledger.commit(changes, updates, version),

@@ -19,6 +19,7 @@ from rxlantern.plans import intake, steps
 from rxlantern.runtime import literal_table
 from rxlantern.sources.claim_files import parse_claim_lines
 from rxlantern.sources.extracts import import_extract
+from rxlantern.sources.key_filter import KeyFilter
 from rxlantern.sources.schemas import SOURCE_COLUMNS, SchemaError
 from rxlantern.sources.sinks import read_csv, write_csv
 from rxlantern.sources.tables import InputTables
@@ -119,7 +120,7 @@ def test_imported_extract_keeps_its_row_order(spark, tmp_path):
 
 
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_folders=3)
     expected = {}
     batches = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d"}, {2: "e"}, {3: None}]
     for version, batch in enumerate(batches):
@@ -131,6 +132,38 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_folders=3)
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"), 0)
+    for version, pair in enumerate([(1, None), (2, "a"), (2, "b"), (-1, "c"), (3, None)], start=1):
+        table.upsert(literal_table(spark, [pair], PAIRS), version, delete_if="value IS NULL")
+    wanted = KeyFilter(literal_table(spark, [(-1,), (1,), (2,), (3,), (None,)], "key int"), "key")
+    assert_same_rows(table.read(among=wanted).collect(), [(-1, "c"), (2, "b")])
+    assert table.read().count() == 19_999 and table.read(before=2).count() == 19_999
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_an_append_table_is_read_from_few_folders(spark, tmp_path):
+    table, pairs = AppendTable(spark, str(tmp_path), PAIRS, 3), [(key, "a") for key in range(7)]
+    for version, pair in enumerate(pairs):
+        table.append(literal_table(spark, [pair], PAIRS), version, note={"last": version})
+    assert_same_rows(table.read().collect(), pairs)
+    assert_same_rows(table.read(before=4).collect(), pairs[:4])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) < 3
+    assert table.note() == {"last": 6}
+
+
+@pytest.mark.parametrize(
+    ("last_rule", "complaint"), [(("S7", "West"), "several rows for 'S7'"), (("CA", None), "nulls")]
+)
+def test_a_fault_at_the_end_of_a_long_rule_table_is_refused(spark, tmp_path, last_rule, complaint):
+    rules = [*((f"S{n}", "West") for n in range(runtime.MAX_LOOKUP_ROWS + 5)), last_rule]
+    territories = [{"state": state, "territory": territory} for state, territory in rules]
+    with pytest.raises(SchemaError, match=complaint):
+        steps.assign_territory(spark, data_folder(tmp_path, state_territories=territories))
+
+
 def test_failed_and_repeated_writes_leave_a_table_as_it_was(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     first, second = (literal_table(spark, [pair], PAIRS) for pair in [(1, "a"), (2, "b")])

@@ -107,3 +107,16 @@ def test_a_replay_runs_one_batch_per_delivery_and_loses_no_row(tables, tmp_path)
     assert_same_rows(job.quarantine.read().select("row_id", "reason").collect(), [(15, "null_npi")])
     with pytest.raises(FileExistsError):
         replay(job, [tables.raw_claims])
+
+
+def test_first_sends_keep_null_apart_from_empty_text_and_no_text_in_state(spark, tables, tmp_path):
+    job, inbox = jobs.FirstSends(tables, str(tmp_path)), tmp_path / "inbox"
+    names = [("DOE", None), ("DOE", ""), (None, "DOE"), ("", "DOE"), ("DO", "E"), ("DOE", "null")]
+    claims = [claim(at, last=last, first=first) for at, (last, first) in enumerate(names * 2)]
+    for number, delivery in enumerate((claims[:1], claims[1:])):
+        write_table(inbox / f"{number}.parquet", "raw_claims", delivery)
+        work_off(job, inbox)
+    assert sorted(row.row_id for row in job.result().collect()) == list(range(len(names)))
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+    assert "string" not in state.schema.simpleString()
+    assert state.select("key.*").dtypes == [("digest", "binary")]

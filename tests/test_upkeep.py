@@ -10,7 +10,8 @@ from rxlantern.plans.dataset import ClaimsDataset
 from rxlantern.plans.sql import statement
 from rxlantern.plans.stores import ClaimLedger, CleanClaimsByYear, ScoreBook, SegmentHistory
 from rxlantern.runtime import literal_table
-from tests.building import change, claim, data_folder
+from rxlantern.sources.provenance import InputChanged
+from tests.building import change, claim, data_folder, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 CLAIMS = [claim(1, 1, year=2021), claim(2, 2, claims=2), claim(3, 3, claims=3), claim(4, 3)]
@@ -103,3 +104,29 @@ def test_history_opens_a_new_run_on_return_and_ignores_old_snapshots(spark, tmp_
             (2, 2020, None, "Growth", True),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        upkeep.merge_claim_corrections,
+        upkeep.restate_claim_year,
+        upkeep.segment_history,
+        upkeep.incremental_score_refresh,
+    ],
+)
+def test_a_reused_folder_gives_the_same_answer_or_refuses_changed_claims(spark, tmp_path, job):
+    folder, out = data_folder(tmp_path / "data", CLAIMS[:1]), f"{tmp_path}/out"
+    first = job(spark, folder, out).collect()
+    assert len(first) == 1 and job(spark, folder, out).collect() == first
+    with pytest.raises(InputChanged, match="new output folder"):
+        job(spark, data_folder(tmp_path / "data", CLAIMS), out)
+
+
+def test_a_new_delivery_joins_the_stored_scores_once(spark, data, tmp_path):
+    out, later = f"{tmp_path}/out", tmp_path / "later.parquet"
+    upkeep.incremental_score_refresh(spark, data.data_dir, out, "raw_claims")
+    write_table(later, "raw_claims", [claim(8, 1, claims=9), claim(9, 4)])
+    for _ in range(2):
+        scores = upkeep.incremental_score_refresh(spark, data.data_dir, out, "later", str(later))
+    assert dict(scores.select("npi", "frequency").collect()) == {1: 10, 2: 2, 3: 4, 4: 1}
