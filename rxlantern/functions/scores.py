@@ -63,6 +63,24 @@ def brand_share(brand_claims: Column, claims: Column) -> Column:
     return F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share)
 
 
+def years_from_as_of(year: Column) -> Column:
+    """A year as a small number, which keeps the sums of ``slope_percent`` exact."""
+    return year.cast("double") - AS_OF_YEAR
+
+
+def slope_percent(
+    points: Column, sum_x: Column, sum_xx: Column, sum_y: Column, sum_xy: Column
+) -> Column:
+    """A least-squares slope in percent of the mean, at 2 places; null for a single point.
+
+    It comes from sums of whole numbers: ``regr_slope`` varies in its last bits with the order of
+    rows, which would show in the rounding.
+    """
+    slope = F.try_divide(points * sum_xy - sum_x * sum_y, points * sum_xx - sum_x * sum_x)
+    # Adding zero turns the -0.0 that rounding can leave into 0.0.
+    return F.rint(slope / (sum_y / points + 1e-9) * 100 * 100) / 100 + 0.0
+
+
 def classify_trend(slope_pct: Column, threshold: float = 10) -> Column:
     """Name a yearly change in percent. Without a slope there was only one active year."""
     return (

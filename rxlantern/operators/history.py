@@ -11,10 +11,14 @@ from rxlantern.operators.scoring import score_profiles
 
 HISTORY_SCHEMA = "npi bigint, valid_from int, valid_to int, segment string, is_current boolean"
 
+# In place of a segment, for those who had no claims yet when segments were last assigned.
+NEWCOMERS = "New"
+
 
 def as_of_each(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """Repeat each row for every ``as_of_year`` among ``years`` that is not before its ``year``."""
-    return rows.withColumn("as_of_year", F.explode(F.lit(list(years)))).where("year <= as_of_year")
+    each_year = F.explode(F.lit(list(years)).cast("array<int>"))
+    return rows.withColumn("as_of_year", each_year).where("year <= as_of_year")
 
 
 def scores_as_of(
@@ -31,7 +35,8 @@ def segment_migration(snapshots: DataFrame, first_year: int) -> DataFrame:
 
     ``snapshots`` has consecutive as-of years. Those absent a year before come from ``New``.
     """
-    before = F.lag("segment", default="New").over(Window.partitionBy("npi").orderBy("as_of_year"))
+    career = Window.partitionBy("npi").orderBy("as_of_year")
+    before = F.lag("segment", default=NEWCOMERS).over(career)
     leaving = F.sum("prescribers").over(Window.partitionBy("as_of_year", "from_segment"))
     return (
         snapshots.withColumn("from_segment", before)

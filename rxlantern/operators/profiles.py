@@ -1,16 +1,17 @@
 """Roll clean claims up to prescribers.
 
-One prescriber can hold a large part of all claims. Every aggregate here has a buffer of fixed size
-and is combined before the shuffle, so such a prescriber reaches it as one row per input partition.
+One prescriber can hold a large part of all claims. No aggregate here keeps more than a set of
+years, and each is combined before the shuffle, so such a prescriber reaches it as one row per input
+partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents, dollars
-from rxlantern.functions.scores import brand_share
+from rxlantern.functions.scores import brand_share, slope_percent, years_from_as_of
 from rxlantern.operators.cleaning import RuleTables, apply_rule_tables, clean_claims
 from rxlantern.runtime import materialize
 
@@ -37,14 +38,22 @@ _INPUTS = {
     "years_active": ("year",),
     "brand_claims": ("drug_type", "total_claim_count"),
     "brand_sov": ("drug_type", "total_claim_count"),
+    "yoy_slope_pct": ("year", "total_claim_count"),
     "claim_rows": (),
     "as_sent": ("row_id", "as_sent"),
 }
-_DISTINCT_COUNTS = ("unique_drugs", "years_active")
 
 # The most provider numbers that are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_PRESCRIBERS = 2_000_000
 
+# Adds the columns that a short list only prints, so that nobody else's have to be computed.
+Describe = Callable[[DataFrame], DataFrame]
+
+
+def as_they_are(prescribers: DataFrame) -> DataFrame:
+    """The ``Describe`` for prescribers who have all their columns already."""
+    return prescribers
+
 
 def claim_columns_for(profile_columns: Sequence[str]) -> list[str]:
     """The clean columns that ``build_profiles`` needs for these profile columns."""
@@ -61,6 +70,18 @@ def total_brand_claims() -> Column:
     return F.expr("sum(if(drug_type = 'brand', total_claim_count, 0))")
 
 
+def _claims_slope() -> Column:
+    """Aggregate: the slope of annual claims, which needs only the set of years beside two sums."""
+    offsets = F.transform(F.collect_set("year"), years_from_as_of)
+    return slope_percent(
+        points=F.size(offsets),
+        sum_x=F.aggregate(offsets, F.lit(0.0), lambda total, x: total + x),
+        sum_xx=F.aggregate(offsets, F.lit(0.0), lambda total, x: total + x * x),
+        sum_y=F.sum("total_claim_count"),
+        sum_xy=F.sum(years_from_as_of(F.col("year")) * F.col("total_claim_count")),
+    )
+
+
 def profile_aggregate(column: str) -> Column:
     """The aggregate over a prescriber's clean claims that gives one profile column."""
     match column:
@@ -75,7 +96,9 @@ def profile_aggregate(column: str) -> Column:
         case "patient_count":
             return F.expr("sum(coalesce(bene_count, 0))")
         case "years_active":
-            return F.count_distinct("year")
+            return F.size(F.collect_set("year")).cast("bigint")
+        case "yoy_slope_pct":
+            return _claims_slope()
         case "brand_claims":
             return total_brand_claims()
         case "brand_sov":
@@ -98,13 +121,12 @@ def build_profiles(
     def roll_up(names: list[str]) -> DataFrame:
         return clean.groupBy(*keys).agg(*(profile_aggregate(name).alias(name) for name in names))
 
-    counts = [name for name in columns if name in _DISTINCT_COUNTS]
-    others = [name for name in columns if name not in _DISTINCT_COUNTS]
-    if not counts or not others:
+    others = [name for name in columns if name != "unique_drugs"]
+    if len(others) in (0, len(columns)):
         return roll_up(list(columns))
-    # Together with the rest, distinct counts would drag names through a second shuffle per drug
-    # and year. Apart, both sides end up partitioned by prescriber and join without one.
-    return roll_up(others).join(roll_up(counts), keys, "left").select(*keys, *columns)
+    # Together with the rest, the distinct count would drag names through a second shuffle per drug.
+    # Apart, both sides end up partitioned by prescriber and join without one.
+    return roll_up(others).join(roll_up(["unique_drugs"]), keys, "left").select(*keys, *columns)
 
 
 def profiles_from_raw(raw: DataFrame, rules: RuleTables, columns: Sequence[str]) -> DataFrame:

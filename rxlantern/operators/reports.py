@@ -16,6 +16,7 @@ from rxlantern.functions.amounts import (
 )
 from rxlantern.functions.scores import score_thousandths
 from rxlantern.operators.clustering import SEGMENTS, segment_order
+from rxlantern.operators.profiles import RFM_COLUMNS, Describe, as_they_are
 from rxlantern.operators.winback import is_winback_candidate
 
 CORE_SPECIALTIES = ("Cardiology", "Internal Medicine", "Endocrinology")
@@ -40,12 +41,12 @@ def _mean_score() -> Column:
     return ratio_half_up(F.sum(score_thousandths()), F.count("*") * 1000, 3).alias("avg_rfm")
 
 
-def top_prescribers(scored: DataFrame, k: int = 10) -> Report:
+def top_prescribers(scored: DataFrame, k: int = 10, describe: Describe = as_they_are) -> Report:
     """The ``k`` prescribers with the highest spend."""
-    rows = scored.selectExpr(
-        *_WHO, "volume AS total_drug_cost", "frequency AS total_claims", "rfm_score"
-    )
-    return Report(rows, [F.desc("total_drug_cost"), F.asc("npi")]).top(k)
+    rows = scored.withColumnsRenamed({"volume": "total_drug_cost", "frequency": "total_claims"})
+    top = Report(rows, [F.desc("total_drug_cost"), F.asc("npi")]).top(k)
+    shown = describe(top.rows).select(*_WHO, "total_drug_cost", "total_claims", "rfm_score")
+    return Report(shown, top.order).top(k)
 
 
 def top_states(scored: DataFrame, k: int = 10) -> Report:
@@ -91,12 +92,14 @@ def specialty_by_territory(
     return Report(rows, [F.asc("territory"), F.desc("total_claims"), F.asc("specialty")])
 
 
-def top_dormant_prescribers(scored: DataFrame, k: int = 10) -> Report:
+def top_dormant_prescribers(
+    scored: DataFrame, k: int = 10, describe: Describe = as_they_are
+) -> Report:
     """The ``k`` largest win-back candidates, by spend in whole dollars."""
-    rows = scored.where(is_winback_candidate()).selectExpr(
-        *_WHO, "recency_year", "frequency", "round(volume) AS volume", "rfm_score AS rfm"
-    )
-    return Report(rows, [F.desc("volume"), F.asc("npi")]).top(k)
+    rows = scored.where(is_winback_candidate()).withColumn("volume", F.round("volume"))
+    top = Report(rows, [F.desc("volume"), F.asc("npi")]).top(k)
+    shown = describe(top.rows).selectExpr(*_WHO, *RFM_COLUMNS, "rfm_score AS rfm")
+    return Report(shown, top.order).top(k)
 
 
 def _as_sorted_list(summary: DataFrame, *order: Column) -> DataFrame:

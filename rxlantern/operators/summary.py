@@ -84,4 +84,8 @@ def summary_text(kpis: Row, silhouette: float | None = None) -> str:
         "\n".join([title, *(f"  {label:<26}{value:>24}" for label, value in figures.items())])
         for title, figures in sections.items()
     )
-    return "\n\n".join(["Prescriber targeting summary", *blocks]) + "\n"
+    advice = (
+        f"Next step: book the {kpis.high_priority:,} {HIGH_PRIORITY} prescribers first,"
+        f"\nand keep the {kpis.winback_candidates:,} win-back candidates on a track of their own."
+    )
+    return "\n\n".join(["Prescriber targeting summary", *blocks, advice]) + "\n"

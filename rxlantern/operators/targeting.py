@@ -9,6 +9,7 @@ from rxlantern.functions.amounts import cents, dollars, wide
 from rxlantern.functions.scores import DECLINING, GROWING, STANDARD_WEIGHTS
 from rxlantern.functions.text import percent_label
 from rxlantern.operators.clustering import HIGH_PRIORITY, SEGMENTS, segment_order
+from rxlantern.operators.profiles import Describe, as_they_are
 from rxlantern.operators.ranking import top_per_group, with_rank
 from rxlantern.operators.sampling import lowest_lots
 from rxlantern.operators.scoring import SCORE_COLUMNS
@@ -63,14 +64,16 @@ def best_per_segment(segmented: DataFrame, k: int = TARGETS_PER_SEGMENT) -> Data
     return top_per_group(segmented, ["territory", "segment"], order, k, "rank_in_segment")
 
 
-def ranked_targets(final: DataFrame, k: int = TARGETS_PER_SEGMENT) -> DataFrame:
+def ranked_targets(
+    final: DataFrame, k: int = TARGETS_PER_SEGMENT, describe: Describe = as_they_are
+) -> DataFrame:
     """The printed target list: by territory, then segment from the best, then rank.
 
     Territories come in the order of their lowest provider number.
     """
     territories = final.groupBy("territory").agg(F.min("npi").alias("lowest_npi"))
     return (
-        best_per_segment(final, k)
+        describe(best_per_segment(final, k))
         .withColumns({"volume": F.rint("volume"), "brand_sov": percent_label(F.col("brand_sov"))})
         .join(territories, "territory")
         .orderBy("lowest_npi", segment_order(), "rank_in_segment")
@@ -116,6 +119,11 @@ def call_plan(final: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("rank", "call_order").drop("tier", "worth", "group_size")
 
 
+def visits_due(visits: Mapping[str, int] = VISITS_PER_YEAR) -> Column:
+    """The visits a year that go with a row's ``segment``."""
+    return F.element_at(F.lit([visits[name] for name in SEGMENTS]), segment_order().cast("int"))
+
+
 def rep_books(
     segmented: DataFrame, capacity: int = 1500, visits: Mapping[str, int] = VISITS_PER_YEAR
 ) -> DataFrame:
@@ -124,8 +132,8 @@ def rep_books(
     Prescribers are lined up by state, so that a book covers few states, and the line is cut by
     running visits. A book is off the even share by less than one prescriber's visits.
     """
-    due = F.element_at(F.lit([visits[name] for name in SEGMENTS]), segment_order().cast("int"))
-    accounts = segmented.select("npi", "territory", "state", "segment", due.alias("visits"))
+    due = visits_due(visits).alias("visits")
+    accounts = segmented.select("npi", "territory", "state", "segment", due)
     return (
         with_rank(accounts, ["state", "npi"], by=["territory"], accumulate="visits")
         .withColumn("reps", F.expr(f"(group_total + {capacity - 1}) div {capacity}"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents, dollars, percent, wide
-from rxlantern.functions.scores import AS_OF_YEAR, classify_trend
+from rxlantern.functions.scores import classify_trend, slope_percent, years_from_as_of
 from rxlantern.operators.profiles import total_brand_claims
 
 
@@ -29,34 +29,27 @@ def annual_spend(clean: DataFrame) -> DataFrame:
 
 
 def trend_slopes(annual: DataFrame, keys: Sequence[str] = ("npi",)) -> DataFrame:
-    """Fit a line to each key's annual claims and name its ``trend``.
-
-    ``yoy_slope_pct`` is the least-squares slope in percent of the mean, at 2 places, and null with
-    a single year. It comes from sums of whole numbers: ``regr_slope`` varies in its last bits with
-    the order of rows, which would show in the rounding.
-    """
-    x = f"(double(year) - {AS_OF_YEAR})"
-    sums = annual.groupBy(*keys).agg(
+    """Fit a line to each key's annual claims, as ``yoy_slope_pct``, and name its ``trend``."""
+    x, y = years_from_as_of(F.col("year")), F.col("annual_claims")
+    slope = slope_percent(F.count("*"), F.sum(x), F.sum(x * x), F.sum(y), F.sum(x * y))
+    slopes = annual.groupBy(*keys).agg(
         F.count("*").alias("years_active"),
         F.max("year").alias("recency_year"),
-        F.sum("annual_claims").alias("total_claims"),
-        F.expr(f"count(*) * sum({x} * annual_claims) - sum({x}) * sum(annual_claims) AS rise"),
-        F.expr(f"count(*) * sum({x} * {x}) - sum({x}) * sum({x}) AS run"),
-    )
-    slope_pct = F.expr("try_divide(rise, run) / (total_claims / years_active + 1e-9) * 100")
-    # Adding zero turns the -0.0 that rounding can leave into 0.0.
-    return (
-        sums.withColumn("yoy_slope_pct", F.rint(slope_pct * 100) / 100 + 0.0)
-        .withColumn("trend", classify_trend(F.col("yoy_slope_pct")))
-        .drop("rise", "run")
+        F.sum(y).alias("total_claims"),
+        slope.alias("yoy_slope_pct"),
     )
+    return name_trends(slopes)
+
+
+def name_trends(sloped: DataFrame) -> DataFrame:
+    """Add the ``trend`` that goes with ``yoy_slope_pct``."""
+    return sloped.withColumn("trend", classify_trend(F.col("yoy_slope_pct")))
 
 
 def with_trend(prescribers: DataFrame, annual: DataFrame) -> DataFrame:
     """Add each prescriber's ``yoy_slope_pct`` and ``trend``."""
     slopes = trend_slopes(annual).where("years_active > 1").select("npi", "yoy_slope_pct")
-    joined = prescribers.join(slopes, "npi", "left")
-    return joined.withColumn("trend", classify_trend(F.col("yoy_slope_pct")))
+    return name_trends(prescribers.join(slopes, "npi", "left"))
 
 
 def multi_year_series(annual: DataFrame, min_years: int = 2) -> DataFrame:

@@ -3,12 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxlantern.functions.scores import AS_OF_YEAR
 from rxlantern.models.segments import assign_segments, assign_segments_per_year
 from rxlantern.operators import cleaning, history, trends
-from rxlantern.operators.profiles import RFM_COLUMNS, claim_columns_for, profiles_from_raw
+from rxlantern.operators.profiles import (
+    IDENTITY_COLUMNS,
+    RFM_COLUMNS,
+    claim_columns_for,
+    profiles_from_raw,
+)
 from rxlantern.operators.scoring import score_profiles
+from rxlantern.runtime import broadcast_if_small, pin
+from rxlantern.sources.key_filter import KeyFilter
 from rxlantern.sources.tables import InputTables
 
 # The years whose closing scores are kept: the as-of year and the three before it.
@@ -43,13 +51,15 @@ class ClaimsDataset(InputTables):
         """Scored prescribers in the segments of the standard centres."""
         return assign_segments(self.scored(*extra))
 
-    def final(self, *extra: str, annual: DataFrame | None = None) -> DataFrame:
-        """Segmented prescribers with their trend, from ``annual`` claims if the caller has them.
+    def final(self, *extra: str) -> DataFrame:
+        """Segmented prescribers with their trend, all from one aggregation of the claims."""
+        return trends.name_trends(self.segmented(*extra, "yoy_slope_pct"))
 
-        The trend is joined first, while both sides are still partitioned by prescriber.
-        """
-        annual = self.annual_claims() if annual is None else annual
-        return assign_segments(score_profiles(trends.with_trend(self.profiles(*extra), annual)))
+    def described(self, chosen: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
+        """Add profile columns to a short list of prescribers, from their claims alone."""
+        chosen = pin(chosen)
+        claims = KeyFilter(chosen, "npi").apply(self.raw_claims)
+        return broadcast_if_small(chosen).join(profiles_from_raw(claims, self, columns), "npi")
 
     def scored_as_of(self, years: Sequence[int], *extra: str) -> DataFrame:
         clean = self.clean(*claim_columns_for([*extra, *RFM_COLUMNS]))
@@ -57,3 +67,9 @@ class ClaimsDataset(InputTables):
 
     def segmented_as_of(self, years: Sequence[int]) -> DataFrame:
         return assign_segments_per_year(self.scored_as_of(years), list(years))
+
+    def segmented_going_into(self, dated: DataFrame) -> DataFrame:
+        """For each ``year`` that occurs in ``dated``, the prescribers as of the year before."""
+        years = dated.agg(F.sort_array(F.collect_set(F.try_subtract("year", F.lit(1))))).first()[0]
+        snapshots = self.segmented_as_of(years)
+        return snapshots.withColumn("year", F.col("as_of_year") + 1).drop("as_of_year")

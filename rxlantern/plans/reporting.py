@@ -19,8 +19,8 @@ def _export(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 
 def top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten prescribers with the highest drug spend."""
-    scored = ClaimsDataset(spark, data_dir).scored("last_name", "specialty", "state", "territory")
-    return reports.top_prescribers(scored).rows
+    data = ClaimsDataset(spark, data_dir)
+    return reports.top_prescribers(data.scored(), describe=data.described).rows
 
 
 def top_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,8 +53,8 @@ def specialty_by_territory(
 
 def top_dormant_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten largest high-volume prescribers with the lowest recency score."""
-    scored = ClaimsDataset(spark, data_dir).scored("last_name", "specialty", "state", "territory")
-    return reports.top_dormant_prescribers(scored).rows
+    data = ClaimsDataset(spark, data_dir)
+    return reports.top_dormant_prescribers(data.scored(), describe=data.described).rows
 
 
 def trend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +84,14 @@ def prescriber_full_export(
 def annual_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each prescriber's claims per year with their segment, trend, specialty and territory."""
     data = ClaimsDataset(spark, data_dir)
-    annual = materialize(data.annual_claims())
-    return targeting.annual_export(annual, data.final("specialty", "territory", annual=annual))
+    return targeting.annual_export(data.annual_claims(), data.final("specialty", "territory"))
 
 
 def annual_trend_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export each prescriber's claims per year, for dashboard line charts."""
-    return _export(annual_export(spark, data_dir), out_dir, "annual_trend_export")
+    return _export(materialize(annual_export(spark, data_dir)), out_dir, "annual_trend_export")
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

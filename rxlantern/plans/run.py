@@ -4,7 +4,8 @@ import json
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rxlantern.functions.scores import AS_OF_YEAR, STANDARD_WEIGHTS, Weights
 from rxlantern.models.score_grid import SEED, ScoreGrid
@@ -24,15 +25,10 @@ from rxlantern.sources.tables import InputTables
 _STEPS = (
     {"clean": ()},
     {"scored": ("clean",), "series": ("clean",)},
-    {"segmented": ("scored",)},
+    {"segmented": ("scored",), "reports": ("clean", "scored")},
+    {"winback": ("series", "segmented")},
     {"final": ("series", "segmented")},
-    {
-        "reports": ("clean", "scored"),
-        "winback": ("final",),
-        "ranked": ("final",),
-        "full": ("final",),
-        "annual": ("series", "final"),
-    },
+    {"ranked": ("final",), "full": ("final",), "annual": ("series", "final")},
     {"summary": ("clean", "segmented", "final", "winback")},
 )
 STAGE_INPUTS = {stage: inputs for step in _STEPS for stage, inputs in step.items()}
@@ -152,13 +148,17 @@ class TargetingRun:
         return {**builds, "settings": json.dumps(asdict(self.settings))}
 
     def _build_clean(self, tables: InputTables, path: str) -> dict:
-        """The funnel has a narrow scan of its own, as observing the write would block pushdown."""
-        clean, funnel = in_parallel(
+        """The funnel has a narrow scan of its own, as observing raw rows would block pushdown."""
+        written = Observation()
+        clean = cleaning.clean_claims(tables.raw_claims, tables).observe(
+            written, F.count_if(F.expr(quality.UNKNOWN_SPECIALTY)).alias("unknown")
+        )
+        _, funnel = in_parallel(
             self.spark,
-            lambda: store_table(cleaning.clean_claims(tables.raw_claims, tables), path),
+            lambda: store_table(clean, path),
             quality.cleaning_funnel(tables.raw_claims).collect,
         )
-        unknown = clean.where(quality.UNKNOWN_SPECIALTY).count()
+        unknown = written.get["unknown"]
         return {
             "raw_rows": funnel[0].dropped + funnel[0].remaining,
             "funnel": [step.asDict() for step in funnel],
@@ -219,7 +219,9 @@ class TargetingRun:
         store_table(sql_reports.answer_standard_reports(self.spark, path), f"{path}/digest")
 
     def _build_winback(self, path: str) -> dict:
-        targets = winback.winback_targets(self.read("final"), self.settings.as_of)
+        lapsed = self.read("segmented").where(winback.is_winback_candidate())
+        series = self.read("series").join(lapsed, "npi", "left_semi")
+        targets = winback.with_recovery(trends.with_trend(lapsed, series), self.settings.as_of)
         return winback.winback_summary(store_table(targets, path)).first().asDict()
 
     def _build_ranked(self, path: str) -> None:

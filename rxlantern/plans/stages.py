@@ -45,7 +45,7 @@ def segment_prescribers(
 def trend_and_winback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify each prescriber's trend, value the lapsed ones and store both tables."""
     run = TargetingRun(spark, data_dir, out_dir, _FIXED_SEGMENTS)
-    run.build("winback")
+    run.build("winback", "final")
     trends = run.read("final").select("npi", "segment", "yoy_slope_pct", "trend")
     values = run.read("winback").select("npi", "recovery_rate", "recoverable_volume")
     return trends.join(values, "npi", "left")

@@ -200,7 +200,7 @@ def fitted_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 10,000 unscored profiles at random, the same ones every time."""
-    return targeting.sample_exact(ClaimsDataset(spark, data_dir).profiles())
+    return targeting.sample_exact(materialize(ClaimsDataset(spark, data_dir).profiles()))
 
 
 def annual_claims(spark: SparkSession, data_dir: str) -> DataFrame:

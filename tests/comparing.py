@@ -1,5 +1,6 @@
 """Compare a job's rows with those of its plain SQL statement."""
 
+import csv
 from functools import cache
 from math import isclose, isnan
 from pathlib import Path
@@ -60,3 +61,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.types)
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def csv_rows(folder: str) -> list[dict]:
+    """The rows of a folder of CSV files, read without Spark in the order of the files' names."""
+    rows = []
+    for file in sorted(Path(folder).glob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows

@@ -1,6 +1,5 @@
 """The staged run, on seventeen made-up claims whose results can be checked by hand."""
 
-import csv
 from pathlib import Path
 from shutil import copytree
 
@@ -14,7 +13,7 @@ from rxlantern.sources.schemas import SchemaError
 from rxlantern.sources.sinks import store_table
 from rxlantern.sources.stages import StageNotReady
 from tests.building import claim, data_folder, read_tables, write_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, csv_rows
 
 GENERIC = {"drug": "Amlodipine", "kind": "generic"}
 CLAIMS = [
@@ -53,14 +52,6 @@ def copy(spark, finished, tmp_path) -> TargetingRun:
     return TargetingRun(spark, finished.data_dir, str(out_dir))
 
 
-def csv_rows(folder: str) -> list[dict]:
-    rows = []
-    for file in sorted(Path(folder).glob("*.csv")):
-        with file.open(encoding="utf-8", newline="") as lines:
-            rows += csv.DictReader(lines)
-    return rows
-
-
 def file_times(folder: str) -> dict[str, int]:
     return {file.name: file.stat().st_mtime_ns for file in Path(folder).iterdir()}
 
@@ -188,3 +179,9 @@ def test_job_options_from_the_command_line(spark, finished, tmp_path):
     assert "forecast_2021" in stored.column_names and sorted(stored["npi"].to_pylist()) == [4, 6]
     with pytest.raises(SystemExit, match="no option colour"):
         cli.main([*job, "--set", "colour=red"])
+
+
+def test_stages_are_stored_in_order(finished):
+    order = ["clean", "scored", "segmented", "winback", "final", "ranked"]
+    done = file_times(f"{finished.stages.root}/_stages")
+    assert sorted(order, key=lambda stage: done[f"{stage}.json"]) == order
