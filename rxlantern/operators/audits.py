@@ -15,7 +15,8 @@ from rxlantern.operators.cleaning import (
     normalize_drug,
 )
 from rxlantern.operators.ranking import medians
-from rxlantern.runtime import as_lookup, materialize
+from rxlantern.operators.skew import join_spread
+from rxlantern.runtime import as_lookup, materialize, pin
 from rxlantern.sources.schemas import SOURCE_COLUMNS
 
 
@@ -101,8 +102,7 @@ def propose_missing_npis(raw: DataFrame) -> DataFrame:
     """For rows that lack only a provider number, count the numbers seen with that name and state.
 
     A number is proposed when it is the only one. The directory has one row per name, so a common
-    name multiplies nothing. It is checkpointed because adaptive execution splits a skewed join only
-    if neither side comes straight from an aggregation.
+    name multiplies nothing, and the rows that share one, or have none, are dealt over many tasks.
     """
     last, _, state = identity = (
         "nppes_provider_last_org_name",
@@ -122,7 +122,7 @@ def propose_missing_npis(raw: DataFrame) -> DataFrame:
     )
     other_rules = [rule for rule in VALIDITY_RULES if rule != "null_npi"]
     orphans = keep_valid(raw, other_rules).where("npi IS NULL").withColumns(comparable)
-    return orphans.join(directory, list(identity), "left").selectExpr(
+    return join_spread(orphans, directory, identity, "row_id", "left").selectExpr(
         "row_id",
         "zeroifnull(numbers) AS candidates",
         "if(numbers = 1, number, NULL) AS proposed_npi",
@@ -137,10 +137,10 @@ def cost_per_claim() -> Column:
 def cost_outliers(clean: DataFrame, factor: float = 5) -> DataFrame:
     """The rows priced over ``factor`` times the exact median of their drug and year."""
     market = ["drug_name", "year"]
-    priced = named_drugs(clean).withColumn("cost_per_claim", cost_per_claim())
-    norms = as_lookup(medians(priced, "cost_per_claim", market))
+    priced = materialize(named_drugs(clean)).withColumn("cost_per_claim", cost_per_claim())
+    norms = pin(medians(priced, "cost_per_claim", market))
     return (
-        priced.join(norms, market)
+        join_spread(priced, norms, market, "row_id")
         .where(F.col("cost_per_claim") > factor * F.col("median"))
         .selectExpr(
             "row_id",

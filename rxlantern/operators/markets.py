@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rxlantern.functions.amounts import percent, wide
 from rxlantern.operators.audits import cost_per_claim
 from rxlantern.operators.cleaning import named_drugs, with_drug_class
+from rxlantern.operators.history import NEWCOMERS
 from rxlantern.operators.profiles import RFM_COLUMNS, profile_aggregate
 from rxlantern.operators.ranking import top_per_group
 from rxlantern.operators.scoring import score_profiles
+from rxlantern.operators.skew import join_spread
 from rxlantern.runtime import as_lookup, materialize, pin
 
 # HyperLogLog with 2^13 registers: at most 8 KB per sketch, with a standard error of 1.2%.
@@ -90,7 +92,7 @@ def brand_opportunity(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     peer_claims, peer_brand = F.expr("all_claims - claims"), F.expr("all_brand - brand_claims")
     shortfall = wide(F.col("claims")) * peer_brand - wide(F.col("brand_claims")) * peer_claims
     return (
-        own.join(as_lookup(totals), group)
+        join_spread(own, pin(totals), group, "npi")
         .where(shortfall > 0)
         .select(
             *own.columns,
@@ -100,28 +102,35 @@ def brand_opportunity(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def launch_uptake(clean: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """How much of each segment wrote a drug in the first year that anyone did.
+def first_years(clean: DataFrame) -> DataFrame:
+    """Each drug with the first ``year`` in which anyone wrote it."""
+    return pin(named_drugs(clean).groupBy("drug_name").agg(F.min("year").alias("year")))
 
-    ``snapshots`` gives the segments as of the year before, so that the new drug's own claims cannot
-    have put anyone there. Segments in which nobody wrote it are listed too.
+
+def launch_uptake(clean: DataFrame, launches: DataFrame, segmented: DataFrame) -> DataFrame:
+    """How much of each segment wrote a drug in its launch year, as given by ``first_years``.
+
+    ``segmented`` has the segments going into each ``year``, so that the new drug's own claims
+    cannot have put anyone there. Those whose first claims fall in that year are the segment
+    ``New``. Segments in which nobody wrote the drug are listed too.
     """
-    named = named_drugs(clean)
-    launches = as_lookup(named.groupBy("drug_name").agg(F.min("year").alias("year")))
-    members = snapshots.selectExpr("npi", "as_of_year + 1 AS year", "segment")
-    sizes = pin(members.groupBy("year", "segment").agg(F.count("*").alias("prescribers")))
-    audience = pin(sizes.join(launches, "year"))
-    recent = as_lookup(audience.select("drug_name", "year"))
-    uptake = (
-        named.join(recent, ["drug_name", "year"], "left_semi")
+    newcomers = clean.groupBy("npi").agg(F.min("year"), F.lit(NEWCOMERS))
+    members = materialize(segmented.select("npi", "year", "segment").union(newcomers))
+    sizes = as_lookup(members.groupBy("year", "segment").agg(F.count("*").alias("prescribers")))
+    written = (
+        named_drugs(clean)
         .groupBy("drug_name", "year", "npi")
         .agg(F.sum("total_claim_count").alias("claims"))
+    )
+    uptake = (
+        join_spread(written, launches, ["drug_name", "year"], "npi", "left_semi")
         .join(members, ["npi", "year"])
         .groupBy("drug_name", "year", "segment")
         .agg(F.count("*").alias("adopters"), F.sum("claims").alias("claims"))
     )
     return (
-        audience.join(uptake, ["drug_name", "year", "segment"], "left")
+        launches.join(sizes, "year")
+        .join(uptake, ["drug_name", "year", "segment"], "left")
         .fillna(0, ["adopters", "claims"])
         .withColumn("adoption_rate", F.expr("adopters / prescribers"))
         .withColumnRenamed("year", "launch_year")

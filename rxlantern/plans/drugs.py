@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlantern.operators import markets, similarity, trends
 from rxlantern.operators.cleaning import named_drugs
-from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
-from rxlantern.runtime import output_folder
+from rxlantern.plans.dataset import ClaimsDataset
+from rxlantern.runtime import as_lookup, output_folder
 from rxlantern.sources.sinks import store_table
 
 _PRESCRIBING = ("npi", "drug_name", "year", "total_claim_count")
@@ -45,10 +45,17 @@ def prescriber_drug_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_drug_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which segments took up each new drug in its first year, to aim the next launch."""
+    """Show which segments took up each new drug in its first year, to aim the next launch.
+
+    Every drug is listed with the first year of its claims. Its ``market_year``, where it is known,
+    tells a real launch from an old drug that the claims merely had not seen before.
+    """
     data = ClaimsDataset(spark, data_dir)
-    snapshots = data.segmented_as_of(SNAPSHOT_YEARS[:-1])
-    return markets.launch_uptake(data.clean(*_PRESCRIBING), snapshots)
+    clean = data.clean(*_PRESCRIBING)
+    launches = markets.first_years(clean)
+    uptake = markets.launch_uptake(clean, launches, data.segmented_going_into(launches))
+    on_market = data.drug_launches.withColumnRenamed("launch_year", "market_year")
+    return uptake.join(as_lookup(on_market), "drug_name", "left")
 
 
 def drug_coprescribing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ _SCHEMAS = {
     "raw_claims": schemas.RAW_CLAIMS,
     "claim_corrections": schemas.CLAIM_CORRECTIONS,
     "claim_file_lines": schemas.CLAIM_FILE_LINES,
+    "visits": schemas.VISITS,
+    "outreach_holdouts": schemas.OUTREACH_HOLDOUTS,
+    "drug_launches": schemas.DRUG_LAUNCHES,
     "specialty_synonyms": schemas.SPECIALTY_SYNONYMS,
     "drug_catalog": schemas.DRUG_CATALOG,
     "state_territories": schemas.STATE_TERRITORIES,
@@ -67,6 +70,23 @@ def claim(
     return {"row_id": row_id, **dict(zip(schemas.SOURCE_COLUMNS, values)), "reported_at": reported}
 
 
+_CARDIOLOGY, _CRESTOR = {"specialty": "cardiology"}, {"drug": "Crestor", "kind": "generic"}
+
+# Four prescribers over four years, with a tie, a gap year, a lapse and a return.
+CAREERS = [
+    claim(1, 1, year=2019, claims=40, cost=400, **_CARDIOLOGY),
+    claim(2, 1, year=2020, claims=30, cost=300),
+    claim(3, 1, year=2021, claims=30, cost=500),
+    claim(4, 1, year=2022, claims=20, cost=200),
+    claim(5, 1, year=2022, claims=50, cost=100, **_CRESTOR),
+    claim(6, 2, year=2019, claims=40, cost=300, **_CRESTOR, **_CARDIOLOGY),
+    claim(7, 2, year=2021, claims=30, cost=50),
+    claim(8, 3, year=2019, claims=2, cost=20, state="TX"),
+    claim(9, 4, year=2019, claims=2, cost=20, state="TX", kind="generic"),
+    claim(10, 4, year=2022, claims=1, cost=5, state="TX", drug="Eliquis"),
+]
+
+
 def change(change_id, change_type, day, row: dict | int) -> dict:
     """A correction made on a day of January 2024, to a whole new row or just a ``row_id``."""
     content = row if isinstance(row, dict) else {"row_id": row}
@@ -74,6 +94,16 @@ def change(change_id, change_type, day, row: dict | int) -> dict:
     return {**content, "change_id": change_id, "change_type": change_type, "changed_at": moment}
 
 
+def visit(visit_id, npi, year) -> dict:
+    """A visit in the last moment of a year."""
+    moment = datetime(year, 12, 31, 23, 59, 59, 999_999)
+    return {"visit_id": visit_id, "npi": npi, "visited_at": moment}
+
+
+def holdout(holdout_id, npi, year) -> dict:
+    return {"holdout_id": holdout_id, "npi": npi, "year": year}
+
+
 def write_table(file: Path, table: str, rows: Sequence[dict]) -> None:
     fields = (field.split() for field in _SCHEMAS[table].split(", "))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
@@ -94,7 +124,7 @@ def data_folder(folder: Path, raw_claims: Sequence[dict] = (), **tables: Sequenc
 
 
 def awkward_folder(folder: Path, base: Path) -> str:
-    """Copy a data folder and add deliberately odd claims, corrections and file lines."""
+    """Copy a data folder and add deliberately odd claims, corrections, visits and file lines."""
     tables = read_tables(base)
     drug = tables["drug_catalog"][0]["drug_name"]
     ids = count(-3)
@@ -141,6 +171,8 @@ def awkward_folder(folder: Path, base: Path) -> str:
         *[change(-7, "upsert", 2, claim(10**15, 80, year=2021, state="GU"))] * 3,
         change(-8, "DELETE", 1, 3),
     ]
+    tables["visits"] += [visit(-1, 5, 1901), *[visit(-2, None, 2030)] * 2, visit(-3, 6, 1800)]
+    tables["outreach_holdouts"] += [holdout(-1, 5, 1901), holdout(-2, 5, 1901), holdout(-3, 6, -99)]
     good = "1,DOE,JO,CA,US,NP,Lipitor,brand,2022,3,3,9.50,90,2,"
     odd_fields = ["", '""', '"', '"a""b,c"', 'a"b', '"a"b', "-0", "007", "7.0", "7.00", "7.", "1e3"]
     odd_fields += ["+7", " 7", "7\n", "NaN", '"NaN"', "٧", str(2**31), str(2**63), str(-(2**63))]

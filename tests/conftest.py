@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -38,10 +39,11 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def uncoalesced(spark):
-    """Keep all shuffle partitions and broadcast nothing unasked, as with large tables."""
+    """Keep all shuffle partitions as they are, and broadcast nothing unasked."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     for key, value in settings.items():
@@ -57,6 +59,26 @@ def nothing_is_small(uncoalesced, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_LOOKUP_ROWS", 0)
 
 
+@pytest.fixture
+def shuffle_reads(spark) -> Callable[[Callable], list[list[int]]]:
+    """Runs an action and returns, for each of its stages, the shuffled rows that each task read."""
+    context = spark.sparkContext._jsc.sc()
+
+    def rows_read(stage: int) -> list[int]:
+        tasks = context.statusStore().taskList(stage, 0, 1000)
+        metrics = (tasks.apply(at).taskMetrics().get() for at in range(tasks.size()))
+        return [task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+    def measure(action: Callable) -> list[list[int]]:
+        first = int(context.dagScheduler().nextStageId())
+        action()
+        context.listenerBus().waitUntilEmpty()
+        stages = map(rows_read, range(first, int(context.dagScheduler().nextStageId())))
+        return [tasks for tasks in stages if any(tasks)]
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,19 +1,29 @@
 """The properties of plans and results that large and skewed data depends on."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxlantern import runtime
 from rxlantern.cli import JOBS
-from rxlantern.operators import corrections, similarity, targeting
+from rxlantern.models import suggestions
+from rxlantern.operators import audits, markets, ranking, similarity, targeting
+from rxlantern.operators.sampling import lowest_lots
+from rxlantern.operators.skew import join_spread
 from rxlantern.plans.dataset import ClaimsDataset
 from rxlantern.plans.sql import statement
+from rxlantern.plans.stores import ClaimLedger, ScoreBook
+from rxlantern.sources import key_filter
+from tests.building import claim, data_folder
 from tests.comparing import assert_matches_sql
 
+HOT = 4000
+
 
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
@@ -53,11 +63,78 @@ def test_scores_and_segments_are_applied_without_sorting_or_shuffling(spark, sma
     assert re.search(r"row_number\(\), 5, Partial", plan_of(targeting.best_per_segment(segmented)))
 
 
-def test_a_small_feed_filters_the_ledger_before_any_shuffle(spark, small):
-    data = ClaimsDataset(spark, small)
-    ledger = corrections.open_ledger(data.raw_claims)
-    plan = plan_of(corrections.ledger_updates(ledger, data.claim_corrections))
-    assert "BroadcastHashJoin LeftSemi" in plan and "row_number(), 1, Partial" in plan
+def test_trends_and_profiles_come_from_one_aggregation(spark, small):
+    plan = plan_of(ClaimsDataset(spark, small).profiles("years_active", "yoy_slope_pct"))
+    assert shuffles(plan) == 1 and "Join" not in plan and "Expand" not in plan
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 1000])
+def test_ten_corrections_shuffle_no_more_of_a_much_changed_ledger(
+    spark, medium, tmp_path, monkeypatch, uncoalesced, shuffle_reads, pushed_keys
+):
+    monkeypatch.setattr(key_filter, "MAX_PUSHED_KEYS", pushed_keys)
+    data, ledger = ClaimsDataset(spark, medium), ClaimLedger(spark, str(tmp_path))
+    ledger.open(data.raw_claims)
+    ledger.apply(data.claim_corrections)
+    later = data.claim_corrections.limit(10).withColumn("change_id", F.col("change_id") + 10**9)
+    ten = runtime.pin(later.withColumn("changed_at", F.expr("TIMESTAMP_NTZ '2030-01-01'")))
+    stages = shuffle_reads(lambda: ledger.apply(ten))
+    assert ledger.table.changes(1).count() > 1000 and ledger.table.changes(2).count() > 0
+    assert 0 < sum(map(sum, stages)) < 150
+
+
+def test_a_delivery_shuffles_only_its_own_prescribers_earlier_drugs(
+    spark, tmp_path, uncoalesced, shuffle_reads
+):
+    claims = [claim(n, 1 + n % 5, drug=f"Drug {n}") for n in range(3000)] + [claim(-1, 9)]
+    clean = runtime.materialize(ClaimsDataset(spark, data_folder(tmp_path, claims)).clean())
+    book = ScoreBook(spark, f"{tmp_path}/book")
+    book.add("many drugs", clean.where("npi < 9"))
+    stages = shuffle_reads(lambda: book.add("one claim", clean.where("npi = 9")))
+    assert 0 < sum(map(sum, stages)) < 300
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_spread_join_is_a_plain_join_with_even_tasks(spark, uncoalesced, shuffle_reads, how):
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(9000).selectExpr("id", key)
+    lookup = spark.range(0, 4000).selectExpr("id div 2 AS key", "id AS value")
+    joined = join_spread(rows, lookup, ["key"], "id", how)
+    assert max(map(max, shuffle_reads(joined.collect))) < 3000
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
+
+
+@pytest.fixture(scope="module")
+def one_of_everything(tmp_path_factory) -> str:
+    """Prescribers, and claims without a number, that all share their name, specialty and drug."""
+    claims = [claim(n, n, year=2021, cost=n, kind=("brand", "x")[n % 2]) for n in range(1, HOT + 1)]
+    claims += [claim(-n, None) for n in range(1, HOT + 1)]
+    claims += [claim(0, 0, year=2021, drug="Eliquis"), claim(HOT + 1, 1, drug="Eliquis")]
+    return data_folder(tmp_path_factory.mktemp("hot"), claims)
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["recover_missing_npi", "cost_per_claim_outliers", "brand_opportunity", "recommend_next_drugs"],
+)
+def test_no_task_gets_a_whole_hot_key(
+    spark, one_of_everything, monkeypatch, uncoalesced, shuffle_reads, job
+):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 100)
+    for module in (audits, markets, suggestions):
+        monkeypatch.setattr(module, "pin", runtime.materialize)
+    stages = shuffle_reads(lambda: JOBS[job](spark, one_of_everything).collect())
+    large = [tasks for tasks in stages if sum(tasks) >= HOT]
+    assert large and all(max(tasks) < sum(tasks) / 2 for tasks in large)
+
+
+def test_an_exact_sample_is_that_of_a_full_sort_but_gathers_few_rows(spark, shuffle_reads):
+    rows = spark.range(0, 50_000, numPartitions=20).toDF("npi")
+    expected = rows.orderBy(F.xxhash64(F.lit("sample 42"), "npi"), "npi").take(500)
+    assert targeting.sample_exact(rows, 500).collect() == expected
+    stages = shuffle_reads(lambda: runtime.materialize(targeting.sample_exact(rows, 500)))
+    assert 500 <= max(map(max, stages)) < 1000
+    assert lowest_lots(rows, F.col("npi") + 2**62, 3).collect() == [(0,), (1,), (2,)]
 
 
 @pytest.mark.parametrize("block_size", [1, 20])
