@@ -15,6 +15,7 @@ from rxlantern.plans import (
     outreach,
     predictions,
     reporting,
+    rollover,
     segmentation,
     stages,
     steps,
@@ -24,16 +25,29 @@ from rxlantern.plans.run import STAGE_INPUTS, RunSettings, TargetingRun
 from rxlantern.runtime import build_session
 from rxlantern.sources import schemas
 from rxlantern.sources.extracts import import_extract
+from rxlantern.sources.provenance import InputChanged
 from rxlantern.sources.sinks import store_table
 from rxlantern.sources.stages import StageNotReady
 from rxlantern.sources.tables import InputTables
 from rxlantern.streaming import jobs, replay
 
-_JOB_MODULES = (stages, intake, upkeep, reporting, outreach, segmentation, drugs, predictions)
+_JOB_MODULES = (
+    stages,
+    intake,
+    upkeep,
+    rollover,
+    reporting,
+    outreach,
+    segmentation,
+    drugs,
+    predictions,
+    replay,
+    steps,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_JOB_MODULES, replay, steps)
+    for module in _JOB_MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
@@ -137,5 +151,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rxlantern").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
-    except (schemas.SchemaError, StageNotReady) as error:
+    except (schemas.SchemaError, StageNotReady, InputChanged) as error:
         raise SystemExit(f"rxlantern: {error}") from error

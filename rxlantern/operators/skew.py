@@ -23,7 +23,7 @@ def join_spread(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join of ``rows`` with a ``lookup`` that has few rows per key.
+    """An inner, left or semi join of ``rows`` with a ``lookup`` that has few rows per key.
 
     A lookup that ``pin`` held in memory is broadcast. Otherwise the rows of each hot key are dealt
     over several tasks by the hash of ``spread_by``, and its lookup rows are copied to each of them.

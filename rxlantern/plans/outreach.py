@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlantern.operators import scoring, similarity, targeting, winback
+from rxlantern.operators import field_force, scoring, similarity, targeting, trends, winback
 from rxlantern.operators.clustering import HIGH_PRIORITY
 from rxlantern.operators.profiles import IDENTITY_COLUMNS, RFM_COLUMNS
 from rxlantern.plans.dataset import SNAPSHOT_YEARS, ClaimsDataset
@@ -13,8 +13,13 @@ from rxlantern.sources.sinks import store_table
 
 def ranked_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five best prescribers of each territory and segment."""
-    final = ClaimsDataset(spark, data_dir).final(*IDENTITY_COLUMNS, "brand_sov")
-    return targeting.ranked_targets(final)
+    data = ClaimsDataset(spark, data_dir)
+    printed = ("last_name", "first_name", "state", "specialty", "brand_sov", "yoy_slope_pct")
+
+    def describe(targets: DataFrame) -> DataFrame:
+        return trends.name_trends(data.described(targets, printed))
+
+    return targeting.ranked_targets(data.segmented("territory"), describe=describe)
 
 
 def territory_call_plan(
@@ -42,6 +47,23 @@ def holdout_control_group(
     return store_table(assignment, f"{output_folder(spark, out_dir)}/control_group")
 
 
+def call_plan_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the visits made with those each segment should get, by year and territory."""
+    data = ClaimsDataset(spark, data_dir)
+    made = materialize(field_force.annual_visits(data.visits))
+    territories = data.profiles("territory").select("npi", "territory")
+    members = data.segmented_going_into(made).join(territories, "npi")
+    return field_force.plan_attainment(members, made, data.outreach_holdouts)
+
+
+def outreach_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what visits bring: the growth of the visited over that of the control group."""
+    data = ClaimsDataset(spark, data_dir)
+    holdouts, made = data.outreach_holdouts, field_force.annual_visits(data.visits)
+    members = data.segmented_going_into(holdouts)
+    return field_force.visit_lift(members, made, holdouts, data.annual_claims())
+
+
 def winback_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all lapsed high-volume prescribers with the spend expected back from them."""
     targets = winback.winback_targets(ClaimsDataset(spark, data_dir).scored(*IDENTITY_COLUMNS))
