@@ -47,10 +47,14 @@ _BAG = pa.list_(pa.struct({"subword": pa.int32(), "share": pa.float32()}))
 
 @dataclass(frozen=True)
 class Training:
-    """Up to ``max_documents`` labelled texts are drawn, and ``max_subwords`` get a vector."""
+    """Up to ``max_documents`` labelled texts are drawn, and ``max_subwords`` get a vector.
+
+    If their bags would hold over ``max_entries`` subwords in all, fewer of them are trained on.
+    """
 
     max_documents: int = 20_000
     max_subwords: int = 8192
+    max_entries: int = 3_000_000
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.05
@@ -65,6 +69,14 @@ class Bags(NamedTuple):
     subwords: np.ndarray
     shares: np.ndarray
 
+    def times(self, dense: np.ndarray, count: int) -> np.ndarray:
+        """The first ``count`` rows of the product with a dense matrix."""
+        terms = (self.shares * column.take(self.subwords) for column in dense.T)
+        return np.column_stack([np.bincount(self.rows, term, count) for term in terms])
+
+    def transposed(self) -> "Bags":
+        return Bags(self.subwords, self.rows, self.shares)
+
 
 @dataclass(frozen=True)
 class Subwords:
@@ -113,8 +125,7 @@ class ToxicityModel:
 
     def softmax(self, bags: Bags, count: int) -> np.ndarray:
         """Both steps are linear, so the weights can go before the mean, which is cheaper."""
-        per_subword = (self.vectors @ self.weights)[bags.subwords]
-        logits = _sum_by(bags.rows, bags.shares, per_subword, count) + self.bias
+        logits = bags.times(self.vectors @ self.weights, count) + self.bias
         powers = np.exp(logits - logits.max(axis=1, keepdims=True))
         return powers / powers.sum(axis=1, keepdims=True)
 
@@ -135,12 +146,15 @@ def fit_toxicity(
         .groupBy("text")
         .agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     )
-    subwords = _telling_subwords(examples, training.max_subwords)
+    subwords, uses = _telling_subwords(examples, training.max_subwords)
+    lot = F.xxhash64("text")
+    affordable = examples.where(lot / 2.0**64 + 0.5 <= training.max_entries / max(uses, 1))
     bag = map_texts(subwords.bags_as_lists, _BAG, "text").alias("bag")
-    table = examples.select(F.xxhash64("text").alias("order"), "label", bag).toArrow()
-    _, known, lists = (column.combine_chunks() for column in table.sort_by("order").columns)
-    columns = pc.list_parent_indices(lists), *lists.flatten().flatten()
-    return _train(subwords, Bags(*(c.to_numpy() for c in columns)), known.to_numpy(), training)
+    table = affordable.select(lot.alias("lot"), "label", bag).toArrow().sort_by("lot")
+    lists = table["bag"].combine_chunks()
+    numbers, shares = (field.to_numpy() for field in lists.flatten().flatten())
+    bags = Bags(pc.list_parent_indices(lists).to_numpy(), numbers.astype(np.intp), shares)
+    return _train(subwords, bags, table["label"].to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -188,8 +202,8 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([seen, *uses[:, seen]], schema=_USES)
 
 
-def _telling_subwords(examples: DataFrame, limit: int) -> Subwords:
-    """The buckets that, by a likelihood-ratio test, toxic texts use more than their share of."""
+def _telling_subwords(examples: DataFrame, limit: int) -> tuple[Subwords, int]:
+    """The buckets that toxic texts overuse, by a likelihood-ratio test, and all uses of these."""
     uses = materialize(
         map_batches(examples, _count_uses, _USES)
         .groupBy("bucket")
@@ -197,7 +211,7 @@ def _telling_subwords(examples: DataFrame, limit: int) -> Subwords:
     )
     toxic, clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
-        return Subwords(np.empty(0, np.int64))
+        return Subwords(np.empty(0, np.int64)), 0
 
     def surprise(side: str, total: int) -> Column:
         expected = F.expr("toxic + clean") * (total / (toxic + clean))
@@ -205,12 +219,13 @@ def _telling_subwords(examples: DataFrame, limit: int) -> Subwords:
 
     best = (
         uses.where(surprise("toxic", toxic) > 0)
-        .select("bucket", (2 * (surprise("toxic", toxic) + surprise("clean", clean))).alias("g"))
+        .withColumn("g", 2 * (surprise("toxic", toxic) + surprise("clean", clean)))
         .orderBy(F.desc("g"), "bucket")
         .take(limit)
     )
     chosen = best[:_MIN_SUBWORDS] + [row for row in best[_MIN_SUBWORDS:] if row.g >= _SIGNIFICANT]
-    return Subwords(np.array([row.bucket for row in chosen], np.int64))
+    buckets = np.array([row.bucket for row in chosen], np.int64)
+    return Subwords(buckets), sum(row.toxic + row.clean for row in chosen)
 
 
 def _train(subwords: Subwords, bags: Bags, labels: np.ndarray, training: Training) -> ToxicityModel:
@@ -231,7 +246,7 @@ def _train(subwords: Subwords, bags: Bags, labels: np.ndarray, training: Trainin
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in parameters]
     for step in range(1, training.steps + 1):
         errors = emphasis * (model.softmax(bags, len(labels)) - np.eye(2)[labels])
-        blame = _sum_by(bags.subwords, bags.shares, errors[bags.rows], len(vectors))
+        blame = bags.transposed().times(errors, len(vectors))
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         gradients = (
             blame @ weights.T + training.sparsity * vectors / (lengths + 1e-3),
@@ -244,8 +259,3 @@ def _train(subwords: Subwords, bags: Bags, labels: np.ndarray, training: Trainin
             square += 0.01 * (gradient**2 - square)
             part -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
     return model
-
-
-def _sum_by(groups: np.ndarray, shares: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The sum of ``shares`` times ``values`` in each of ``count`` groups."""
-    return np.column_stack([np.bincount(groups, shares * column, count) for column in values.T])
