@@ -7,7 +7,6 @@ them unchanged. One pass finds all seeds, and bounded-error matching runs only w
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlantern.llm.documents import doc_id
+from rxlantern.llm.shingles import text_parts
 from rxlantern.llm.workers import as_bytes, map_texts
 
 # Words are runs of ASCII letters and digits and of characters beyond ASCII. Only A to Z are folded.
@@ -97,9 +97,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     Every row is scanned by its whole text, also a repeated one or one without an id. A null text
     counts as empty. Other columns are ignored, and an empty table gives no rows.
     """
-    notices = tuple(notices)
-    _scanner(notices)
-    scan = map_texts(partial(_scan, notices), _SCAN, "text")
+    scan = map_texts(NoticeScanner(notices).scan_all, _SCAN, "text")
     fits = F.transform("matches", lambda match: 1 - match.edits / F.length(match.phrase))
     return (
         docs.select(doc_id(), scan.alias("scan"))
@@ -122,6 +120,9 @@ class NoticeScanner:
                 self._seeds.add_word(seed, [*self._seeds.get(seed, []), (verifier, end)])
         self._seeds.make_automaton()
 
+    def scan_all(self, texts: pa.StringArray) -> list[tuple[int, list[Match]]]:
+        return list(map(self.scan, as_bytes(texts)))
+
     def scan(self, text: bytes) -> tuple[int, list[Match]]:
         """The number of words of a UTF-8 text, and its matches."""
         plain = _plain(text)
@@ -151,7 +152,7 @@ class _Verifier:
         if not 0 <= notice.max_edits < len(self._phrase):
             raise ValueError(f"{notice.phrase!r} is too short for {notice.max_edits} edits")
         self._within = [
-            regex.compile(f"(?:{regex.escape(self._phrase)}){{e<={edits}}}").fullmatch
+            regex.compile(f"(?:{regex.escape(self._phrase)}){{e<={edits}}}")
             for edits in range(notice.max_edits + 1)
         ]
 
@@ -178,13 +179,15 @@ class _Verifier:
         starts = [at for at in around(expected) if at == 0 or plain[at - 1] == " "]
         ends = [at for at in around(expected + length) if at == len(plain) or plain[at] == " "]
         for start, end in product(starts, ends):
-            if self._within[-1](words := plain[start:end]):
-                edits = next(n for n, matches in enumerate(self._within) if matches(words))
+            if self._within[-1].fullmatch(words := plain[start:end]):
+                edits = next(n for n, bound in enumerate(self._within) if bound.fullmatch(words))
                 yield _Span(edits, start, end)
 
 
 def _plain(text: bytes) -> str:
-    return b" ".join(text.translate(_FOLDING).split()).decode()
+    """The folded words of a text, joined by single spaces."""
+    parts = (b" ".join(part.split()) for part in text_parts(text.translate(_FOLDING)))
+    return b" ".join(filter(None, parts)).decode()
 
 
 def _locate(text: bytes, found: list[tuple[Notice, _Span]]) -> Iterator[Match]:
@@ -196,10 +199,3 @@ def _locate(text: bytes, found: list[tuple[Notice, _Span]]) -> Iterator[Match]:
         first, last = plain_ends.searchsorted([span.start, span.end]).tolist()
         place = first, int(starts[first]), int(ends[last])
         yield Match(*place, notice.label, notice.phrase, span.edits)
-
-
-_scanner = lru_cache(maxsize=4)(NoticeScanner)
-
-
-def _scan(notices: tuple[Notice, ...], texts: pa.StringArray) -> list[tuple[int, list[Match]]]:
-    return list(map(_scanner(notices).scan, as_bytes(texts)))

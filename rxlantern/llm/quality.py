@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.llm.documents import doc_id
 from rxlantern.llm.labels import sample_labels, with_prediction
+from rxlantern.llm.shingles import text_parts
 from rxlantern.llm.workers import as_bytes, map_texts
 from rxlantern.operators.ranking import values_at_ranks
 from rxlantern.operators.sampling import lowest_lots
@@ -200,6 +201,14 @@ def _features(texts: pa.StringArray) -> pa.ListArray:
 
 
 def _measure(text: bytes) -> list[float]:
+    """A very long text has the mean of its parts' measures, weighted by their sizes."""
+    parts = list(text_parts(text))
+    if len(parts) == 1:
+        return _measure_part(text)
+    return np.average(list(map(_measure_part, parts)), 0, list(map(len, parts))).tolist()
+
+
+def _measure_part(text: bytes) -> list[float]:
     if not (words := text.split()):
         return [0.0] * (len(FEATURES) - len(SHARES))
     counts = Counter(words)

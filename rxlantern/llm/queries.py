@@ -141,7 +141,6 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"),
         "score",
-        "matches",
     )
 
 

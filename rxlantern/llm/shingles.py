@@ -15,18 +15,24 @@ SEED = 42
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def text_parts(text: bytes, part_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """A text in parts that end between words, so that a long one is never split at once."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + part_bytes):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
+
+
 def shingle_hashes(text: bytes, width: int, part_bytes: int = CHUNK_BYTES) -> Iterator[np.ndarray]:
     """The XXH64 of every ``width`` consecutive words, joined by spaces, one part at a time.
 
     Words lie between ASCII white space, and only A to Z are lower-cased. Fewer than ``width`` words
     are one shingle, and no words are none. Shingles that reach over the end of a part are included.
     """
-    words, start, any_full = [], 0, False
-    while start < len(text):
-        gap = _WHITE_SPACE.search(text, start + part_bytes)
-        end = gap.end() if gap else len(text)
-        words += text[start:end].lower().split()
-        start = end
+    words, any_full = [], False
+    for part in text_parts(text, part_bytes):
+        words += part.lower().split()
         if (count := len(words) - width + 1) > 0:
             shingles = map(b" ".join, zip(*(words[at:] for at in range(width)), strict=False))
             yield np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", count)

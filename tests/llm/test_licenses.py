@@ -67,7 +67,7 @@ def test_unusable_notices_are_refused():
 
 def test_exact_citations_in_the_corpus_equal_sql(spark, medium):
     found = queries.license_notices(spark, medium)
-    exact = found.drop("labels", "score", "matches")
+    exact = found.drop("labels", "score")
     assert_matches_sql(exact, queries.EXACT_CITATIONS_SQL, medium)
     rows = found.where("labels != '' OR n_base > 0").collect()
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
