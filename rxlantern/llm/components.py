@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxlantern.operators.skew import join_spread
 from rxlantern.runtime import materialize
 
 
@@ -11,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``left`` and ``right``. This is the alternating algorithm of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), which takes a logarithmic number
-    of rounds in practice and never adds to the number of edges. Edges point to the lower node, and
-    nothing is grouped by that end, so a root may have any number of children.
+    of rounds in practice and never adds to the number of edges. Edges point to the lower node. They
+    are never gathered by that end, so a root may have any number of children.
     """
     edges = materialize(
         links.where("left != right")
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         grandparents = lowest.toDF("parent", "grandparent")
         # Large star: every edge skips to the lowest parent of its parent.
         skipped = (
-            edges.join(grandparents, "parent", "left")
+            join_spread(edges, grandparents, ["parent"], "node", "left")
             .groupBy("node", F.coalesce("grandparent", "parent").alias("parent"))
             .agg(F.bool_or(F.col("grandparent").isNotNull()).alias("moved"))
         )
