@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code on the executors, a bounded amount of text at a time."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -22,6 +23,7 @@ from rxlantern.sources import files
 CHUNK_BYTES = 1 << 20
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -30,16 +32,20 @@ def ship_package(spark: SparkSession) -> None:
     A library that was itself imported from an archive has come with ``--py-files`` already.
     """
     package = Path(rxlantern.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied and package.is_dir():
+            path = files.qualified(spark, f"{output_folder(spark, None)}/rxlantern-workers.zip")
+            files.write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = files.qualified(spark, f"{output_folder(spark, None)}/rxlantern-workers.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def chunk_bounds(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterable[tuple[int, int]]:

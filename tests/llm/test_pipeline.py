@@ -4,6 +4,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from rxlantern.llm import documents as identity
+from rxlantern.llm.__main__ import main
 from tests.llm.corpus import ODD_ROWS, data_folder, in_order, prose, words
 from tests.llm.test_classifiers import INSULTS, insulting
 from tests.llm.test_packing import packed_ids, sequence_lengths
@@ -73,3 +74,9 @@ def test_a_list_too_long_to_broadcast_removes_the_same_rows(odd_docs, monkeypatc
     listed = odd_docs.where("doc_id = 1 OR text IS NULL").select(identity.doc_key())
     kept = identity.without_documents(odd_docs, listed).select("doc_id", "text").collect()
     assert in_order(kept) == in_order(r for r in ODD_ROWS if r[0] != 1 and r[1] is not None)
+
+
+def test_the_command_line_stores_a_jobs_files_and_result(spark, small, tmp_path):
+    main(["archived_pages", "--data", small, "--out", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/results/archived_pages")
+    assert stored.count() == spark.read.parquet(f"{tmp_path}/archives/index").count() > 0
