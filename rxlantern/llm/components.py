@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``left`` and ``right``. This is the alternating algorithm of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), which takes a logarithmic number
-    of rounds in practice and never adds to the number of edges. Edges point to the lower node. They
+    of passes in practice and never adds to the number of edges. Edges point to the lower node. They
     are never gathered by that end, so a root may have any number of children.
     """
     edges = materialize(

@@ -159,7 +159,7 @@ def drop_contaminated(
 def _seed_filter(tests: DataFrame, count: int) -> np.ndarray:
     """A Bloom filter with one hash: a seed's low bits pick a byte, its top three a bit of it."""
     slots = np.zeros(1 << min(count.bit_length() + _SPARE_SLOT_BITS, _MAX_SLOT_BITS), np.uint8)
-    # The bytes come to the driver eight at a time, so at most twice the filter's size is collected.
+    # Spark sets the bytes, eight to a row, so at most twice the filter's size is collected.
     words = (
         tests.groupBy(F.expr(f"(seed & {len(slots) - 1}) div 8"))
         .agg(F.expr("bit_or(shiftleft(1L, int((seed & 7) * 8 + shiftrightunsigned(seed, 61))))"))

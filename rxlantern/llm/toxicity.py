@@ -34,7 +34,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # In choosing n-grams, one text vouches for an n-gram only so many times.
 _MAX_USES_PER_TEXT = 6
 
-# N-grams are chosen from this G statistic on, which chance reaches about once in a million.
+# N-grams are chosen from this G statistic on, which chance reaches about once in a million. With
+# too few examples for that, the best few are.
 _SIGNIFICANT = 24.0
 _MIN_SUBWORDS = 64
 
@@ -53,7 +54,7 @@ class Training:
     """
 
     max_documents: int = 20_000
-    max_subwords: int = 8192
+    max_subwords: int = 65_535
     max_entries: int = 3_000_000
     dimensions: int = 16
     steps: int = 200
@@ -136,8 +137,8 @@ def fit_toxicity(
     """Learn from a bounded sample of ``labels`` (``doc_id``, and ``label`` 1 for toxic).
 
     Spark counts the n-grams and reduces each text to its shares of the chosen ones, and only these
-    come to the driver. Copies of a text count once. Labels of unknown documents are passed over,
-    and without any toxic example every text scores below one half.
+    are collected. Copies of a text count once. Labels of unknown documents are passed over, and
+    without any toxic example every text scores below one half.
     """
     drawn = sample_labels(labels, training.max_documents)
     examples = materialize(
@@ -217,13 +218,14 @@ def _telling_subwords(examples: DataFrame, limit: int) -> tuple[Subwords, int]:
         expected = F.expr("toxic + clean") * (total / (toxic + clean))
         return F.zeroifnull(F.col(side) * F.log(F.col(side) / expected))
 
-    best = (
+    ranked = (
         uses.where(surprise("toxic", toxic) > 0)
         .withColumn("g", 2 * (surprise("toxic", toxic) + surprise("clean", clean)))
         .orderBy(F.desc("g"), "bucket")
-        .take(limit)
     )
-    chosen = best[:_MIN_SUBWORDS] + [row for row in best[_MIN_SUBWORDS:] if row.g >= _SIGNIFICANT]
+    chosen = ranked.where(F.col("g") >= _SIGNIFICANT).take(limit)
+    if len(chosen) < _MIN_SUBWORDS:
+        chosen = ranked.take(min(_MIN_SUBWORDS, limit))
     buckets = np.array([row.bucket for row in chosen], np.int64)
     return Subwords(buckets), sum(row.toxic + row.clean for row in chosen)
 
