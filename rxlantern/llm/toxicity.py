@@ -50,7 +50,8 @@ _BAG = pa.list_(pa.struct({"subword": pa.int32(), "share": pa.float32()}))
 class Training:
     """Up to ``max_documents`` labelled texts are drawn, and ``max_subwords`` get a vector.
 
-    If their bags would hold over ``max_entries`` subwords in all, fewer of them are trained on.
+    A random part of them is trained on if their bags would hold over ``max_entries`` subwords in
+    all, or if repeated ids bring in more texts than were drawn.
     """
 
     max_documents: int = 20_000
@@ -149,7 +150,8 @@ def fit_toxicity(
     )
     subwords, uses = _telling_subwords(examples, training.max_subwords)
     lot = F.xxhash64("text")
-    affordable = examples.where(lot / 2.0**64 + 0.5 <= training.max_entries / max(uses, 1))
+    excess = max(uses / training.max_entries, examples.count() / training.max_documents)
+    affordable = examples.where((lot / 2.0**64 + 0.5) * excess <= 1)
     bag = map_texts(subwords.bags_as_lists, _BAG, "text").alias("bag")
     table = affordable.select(lot.alias("lot"), "label", bag).toArrow().sort_by("lot")
     lists = table["bag"].combine_chunks()

@@ -142,3 +142,11 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     unseen = [row for row in found if row.doc_id in range(250, 300)]
     assert all(row.predicted == (row.doc_id % 5 > 0) for row in unseen)
     assert quality.score_quality(no_docs, known).count() == 0
+
+
+@pytest.mark.parametrize("bound", [{"max_documents": 50}, {"max_entries": 2000}])
+def test_training_stays_within_its_bounds_when_two_ids_hold_all_texts(spark, monkeypatch, bound):
+    monkeypatch.setattr(toxicity, "_train", lambda subwords, bags, known, training: len(known))
+    rows = [(key % 2, insulting(key, INSULTS) if key % 2 else prose(key)) for key in range(400)]
+    known, training = labels(spark, [(0, 0), (1, 1)]), toxicity.Training(**bound)
+    assert 0 < toxicity.fit_toxicity(documents(spark, rows), known, training) < 80
