@@ -189,18 +189,29 @@ def _gram_buckets(folded: FoldedTexts) -> Iterator[tuple[int, np.ndarray]]:
             yield position, ((hashes >> 32 - _BUCKET_BITS) + 1) * whole
 
 
+def _capped_uses(folded: FoldedTexts) -> np.ndarray:
+    """Each use of a bucket as ``text << 32 | bucket``, up to the most that count in one text."""
+
+    def capped(parts: list[np.ndarray]) -> np.ndarray:
+        uses, most = np.sort(np.concatenate(parts)), _MAX_USES_PER_TEXT
+        return np.append(uses[:most], uses[most:][uses[most:] != uses[:-most]])
+
+    found = []
+    for position, buckets in _gram_buckets(folded):
+        places = np.flatnonzero(buckets != 0)
+        found.append(folded.rows_at(position + places) << 32 | buckets[places])
+        if sum(map(len, found[1:])) > max(len(found[0]), 1 << 21):
+            found = [capped(found)]
+    return capped(found)
+
+
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the clean and the toxic texts of each batch use each bucket."""
     for batch in batches:
         uses, labels = np.zeros((2, (1 << _BUCKET_BITS) + 1), np.int32), batch["label"].to_numpy()
         for start, end in chunk_bounds(batch["text"], 1 << 18):
-            folded, grams = FoldedTexts(batch["text"][start:end]), []
-            for position, buckets in _gram_buckets(folded):
-                places = np.flatnonzero(buckets != 0)
-                grams.append(folded.rows_at(position + places) << 32 | buckets[places])
-            entries, counts = np.unique(np.concatenate(grams), return_counts=True)
-            cells = labels[start + (entries >> 32)] * uses.shape[1] + (entries & 0xFFFFFFFF)
-            np.add.at(uses.ravel(), cells, np.minimum(counts, _MAX_USES_PER_TEXT, dtype=np.int32))
+            rows, buckets = np.divmod(_capped_uses(FoldedTexts(batch["text"][start:end])), 1 << 32)
+            np.add.at(uses.ravel(), labels[start + rows] * uses.shape[1] + buckets, np.int32(1))
         seen = np.flatnonzero((uses[0] | uses[1]) != 0).astype(np.int32)
         yield pa.record_batch([seen, *uses[:, seen]], schema=_USES)
 
