@@ -4,13 +4,14 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-PART_CHARS = 1 << 16
-
+_PART_CHARS = 1 << 16
+_MULTIPLIER = 0x9E3779B97F4A7C15
 _WHITE_SPACE = re.compile(r"\s")
 
 # No letter, digit or mark that takes part in words lies above the first four Unicode planes.
@@ -46,7 +47,7 @@ class FoldedTexts:
         """
         start, last = 0, len(self._joined) - 1
         while start < last:
-            end = _WHITE_SPACE.search(self._joined, min(start + PART_CHARS, last)).start()
+            end = _WHITE_SPACE.search(self._joined, min(start + _PART_CHARS, last)).start()
             encoded = self._joined[start : end + 1].encode("utf-32-le")
             yield start, _folding().take(np.frombuffer(encoded, "<u4"))
             start = end
@@ -54,3 +55,42 @@ class FoldedTexts:
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each position belongs to."""
         return self.bounds.searchsorted(positions, "right") - 1
+
+
+class Words(NamedTuple):
+    """The words of several texts, end to end, with each one's text and its characters in that."""
+
+    hashes: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def hashed_words(texts: pa.StringArray) -> Words:
+    """Hash all words at once, as differences of the running sum of a polynomial hash."""
+    folded, parts = FoldedTexts(texts), []
+    for position, chars in folded.parts():
+        edges = np.flatnonzero(np.diff(chars != 0))
+        before, last = edges[::2], edges[1::2]
+        powers, inverse_powers = _powers(max(len(chars), _PART_CHARS).bit_length())
+        running = np.cumsum(chars * powers[: len(chars)])
+        hashes = scramble((running[last] - running[before]) * inverse_powers[before])
+        parts.append((hashes, position + before, position + last))
+    hashes, starts, ends = map(np.concatenate, zip(*parts, strict=True))
+    rows = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(folded.bounds)))
+    return Words(hashes, rows, starts - folded.bounds[rows], ends - folded.bounds[rows])
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> list[np.ndarray]:
+    """The first ``2**bits`` powers of the multiplier and of its inverse, modulo ``2**64``."""
+    bases = _MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)
+    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of each number over all 64, one to one."""
+    mixed = values.astype(np.uint64)
+    for shift in (32, 29):
+        mixed = (mixed ^ mixed >> shift) * _MULTIPLIER
+    return mixed ^ mixed >> 32

@@ -8,7 +8,7 @@ all the substitutions, wherever they lie, so joining on seeds misses no overlap.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlantern.llm.characters import PART_CHARS, FoldedTexts
+from rxlantern.llm.characters import Words, hashed_words, scramble
 from rxlantern.llm.documents import doc_key, text_or_empty, without_documents
 from rxlantern.llm.workers import chunk_bounds, map_batches
 from rxlantern.operators.skew import join_spread
@@ -31,7 +31,7 @@ MAX_BROADCAST_WORDS = 2_000_000
 _SPARE_SLOT_BITS = 8
 _MAX_SLOT_BITS = 26
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
+_WINDOWS_PER_STEP = 1 << 14
 _WINDOW_FIELDS = {
     "position": pa.int64(),
     "start": pa.int64(),
@@ -70,7 +70,7 @@ class SpacedSeeds:
 
     def seeds(self, words: np.ndarray, width: int) -> np.ndarray:
         """The seed under each mask (rows) of the window at each position (columns)."""
-        windows, factors = len(words) - width + 1, _scramble(np.arange(width) + (width << 32)) | 1
+        windows, factors = len(words) - width + 1, scramble(np.arange(width) + (width << 32)) | 1
         sums = [
             sum(words[at : at + windows] * factors[at] for at in group)
             for group in self.groups(width)
@@ -169,15 +169,6 @@ def _seed_filter(tests: DataFrame, count: int) -> np.ndarray:
     return slots
 
 
-class _Words(NamedTuple):
-    """The words of several texts, end to end, with each one's text and characters in it."""
-
-    hashes: np.ndarray
-    rows: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-
 class _Choice(NamedTuple):
     """Seeds of windows of one width, each beside the number of its window's first word."""
 
@@ -186,7 +177,7 @@ class _Choice(NamedTuple):
     seeds: np.ndarray
 
 
-_Chooser = Callable[[_Words], Iterator[_Choice]]
+_Chooser = Callable[[Words], Iterator[_Choice]]
 
 
 def _seeded_windows(texts: DataFrame, key_type: pa.DataType, choose: _Chooser) -> DataFrame:
@@ -196,7 +187,8 @@ def _seeded_windows(texts: DataFrame, key_type: pa.DataType, choose: _Chooser) -
     return windows.withColumn("seed", F.explode("seeds")).drop("seeds")
 
 
-def _item_windows(scheme: SpacedSeeds, words: _Words) -> Iterator[_Choice]:
+def _item_windows(scheme: SpacedSeeds, words: Words) -> Iterator[_Choice]:
+    """All seeds of benchmark items. A short item is one window of its own width."""
     widths = np.minimum(np.bincount(words.rows), scheme.window)[words.rows]
     for width in np.unique(widths[widths >= scheme.min_words]).tolist():
         seeds = scheme.seeds(words.hashes, width)
@@ -205,9 +197,10 @@ def _item_windows(scheme: SpacedSeeds, words: _Words) -> Iterator[_Choice]:
 
 
 def _admitted_windows(
-    scheme: SpacedSeeds, widths: Sequence[int], admitted: Broadcast, words: _Words
+    scheme: SpacedSeeds, widths: Sequence[int], admitted: Broadcast, words: Words
 ) -> Iterator[_Choice]:
-    slots, step = admitted.value, PART_CHARS // 4
+    """The seeds of training texts that the ``_seed_filter`` lets through."""
+    slots, step = admitted.value, _WINDOWS_PER_STEP
     for width in widths:
         for first in range(0, len(words.hashes) - width + 1, step):
             seeds = scheme.seeds(words.hashes[first : first + step + width - 1], width)
@@ -220,9 +213,10 @@ def _admitted_windows(
 def _emit_windows(
     choose: _Chooser, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One row, with its words and chosen seeds, per window that lies within a single text."""
     for batch in batches:
         for start, end in chunk_bounds(batch["text"]):
-            words = _split(batch["text"][start:end])
+            words = hashed_words(batch["text"][start:end])
             for width, firsts, seeds in choose(words):
                 inside = np.flatnonzero(words.rows[firsts] == words.rows[firsts + width - 1])
                 if not len(inside):
@@ -243,32 +237,3 @@ def _emit_windows(
 
 def _lists(offsets: np.ndarray, hashes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(offsets, len(hashes)), hashes.view(np.int64))
-
-
-def _split(texts: pa.StringArray) -> _Words:
-    """Hash all words at once, as differences of the running sum of a polynomial hash."""
-    folded, parts = FoldedTexts(texts), []
-    for position, chars in folded.parts():
-        edges = np.flatnonzero(np.diff(chars != 0))
-        before, last = edges[::2], edges[1::2]
-        powers, inverse_powers = _powers(max(len(chars), PART_CHARS).bit_length())
-        running = np.cumsum(chars * powers[: len(chars)])
-        hashes = _scramble((running[last] - running[before]) * inverse_powers[before])
-        parts.append((hashes, position + before, position + last))
-    hashes, starts, ends = map(np.concatenate, zip(*parts, strict=True))
-    rows = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(folded.bounds)))
-    return _Words(hashes, rows, starts - folded.bounds[rows], ends - folded.bounds[rows])
-
-
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> list[np.ndarray]:
-    """The first ``2**bits`` powers of the multiplier and of its inverse, modulo ``2**64``."""
-    bases = _MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)
-    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    mixed = values.astype(np.uint64)
-    for shift in (32, 29):
-        mixed = (mixed ^ mixed >> shift) * _MULTIPLIER
-    return mixed ^ mixed >> 32
