@@ -26,7 +26,7 @@ def top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the ten states with the highest drug spend, with prescribers, claims and mean score."""
     report = reports.top_states(ClaimsDataset(spark, data_dir).scored("state"))
-    return _export(materialize(report.ordered()), out_dir, "top_states")
+    return _export(pin(report.ordered()), out_dir, "top_states")
 
 
 def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def brand_generic_share(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save the brand and generic share of voice of each territory."""
-    return _export(materialize(share_of_voice(spark, data_dir)), out_dir, "brand_generic_share")
+    return _export(pin(share_of_voice(spark, data_dir)), out_dir, "brand_generic_share")
 
 
 def specialty_by_territory(
@@ -48,7 +48,7 @@ def specialty_by_territory(
     """Save the three core specialties broken down by territory."""
     scored = ClaimsDataset(spark, data_dir).scored("territory", "specialty")
     report = reports.specialty_by_territory(scored)
-    return _export(materialize(report.ordered()), out_dir, "specialty_by_territory")
+    return _export(pin(report.ordered()), out_dir, "specialty_by_territory")
 
 
 def top_dormant_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:

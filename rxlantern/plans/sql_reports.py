@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxlantern.operators import reports
 from rxlantern.operators.reports import Report
-from rxlantern.runtime import in_parallel, materialize
+from rxlantern.runtime import in_parallel, pin
 from rxlantern.sources import files
 from rxlantern.sources.sinks import write_csv
 
@@ -84,9 +84,11 @@ def answer_standard_reports(spark: SparkSession, folder: str) -> DataFrame:
 def _answer(spark: SparkSession, standard: _StandardReport, folder: str) -> DataFrame:
     name = standard.build.__name__
     report = standard.build(spark.table(standard.table))
-    rows = materialize(report.ordered().withColumn("report", F.lit(name)))
+    rows = pin(report.ordered())
     if standard.saved:
-        write_csv(rows.drop("report"), f"{folder}/{name}")
+        write_csv(rows, f"{folder}/{name}")
     row_no = F.row_number().over(Window.partitionBy("report").orderBy(*report.order))
-    digest = rows.select("report", row_no, *map(F.expr, standard.digest))
+    # Spark would fold a plain literal away, and then warn of a window without partitions.
+    named = rows.withColumn("report", F.explode(F.lit([name])))
+    digest = named.select("report", row_no, *map(F.expr, standard.digest))
     return digest.toDF("report", "row_no", "subject", "detail", "claims", "measure")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlantern.runtime import pin
+from rxlantern.runtime import materialize
 
 # Up to this many keys are handed to the scan, which skips the row groups and pages without them.
 MAX_PUSHED_KEYS = 1000
@@ -17,13 +17,15 @@ class KeyFilter:
 
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
-        self._keys = pin(rows.select(column).dropna().distinct())
+        self._keys = rows.select(column).dropna()
         self._few = [key for (key,) in self._keys.take(MAX_PUSHED_KEYS + 1)]
-        if self._keys.isLocal() or self._keys.count() <= MAX_BROADCAST_KEYS:
-            self._keys = F.broadcast(self._keys)
+        if len(self._few) > MAX_PUSHED_KEYS:
+            self._keys = materialize(self._keys.distinct())
+            if self._keys.count() <= MAX_BROADCAST_KEYS:
+                self._keys = F.broadcast(self._keys)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         if len(self._few) > MAX_PUSHED_KEYS:
             return rows.join(self._keys, self.column, "left_semi").select(*rows.columns)
-        listed = ", ".join(f"{key:d}L" for key in self._few)
+        listed = ", ".join(f"{key:d}L" for key in sorted(set(self._few)))
         return rows.where(f"{self.column} IN ({listed})" if listed else "false")

@@ -32,7 +32,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Sorted rows stay sorted when the files are read in name order. A small report is one file.
     """
     numbers = {name: plain_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    writer = rows.withColumns(numbers).write.mode("overwrite")
+    laid_out = rows.coalesce(1) if rows.isLocal() else rows
+    writer = laid_out.withColumns(numbers).write.mode("overwrite")
     writer.options(nullValue="", emptyValue="", **_CSV_DIALECT).csv(path)
 
 
