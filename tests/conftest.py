@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from rxlantern import runtime
 from rxlantern.runtime import SESSION_SETTINGS
 from tests import building
+from tests.events import logged_events
 
 # Tests run thousands of tiny queries, which never repay the JVM's optimising compiler.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -60,21 +62,15 @@ def nothing_is_small(uncoalesced, monkeypatch):
 
 
 @pytest.fixture
-def shuffle_reads(spark) -> Callable[[Callable], list[list[int]]]:
+def shuffle_reads(spark, tmp_path_factory) -> Callable[[Callable], list[list[int]]]:
     """Runs an action and returns, for each of its stages, the shuffled rows that each task read."""
-    context = spark.sparkContext._jsc.sc()
-
-    def rows_read(stage: int) -> list[int]:
-        tasks = context.statusStore().taskList(stage, 0, 1000)
-        metrics = (tasks.apply(at).taskMetrics().get() for at in range(tasks.size()))
-        return [task.shuffleReadMetrics().recordsRead() for task in metrics]
 
     def measure(action: Callable) -> list[list[int]]:
-        first = int(context.dagScheduler().nextStageId())
-        action()
-        context.listenerBus().waitUntilEmpty()
-        stages = map(rows_read, range(first, int(context.dagScheduler().nextStageId())))
-        return [tasks for tasks in stages if any(tasks)]
+        stages = defaultdict(list)
+        for event in logged_events(spark, tmp_path_factory.mktemp("events"), action):
+            if read := event.get("Task Metrics", {}).get("Shuffle Read Metrics"):
+                stages[event["Stage ID"]].append(read["Total Records Read"])
+        return [tasks for tasks in stages.values() if any(tasks)]
 
     return measure
 
