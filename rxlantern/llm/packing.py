@@ -152,14 +152,20 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, packer: Packer = Packer()) ->
     return map_batches(rows, partial(_pack_partition, vocabulary, packer), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence, for a trainer: its ``ids``, unpadded, and its pieces' ``offsets``."""
+def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """One row per sequence, for a trainer: its ``ids``, ``n_tokens`` and its pieces' ``offsets``.
+
+    The ids are padded to ``capacity`` unless there is a power of two of them, which batches well.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    size = F.expr(f"int(if(bit_count(n_tokens) = 1, n_tokens, greatest(n_tokens, {capacity})))")
+    padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
+    padded = F.rpad(joined, size * ID_TYPE.itemsize, padding).alias("ids")
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order)
-        .select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets"))
+        .agg(in_order, F.sum("length").alias("n_tokens"))
+        .select("sequence_id", padded, "n_tokens", F.col("pieces.offset").alias("offsets"))
     )
 
 

@@ -12,6 +12,7 @@ from rxlantern.llm import packing, queries
 from rxlantern.llm.packing import Packer, balanced_windows, multiway_difference
 from rxlantern.llm.tables import read_vocabulary
 from rxlantern.llm.tokenizing import ID_TYPE
+from rxlantern.runtime import literal_table
 from tests.llm.corpus import ODD_ROWS, texts_of
 from tests.llm.test_token_files import ids_of
 
@@ -91,8 +92,17 @@ def test_odd_rows_are_all_packed_and_assembled(odd_docs, no_docs):
     pieces = packing.pack(odd_docs, vocabulary)
     assert max(sequence_lengths(pieces.drop("ids").collect())) <= 1024
     sequences = packing.assemble_sequences(pieces).collect()
-    found = np.frombuffer(b"".join(sequence.ids for sequence in sequences), ID_TYPE)
+    found = np.concatenate([np.frombuffer(row.ids, ID_TYPE, row.n_tokens) for row in sequences])
     expected = np.concatenate([packed_ids(text) for _, text in ODD_ROWS])
     assert np.array_equal(np.sort(found), np.sort(expected))
     assert all(sequence.offsets[0] == 0 for sequence in sequences)
     assert packing.pack(no_docs, vocabulary).count() == 0
+
+
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    placed = [(1, 2, [7]), (1, 0, [5, 6]), (2, 0, [1, 2, 3, 4])]
+    rows = [(key, at, len(ids), np.array(ids, ID_TYPE).tobytes()) for key, at, ids in placed]
+    pieces = literal_table(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    sequences = sorted(packing.assemble_sequences(pieces, capacity=8, pad_id=9).collect())
+    found = [(np.frombuffer(row.ids, ID_TYPE).tolist(), row.offsets) for row in sequences]
+    assert found == [([5, 6, 7, 9, 9, 9, 9, 9], [0, 2]), ([1, 2, 3, 4], [0])]
