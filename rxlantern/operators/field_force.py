@@ -1,25 +1,29 @@
 """What the representatives' visits amount to: against the plan, and against the control group.
 
-Both operators take ``members``: the prescribers of each ``year`` with the scores and ``segment``
+The operators take ``members``: the prescribers of each ``year`` with the scores and ``segment``
 that they had at the end of the year before. Visits and claims are summed per prescriber and year
 before they are joined, so one prescriber may hold any share of either.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlantern.operators.clustering import HIGH_PRIORITY
 from rxlantern.operators.targeting import VISITS_PER_YEAR, visits_due
 from rxlantern.operators.winback import is_winback_candidate
 
 _KEYS = ["npi", "year"]
 
+# The fewest visits a year in each band of the response curve.
+VISIT_BANDS = (0, 1, 2, 3, 6, 12)
 
-def annual_visits(visits: DataFrame) -> DataFrame:
+
+def annual_visits(visits: DataFrame, *by: str) -> DataFrame:
     """The distinct ``visits`` per calendar year and provider number, which may be null."""
-    once = visits.select("visit_id", "npi", F.year("visited_at").alias("year")).distinct()
-    return once.groupBy(*_KEYS).agg(F.count("*").alias("visits"))
+    once = visits.select("visit_id", "npi", F.year("visited_at").alias("year"), *by).distinct()
+    return once.groupBy(*_KEYS, *by).agg(F.count("*").alias("visits"))
 
 
 def _with_held_back(members: DataFrame, holdouts: DataFrame) -> DataFrame:
@@ -27,6 +31,18 @@ def _with_held_back(members: DataFrame, holdouts: DataFrame) -> DataFrame:
     return members.join(listed, _KEYS, "left").fillna(False, "held_back")
 
 
+def _with_outcomes(members: DataFrame, made: DataFrame, annual: DataFrame) -> DataFrame:
+    """Add the year's ``visits``, and the ``change`` of claims from the year before."""
+    parts = "stack(2, year, annual_claims, try_add(year, 1), -annual_claims) AS (year, part)"
+    changes = annual.selectExpr("npi", parts).groupBy(*_KEYS).agg(F.sum("part").alias("change"))
+    joined = members.join(made, _KEYS, "left").join(changes, _KEYS, "left")
+    return joined.fillna(0, ["visits", "change"])
+
+
+def _variance_of_mean(values: Column) -> Column:
+    return F.try_divide(F.var_samp(values), F.count(values))
+
+
 def plan_attainment(
     members: DataFrame,
     made: DataFrame,
@@ -69,24 +85,10 @@ def visit_lift(
     One row per year and segment, with Welch's standard error. Controls stay controls even if they
     were visited, since leaving out those whom a representative chose to see would bias the rest.
     """
-    changes = (
-        annual.selectExpr(
-            "npi", "stack(2, year, annual_claims, try_add(year, 1), -annual_claims) AS (year, part)"
-        )
-        .groupBy(*_KEYS)
-        .agg(F.sum("part").alias("change"))
-    )
-    change = F.zeroifnull("change")
-    visited = F.when(~F.col("held_back") & (F.col("visits") > 0), change)
-    control = F.when(F.col("held_back"), change)
-
-    def variance_of_mean(group: Column) -> Column:
-        return F.try_divide(F.var_samp(group), F.count(group))
-
+    visited = F.when(~F.col("held_back") & (F.col("visits") > 0), F.col("change"))
+    control = F.when(F.col("held_back"), F.col("change"))
     return (
-        _with_held_back(members, holdouts)
-        .join(made, _KEYS, "left")
-        .join(changes, _KEYS, "left")
+        _with_outcomes(_with_held_back(members, holdouts), made, annual)
         .groupBy("year", "segment")
         .agg(
             F.count(visited).alias("visited"),
@@ -94,6 +96,52 @@ def visit_lift(
             F.avg(visited).alias("visited_change"),
             F.avg(control).alias("control_change"),
             (F.avg(visited) - F.avg(control)).alias("lift"),
-            F.sqrt(variance_of_mean(visited) + variance_of_mean(control)).alias("standard_error"),
+            F.sqrt(_variance_of_mean(visited) + _variance_of_mean(control)).alias("standard_error"),
+        )
+    )
+
+
+def visit_response(
+    members: DataFrame, made: DataFrame, annual: DataFrame, bands: Sequence[int] = VISIT_BANDS
+) -> DataFrame:
+    """The mean change of ``annual`` claims per year, segment and band of visits.
+
+    It shows where further visits stop going with further growth. Representatives choose whom they
+    see, so unlike ``visit_lift`` it is no measure of cause.
+    """
+    reached_bands = F.filter(F.lit(list(bands)), lambda least: least <= F.col("visits"))
+    return (
+        _with_outcomes(members, made, annual)
+        .groupBy("year", "segment", F.array_max(reached_bands).alias("min_visits"))
+        .agg(
+            F.count("*").alias("prescribers"),
+            F.sum("visits").alias("visits"),
+            F.avg("change").alias("mean_change"),
+            F.sqrt(_variance_of_mean(F.col("change"))).alias("standard_error"),
+        )
+    )
+
+
+def rep_scorecard(members: DataFrame, made: DataFrame, holdouts: DataFrame) -> DataFrame:
+    """Where each representative's ``annual_visits`` by ``rep_id`` went in each year.
+
+    ``control_visits`` went to the control group and weaken the measurement of lift.
+    ``unscored_visits`` went to no member. Visits without a representative share one row a year.
+    """
+
+    def visits_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("visits")).otherwise(0))
+
+    segments = members.select(*_KEYS, "segment")
+    return (
+        _with_held_back(made.join(segments, _KEYS, "left"), holdouts)
+        .groupBy("rep_id", "year")
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.count("npi").alias("prescribers"),
+            visits_where(F.col("segment") == HIGH_PRIORITY).alias("priority_visits"),
+            visits_where(F.col("held_back")).alias("control_visits"),
+            visits_where(F.col("segment").isNull()).alias("unscored_visits"),
         )
+        .withColumn("priority_share", F.expr("priority_visits / visits"))
     )

@@ -64,6 +64,20 @@ def outreach_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_force.visit_lift(members, made, holdouts, data.annual_claims())
 
 
+def visit_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how claims change with the number of visits, to review each segment's cadence."""
+    data = ClaimsDataset(spark, data_dir)
+    made = materialize(field_force.annual_visits(data.visits))
+    return field_force.visit_response(data.segmented_going_into(made), made, data.annual_claims())
+
+
+def rep_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each representative keeps to the targets and stays off the control group."""
+    data = ClaimsDataset(spark, data_dir)
+    made = materialize(field_force.annual_visits(data.visits, "rep_id"))
+    return field_force.rep_scorecard(data.segmented_going_into(made), made, data.outreach_holdouts)
+
+
 def winback_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all lapsed high-volume prescribers with the spend expected back from them."""
     targets = winback.winback_targets(ClaimsDataset(spark, data_dir).scored(*IDENTITY_COLUMNS))

@@ -94,10 +94,10 @@ def change(change_id, change_type, day, row: dict | int) -> dict:
     return {**content, "change_id": change_id, "change_type": change_type, "changed_at": moment}
 
 
-def visit(visit_id, npi, year) -> dict:
+def visit(visit_id, npi, year, rep_id=1) -> dict:
     """A visit in the last moment of a year."""
     moment = datetime(year, 12, 31, 23, 59, 59, 999_999)
-    return {"visit_id": visit_id, "npi": npi, "visited_at": moment}
+    return {"visit_id": visit_id, "npi": npi, "rep_id": rep_id, "visited_at": moment}
 
 
 def holdout(holdout_id, npi, year) -> dict:

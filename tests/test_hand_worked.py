@@ -87,9 +87,23 @@ OF_CAREERS = {
         (2022, "South", GROWTH, 2, 1, 6, 1, 0, 0.0),
         (2022, None, None, 0, 0, 0, 2, 0, None),
     ],
+    "visit_response": [
+        (2020, HIGH, 0, 1, 0, -10.0, None),
+        (2020, HIGH, 1, 1, 1, -40.0, None),
+        (2020, GROWTH, 0, 2, 0, -2.0, 0.0),
+        (2022, HIGH, 0, 1, 0, -30.0, None),
+        (2022, HIGH, 12, 1, 13, 40.0, None),
+        (2022, GROWTH, 0, 1, 0, 1.0, None),
+        (2022, GROWTH, 1, 1, 1, 0.0, None),
+    ],
+    "rep_scorecard": [
+        (1, 2022, 15, 2, 13, 1, 1, 13 / 15),
+        (None, 2022, 1, 1, 0, 0, 1, 0.0),
+        (1, 2020, 1, 1, 1, 0, 0, 1.0),
+    ],
 }
 VISITS = [visit(number, 1, 2022) for number in (*range(13), 0)]
-VISITS += [visit(20, 3, 2022), visit(21, None, 2022), visit(22, 9, 2022), visit(23, 2, 2020)]
+VISITS += [visit(20, 3, 2022), visit(21, None, 2022), visit(22, 9, 2022, None), visit(23, 2, 2020)]
 HOLDOUTS = [holdout(1, 3, 2022), holdout(2, 3, 2022), holdout(3, 3, 2020), holdout(4, 4, 2020)]
 
 DIRTY_CLAIMS = [
