@@ -150,7 +150,7 @@ class TargetingRun:
     def _build_clean(self, tables: InputTables, path: str) -> dict:
         """The funnel has a narrow scan of its own, as observing raw rows would block pushdown."""
         written = Observation()
-        clean = cleaning.clean_claims(tables.raw_claims, tables).observe(
+        clean = cleaning.clean_claims(tables.raw_claims_on_all_cores(), tables).observe(
             written, F.count_if(F.expr(quality.UNKNOWN_SPECIALTY)).alias("unknown")
         )
         _, funnel = in_parallel(

@@ -30,6 +30,13 @@ def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in reversed(system.globStatus(pattern) or []))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file; 0 for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:
     """The number of files and bytes below a folder."""
     system, location = _locate(spark, folder)

@@ -11,6 +11,9 @@ from rxlantern.sources import files, schemas
 
 _CLEANING_TABLES = ("raw_claims", "specialty_synonyms", "drug_catalog", "state_territories")
 
+# A lone Parquet file of such a size is worth sharing out, but usually has just one row group.
+_UNSPLITTABLE_BYTES = range(2 << 20, 64 << 20)
+
 
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet with a declared schema, after checking that the table really has it.
@@ -72,6 +75,13 @@ class InputTables:
         in_parallel(self.spark, *(partial(getattr, self, table) for table in _CLEANING_TABLES))
         return self
 
+    def raw_claims_on_all_cores(self) -> DataFrame:
+        """The raw claims for costly work on each row. Only one small file is ever shuffled."""
+        raw = self.raw_claims
+        if files.file_size(self.spark, self.path("raw_claims")) not in _UNSPLITTABLE_BYTES:
+            return raw
+        return raw.repartition(self.spark.sparkContext.defaultParallelism, "row_id")
+
     def fingerprint(self, *tables: str) -> str:
         """A digest that changes when a file of one of the tables does."""
         return files.fingerprint(self.spark, [self.path(table) for table in tables])

@@ -18,7 +18,7 @@ from rxlantern.operators.skew import join_spread
 from rxlantern.plans.dataset import ClaimsDataset
 from rxlantern.plans.sql import statement
 from rxlantern.plans.stores import ClaimLedger, ScoreBook
-from rxlantern.sources import key_filter
+from rxlantern.sources import key_filter, tables
 from tests.building import claim, data_folder
 from tests.comparing import assert_matches_sql
 
@@ -159,3 +159,10 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward, nothing_is_small, j
     result = JOBS[job](spark, awkward)
     assert not re.search("Broadcast|Cartesian", plan_of(result))
     assert_matches_sql(result, statement(job), awkward)
+
+
+def test_one_small_file_is_cleaned_on_all_cores_with_the_same_result(spark, awkward, monkeypatch):
+    monkeypatch.setattr(tables, "_UNSPLITTABLE_BYTES", range(1, 1 << 20))
+    clean = JOBS["clean_claims"](spark, awkward)
+    assert len(clean.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert_matches_sql(clean, statement("clean_claims"), awkward)
