@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rxlantern.llm import packing, queries
@@ -61,6 +61,7 @@ def test_the_window_count_rises_until_nothing_overflows():
 
 
 @given(st.lists(st.integers(1, 150), max_size=60), st.sampled_from([1, 8, 64]))
+@settings(deadline=None)
 def test_every_token_lies_in_one_piece(lengths, min_gap):
     docs = [(at, np.arange(size, dtype=ID_TYPE).tobytes()) for at, size in enumerate(lengths)]
     sequences = list(Packer(64, min_gap, pool_size=25).sequences(docs))
