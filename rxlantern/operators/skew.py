@@ -1,12 +1,11 @@
 """Joins in which one key may hold any share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlantern.runtime import MAX_LOOKUP_ROWS, literal_table, materialize, shuffle_partitions
+from rxlantern.runtime import MAX_LOOKUP_ROWS, materialize, pin, shuffle_partitions
 
 # A key is hot if it alone would fill this part of an average partition.
 _HOT_SHARE = 0.5
@@ -51,11 +50,8 @@ def join_spread(
 
 def _hot_keys(sizes: DataFrame) -> DataFrame | None:
     """The hot keys with the number of parts for each. There are at most two per partition."""
-    spark = sizes.sparkSession
     total = sizes.agg(F.sum("count")).first()[0] or 0
-    parts = min(shuffle_partitions(spark) / _HOT_SHARE, MAX_LOOKUP_ROWS)
-    rows_per_salt = max(total / parts, _MIN_ROWS_PER_SALT)
-    hot = sizes.where(F.col("count") > rows_per_salt)
-    salts = [(key.asDict(True), math.ceil(count / rows_per_salt)) for key, count in hot.collect()]
-    schema = hot.withColumnRenamed("count", "_salts").schema.toDDL()
-    return literal_table(spark, salts, schema) if salts else None
+    parts = min(shuffle_partitions(sizes.sparkSession) / _HOT_SHARE, MAX_LOOKUP_ROWS)
+    salts = F.ceil(F.col("count") / max(total / parts, _MIN_ROWS_PER_SALT))
+    hot = pin(sizes.select("_hot_key", salts.alias("_salts")).where("_salts > 1"))
+    return hot if hot.isLocal() and not hot.isEmpty() else None
