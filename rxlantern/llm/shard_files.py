@@ -62,6 +62,11 @@ def create(folder: str, name: str) -> BinaryIO:
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
+def open_from_start(folder: str, name: str) -> BinaryIO:
+    system, path = _locate(folder, name)
+    return system.open_input_stream(path, compression=None, buffer_size=8 << 20)
+
+
 def open_for_ranges(folder: str, name: str) -> NativeFile:
     system, path = _locate(folder, name)
     return system.open_input_file(path)

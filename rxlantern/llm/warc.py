@@ -1,30 +1,26 @@
 """Web archives (WARC 1.1) with an index, from which chosen records are read by byte range.
 
 Every record is a gzip member of its own, as is usual, so it can be read alone. The index is a
-Parquet table with each record's file, offset, length, URL and digest. To read, filter the index
-and pass what is left to ``read_records``; no archive is ever scanned.
+table with each record's file, offset, length, URL and digest. It is made while writing, or by one
+pass over the archives of another tool. To read, filter the index and pass what is left to
+``read_records`` or ``read_pages``, which scan no archive.
 """
 
-import base64
-import hashlib
-import string
-import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlantern.llm import shard_files
+from rxlantern.llm import shard_files, warc_format
 from rxlantern.llm.shard_files import CorruptData
+from rxlantern.llm.warc_format import Record
 from rxlantern.llm.workers import batch_of, chunk_bounds, map_batches
 from rxlantern.operators.skew import join_spread
 from rxlantern.runtime import materialize
@@ -34,9 +30,8 @@ from rxlantern.sources import files
 MAX_BROADCAST_BYTES = 32 << 20
 
 _BYTES_PER_READER = 32 << 20
-_GZIP = 16 + zlib.MAX_WBITS
-_BLANK_LINE = b"\r\n\r\n"
-_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_ENTRIES_PER_BATCH = 10_000
+_SUFFIX = ".warc.gz"
 
 _INDEX = pa.schema(
     {
@@ -106,6 +101,22 @@ def write_archives(
     return shard_files.commit_index(entries, folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all ``.warc.gz`` files below a folder, such as a crawl's, which is left untouched.
+
+    The files are dealt over the executors and streamed. Records of every type are listed, with
+    nulls for what they do not state. A folder without archives gives an empty index. A file that is
+    damaged, cut short or not compressed record by record stops the job with ``CorruptData``.
+    """
+    folder = files.qualified(spark, folder)
+    listing = spark.read.load(
+        folder, "binaryFile", pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True
+    )
+    names = listing.select(F.substr("path", F.lit(len(folder.rstrip("/")) + 2)).alias("file"))
+    dealt = names.repartition(max(names.count(), 1))
+    return materialize(map_batches(dealt, partial(_scan_files, folder), _INDEX))
+
+
 def read_records(
     selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_read: int = 4 << 20
 ) -> DataFrame:
@@ -113,14 +124,35 @@ def read_records(
 
     The columns come from the archives: ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_digest``, ``payload_bytes`` and ``payload``. A revisit has the digest and size of the
-    full payload, but a null ``payload``; the response with its digest holds that. A record that is
-    damaged, or does not match its digest, stops the job with ``CorruptData``.
+    full payload, but a null ``payload``; ``read_pages`` fills that in. A record that is damaged, or
+    does not match its digest, stops the job with ``CorruptData``.
     """
     extents = shard_files.in_reading_order(selected.select(*Extent._fields), _BYTES_PER_READER)
     folder = files.qualified(selected.sparkSession, folder)
     return map_batches(extents, partial(_read_extents, folder, max_gap, max_read), _RECORDS)
 
 
+def read_pages(selected: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """The ``read_records`` of the ``selected`` rows, in which revisits have their payload too.
+
+    It comes from a response with the same digest anywhere in ``index``, selected or not, and stays
+    null if there is none. That response is read once, however many records revisit it.
+    """
+    is_revisit, digest = F.col("record_type") == "revisit", "payload_digest"
+    wanted = materialize(selected.where(is_revisit).groupBy(digest).count())
+    responses = materialize(
+        index.where("record_type = 'response'")
+        .groupBy(digest)
+        .agg(F.min(F.struct(*Extent._fields)).alias("extent"))
+        .join(wanted, digest, "left_semi")
+        .select("extent.*")
+    )
+    payloads = read_records(responses, folder).select(digest, "payload")
+    revisits = read_records(selected.where(is_revisit), folder).drop("payload")
+    filled = join_spread(revisits, payloads, [digest], F.struct("page_id", "url"), "left", wanted)
+    return read_records(selected.where(~is_revisit), folder).unionByName(filled)
+
+
 def coalesce_reads(
     extents: Iterable[Extent], max_gap: int, max_read: int
 ) -> Iterator[list[Extent]]:
@@ -160,78 +192,51 @@ def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
     return joined.select(*rows.columns, F.when(revisits, F.col("original")).alias("original"))
 
 
+def _in_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield batch_of(batch, _INDEX)
+
+
+def _entry(extent: Extent, record: Record) -> tuple:
+    return *extent, record.url, record.payload_digest, record.record_type, record.page_id
+
+
 def _write_files(
     folder: str, options: ArchiveOptions, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pages = (
+    def fill_file(name: str, pages: Iterable[dict]) -> Iterator[tuple]:
+        with shard_files.create(folder, name) as file:
+            for page in pages:
+                record, member = warc_format.pack(page, date, options.compression_level)
+                extent = Extent(name, file.tell(), len(member))
+                file.write(member)
+                yield _entry(extent, record)
+                if extent.end >= options.file_bytes:
+                    break
+
+    waiting = (
         page
         for batch in batches
         for start, end in chunk_bounds(batch["payload"])
         for page in batch[start:end].to_pylist()
     )
-    for first in pages:
-        name, entries = shard_files.new_name(".warc.gz"), []
-        with shard_files.create(folder, name) as file:
-            for page in chain([first], pages):
-                fields, block = _describe(page, date)
-                packer = zlib.compressobj(options.compression_level, wbits=_GZIP)
-                record = _head("WARC/1.1", fields) + block + _BLANK_LINE
-                member = packer.compress(record) + packer.flush()
-                about = fields["WARC-Target-URI"], _bare_digest(fields), fields["WARC-Type"]
-                entries.append((name, file.tell(), len(member), *about, page["page_id"]))
-                file.write(member)
-                if file.tell() >= options.file_bytes:
-                    break
-        yield batch_of(entries, _INDEX)
-
-
-def _describe(page: dict, date: str) -> tuple[dict, bytes]:
-    """The header fields and the block of a page's record."""
-    payload, original = page["payload"], page["original"]
-    digest = _digest(payload)
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
-    fields = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, digest, date),
-        "WARC-Date": date,
-        "WARC-Target-URI": _target(page["url"]),
-        "WARC-Payload-Digest": f"sha1:{digest}",
-        "Page-ID": page["page_id"],
-    }
-    if original:
-        fields |= {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, digest, date),
-            "WARC-Refers-To-Target-URI": _target(original["url"]),
-            "WARC-Refers-To-Date": date,
-            "Refers-To-Page-ID": original["page_id"],
-        }
-    content = {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    return fields | content, block
-
-
-def _digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    for first in waiting:
+        yield from _in_batches(fill_file(shard_files.new_name(_SUFFIX), chain([first], waiting)))
 
 
-def _bare_digest(fields: dict) -> str:
-    return fields["WARC-Payload-Digest"].removeprefix("sha1:")
+def _scan_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_file(name: str) -> Iterator[tuple]:
+        offset = 0
+        with shard_files.open_from_start(folder, name) as file:
+            try:
+                for record, length in warc_format.scan(file):
+                    yield _entry(Extent(name, offset, length), record)
+                    offset += length
+            except warc_format.DAMAGE as error:
+                raise CorruptData(f"{name} at byte {offset}: {error}") from error
 
-
-def _target(url: str | None) -> str:
-    return quote(url or "about:blank", safe=string.punctuation)
-
-
-def _record_id(page: dict, digest: str, date: str) -> str:
-    """An id that the task writing a revisit can work out for the response too."""
-    name = repr((page["page_id"], page["url"], digest, date))
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
-
-
-def _head(first_line: str, fields: dict) -> bytes:
-    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-    return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
+    for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+        yield from _in_batches(scan_file(name))
 
 
 def _read_extents(
@@ -243,27 +248,12 @@ def _read_extents(
             for run in coalesce_reads(in_file, max_gap, max_read):
                 base = run[0].offset
                 data = file.read_at(run[-1].end - base, base)
-                records = [_parse(data[at.offset - base : at.end - base], at) for at in run]
+                records = [_unpack(data[at.offset - base : at.end - base], at) for at in run]
                 yield batch_of(records, _RECORDS)
 
 
-def _parse(member: bytes, extent: Extent) -> tuple:
+def _unpack(member: bytes, extent: Extent) -> Record:
     try:
-        fields, rest = _split_head(zlib.decompress(member, _GZIP))
-        http, payload = _split_head(rest[: int(fields["Content-Length"])])
-        kind, digest, size = fields["WARC-Type"], _bare_digest(fields), int(http["Content-Length"])
-        if kind == "revisit":
-            payload = None
-        elif (len(payload), _digest(payload)) != (size, digest):
-            raise ValueError("the payload does not match its digest")
-    except (zlib.error, KeyError, ValueError) as error:
+        return warc_format.unpack(member)
+    except warc_format.DAMAGE as error:
         raise CorruptData(f"{extent.file} at byte {extent.offset}: {error}") from error
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
-    )
-    return page_id, fields["WARC-Target-URI"], kind, refers_to, digest, size, payload
-
-
-def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 from email.parser import BytesHeaderParser
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,35 @@ def digest(html: str | None) -> str:
     return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
 
 
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A stored record as another tool might write it: WARC 1.0, with names in lower case."""
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", f"content-length: {len(block)}", *fields])
+    return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+URL = "http://b.example/"
+HTTP = "content-type: application/http", f"warc-target-uri: {URL}"
+STATED = f"warc-payload-digest: sha1:{digest('hi').lower()}"
+CHUNKS = b"2\r\nhi\r\n0\r\n\r\n"
+
+# Stored records, each with the URL, type, digest, size and payload that it is read as.
+CRAWL = [
+    (crawled("warcinfo", b"a: b"), (None, "warcinfo", digest("a: b"), 4, b"a: b")),
+    (crawled("request", b"GET / HTTP/1.1\r\n\r\n", *HTTP), (URL, "request", digest(""), 0, b"")),
+    (
+        crawled("response", b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\nno colon\r\n\r\nhi", *HTTP),
+        (URL, "response", digest("hi"), 2, b"hi"),
+    ),
+    (
+        crawled(
+            "response", b"HTTP/1.1 200\r\nTransfer-Encoding: chunked\r\n\r\n" + CHUNKS, *HTTP, STATED
+        ),
+        (URL, "response", digest("hi"), len(CHUNKS), CHUNKS),
+    ),
+    (crawled("revisit", b"", *HTTP, STATED), (URL, "revisit", digest("hi"), None, None)),
+]
+
+
 def read_from_start(file: Path):
     """The headers and block of each record, read as any WARC tool would, without the index."""
     stream = io.BytesIO(gzip.decompress(file.read_bytes()))
@@ -105,6 +135,54 @@ def test_only_selected_records_are_parsed_and_damage_is_noticed(spark, tmp_path)
         warc.read_records(index, str(tmp_path)).collect()
 
 
+def test_scanning_archives_gives_the_index_that_was_written(spark, tmp_path):
+    folder, options = f"{tmp_path}/a folder", ArchiveOptions(file_bytes=1000)
+    written = warc.write_archives(pages(spark, ODD_PAGES), folder, options).collect()
+    assert in_order(warc.index_archives(spark, folder).collect()) == in_order(written)
+
+
+def test_archives_of_another_tool_are_indexed_and_read(spark, tmp_path):
+    members = [member for member, _ in CRAWL]
+    (tmp_path / "day 1").mkdir()
+    (tmp_path / "day 1" / "100%.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "notes.txt").write_text("no archive")
+    index = warc.index_archives(spark, f"{tmp_path}/")
+    lengths = list(map(len, members))
+    extents = zip(accumulate([0, *lengths]), lengths, strict=False)
+    stored = in_order(index.select(*Extent._fields).collect())
+    assert stored == [("day 1/100%.warc.gz", *extent) for extent in extents]
+    records = warc.read_records(index, str(tmp_path)).drop("page_id", "refers_to").collect()
+    assert in_order(records) == in_order(record for _, record in CRAWL)
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize(
+    ("stored", "complaint"),
+    [
+        (CRAWL[1][0][:-5], "ends within a record"),
+        (gzip.compress(gzip.decompress(CRAWL[1][0] * 2)), "not one whole record"),
+        (crawled("resource", b"other", f"warc-payload-digest: sha1:{digest('hi')}"), "its digest"),
+    ],
+    ids=["cut short", "compressed as a whole", "wrong digest"],
+)
+def test_scanning_names_the_place_of_damage(spark, tmp_path, stored, complaint):
+    (tmp_path / "crawl.warc.gz").write_bytes(CRAWL[0][0] + stored)
+    with pytest.raises(Exception, match=f"crawl.warc.gz at byte {len(CRAWL[0][0])}: .*{complaint}"):
+        warc.index_archives(spark, str(tmp_path))
+
+
+def test_revisits_get_the_payload_of_a_response_that_was_not_selected(spark, tmp_path):
+    rows = ODD_PAGES + [(key, f"http://a.example/{key}", "<p>hot</p>") for key in range(10, 600)]
+    index = warc.write_archives(pages(spark, rows), str(tmp_path))
+    selected = index.where("page_id IS NULL OR page_id NOT IN (3, 599)")
+    found = warc.read_pages(selected, index, str(tmp_path)).select("page_id", "payload").collect()
+    expected = [(key, (html or "").encode()) for key, _, html in rows if key not in (3, 599)]
+    assert in_order(found) == in_order(expected)
+    orphan = index.where("page_id = 1")
+    (unresolved,) = warc.read_pages(orphan, orphan, str(tmp_path)).collect()
+    assert unresolved.payload is None
+
+
 def test_all_pages_of_the_corpus_come_back(spark, small):
     rows = read_table(spark, small, "pages").collect()
     expected = [(r.page_id, len(r.html.encode()), digest(r.html), "response", None) for r in rows]
@@ -115,3 +193,4 @@ def test_no_pages_give_no_files(spark, tmp_path):
     index = warc.write_archives(pages(spark, []), str(tmp_path))
     assert warc.read_records(index, str(tmp_path)).count() == 0
     assert not list(tmp_path.glob("*.warc.gz"))
+    assert warc.index_archives(spark, str(tmp_path)).count() == 0
