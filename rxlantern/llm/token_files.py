@@ -70,17 +70,27 @@ def write_token_files(
     return shard_files.commit_index(entries, folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
+def read_token_files(
+    spark: SparkSession, folder: str, start: int = 0, stop: int | None = None
+) -> DataFrame:
+    """The stored documents: ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
-    A block that fails a checksum stops the job with ``CorruptData``.
+    With ``start`` or ``stop``, these are the documents, whole, that hold any id from the one place
+    up to the other, and only their blocks are read. So training can resume in mid-stream. A block
+    that fails a checksum stops the job with ``CorruptData``.
     """
+    end = F.least(F.expr("start + n_tokens"), F.lit(stop))
+    in_range = F.greatest("start", F.lit(start)) < end
     index = shard_files.read_index(spark, folder)
-    blocks = with_rank(index, ["file", "offset"], accumulate="n_tokens").selectExpr(
-        "file", "offset", "length", "running_total - n_tokens AS start"
+    blocks = (
+        with_rank(index, ["file", "offset"], accumulate="n_tokens")
+        .withColumn("start", F.expr("running_total - n_tokens"))
+        .where(in_range)
+        .select("file", "offset", "length", "start")
     )
     read = partial(_read_blocks, files.qualified(spark, folder))
-    return map_batches(shard_files.in_reading_order(blocks, _BYTES_PER_READER), read, _DOCUMENTS)
+    ordered = shard_files.in_reading_order(blocks, _BYTES_PER_READER)
+    return map_batches(ordered, read, _DOCUMENTS).where(in_range)
 
 
 def _write_file(

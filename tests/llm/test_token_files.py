@@ -125,6 +125,24 @@ def test_odd_rows_come_back_from_many_files_and_blocks(spark, odd_docs, tmp_path
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
 
 
+def test_a_stretch_of_the_stream_is_read_without_the_other_blocks(spark, tmp_path):
+    folder, vocabulary = str(tmp_path), read_vocabulary(*queries.STREAM_TOKENIZER)
+    rows = [(key, prose(key, 30)) for key in range(20)]
+    starts = list(accumulate([0, *(len(ids_of(text)) + 1 for _, text in rows)]))
+    index = token_files.write_token_files(documents(spark, rows), folder, vocabulary, starts[3])
+    # The damage to the first block is made up for the test.
+    with (tmp_path / index.where("first_doc_id = 0").first().file).open("r+b") as file:
+        file.write(b"oops")
+
+    def places(*stretch: int) -> list[tuple]:
+        stored = token_files.read_token_files(spark, folder, *stretch)
+        return in_order(stored.select("doc_id", "start").collect())
+
+    assert places(starts[5] - 1, starts[11]) == [(key, starts[key]) for key in range(4, 11)]
+    assert places(starts[19]) == [(19, starts[19])]
+    assert places(5, 5) == []
+
+
 def test_no_documents_give_no_files(spark, no_docs, tmp_path):
     vocabulary = read_vocabulary(*queries.STREAM_TOKENIZER)
     assert token_files.write_token_files(no_docs, str(tmp_path), vocabulary).count() == 0
