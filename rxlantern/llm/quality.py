@@ -136,10 +136,29 @@ def score_quality(
     columns are ignored, and an empty table gives no rows.
     """
     described, sample = describe(docs), sample_labels(labels, max_labels)
-    model = fit_bradley_terry(described, preference_pairs(sample))
-    rated = materialize(described.select("doc_id", model.strength().alias("strength")))
+    rated = _rate(described, preference_pairs(sample))
     if reject_share is None:
         reject_share = _expected_poor_share(rated, sample)
+    return _with_verdicts(rated, reject_share)
+
+
+def score_by_preferences(
+    docs: DataFrame, pairs: DataFrame, reject_share: float, max_pairs: int = MAX_PAIRS
+) -> DataFrame:
+    """As ``score_quality``, but learned from raters' own ``pairs`` of ``winner`` and ``loser``.
+
+    Pairs may contradict each other. They tell no good text from a poor one, so ``reject_share`` has
+    no default. Without any usable pair all rows tie, and so get the same verdict.
+    """
+    return _with_verdicts(_rate(describe(docs), pairs, max_pairs), reject_share)
+
+
+def _rate(described: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
+    model = fit_bradley_terry(described, pairs, max_pairs)
+    return materialize(described.select("doc_id", model.strength().alias("strength")))
+
+
+def _with_verdicts(rated: DataFrame, reject_share: float) -> DataFrame:
     margin = F.col("strength") - strength_quantile(rated, reject_share)
     return with_prediction(rated.withColumn("score", 1 / (1 + F.exp(-margin))))
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlantern.llm.characters import FoldedTexts
@@ -26,6 +26,7 @@ from rxlantern.llm.documents import doc_id, text_or_empty
 from rxlantern.llm.labels import sample_labels, with_prediction
 from rxlantern.llm.workers import chunk_bounds, map_batches, map_texts
 from rxlantern.runtime import materialize
+from rxlantern.sources import files
 
 _GRAM_SIZES = range(3, 8)
 _BUCKET_BITS = 22
@@ -131,6 +132,18 @@ class ToxicityModel:
         powers = np.exp(logits - logits.max(axis=1, keepdims=True))
         return powers / powers.sum(axis=1, keepdims=True)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that a corpus without labels can be scored."""
+        parts = {**vars(self), "subwords": self.subwords.buckets}
+        files.write_json(spark, path, {name: part.tolist() for name, part in parts.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        parts = {name: np.array(part) for name, part in files.read_json(spark, path).items()}
+        vectors = parts["vectors"].reshape(-1, len(parts["weights"]))
+        subwords = Subwords(parts["subwords"].astype(np.int64))
+        return cls(subwords, vectors, parts["weights"], parts["bias"])
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()

@@ -29,6 +29,11 @@ def junk(seed: int) -> str:
     return "$$ ".join(chosen).upper() if seed % 2 else " ".join(sorted(chosen[:6] * 20))
 
 
+def spoiled(key: int) -> str:
+    """Words of which as many in ten carry a stray symbol as the key's last digit says."""
+    return " ".join(w + "#" * (at % 10 < key % 10) for at, w in enumerate(words(key, 200)))
+
+
 def labels(spark, rows):
     return literal_table(spark, rows, "doc_id long, label int")
 
@@ -92,6 +97,14 @@ def test_toxicity_reads_a_long_text_to_its_end_and_no_further(insult_model):
     assert together[2] == insult_model.chances(pa.array([LONG_TEXT]))[0]
 
 
+def test_a_saved_toxicity_model_scores_as_before(spark, insult_model, no_docs, tmp_path):
+    texts, path = pa.array([insulting(1, MISSPELLED), prose(1), ""]), f"{tmp_path}/model.json"
+    for model in (insult_model, toxicity.fit_toxicity(no_docs, labels(spark, []))):
+        model.save(spark, path)
+        loaded = toxicity.ToxicityModel.load(spark, path)
+        assert loaded.chances(texts).tolist() == model.chances(texts).tolist()
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs, insult_model):
     scored = toxicity.score_toxicity(odd_docs, insult_model).collect()
     expected = in_order((doc_id, 0) for doc_id, _ in ODD_ROWS)
@@ -112,9 +125,6 @@ def test_without_examples_of_both_labels_every_document_passes(spark, odd_docs,
 
 
 def test_strengths_follow_graded_preferences(spark):
-    def spoiled(key: int) -> str:
-        return " ".join(w + "#" * (at % 10 < key % 10) for at, w in enumerate(words(key, 200)))
-
     described = quality.describe(documents(spark, [(key, spoiled(key)) for key in range(110)]))
     pairs = [(key, key + 1) for key in range(100) if key % 10 < 9] + [(None, 1), (1, 999)]
     preferences = literal_table(spark, pairs, "winner long, loser long")
@@ -123,6 +133,19 @@ def test_strengths_follow_graded_preferences(spark):
     assert [row.doc_id for row in unseen.collect()] == list(range(100, 110))
 
 
+def test_raters_pairs_reject_the_weakest_share(spark):
+    docs = documents(spark, [(key, spoiled(key)) for key in range(110)])
+
+    def rejected(pairs: list[tuple]) -> list[int]:
+        preferences = literal_table(spark, pairs, "winner long, loser long")
+        scored = quality.score_by_preferences(docs, preferences, reject_share=0.8)
+        return sorted(row.doc_id for row in scored.collect() if not row.predicted)
+
+    pairs = [(key, key + 1) for key in range(100) if key % 10 < 9]
+    assert rejected([*pairs, (9, 8), (5, 5)]) == [key for key in range(110) if key % 10 >= 2]
+    assert rejected([(None, 1)]) == []
+
+
 @pytest.mark.parametrize(("share", "below"), [(0, 0), (0.2, 2), (0.5, 3), (0.8, 8), (1, 10)])
 def test_the_threshold_is_an_exact_quantile_that_keeps_ties_together(spark, share, below):
     strengths = [-3.0, -1.0, 0.0, 2.0, 2.0, 2.0, 2.0, 5.0, 5.5, 90.0]
