@@ -1,30 +1,43 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA OUT
+    spark-submit corpus_pipeline.py DATA OUT [--resume]
 
 ``DATA`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage is stored as
 Parquet under ``OUT`` and read again by the next, so a lost executor never repeats an earlier one.
-The operators that the stages call say what becomes of nulls, empty texts and repeated rows. Extra
-columns pass through every stage but the last, and no documents give no sequences.
+Every stage reads whole texts, however long. Extra columns of any name pass through all stages but
+the last, and no documents give no sequences.
 """
 
 import argparse
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlantern.llm import decontamination, line_dedup, packing, queries, simhash, toxicity
 from rxlantern.llm.tables import read_table, read_vocabulary
-from rxlantern.runtime import build_session, output_folder
+from rxlantern.runtime import build_session, log_findings, output_folder
+from rxlantern.sources import files
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop all that the model rejects.
+
+    Each row is judged by its text alone, and a null text as an empty one. Null labels teach
+    nothing, and without a toxic example every row stays.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that have occurred before, drop what that empties, and recount ``n_chars``."""
+    """Cut passages that have occurred before, drop what that empties, and recount ``n_chars``.
+
+    Null and blank texts stay as they are. Rows that repeat both id and text are cut alike, and rows
+    without an id count as the latest.
+    """
     shortened = line_dedup.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -32,17 +45,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked by two bits or fewer."""
+    """Keep the first document of each group whose SimHashes are linked by two bits or fewer.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays, and a row without an id
+    stays only if no other of its group has one.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, null and empty items match nothing, and repeated rows fare alike.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, with their token ids, placed in sequences of 1,024 tokens."""
+    """The pieces of the documents, with their token ids, placed in sequences of 1,024 tokens.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is the end
+    id alone.
+    """
     pieces = packing.pack(docs, read_vocabulary(*queries.PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -56,19 +80,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, each into a new folder, and return the last one's rows."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to ``documents``, each into a new folder, and return the last one's rows.
+
+    A finished stage leaves a receipt, ``<stage>.json``, with its folder and its number of rows.
+    With ``resume`` it is kept if the input files and the stages before it are still the same. No
+    folder is ever replaced: if a stage's name is taken, it is stored under a longer one.
+    """
     folder = output_folder(spark, out_dir)
     docs = read_table(spark, sf_dir, "documents")
+    source = files.fingerprint(spark, [f"{sf_dir}/{table}.parquet" for table in INPUT_TABLES])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        receipt = _receipt(spark, folder, name) if resume else {}
+        if receipt.get("source") != source:
+            receipt = _store(stage(spark, docs, sf_dir), folder, name, source)
+        log_findings(f"Stage {name}", receipt)
+        docs, source = spark.read.parquet(f"{folder}/{receipt['folder']}"), receipt["build"]
     return docs
 
 
+def _store(rows: DataFrame, folder: str, name: str, source: str) -> dict:
+    """Write a stage's rows and then its receipt, and return that."""
+    spark, build = rows.sparkSession, uuid.uuid4().hex
+    own = f"{name}-{build}" if files.exists(spark, f"{folder}/{name}") else name
+    rows.write.parquet(f"{folder}/{own}")
+    count = spark.read.parquet(f"{folder}/{own}").count()
+    receipt = {"folder": own, "rows": count, "source": source, "build": build}
+    files.write_json(spark, f"{folder}/{name}.json", receipt)
+    return receipt
+
+
+def _receipt(spark: SparkSession, folder: str, name: str) -> dict:
+    """A stage's receipt, or an empty one if it is missing or half written or the rows are gone."""
+    if not files.exists(spark, f"{folder}/{name}.json"):
+        return {}
+    try:
+        receipt = files.read_json(spark, f"{folder}/{name}.json")
+    except json.JSONDecodeError:
+        return {}
+    return receipt if files.exists(spark, f"{folder}/{receipt['folder']}") else {}
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("data", help="folder of the input tables")
     parser.add_argument("out", help="folder for the stages")
+    parser.add_argument("--resume", action="store_true", help="keep stages that are up to date")
     arguments = parser.parse_args()
-    run(build_session("corpus_pipeline"), arguments.data, arguments.out)
+    run(build_session("corpus_pipeline"), arguments.data, arguments.out, arguments.resume)
