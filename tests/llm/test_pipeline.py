@@ -1,10 +1,14 @@
 """The stages in sequence, on a corpus with one planted case for each."""
 
+import json
+
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from rxlantern.llm import documents as identity
 from rxlantern.llm.__main__ import main
+from rxlantern.sources import files
 from tests.llm.corpus import ODD_ROWS, data_folder, in_order, prose, words
 from tests.llm.test_classifiers import INSULTS, insulting
 from tests.llm.test_packing import packed_ids, sequence_lengths
@@ -69,6 +73,34 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(tmp_path, [])).count() == 0
 
 
+def test_a_resumed_run_repeats_only_what_is_unfinished_or_stale(spark, tmp_path, monkeypatch):
+    conditions, ran = {"first": "doc_id > 0", "second": "raise_error('lost') IS NULL"}, []
+
+    def stage_named(name: str):
+        def stage(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where(conditions[name])
+
+        return name, stage
+
+    def resumed(data: str) -> tuple[int, list[str]]:
+        ran.clear()
+        return corpus_pipeline.run(spark, data, f"{tmp_path}/out", resume=True).count(), ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage_named, conditions)))
+    data = folder_of(tmp_path, [(key, "text") for key in range(5)])
+    with pytest.raises(Exception, match="lost"):
+        resumed(data)
+    conditions["second"] = "doc_id > 1"
+    assert resumed(data) == (3, ["second"])
+    assert resumed(data) == (3, [])
+    receipt = tmp_path / "out" / "first.json"
+    assert json.loads(receipt.read_text())["rows"] == 4
+    files.write_text(spark, str(receipt), '{"folder": "fir')
+    assert resumed(data) == (3, ["first", "second"])
+    assert resumed(folder_of(tmp_path, [(7, "other text")])) == (1, ["first", "second"])
+
+
 def test_a_list_too_long_to_broadcast_removes_the_same_rows(odd_docs, monkeypatch):
     monkeypatch.setattr(identity, "MAX_BROADCAST_KEYS", 0)
     listed = odd_docs.where("doc_id = 1 OR text IS NULL").select(identity.doc_key())
