@@ -51,7 +51,8 @@ def near_duplicate_groups(
     ignored, and an empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
-    return groups.selectExpr("doc_key.doc_id", "fingerprint", "leader.doc_id AS component_id")
+    component_id = F.coalesce("leader", "doc_key").doc_id.alias("component_id")
+    return groups.select("doc_key.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -62,9 +63,8 @@ def drop_near_duplicates(
     It is the one with the lowest id, and among those the lowest text hash. Of rows that repeat both
     id and text, the one whose JSON sorts first stays.
     """
-    documents = materialize(
-        _groups(docs, shingle_words, max_distance).groupBy("doc_key", "leader").count()
-    )
+    grouped = _groups(docs, shingle_words, max_distance).where("leader IS NOT NULL")
+    documents = materialize(grouped.groupBy("doc_key", "leader").count())
     kept = without_documents(docs, documents.where("doc_key != leader OR count > 1"))
     repeated = documents.where("doc_key = leader AND count > 1")
     if not repeated.count():
@@ -105,20 +105,24 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_key`` and ``fingerprint``, and the lowest key of its group as ``leader``."""
+    """Each row's ``doc_key`` and ``fingerprint``, and the lowest key of its group as ``leader``.
+
+    Most rows are alone in their group. They have no leader, and take no part in finding any.
+    """
     rows = materialize(docs.select(doc_key(), simhash("text", shingle_words).alias("fingerprint")))
     count = F.count("*").alias("count")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_key").alias("first"), count))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
+    linked = roots.union(roots.selectExpr("root AS fingerprint", "root").distinct())
     rooted = materialize(
-        distinct.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
+        distinct.join(linked, "fingerprint", "left")
+        .where("root IS NOT NULL OR count > 1")
+        .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     )
     leaders = materialize(rooted.groupBy("root").agg(F.min("first").alias("leader"), count))
     led = join_spread(rooted, leaders.drop("count"), ["root"], "fingerprint", sizes=leaders)
     led = materialize(led.select("fingerprint", "leader"))
-    return join_spread(rows, led, ["fingerprint"], "doc_key", sizes=distinct)
+    return join_spread(rows, led, ["fingerprint"], "doc_key", "left", sizes=distinct)
 
 
 def _bucket_members(fingerprints: DataFrame, radius: int, max_size: int) -> DataFrame:
