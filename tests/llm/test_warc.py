@@ -47,6 +47,7 @@ def crawled(kind: str, block: bytes, *fields: str) -> bytes:
 URL = "http://b.example/"
 HTTP = "content-type: application/http", f"warc-target-uri: {URL}"
 STATED = f"warc-payload-digest: sha1:{digest('hi').lower()}"
+CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
 CHUNKS = b"2\r\nhi\r\n0\r\n\r\n"
 
 # Stored records, each with the URL, type, digest, size and payload that it is read as.
@@ -58,9 +59,7 @@ CRAWL = [
         (URL, "response", digest("hi"), 2, b"hi"),
     ),
     (
-        crawled(
-            "response", b"HTTP/1.1 200\r\nTransfer-Encoding: chunked\r\n\r\n" + CHUNKS, *HTTP, STATED
-        ),
+        crawled("response", CHUNKED_HEAD + CHUNKS, *HTTP, STATED),
         (URL, "response", digest("hi"), len(CHUNKS), CHUNKS),
     ),
     (crawled("revisit", b"", *HTTP, STATED), (URL, "revisit", digest("hi"), None, None)),
