@@ -21,6 +21,7 @@ def join_spread(
     spread_by: Column | str,
     how: str = "inner",
     sizes: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left or semi join of ``rows`` with a ``lookup`` that has few rows per key.
 
@@ -28,15 +29,17 @@ def join_spread(
     over several tasks by the hash of ``spread_by``, and its lookup rows are copied to each of them.
     Hot keys are found by counting ``rows``, unless a stored table of ``sizes`` has the ``count`` of
     each key already. Sizes decide the balance only, never the result.
+
+    With a ``condition`` on their other columns, rows of equal keys match only where it holds.
     """
     keys = list(keys)
     if lookup.isLocal():
-        return rows.join(F.broadcast(lookup), keys, how)
+        return join_where(rows, F.broadcast(lookup), keys, how, condition)
     if sizes is None:
         sizes = materialize(rows.groupBy(*keys).count())
     hot = _hot_keys(sizes.select(F.struct(*keys).alias("_hot_key"), "count"))
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return join_where(rows, lookup, keys, how, condition)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
@@ -45,7 +48,19 @@ def join_spread(
     salts = F.coalesce("_salts", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return join_where(dealt, copied, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def join_where(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    """An inner, left or semi join on columns of the same names, and on ``condition`` if any."""
+    if condition is None:
+        return rows.join(lookup, list(keys), how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.col(key) == F.col(name) for key, name in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [*equal, condition], how)
+    return joined.drop(*renamed.values())
 
 
 def _hot_keys(sizes: DataFrame) -> DataFrame | None:

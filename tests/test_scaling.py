@@ -104,6 +104,16 @@ def test_a_spread_join_is_a_plain_join_with_even_tasks(spark, uncoalesced, shuff
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_spread_join_matches_only_where_its_condition_holds(spark, uncoalesced, how):
+    rows = spark.range(900).selectExpr("id", "if(id < 600, 7, id % 20) AS key")
+    lookup = spark.range(30).selectExpr("id div 2 AS key", "id AS value")
+    fits = F.expr("id % 3 <= value % 2")
+    plain = rows.join(lookup.toDF("other", "value"), F.expr("key = other") & fits, how)
+    joined = join_spread(rows, lookup, ["key"], "id", how, condition=fits)
+    assert Counter(joined.collect()) == Counter(plain.drop("other").collect())
+
+
 @pytest.fixture(scope="module")
 def one_of_everything(tmp_path_factory) -> str:
     """Prescribers, and claims without a number, that all share their name, specialty and drug."""
