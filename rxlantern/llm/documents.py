@@ -20,8 +20,9 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit("")).alias("text")
+def text_or_empty(text: Column | str = "text") -> Column:
+    """A text that Python can decode: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
 def doc_key() -> Column:

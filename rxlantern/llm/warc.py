@@ -94,7 +94,8 @@ def write_archives(
     """
     folder = shard_files.prepare_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload)
+    url = F.make_valid_utf8("url").alias("url")
+    rows = pages.select(F.col("page_id").cast("long"), url, payload)
     moment = (options.captured_at or datetime.now()).astimezone(timezone.utc)
     write = partial(_write_files, folder, options, moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
     entries = map_batches(_with_originals(rows, options.min_revisit_bytes), write, _INDEX)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 import rxlantern
+from rxlantern.llm.documents import text_or_empty
 from rxlantern.runtime import output_folder
 from rxlantern.sources import files
 
@@ -74,13 +75,13 @@ def map_columns(
 def map_texts(
     function: Callable[[pa.StringArray], object], result_type: pa.DataType, text: Column | str
 ) -> Column:
-    """A column computed by ``function`` from chunks of whole texts. Null counts as empty."""
+    """A column computed by ``function`` from chunks of whole texts, each its ``text_or_empty``."""
 
     def apply(texts: pa.StringArray) -> pa.Array:
         results = (function(texts[start:end]) for start, end in chunk_bounds(texts))
         return pa.concat_arrays([pa.array(result, result_type) for result in results])
 
-    return map_columns(apply, result_type, F.coalesce(text, F.lit("")))
+    return map_columns(apply, result_type, text_or_empty(text))
 
 
 def map_batches(
