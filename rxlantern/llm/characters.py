@@ -1,18 +1,18 @@
 """Texts as arrays of folded characters, for hashing words and n-grams without a Python loop."""
 
-import re
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-_PART_CHARS = 1 << 16
+PART_CHARS = 1 << 16
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_WHITE_SPACE = re.compile(r"\s")
+_MODULUS = 1 << 64
 
 # No letter, digit or mark that takes part in words lies above the first four Unicode planes.
 _WORD_PLANES_END = 4 << 16
@@ -40,17 +40,14 @@ class FoldedTexts:
         self._joined = "\n".join(["", *strings, ""])
         self.bounds = np.cumsum([0, *(len(text) + 1 for text in strings)])
 
-    def parts(self) -> Iterator[tuple[int, np.ndarray]]:
+    def parts(self, lookahead: int) -> Iterator[tuple[int, np.ndarray]]:
         """Stretches that fit the processor's cache, each with the position at which it starts.
 
-        Each starts and ends with a zero, which it shares with its neighbour, so no word is cut.
+        Each has ``PART_CHARS`` of its own, wherever words end, and ``lookahead`` of the next.
         """
-        start, last = 0, len(self._joined) - 1
-        while start < last:
-            end = _WHITE_SPACE.search(self._joined, min(start + _PART_CHARS, last)).start()
-            encoded = self._joined[start : end + 1].encode("utf-32-le")
+        for start in range(0, len(self._joined) - 1, PART_CHARS):
+            encoded = self._joined[start : start + PART_CHARS + lookahead].encode("utf-32-le")
             yield start, _folding().take(np.frombuffer(encoded, "<u4"))
-            start = end
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each position belongs to."""
@@ -69,23 +66,37 @@ class Words(NamedTuple):
 def hashed_words(texts: pa.StringArray) -> Words:
     """Hash all words at once, as differences of the running sum of a polynomial hash."""
     folded, parts = FoldedTexts(texts), []
-    for position, chars in folded.parts():
-        edges = np.flatnonzero(np.diff(chars != 0))
-        before, last = edges[::2], edges[1::2]
-        powers, inverse_powers = _powers(max(len(chars), _PART_CHARS).bit_length())
-        running = np.cumsum(chars * powers[: len(chars)])
-        hashes = scramble((running[last] - running[before]) * inverse_powers[before])
-        parts.append((hashes, position + before, position + last))
+    for places, sums, scales in _word_edges(folded):
+        hashes = scramble((sums[1::2] - sums[::2]) * scales[::2])
+        parts.append((hashes, places[::2].astype(np.int64), places[1::2].astype(np.int64)))
     hashes, starts, ends = map(np.concatenate, zip(*parts, strict=True))
     rows = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(folded.bounds)))
     return Words(hashes, rows, starts - folded.bounds[rows], ends - folded.bounds[rows])
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> list[np.ndarray]:
-    """The first ``2**bits`` powers of the multiplier and of its inverse, modulo ``2**64``."""
-    bases = _MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)
-    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
+def _word_edges(folded: FoldedTexts) -> Iterator[np.ndarray]:
+    """For each part, two columns per word that ends in it: just before the word, and at its end.
+
+    The rows are the position, the running sum there, and the factor that takes the position out.
+    """
+    powers, inverse_powers = _powers()
+    total, unfinished = 0, np.empty((3, 0), np.uint64)
+    for position, chars in folded.parts(lookahead=1):
+        at = np.flatnonzero(np.diff(chars != 0))
+        running = np.cumsum(chars[:-1] * powers[: len(chars) - 1])
+        shift, back = pow(_MULTIPLIER, position, _MODULUS), pow(_MULTIPLIER, -position, _MODULUS)
+        own = position + at.view(np.uint64), total + shift * running[at], back * inverse_powers[at]
+        edges = np.hstack([unfinished, own])
+        finished, unfinished = np.hsplit(edges, [edges.shape[1] // 2 * 2])
+        total = (total + shift * int(running[-1])) % _MODULUS
+        yield finished
+
+
+@cache
+def _powers() -> list[np.ndarray]:
+    """The first ``PART_CHARS`` powers of the multiplier and of its inverse."""
+    bases = _MULTIPLIER, pow(_MULTIPLIER, -1, _MODULUS)
+    return [np.cumprod(np.full(PART_CHARS, base, np.uint64)) for base in bases]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlantern.llm.characters import FoldedTexts
+from rxlantern.llm.characters import PART_CHARS, FoldedTexts
 from rxlantern.llm.documents import doc_id, text_or_empty
 from rxlantern.llm.labels import sample_labels, with_prediction
 from rxlantern.llm.workers import chunk_bounds, map_batches, map_texts
@@ -192,14 +192,14 @@ def _gram_buckets(folded: FoldedTexts) -> Iterator[tuple[int, np.ndarray]]:
 
     An n-gram lies within one word, but may start or end on the zero beside it.
     """
-    for position, chars in folded.parts():
+    for position, chars in folded.parts(lookahead=max(_GRAM_SIZES) - 1):
         in_word = chars != 0
         hashes = ((chars[:-1] + 1) * _MULTIPLIER + chars[1:]) * _MULTIPLIER
         whole = np.ones(len(hashes), bool)
         for size in _GRAM_SIZES:
             hashes = ((hashes ^ hashes >> 15)[:-1] + chars[size - 1 :]) * _MULTIPLIER
             whole = whole[:-1] & in_word[size - 2 : -1]
-            yield position, ((hashes >> 32 - _BUCKET_BITS) + 1) * whole
+            yield position, (((hashes >> 32 - _BUCKET_BITS) + 1) * whole)[:PART_CHARS]
 
 
 def _capped_uses(folded: FoldedTexts) -> np.ndarray:
