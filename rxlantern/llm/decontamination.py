@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rxlantern.llm.characters import Words, hashed_words, scramble
 from rxlantern.llm.documents import doc_key, text_or_empty, without_documents
 from rxlantern.llm.workers import chunk_bounds, map_batches
-from rxlantern.operators.skew import join_spread
+from rxlantern.operators.skew import join_spread, join_where
 from rxlantern.runtime import materialize
 
 # Benchmark seeds are broadcast while their windows hold at most this many word hashes of 8 bytes.
@@ -85,28 +85,9 @@ def find_overlaps(
 
     One row per ``doc_key``, ``item_id`` and stretch, which is ``n_words`` long and runs from the
     character ``start`` up to ``end``. Windows that are verified against one item and touch each
-    other are merged. Texts are hashed where they lie; only windows with a seed that a filter of the
-    benchmark's seeds lets through go on to the join.
+    other are merged.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
-    tests = materialize(
-        _seeded_windows(items, pa.int64(), partial(_item_windows, scheme))
-        .select("item_id", F.col("words").alias("item_words"), "seed")
-        .distinct()
-    )
-    count, widths = tests.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
-    admitted = docs.sparkSession.sparkContext.broadcast(_seed_filter(tests, count))
-    choose = partial(_admitted_windows, scheme, widths, admitted)
-    windows = _seeded_windows(docs.select(doc_key(), text_or_empty()), _DOC_KEY, choose)
-    if count * scheme.window <= MAX_BROADCAST_WORDS:
-        hits = windows.join(F.broadcast(tests), "seed")
-    else:
-        hits = join_spread(materialize(windows), tests, ["seed"], F.struct("doc_key", "position"))
-    differing = F.array_remove(F.zip_with("words", "item_words", lambda a, b: a != b), False)
-    verified = hits.where(
-        (F.col("words") == F.col("item_words"))
-        | (F.size(differing) * scheme.window <= F.size("words") * scheme.substitutions)
-    )
+    verified = _verified_windows(docs, benchmark, scheme, "inner")
     in_order = Window.partitionBy("doc_key", "item_id").orderBy("position", "after")
     reached = F.max("after").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -152,8 +133,40 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows, with all their columns, that ``contamination_report`` finds clean."""
-    return without_documents(docs, find_overlaps(docs, benchmark, scheme))
+    """The rows, with all their columns, that ``contamination_report`` finds clean.
+
+    One match settles a window, so wording that many items share is not paired with each of them.
+    """
+    leaking = _verified_windows(docs, benchmark, scheme, "left_semi")
+    return without_documents(docs, leaking.select("doc_key").distinct())
+
+
+def _verified_windows(
+    docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds, how: str
+) -> DataFrame:
+    """Join the windows of texts to those of items that have a seed and enough words in common.
+
+    Texts are hashed where they lie; only windows with a seed that a filter of the benchmark's seeds
+    lets through go on to the join.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
+    tests = materialize(
+        _seeded_windows(items, pa.int64(), partial(_item_windows, scheme))
+        .select("item_id", F.col("words").alias("item_words"), "seed")
+        .distinct()
+    )
+    count, widths = tests.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
+    admitted = docs.sparkSession.sparkContext.broadcast(_seed_filter(tests, count))
+    choose = partial(_admitted_windows, scheme, widths, admitted)
+    windows = _seeded_windows(docs.select(doc_key(), text_or_empty()), _DOC_KEY, choose)
+    differing = F.array_remove(F.zip_with("words", "item_words", lambda a, b: a != b), False)
+    agree = (F.col("words") == F.col("item_words")) | (
+        F.size(differing) * scheme.window <= F.size("words") * scheme.substitutions
+    )
+    if count * scheme.window <= MAX_BROADCAST_WORDS:
+        return join_where(windows, F.broadcast(tests), ["seed"], how, agree)
+    place = F.struct("doc_key", "position")
+    return join_spread(materialize(windows), tests, ["seed"], place, how, condition=agree)
 
 
 def _seed_filter(tests: DataFrame, count: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from rxlantern.llm import decontamination, queries
 from rxlantern.llm.decontamination import SpacedSeeds, contamination_report
 from rxlantern.llm.tables import read_table
 from rxlantern.runtime import literal_table
+from tests.events import logged_events
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose, texts_of, words
 
 
@@ -55,6 +56,30 @@ def test_overlaps_are_merged_and_located_in_the_original_text(spark):
     assert found == [(7, quoted, 40), (7, " ".join(item), 40)]
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 10**6])
+def test_filtering_does_not_pair_texts_with_every_item_of_a_template(
+    spark, tmp_path, monkeypatch, uncoalesced, broadcast_words
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WORDS", broadcast_words)
+    template, count = words(1, 13), 300
+    items = benchmark(spark, [(at, " ".join([*template[:12], f"x{at}"])) for at in range(count)])
+    # The odd texts share a seed with every item too, but differ from each in three words.
+    rows = [(key, substituted(template, [0, 4] if key % 2 else [0])) for key in range(count)]
+    kept = []
+
+    def run() -> None:
+        kept.extend(decontamination.drop_contaminated(documents(spark, rows), items).collect())
+
+    made = [
+        int(metric["Value"])
+        for event in logged_events(spark, tmp_path, run)
+        for metric in event.get("Stage Info", {}).get("Accumulables", [])
+        if metric["Name"] == "number of output rows"
+    ]
+    assert in_order(kept) == rows[1::2]
+    assert count <= max(made) < 50 * count
+
+
 def test_short_items_and_windows_across_two_documents(spark):
     long, short, tiny = words(1, 14), words(2, 9), words(3, 7)
     rows = [
