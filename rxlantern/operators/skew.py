@@ -1,5 +1,6 @@
 """Joins in which one key may hold any share of the rows."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +24,11 @@ def join_spread(
     sizes: DataFrame | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join of ``rows`` with a ``lookup`` that has few rows per key.
+    """An inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
     A lookup that ``pin`` held in memory is broadcast. Otherwise the rows of each hot key are dealt
-    over several tasks by the hash of ``spread_by``, and its lookup rows are copied to each of them.
+    over several tasks, and its lookup rows are copied to each of them. Rows are dealt by the hash
+    of ``spread_by`` and of their partition, which parts even equal rows and is the same on a retry.
     Hot keys are found by counting ``rows``, unless a stored table of ``sizes`` has the ``count`` of
     each key already. Sizes decide the balance only, never the result.
 
@@ -41,20 +43,24 @@ def join_spread(
     if hot is None:
         return join_where(rows, lookup, keys, how, condition)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+    # The caller's rows may have columns of any name.
+    hot_key, parts, salt = (f"_{uuid.uuid4().hex}" for _ in range(3))
+    hot = F.broadcast(hot.toDF(hot_key, parts))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(hot, F.struct(*keys) == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, parts)
+
+    salts = F.coalesce(parts, F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_where(dealt, copied, [*keys, "_salt"], how, condition).drop("_salt")
+    return join_where(dealt, copied, [*keys, salt], how, condition).drop(salt)
 
 
 def join_where(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
-    """An inner, left or semi join on columns of the same names, and on ``condition`` if any."""
+    """Join on ``keys``, which both sides have and ``rows`` keeps, and on any ``condition``."""
     if condition is None:
         return rows.join(lookup, list(keys), how)
     renamed = {key: f"_lookup_{key}" for key in keys}
