@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlantern.llm.characters import Words, hashed_words, scramble
-from rxlantern.llm.documents import doc_key, text_or_empty, without_documents
+from rxlantern.llm.documents import doc_id, doc_key, join_findings, text_or_empty, without_documents
 from rxlantern.llm.workers import chunk_bounds, map_batches
 from rxlantern.operators.skew import join_spread, join_where
 from rxlantern.runtime import materialize
@@ -122,9 +122,8 @@ def contamination_report(
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
     )
-    marked = docs.select(doc_key()).join(leaks, "doc_key", "left")
-    return marked.select(
-        "doc_key.doc_id",
+    return join_findings(docs.select(doc_id(), "text"), leaks, "left").select(
+        "doc_id",
         F.isnotnull("overlaps").alias("contaminated"),
         F.coalesce("overlaps", F.array()).alias("overlaps"),
     )

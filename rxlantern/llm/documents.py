@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlantern.operators.skew import join_spread
 from rxlantern.runtime import materialize
 
 # Keys have a fixed width, so this many make a broadcast of under 100 MB.
@@ -36,6 +37,23 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join the rows of ``docs`` to the other columns of ``findings`` by their ``doc_key``.
+
+    The findings are hashed in each partition, so that texts are shuffled once and need no sorting.
+    Any share of the rows may have the same id, or none. A count of the id column alone finds such
+    rows, and they are dealt over many tasks.
+    """
+    id_hash, own_key, found_key = unused_name(), unused_name(), unused_name()
+    rows = docs.withColumns({id_hash: F.xxhash64(doc_id()), own_key: doc_key()})
+    lookup = findings.withColumn(id_hash, F.xxhash64("doc_key.doc_id"))
+    lookup = lookup.withColumnRenamed("doc_key", found_key).hint("shuffle_hash")
+    sizes = materialize(rows.groupBy(id_hash).count().where("count > 1"))
+    same = F.col(own_key) == F.col(found_key)
+    joined = join_spread(rows, lookup, [id_hash], own_key, how, sizes, same)
+    return joined.drop(id_hash, own_key, found_key)
+
+
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_key`` is not listed."""
     return _filter(docs, listed, "left_anti")
@@ -48,8 +66,7 @@ def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _filter(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The texts stay where they are if the list is short enough to broadcast."""
-    name = unused_name()
-    keys = materialize(listed.select(F.col("doc_key").alias(name)))
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return docs.join(keys, doc_key() == F.col(name), how)
+    keys, name = materialize(listed.select("doc_key")), unused_name()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return join_findings(docs, keys, how)
+    return docs.join(F.broadcast(keys.toDF(name)), doc_key() == F.col(name), how)

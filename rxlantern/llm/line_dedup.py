@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlantern.llm.documents import doc_id, doc_key, unused_name
+from rxlantern.llm.documents import doc_id, doc_key, join_findings, unused_name
 from rxlantern.operators.skew import join_spread
 from rxlantern.runtime import materialize
 
@@ -109,13 +109,10 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, window_lines: int) -> tuple[DataFrame, str]:
-    """``docs`` with one more column, for its spans or null, and the name of that column.
-
-    The spans are hashed in each partition, so the texts are shuffled once and never sorted.
-    """
-    key, name = unused_name(), unused_name()
-    spans = materialize(repeated_spans(docs, window_lines)).toDF(key, name).hint("shuffle_hash")
-    return docs.join(spans, doc_key() == F.col(key), "left").drop(key), name
+    """``docs`` with one more column, for its spans or null, and the name of that column."""
+    name = unused_name()
+    spans = materialize(repeated_spans(docs, window_lines)).withColumnRenamed("spans", name)
+    return join_findings(docs, spans, "left"), name
 
 
 def _without(spans: str) -> Column:
