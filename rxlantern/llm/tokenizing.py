@@ -31,7 +31,7 @@ _CALL_BYTES = 1 << 16
 _SPACE, _SOLID, _ALPHANUMERIC, _STOP = 1, 2, 4, 8
 _LEADS_OF_WIDE_SPACES = b"\xc2\xe1\xe2\xe3"
 _ROLES = bytes(
-    _SPACE * (byte == 0x20)
+    _SPACE * (byte in b" \n")
     + _SOLID * (0x20 < byte != 0x7F and byte not in _LEADS_OF_WIDE_SPACES)
     + _ALPHANUMERIC * bytes([byte]).isalnum()
     + _STOP * (byte in b".,!?;:\n")
@@ -65,6 +65,8 @@ class Vocabulary:
                 encoded = encoder.encode(batch["text"][start:stop])
                 for doc_id, ids in zip(batch["doc_id"][start:stop], encoded, strict=True):
                     yield doc_id.as_py(), ids.as_py() + end
+            # Arrow would otherwise hold on to the outgrown copies of the remembered pieces.
+            pa.default_memory_pool().release_unused()
 
 
 class PieceEncoder:
@@ -132,8 +134,8 @@ def _encoder(definition: str) -> PieceEncoder:
 def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """All pieces of the texts, and the number of pieces before each text and after the last.
 
-    A cut lies before a space that a solid character follows, and before a stop that follows a
-    letter or digit.
+    A cut lies before a space or line break that a solid character follows, and before a stop that
+    follows a letter or digit. So a script that is written without spaces is cut into lines.
     """
     offsets, data = _buffers(texts)
     roles = np.frombuffer(data.tobytes().translate(_ROLES), np.uint8)

@@ -3,6 +3,7 @@
 import zlib
 from functools import cache
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,16 @@ def test_forgetting_pieces_changes_nothing(monkeypatch):
         assert as_lists(encoder(TOKENIZERS[0]).encode(pa.array([text]))) == [ids_of(text)]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_a_text_without_spaces_reaches_the_tokenizer_line_by_line(name):
+    watched, text = Mock(wraps=library(name)), "東京の空。\n\n大阪の海。\n" * 1000
+    by_pieces = PieceEncoder(watched)
+    watched.reset_mock()
+    assert as_lists(by_pieces.encode(pa.array([text]))) == [ids_of(text, name)]
+    (call,) = watched.encode_batch_fast.call_args_list
+    assert max(map(len, call.args[0])) < 10
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     other = Tokenizer.from_str(library(TOKENIZERS[1]).to_str())
     every_five = pre_tokenizers.Split(Regex(".{5}"), "isolated")
