@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from rxlantern.functions.text import plain_number
 
+# A field may hold line breaks, so one task has to read a whole file. This many claims are 30 MB.
+CSV_ROWS_PER_FILE = 250_000
+
 # RFC 4180 quoting, with padding kept. Spark would otherwise escape with a backslash and trim.
 _CSV_DIALECT = {
     "header": True,
@@ -30,10 +33,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, empty fields for nulls and no exponents.
 
     Sorted rows stay sorted when the files are read in name order. A small report is one file.
+    A new file starts after ``CSV_ROWS_PER_FILE`` rows, unless the session sets its own number.
     """
+    configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
     numbers = {name: plain_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
     laid_out = rows.coalesce(1) if rows.isLocal() else rows
     writer = laid_out.withColumns(numbers).write.mode("overwrite")
+    writer = writer.option("maxRecordsPerFile", configured if configured > 0 else CSV_ROWS_PER_FILE)
     writer.options(nullValue="", emptyValue="", **_CSV_DIALECT).csv(path)
 
 

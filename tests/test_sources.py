@@ -75,6 +75,25 @@ def test_csv_keeps_text_and_writes_plain_numbers(spark, tmp_path):
     assert [row.text for row in read_back] == [*texts, None, None]
 
 
+def test_a_large_partition_becomes_csv_files_that_tasks_can_share(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1)
+    write_csv(rows, str(tmp_path))
+    parts = [pd.read_csv(file) for file in sorted(tmp_path.glob("*.csv"))]
+    assert [len(part) for part in parts] == [250_000, 250_000, 100_000]
+    assert pd.concat(parts).id.tolist() == list(range(600_000))
+    per_task = read_csv(spark, str(tmp_path), rows.schema).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert len(counts) > 1
+    assert sum(counts) == 600_000
+
+
+def test_csv_files_follow_the_row_limit_of_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    write_csv(session.range(10, numPartitions=1), str(tmp_path))
+    assert [len(pd.read_csv(file)) for file in sorted(tmp_path.glob("*.csv"))] == [4, 4, 2]
+
+
 def test_parsing_stores_good_lines_and_quarantines_bad_ones(spark, awkward, tmp_path):
     parsed = intake.parse_claim_files(spark, awkward, str(tmp_path)).toPandas()
     good = pd.read_parquet(tmp_path / "claim_lines/status=ok")
