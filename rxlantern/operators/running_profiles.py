@@ -2,20 +2,22 @@
 
 A running profile keeps what merging needs beside each value: the row that a name came from, the
 years seen and the spend in cents. Drug names are free text and unbounded, so it keeps only their
-count, and the pairs of prescriber and drug seen so far are a table of their own.
+count, and the pairs of prescriber and drug seen so far are a table of their own. ``DrugBits``
+spares that table the drugs that are known in advance.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlantern.functions.amounts import cents, dollars
 from rxlantern.functions.scores import brand_share
-from rxlantern.operators.cleaning import CLEAN_COLUMNS
 from rxlantern.operators.profiles import IDENTITY_COLUMNS
+from rxlantern.runtime import literal_table
 
 _SUMS = ("frequency", "cents", "unique_drugs", "patient_count", "brand_claims")
 
-CLAIM_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name != "drug_name")
 RUNNING_SCHEMA = ", ".join(
     [
         "npi bigint",
@@ -26,16 +28,43 @@ RUNNING_SCHEMA = ", ".join(
 )
 
 
-def accumulate(clean: DataFrame, new_drugs: DataFrame) -> DataFrame:
+class DrugBits:
+    """One bit for each of some distinct drug names, 64 to each of the bigint columns ``words``."""
+
+    def __init__(self, names: Sequence[str]):
+        self.names = names
+        self.words = [f"drug_bits_{first // 64}" for first in range(0, len(names), 64)]
+
+    def mark(self, claims: DataFrame) -> DataFrame:
+        """Add the ``words``, in which only the bit of the claim's drug is set, if it has one."""
+        words = (
+            f"if(drug_bit DIV 64 = {at}, shiftleft(1L, drug_bit % 64), 0L) AS {word}"
+            for at, word in enumerate(self.words)
+        )
+        return self._join(claims, "left").selectExpr("*", *words).drop("drug_bit")
+
+    def unmarked(self, claims: DataFrame) -> DataFrame:
+        """The claims whose drug has no bit."""
+        return self._join(claims, "left_anti").select(*claims.columns)
+
+    def _join(self, claims: DataFrame, how: str) -> DataFrame:
+        schema = "drug_bit int, drug_name string"
+        bits = literal_table(claims.sparkSession, enumerate(self.names), schema)
+        return claims.join(F.broadcast(bits), "drug_name", how)
+
+
+def accumulate(clean: DataFrame, new_drugs: DataFrame, drug_words: Sequence[str] = ()) -> DataFrame:
     """Running profiles from clean claims and their pairs of prescriber and drug not seen before.
 
-    This is one aggregation, so it also runs as a stateful stream.
+    This is one aggregation, so it also runs as a stateful stream. Drugs that ``DrugBits`` marked in
+    the columns ``drug_words`` are counted from there, and must not be among ``new_drugs``.
     """
     claims = clean.selectExpr(
         "npi",
         "row_id",
         "year",
         *IDENTITY_COLUMNS,
+        *drug_words,
         "total_drug_cost",
         "total_claim_count AS frequency",
         "bene_count AS patient_count",
@@ -46,7 +75,9 @@ def accumulate(clean: DataFrame, new_drugs: DataFrame) -> DataFrame:
     for name in IDENTITY_COLUMNS:
         row = f"if({name} IS NULL, NULL, row_id)"
         aggregates += [f"min_by({name}, {row}) AS {name}", f"min({row}) AS {name}_row"]
-    aggregates += [f"sum(zeroifnull({name})) AS {name}" for name in _SUMS]
+    totals = {name: f"sum(zeroifnull({name}))" for name in _SUMS}
+    totals["unique_drugs"] += "".join(f" + bit_count(bit_or({word}))" for word in drug_words)
+    aggregates += [f"{total} AS {name}" for name, total in totals.items()]
     grouped = claims.unionByName(drugs, allowMissingColumns=True).groupBy("npi")
     return grouped.agg(*map(F.expr, aggregates), F.collect_set("year").alias("years"))
 

@@ -20,18 +20,23 @@ from rxlantern.operators.cleaning import VALIDITY_RULES
 from rxlantern.operators.reports import with_share_of_voice
 from rxlantern.plans.stores import ClaimLedger
 from rxlantern.runtime import in_parallel, is_single_machine, materialize, output_folder
-from rxlantern.sources import schemas
+from rxlantern.sources import files, schemas
 from rxlantern.sources.key_filter import KeyFilter
 from rxlantern.sources.provenance import bind_to_input
 from rxlantern.sources.tables import InputTables
 from rxlantern.sources.versioned import AppendTable, KeyedTable
 
+# The most drugs that get a bit in every profile's state: 128 bytes. Others are counted by name.
+MAX_DRUG_BITS = 1024
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sets are hashed for 128 groups only and then sorted anyway, which costs more than sorting all.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
 }
 
 
@@ -145,7 +150,11 @@ class CleanClaims(StreamJob):
 
 
 class PrescriberProfiles(StreamJob):
-    """Keeps one running profile per prescriber as state and upserts those that a batch changes."""
+    """Keeps one running profile per prescriber as state and upserts those that a batch changes.
+
+    A profile holds one bit for each drug of the catalog. Only a drug without a bit takes a state
+    entry, and a lookup in every batch, for each of its prescribers. Both ways count exactly.
+    """
 
     name = "profiles"
 
@@ -154,12 +163,34 @@ class PrescriberProfiles(StreamJob):
         self.profiles = KeyedTable(self.spark, f"{self.folder}/profiles", schemas.PROFILES, ["npi"])
 
     def start(self, arriving: DataFrame) -> StreamingQuery:
-        clean = cleaning.clean_claims(arriving, self.tables, running_profiles.CLAIM_COLUMNS)
+        layout = self._state_layout()
+        bits = running_profiles.DrugBits(layout["drugs"])
+        key = F.col("npi").cast(layout["key_type"])
+        clean = cleaning.clean_claims(arriving, self.tables).withColumn("npi", key)
         drugs = cleaning.clean_claims(arriving, self.tables, ["npi", "drug_name"])
-        running = running_profiles.accumulate(clean, first_sightings(drugs))
+        new_drugs = first_sightings(bits.unmarked(drugs)).withColumn("npi", key)
+        running = running_profiles.accumulate(bits.mark(clean), new_drugs, bits.words)
+        running = running.withColumn("npi", F.col("npi").cast("bigint"))
         changed = running_profiles.with_profile_columns(running)
         return self._run_stateful(changed, "update", self.profiles.upsert)
 
+    def _state_layout(self) -> dict:
+        """The drugs with a bit and the type of the key, which the first start fixes for good.
+
+        The catalog may so change between starts, and a checkpoint begun without a layout goes on
+        as it was. Keys that are sorted as text reach RocksDB in its own order, that of their bytes,
+        so a batch walks through the state once. Numbers would jump about in it.
+        """
+        path = f"{self.folder}/state_layout.json"
+        if not files.exists(self.spark, path):
+            if files.exists(self.spark, f"{self.folder}/checkpoint"):
+                return {"drugs": [], "key_type": "bigint"}
+            drugs = self.tables.drug_catalog.orderBy("drug_name").take(MAX_DRUG_BITS)
+            layout = {"drugs": [drug.drug_name for drug in drugs], "key_type": "string"}
+            files.write_json(self.spark, f"{path}.pending", layout)
+            files.move(self.spark, f"{path}.pending", path)
+        return files.read_json(self.spark, path)
+
     def result(self) -> DataFrame:
         return self.profiles.read()
 

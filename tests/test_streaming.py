@@ -89,6 +89,45 @@ def test_late_claims_change_and_withdraw_returns(tables, tmp_path):
     assert_same_rows(job.result().collect(), in_the_end)
 
 
+def catalog_of(names: list[str]) -> list[dict]:
+    return [{"drug_name": name, "drug_class": "Any", "default_specialty": "Any"} for name in names]
+
+
+def drugs_kept_by_name(job: jobs.PrescriberProfiles) -> list:
+    state = job.spark.read.format("statestore").option("operatorId", 1)
+    return state.load(f"{job.folder}/checkpoint").select("key.npi", "key.drug_name").collect()
+
+
+def test_profiles_keep_state_entries_only_for_drugs_without_a_bit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_DRUG_BITS", 129)
+    listed = [f"Drug {number:03d}" for number in range(130)]
+    sent = [(1, name) for name in (*listed, "Unlisted", "", None)]
+    sent += [(2, "Drug 063"), (2, " DRUG 063\t"), (2, "drug 127"), (3, None)]
+    claims = [claim(at, npi, drug=drug) for at, (npi, drug) in enumerate(sent * 3)]
+    folder = data_folder(tmp_path / "data", claims, drug_catalog=catalog_of(listed))
+    job = jobs.PrescriberProfiles(InputTables(spark, folder), str(tmp_path))
+    profiles = replay(job, scattered(job.tables.raw_claims, "row_id"))
+    assert_same_rows(profiles.select("npi", "unique_drugs").collect(), [(1, 132), (2, 2), (3, 0)])
+    assert_matches_sql(profiles, statement("prescriber_profiles"), folder)
+    without_a_bit = [(1, "Drug 129"), (1, "Unlisted"), (1, ""), (1, None), (3, None)]
+    assert_same_rows(drugs_kept_by_name(job), without_a_bit)
+
+
+@pytest.mark.parametrize("begun_without_bits", [False, True])
+def test_drugs_count_once_if_the_catalog_changes_at_a_restart(spark, tmp_path, begun_without_bits):
+    if begun_without_bits:
+        (tmp_path / "live/profiles/checkpoint").mkdir(parents=True)
+    for number, (listed, written) in enumerate([("BC", "AB"), ("ACD", "ABCD")]):
+        folder = data_folder(tmp_path / f"data{number}", drug_catalog=catalog_of(list(listed)))
+        claims = [claim(10 * number + at, drug=drug) for at, drug in enumerate(written)]
+        write_table(tmp_path / f"inbox/{number}.parquet", "raw_claims", claims)
+        job = jobs.PrescriberProfiles(InputTables(spark, folder), str(tmp_path))
+        work_off(job, tmp_path / "inbox")
+        assert job.result().first().unique_drugs == len(written)
+    by_name = "ABCD" if begun_without_bits else "AD"
+    assert_same_rows(drugs_kept_by_name(job), [(1, drug) for drug in by_name])
+
+
 def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, tables, tmp_path):
     job, settings = jobs.QualityMonitor(tables, str(tmp_path)), spark.conf.getAll
     write_table(tmp_path / "inbox" / "first.parquet", "raw_claims", FIRST_CLAIMS)
